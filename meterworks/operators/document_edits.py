@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterworks.functions import times, variants
 from meterworks.functions.geo import on_globe
 from meterworks.functions.times import TimeRange
-from meterworks.operators.documents import DOC, ENDS, fields, identity, pickup_time, trip_id
+from meterworks.operators.documents import DOC, ENDS, PICKUP_TIME, fields, identity, trip_id, with_pickup_time
 from meterworks.operators.frames import broadcast_if_small, named, stacked, sum_or_zero
 
 TIME_BUCKET = "meta.time_bucket"
@@ -34,12 +34,12 @@ def edited(documents: DataFrame, edits: Sequence[Edit]) -> DataFrame:
         value = F.col("new_value")
         changed = F.when(value.isNull(), F.col(DOC)).otherwise(variants.with_value(DOC, edit.path, value))
         documents = valued.withColumn(DOC, changed).drop("new_value")
-    return documents
+    return with_pickup_time(documents) if any(PICKUP_TIME.startswith(edit.path) for edit in edits) else documents
 
 
 def fill_time_bucket(during: TimeRange = times.CALENDAR) -> Edit:
     """Give documents picked up in a range their pickup hour, where that path is missing."""
-    time = pickup_time()
+    time = F.col("pickup_time")
     hour = variants.date_value(times.truncated(time, times.HOUR))
     return Edit(TIME_BUCKET, hour, variants.is_missing(DOC, TIME_BUCKET) & during.holds(time))
 
@@ -55,7 +55,7 @@ def backfill_report(before: DataFrame, after: DataFrame, during: TimeRange) -> D
 
     def gaps(documents: DataFrame, state: str) -> DataFrame:
         lacking = {"no_bucket": variants.is_missing(DOC, TIME_BUCKET), "no_id": variants.is_missing(DOC, TRIP_ID)}
-        dated = fields(documents, time=pickup_time(), **lacking).where(during.holds(F.col("time")))
+        dated = fields(documents, time="pickup_time", **lacking).where(during.holds(F.col("time")))
         counts = {f"docs_{state}": "count(*)", f"buckets_{state}": "count_if(no_bucket)", f"ids_{state}": "count_if(no_id)"}
         return dated.groupBy(times.month_text(F.col("time")).alias("month")).agg(*named(**counts))
 

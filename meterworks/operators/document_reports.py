@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions import times, variants
 from meterworks.functions.times import TimeRange
-from meterworks.operators.documents import DOC, fields, pickup_time
+from meterworks.operators.documents import DOC, fields
 from meterworks.operators.frames import named, stacked, sum_or_zero
 from meterworks.session import materialize
 
@@ -23,7 +23,7 @@ _LEVELS_PER_PASS = 3
 def pickups_at(documents: DataFrame, location_id: int, during: TimeRange) -> DataFrame:
     """The trips that started at one location within a time range."""
     here = documents.where(variants.whole_number_at(DOC, "pickup.location_id") == location_id)
-    found = fields(here, DOC, pickup_time=pickup_time()).where(during.holds(F.col("pickup_time")))
+    found = fields(here, DOC, pickup_time="pickup_time").where(during.holds(F.col("pickup_time")))
     return found.select(
         "pickup_time",
         *named(
@@ -44,12 +44,12 @@ def pickup_range(documents: DataFrame) -> DataFrame:
     """
     start = "coalesce(min(time), raise_error('No document has a date as its pickup time.'))"
     end = F.timestamp_micros(F.unix_micros(F.max("time")) + times.DAY)
-    return fields(documents, time=pickup_time()).agg(*named(n_dates="count(time)", range_start=start, range_end=end))
+    return fields(documents, time="pickup_time").agg(*named(n_dates="count(time)", range_start=start, range_end=end))
 
 
 def pickups_per_day(documents: DataFrame, during: TimeRange = times.CALENDAR) -> DataFrame:
     """The number of pickup dates on each UTC day of a range, and in the whole range (null day)."""
-    dated = fields(documents, time=pickup_time()).where(during.holds(F.col("time")))
+    dated = fields(documents, time="pickup_time").where(during.holds(F.col("time")))
     days = dated.groupBy(times.utc_date(F.col("time")).alias("pickup_date")).count()
     return days.rollup("pickup_date").agg(F.sum("count").alias("n_docs"))
 
@@ -57,7 +57,7 @@ def pickups_per_day(documents: DataFrame, during: TimeRange = times.CALENDAR) ->
 def pickups_by_local_month(documents: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
     """Pickups per calendar month in UTC and by local clocks, which differ at the ends of each month."""
     time = F.col("time")
-    dated = fields(documents, time=pickup_time()).dropna()
+    dated = fields(documents, time="pickup_time").dropna()
     pairs = dated.groupBy(*named(utc=times.utc_month(time), local=times.local_month(time, zone))).count()
     months = pairs.selectExpr("stack(2, utc, count, 0L, local, 0L, count) AS (start, n_utc, n_local)")
     return months.groupBy(*named(year="year(start)", month="month(start)")).agg(

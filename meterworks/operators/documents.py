@@ -1,6 +1,8 @@
 """Trip documents: how a trip becomes one, and the fields that jobs read from a collection.
 
-A collection is a frame of ``doc_id`` and ``doc``, a variant whose fields may have any type.
+A collection is a frame of ``doc_id``, ``doc`` and ``pickup_time``. The document is a variant whose
+fields may have any type. Nearly every job needs its pickup time, so that is read once and kept
+beside it; it is null unless the document holds a date there.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +15,9 @@ from meterworks.operators.frames import computed_once, named
 from meterworks.schemas import DROPOFF, LABEL, PICKUP, ROUTE, TRIP_COLUMNS
 
 DOC = "doc"
-COLLECTION_COLUMNS = {"doc_id": "bigint", DOC: "variant"}
+COLLECTION_COLUMNS = {"doc_id": "bigint", DOC: "variant", "pickup_time": "timestamp"}
 ENDS = ("pickup", "dropoff")
+PICKUP_TIME = "pickup.time"
 
 # A freshly loaded document, all of whose fields still have their proper type.
 NESTED_TRIP_COLUMNS = {
@@ -63,17 +66,17 @@ def with_date_objects(nested: DataFrame) -> DataFrame:
 
 def parse_documents(exported: DataFrame) -> DataFrame:
     """A collection from rows whose ``doc`` is JSON text. Broken text fails the job rather than vanish."""
-    return computed_once(exported.withColumn(DOC, F.parse_json(DOC)), DOC)
+    return with_pickup_time(computed_once(exported.withColumn(DOC, F.parse_json(DOC)), DOC))
 
 
-def fields(documents: DataFrame, *keep: str, **values: Column) -> DataFrame:
-    """Plain columns read from documents, each of them once however often it is used afterwards."""
-    return computed_once(documents.select(*keep, *named(**values)), *values)
+def with_pickup_time(documents: DataFrame) -> DataFrame:
+    """Documents with ``pickup_time`` read from them afresh."""
+    return documents.withColumn("pickup_time", variants.date_at(DOC, PICKUP_TIME))
 
 
-def pickup_time() -> Column:
-    """A document's pickup time, if that is a date."""
-    return variants.date_at(DOC, "pickup.time")
+def fields(documents: DataFrame, *keep: str, **values: Column | str) -> DataFrame:
+    """Plain columns read from documents, each of them once however often it is used afterwards."""
+    return computed_once(documents.select(*keep, *named(**values)), *values)
 
 
 def with_label(documents: DataFrame, **values: Column) -> DataFrame:
@@ -94,7 +97,7 @@ def with_label(documents: DataFrame, **values: Column) -> DataFrame:
 def identity() -> dict[str, Column]:
     """The fields of a document that tell one trip from another."""
     return {
-        "time": pickup_time(),
+        "time": F.col("pickup_time"),
         "origin": variants.whole_number_at(DOC, "pickup.location_id"),
         "destination": variants.whole_number_at(DOC, "dropoff.location_id"),
         "fare": variants.number_at(DOC, "fare_amount"),

@@ -23,7 +23,7 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """
     names = names or tuple(rows.columns)
     others = [name for name in rows.columns if name not in names]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(names)})))")
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(names)})))").selectExpr(*rows.columns)
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:

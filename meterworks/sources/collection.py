@@ -13,8 +13,8 @@ from meterworks.operators.documents import (
     DOC,
     ENDS,
     NESTED_TRIP_COLUMNS,
-    pickup_time,
     with_date_objects,
+    with_pickup_time,
 )
 from meterworks.schemas import LABEL, LABEL_COLUMNS, ddl
 from meterworks.session import session_settings
@@ -58,7 +58,7 @@ class DocumentCollection(VersionedTable):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        time = pickup_time()
+        time = F.col("pickup_time")
         month = F.when(_PLAUSIBLE.holds(time), times.month_text(time)).otherwise(_UNDATED)
         super().__init__(spark, root, COLLECTION_COLUMNS, month)
 
@@ -74,4 +74,5 @@ class DocumentCollection(VersionedTable):
     def insert(self, documents: DataFrame) -> None:
         """Add the variants in the column ``doc`` under new ids, which are greater than all present ones."""
         (greatest,) = self.read().selectExpr("nvl(max(doc_id), 0)").first()
-        self.append(documents.select((F.monotonically_increasing_id() + greatest + 1).alias("doc_id"), DOC))
+        numbered = documents.select((F.monotonically_increasing_id() + greatest + 1).alias("doc_id"), DOC)
+        self.append(with_pickup_time(numbered))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions import variants
 from meterworks.functions.times import TimeRange, utc_date
-from meterworks.operators.documents import COLLECTION_COLUMNS, DOC, fields, pickup_time
+from meterworks.operators.documents import COLLECTION_COLUMNS, DOC
 from meterworks.operators.frames import named
 from meterworks.schemas import ddl
 from meterworks.session import cached, session_settings
@@ -48,7 +48,7 @@ class LookupStore:
 
     def write(self, documents: DataFrame) -> None:
         """Store every document, and the keys of those that have them."""
-        dated = fields(documents, *COLLECTION_COLUMNS, pickup_date=utc_date(pickup_time()))
+        dated = documents.withColumn("pickup_date", utc_date(F.col("pickup_time")))
         with session_settings(self._spark, WHOLE_VARIANTS):
             by_day = dated.hint("rebalance", "pickup_date").sortWithinPartitions("pickup_date")
             by_day.write.parquet(self._documents_path)

@@ -23,7 +23,8 @@ def append_readings(readings: DataFrame, path: str, batch: Column | str, origin:
     with Spark's file sink, which hides files that it did not write, batch jobs can add readings too.
     """
     placing = named(origin=F.lit(origin), event_date=utc_date(F.col("event_ts")), batch=F.lit(batch))
-    replace_partitions(readings.select(*EVENT_COLUMNS, *placing), path, "event_date", "batch")
+    folders = ("event_date", "batch")
+    replace_partitions(readings.select(*EVENT_COLUMNS, *placing).hint("rebalance", *folders), path, *folders)
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:

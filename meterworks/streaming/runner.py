@@ -89,7 +89,9 @@ def to_handler(stream: DataFrame, handle: Callable[[Batch], None], run: Run) ->
 
     def identified(rows: DataFrame, epoch_id: int) -> None:
         query_id = uuid.UUID(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
-        handle(Batch(rows, query_id.int % 2**63, epoch_id))
+        # A stateful query turns adaptive execution off, but what is done with its batch is ordinary work.
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(Batch(rows, query_id.int % 2**63, epoch_id))
 
     return _start(stream, stream.writeStream.outputMode("update").foreachBatch(identified), run)
 

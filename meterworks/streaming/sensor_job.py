@@ -81,7 +81,8 @@ def start_curated_by_line(events: DataFrame, path: str, run: Run, lateness: str
         return F.substring(F.url_encode(text), 1, 64)
 
     def append(batch: Batch) -> None:
-        replace_partitions(batch.rows.withColumn("batch", F.lit(batch.name)), path, *_BY_LINE_FOLDERS)
+        placed = batch.rows.withColumn("batch", F.lit(batch.name))
+        replace_partitions(placed.hint("rebalance", *_BY_LINE_FOLDERS), path, *_BY_LINE_FOLDERS)
 
     site, line = F.expr("nullif(site, '')"), F.expr("nullif(line, '')")
     readings = new_readings(with_event_time_filled(events), lateness).withColumns(
