@@ -1,5 +1,6 @@
 """Instants: parsing, limits, truncation and UTC calendar fields."""
 
+import re
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -16,10 +17,11 @@ DAY = 24 * HOUR
 # The first and last second that a trip time may have: 2000-01-01 and 2030-01-01 00:00:00 UTC.
 PLAUSIBLE_SECONDS = (946684800, 1893456000)
 
+# The two parts of an ISO time, as regular expressions.
+ISO_CLOCK = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+ISO_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_ISO_CLOCK = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_ISO_WITH_ZONE = _ISO_CLOCK + r"(?:Z|[+-]\d\d:\d\d)\z"
-_ISO_WITHOUT_ZONE = _ISO_CLOCK + r"\z"
 _TWELVE_HOUR = r"^\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d [AP]M\z"
 
 
@@ -125,10 +127,10 @@ def parse_iso_time(text: Column, zone: str = "UTC") -> Column:
     The form is ``yyyy-MM-dd``, ``T`` or a space, ``HH:mm:ss``, up to six decimals and optionally
     ``Z`` or an offset. Without those the time is read in ``zone``.
     """
-    zoned = F.when(text.rlike(_ISO_WITH_ZONE), text).when(
-        text.rlike(_ISO_WITHOUT_ZONE), F.concat(text, F.lit(f" {zone}"))
-    )
-    return zoned.try_cast("timestamp")
+    # The zone is always appended, and the match stops short of it if the text has its own.
+    appended = rf" {re.escape(zone)}\z"
+    pattern = f"^{ISO_CLOCK}(?:{ISO_OFFSET}(?={appended})|{appended})"
+    return F.regexp_substr(F.concat(text, F.lit(f" {zone}")), F.lit(pattern)).try_cast("timestamp")
 
 
 def parse_time_text(text: Column, zone: str = "UTC") -> Column:

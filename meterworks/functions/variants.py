@@ -25,7 +25,9 @@ def _is_number(sql_type: Column) -> Column:
 
 def value_at(document: Column | str, path: str) -> Column:
     """The variant at a path. It is SQL null only if the path is missing."""
-    return _read(document, path, "variant")
+    if path:
+        return _read(document, path, "variant")
+    return F.col(document) if isinstance(document, str) else document
 
 
 def is_missing(document: Column | str, path: str) -> Column:
@@ -41,7 +43,7 @@ def members_at(document: Column | str, path: str = "") -> Column:
 def date_at(document: Column | str, path: str = "") -> Column:
     """The date at a path as a timestamp, to the millisecond."""
     members = _read(document, path, "map<string,string>")
-    time = F.when(members.isNotNull() & (F.size(members) == 1), parse_iso_time(members[DATE_KEY]))
+    time = F.when(F.size(members) == 1, parse_iso_time(members[DATE_KEY]))
     return F.timestamp_millis(F.unix_millis(time))
 
 

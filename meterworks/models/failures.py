@@ -18,17 +18,15 @@ from meterworks.sources.filesystem import Location
 HORIZON = 10 * MINUTE
 _LOOKBACK = 15 * MINUTE
 
-# Devices run at different levels, so most features compare a reading with the device's own recent ones.
+# Devices run at different temperatures, so a reading is also compared with the device's own recent ones.
+# Vibration has no upper limit and is squashed, so that a wild reading cannot dominate the fit.
 _FEATURES = {
     "temperature": "temperature_c",
-    "temperature_over_mean": "temperature_c - sum_temperature / n_recent",
-    "temperature_over_least": "temperature_c - least_temperature",
-    "temperature_under_most": "most_temperature - temperature_c",
-    "vibration": "coalesce(shaking, try_divide(sum_shaking, n_shaking), 0)",
-    "vibration_over_mean": "nvl(shaking - try_divide(sum_shaking, n_shaking), 0)",
+    "temperature_rise": "temperature_c - sum_temperature / n_recent",
+    "vibration": "nvl(atan(vibration_g), 0)",
+    "vibration_unknown": "double(vibration_g IS NULL)",
     "is_warning": "double(status <=> 'WARN')",
     "warning_share": "n_warnings / n_recent",
-    "failed_lately": "double(n_failures > 0)",
 }
 
 
@@ -56,20 +54,13 @@ class FailureModel:
 
 def examples(readings: DataFrame) -> DataFrame:
     """The readings that are no failures, with features from their past and ``fails_soon`` from their future."""
-    time, temperature, shaking = F.unix_micros("event_ts"), F.col("temperature_c"), F.col("shaking")
+    time, temperature = F.unix_micros("event_ts"), F.col("temperature_c")
     failure, warning = F.expr("if(status = 'FAIL', 1, NULL)"), F.expr("if(status = 'WARN', 1, NULL)")
-    # Vibration has no upper limit, so it is squashed before a wild reading can dominate a sum.
-    series = readings.select(*READING_KEY, "temperature_c", "status", F.atan("vibration_g").alias("shaking"))
-    labelled = with_trailing(series, ["device_id"], -time, HORIZON, {"n_ahead": ("count", failure)})
+    labelled = with_trailing(readings, ["device_id"], -time, HORIZON, {"n_ahead": ("count", failure)})
     recent = {
         "n_recent": ("count", temperature),
         "sum_temperature": ("sum", temperature),
-        "least_temperature": ("min", temperature),
-        "most_temperature": ("max", temperature),
-        "n_shaking": ("count", shaking),
-        "sum_shaking": ("sum", shaking),
         "n_warnings": ("count", warning),
-        "n_failures": ("count", failure),
     }
     described = with_trailing(labelled, ["device_id"], time, _LOOKBACK, recent).where("status IS DISTINCT FROM 'FAIL'")
     return described.select(*READING_KEY, *named(fails_soon="n_ahead > 0", **_FEATURES))

@@ -41,7 +41,7 @@ class Proposal:
     allowed_share: float
 
 
-def propose_rules(history: DataFrame, most_broken: float = 0.05) -> list[Proposal]:
+def propose_rules(history: DataFrame, most_broken: float = 0.02) -> list[Proposal]:
     """The completeness, range, code and cross-column rules that at most ``most_broken`` of past trips break."""
     typed = with_typed_times(history)
     candidates = [*_fixed_candidates(), *_range_candidates(typed), *_code_candidates(typed)]

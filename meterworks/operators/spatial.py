@@ -11,10 +11,10 @@ from meterworks.session import materialize
 
 _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
-# Space is cut into cubes of 16 m. Each level above is 16 times as wide, and the top one holds the Earth.
+# Space is cut into cubes of 16 m. Each level above is 32 times as wide, and the top one holds the Earth.
 _FINEST_METRES = 16
-_BITS_PER_LEVEL = 4
-_TOP_LEVEL = 5
+_BITS_PER_LEVEL = 5
+_TOP_LEVEL = 4
 # Keeps the points that tie with the k-th nearest once distances are taken to the millimetre.
 _SLACK_METRES = 0.01
 

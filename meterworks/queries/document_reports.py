@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.operators import document_reports as reports
 from meterworks.operators import reconcile, spatial
+from meterworks.operators.document_schema import schema_profile
 from meterworks.operators.documents import id_clashes, ids_after_backfill
 from meterworks.queries.inputs import AIRPORT, FIRST_DAY, documents, trips, zones
-from meterworks.sources.tables import read_table
+from meterworks.sources.tables import read_table, read_text_table
 
 # The longitude and latitude of the city's central square.
 _CITY_CENTRE = (-73.9855, 40.7580)
@@ -44,7 +45,7 @@ def document_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the collection and the types it takes."""
-    return reports.schema_profile(documents(spark, data_dir))
+    return schema_profile(read_text_table(spark, data_dir, "trip_docs"))
 
 
 def trip_id_clashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,9 @@ from meterworks.plans.summary_loads import summary_table
 from meterworks.schemas import LABEL
 from meterworks.session import work_folder
 from meterworks.sources.collection import DocumentCollection
-from meterworks.sources.filesystem import Location
 from meterworks.sources.monthly import write_months
 from meterworks.sources.sensor_outputs import SensorOutputs
-from meterworks.sources.tables import read_table, read_text_table, table_path
+from meterworks.sources.tables import read_table, read_text_table, table_bytes, table_path
 from meterworks.streaming.intake import MessageFiles
 from meterworks.streaming.runner import Run
 
@@ -66,14 +65,10 @@ def stored_collection(spark: SparkSession, data_dir: str) -> DocumentCollection:
     return collection
 
 
-def message_bytes(spark: SparkSession, data_dir: str) -> int:
-    """The size of the stored sensor messages."""
-    return Location(spark, table_path(data_dir, "sensor_messages")).size()
-
-
 def backlog(spark: SparkSession, data_dir: str) -> MessageFiles:
     """All stored messages as one waiting delivery. The braces make a glob, which may name a single file."""
-    return MessageFiles(table_path(data_dir, "{sensor_messages}"), batch_bytes=message_bytes(spark, data_dir))
+    size = table_bytes(spark, data_dir, "sensor_messages")
+    return MessageFiles(table_path(data_dir, "{sensor_messages}"), batch_bytes=size)
 
 
 def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +78,8 @@ def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_run(spark: SparkSession, data_dir: str, keep_running: bool = False) -> Run:
     """A run on a new checkpoint, with as many state partitions as the stored messages call for."""
-    most, fewest = (message_bytes(spark, data_dir) // size + 1 for size in _STATE_BYTES)
+    size = table_bytes(spark, data_dir, "sensor_messages")
+    most, fewest = (size // share + 1 for share in _STATE_BYTES)
     partitions = max(fewest, min(most, spark.sparkContext.defaultParallelism))
     return Run(work_folder(spark, "checkpoint"), keep_running, partitions)
 

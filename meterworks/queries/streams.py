@@ -11,7 +11,7 @@ from meterworks.functions.times import epoch_micros, instant, utc_date
 from meterworks.operators import rollups, sensors
 from meterworks.operators.metrics_log import log_totals, parse_log
 from meterworks.plans.summary_loads import summary_table
-from meterworks.queries.inputs import backlog, event_stream, message_bytes, new_outputs, new_run, trips
+from meterworks.queries.inputs import backlog, event_stream, new_outputs, new_run, trips
 from meterworks.schemas import ARRIVAL, READING_COLUMNS, READING_KEY, TRIP_IDENTITY
 from meterworks.session import work_folder
 from meterworks.sources.filesystem import read_if_present
@@ -80,8 +80,7 @@ def sensor_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sensor job, stop it, restart it on later messages, and return the curated readings."""
     delivery = F.when(F.col("ingest_ts") < instant(epoch_micros(_STOPPED_AT)), "first").otherwise("second")
     replay = Replay.by(read_table(spark, data_dir, "sensor_messages"), delivery, work_folder(spark, "replay"))
-    source = MessageFiles(replay.inbox, batch_bytes=message_bytes(spark, data_dir) // 2)
-    outputs, run = new_outputs(spark), new_run(spark, data_dir)
+    source, outputs, run = replay.messages(), new_outputs(spark), new_run(spark, data_dir)
     for name in ("first", "second"):
         replay.deliver(name)
         finish(*sensor_job.start_sensor_job(spark, source, outputs.root, run, intake_limit=None))
@@ -124,7 +123,7 @@ def stream_dedup_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate one day of arrivals after another with bounded memory, and return what was kept."""
     ingest_date = utc_date(F.col("ingest_ts"))
     replay = Replay.by(read_table(spark, data_dir, "sensor_messages"), ingest_date, work_folder(spark, "replay"))
-    events = sensors.parse_messages(MessageFiles(replay.inbox).stream(spark))
+    events = sensors.parse_messages(replay.messages().stream(spark))
     outputs, run = new_outputs(spark), new_run(spark, data_dir, keep_running=True)
     replay.feed(sensor_job.start_deduplicated(events, outputs.curated_path, run))
     return outputs.curated().select(*READING_KEY, ingest_date.alias("ingest_date"), "msg_id")
@@ -166,8 +165,7 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = stored.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
     delivery = F.width_bucket(arrival, F.lit(first), F.lit(last + 1), _SEVERAL)
     replay, root = Replay.by(stored, delivery, work_folder(spark, "replay")), work_folder(spark, "devices")
-    source = MessageFiles(replay.inbox, batch_bytes=message_bytes(spark, data_dir) // _SEVERAL)
-    events, run = sensors.parse_messages(source.stream(spark)), new_run(spark, data_dir, keep_running=True)
+    events, run = sensors.parse_messages(replay.messages().stream(spark)), new_run(spark, data_dir, keep_running=True)
     replay.feed(live_tables.start_rollup(events, rollups.DeviceState(), root, run, lateness=None))
     return live_tables.read_rollup(spark, rollups.DeviceState(), root)
 

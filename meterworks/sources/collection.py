@@ -52,7 +52,7 @@ def read_nested_trips(spark: SparkSession, path: str, format: str = "parquet") -
 
 
 class DocumentCollection(VersionedTable):
-    """Documents as parsed variants, in one partition per pickup month.
+    """Documents as parsed variants, in one partition per pickup month and in files by week.
 
     Documents without a plausible pickup date share one partition, so stray dates add no folders.
     """
@@ -60,7 +60,7 @@ class DocumentCollection(VersionedTable):
     def __init__(self, spark: SparkSession, root: str):
         time = F.col("pickup_time")
         month = F.when(_PLAUSIBLE.holds(time), times.month_text(time)).otherwise(_UNDATED)
-        super().__init__(spark, root, COLLECTION_COLUMNS, month)
+        super().__init__(spark, root, COLLECTION_COLUMNS, month, cluster=[times.truncated(time, 7 * times.DAY)])
 
     def stage(self, rows: DataFrame, replacing: Collection[str] = ()) -> Version:
         with session_settings(rows.sparkSession, WHOLE_VARIANTS):

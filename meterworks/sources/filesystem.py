@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any Hadoop file system: local, HDFS or an object store."""
 
+import copy
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,14 @@ class Location:
     """A file or folder, which need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._hadoop_path = f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         """Whether anything is stored here."""
@@ -63,7 +66,7 @@ class Location:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame, which the optimizer removes from any plan that uses it."""
-    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS nothing) LIMIT 0")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -72,8 +75,8 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def plain_path(uri: Column) -> Column:
-    """A file's URI without its percent escapes."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    """A file's URI without percent escapes or an empty authority, which Spark writes in some places only."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

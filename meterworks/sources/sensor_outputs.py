@@ -13,18 +13,23 @@ from meterworks.sources.filesystem import Location, no_rows, read_if_present, re
 
 # ``origin`` tells which job added a reading: "stream", "replay" or "csv".
 CURATED_COLUMNS = EVENT_COLUMNS | {"origin": "string", "event_date": "date", "batch": "string"}
-QUARANTINE_COLUMNS = EVENT_COLUMNS | {"reason": "string", "quarantine_date": "date"}
+QUARANTINE_COLUMNS = EVENT_COLUMNS | {"reason": "string", "quarantine_date": "date", "batch": "string"}
 
 
-def append_readings(readings: DataFrame, path: str, batch: Column | str, origin: str = "stream") -> None:
-    """Add readings under their event date, in a subfolder named after their batch.
+def append_batch(rows: DataFrame, path: str, batch: Column | str, *folders: str, format: str = "parquet") -> None:
+    """Add rows to nested folders, each time in a subfolder named after their batch.
 
     Writing a batch again replaces its own files, so a replay after a stop doubles nothing. Unlike
-    with Spark's file sink, which hides files that it did not write, batch jobs can add readings too.
+    with Spark's file sink, which hides files that it did not write, batch jobs can add rows too.
     """
-    placing = named(origin=F.lit(origin), event_date=utc_date(F.col("event_ts")), batch=F.lit(batch))
-    folders = ("event_date", "batch")
-    replace_partitions(readings.select(*EVENT_COLUMNS, *placing).hint("rebalance", *folders), path, *folders)
+    grouped = rows.withColumn("batch", F.lit(batch)).hint("rebalance", *folders, "batch")
+    replace_partitions(grouped, path, *folders, "batch", format=format)
+
+
+def append_readings(readings: DataFrame, path: str, batch: Column | str, origin: str = "stream") -> None:
+    """Add readings to a curated output under their event date."""
+    placing = named(origin=F.lit(origin), event_date=utc_date(F.col("event_ts")))
+    append_batch(readings.select(*EVENT_COLUMNS, *placing), path, batch, "event_date")
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:

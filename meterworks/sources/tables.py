@@ -21,7 +21,7 @@ TABLES = {
 
 # Spark gives a scan task at least the first amount of a file; parsing keeps a core busy from the second.
 _LEAST_SCAN_BYTES = 4 << 20
-_LEAST_PARSE_BYTES = 128 << 10
+_LEAST_TASK_BYTES = 128 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,18 +29,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a table's files."""
+    return Location(spark, table_path(data_dir, name)).size()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared columns."""
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def spread_for_parsing(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Deal out an input that is too small to give every core a scan task. A larger one is not shuffled."""
+def spread_if_small(rows: DataFrame, stored_bytes: int, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` if their files would leave most cores idle. A larger input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, stored_bytes // _LEAST_PARSE_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and stored_bytes < cores * _LEAST_SCAN_BYTES else rows
+    tasks = min(cores, stored_bytes // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks, *keys) if tasks > 1 and 2 * stored_bytes < cores * _LEAST_SCAN_BYTES else rows
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of raw text or bytes, which costs far more to parse than to scan."""
-    return spread_for_parsing(read_table(spark, data_dir, name), Location(spark, table_path(data_dir, name)).size())
+    row_id = next(iter(TABLES[name]))
+    return spread_if_small(read_table(spark, data_dir, name), table_bytes(spark, data_dir, name), row_id)

@@ -8,14 +8,17 @@ the table. A stop before that leaves the table as it was. A table takes one writ
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.operators.keyed import upserted
 from meterworks.schemas import ddl
+from meterworks.session import cached
 from meterworks.sources.filesystem import Location, no_rows
 
 _ONLY_PARTITION = "all"
@@ -33,24 +36,39 @@ class Version:
 class VersionedTable:
     """A table at ``root``, which is empty until something is written to it.
 
-    ``partition`` gives each row a short, never null name such as its year or date. A change reads
-    and rewrites only the partitions that it touches.
+    ``partition`` gives each row a short, never null name such as its month or date. A change reads
+    and rewrites only the partitions that it touches. Within a partition, rows that agree in
+    ``cluster`` are written together.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str], partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: Mapping[str, str],
+        partition: Column | None = None,
+        cluster: Sequence[Column] = (),
+    ):
         self.spark = spark
         self.columns = columns
-        self.is_partitioned = partition is not None
+        self._is_partitioned = partition is not None
         self._partition = F.lit(_ONLY_PARTITION) if partition is None else partition.cast("string")
+        self._cluster = {f"cluster_{number}": column for number, column in enumerate(cluster)}
         self._root = Location(spark, root)
+        self._known = Version()
 
     def current(self) -> Version:
         """The newest version, found by bisection because a stream commits too often for a listing."""
+
+        def is_absent(ahead: int) -> bool:
+            return not self._commit_file(self._known.number + ahead).exists()
+
         beyond = 1
-        while self._commit_file(beyond).exists():
+        while not is_absent(beyond):
             beyond *= 2
-        absent = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._commit_file(n).exists())
-        return Version(**json.loads(self._commit_file(absent - 1).read_text())) if absent > 1 else Version()
+        if newer := bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1:
+            self._known = Version(**json.loads(self._commit_file(self._known.number + newer).read_text()))
+        return self._known
 
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of some partitions or of all. Later changes do not affect the returned frame."""
@@ -66,7 +84,7 @@ class VersionedTable:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The stored partitions that some of ``rows`` belong to."""
         stored = set(self.current().folders)
-        if not stored or not self.is_partitioned:
+        if not stored or not self._is_partitioned:
             return stored
         return stored & {name for (name,) in rows.select(self._partition).distinct().collect()}
 
@@ -74,17 +92,24 @@ class VersionedTable:
         """Write the version that has ``rows`` in place of the partitions ``replacing``, unpublished."""
         base, change = self.current(), uuid.uuid4().hex
         written = self._root / f"data/{change}"
-        placed = rows.select(*self.columns, self._partition.alias("part"))
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(written.path)
+        placed = rows.selectExpr(*self.columns).withColumns({"part": self._partition, **self._cluster})
+        grouped = placed.hint("rebalance", "part", *self._cluster).drop(*self._cluster)
+        grouped.write.partitionBy("part").parquet(written.path)
         folders = {name: list(kept) for name, kept in base.folders.items() if name not in replacing}
         for name in written.names():
             folders.setdefault(name.removeprefix("part="), []).append(f"{change}/{name}")
         return Version(base.number + 1, folders, base.progress)
 
+    def stage_merge(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Version:
+        """Stage ``merge(stored, rows)`` in place of the stored partitions that ``rows`` touch."""
+        is_read_twice = self._is_partitioned and self.current().folders
+        with cached(rows) if is_read_twice else nullcontext():
+            touched = self.partitions_of(rows)
+            return self.stage(merge(self.read(touched), rows), touched)
+
     def stage_upsert(self, rows: DataFrame, key: Sequence[str]) -> Version:
         """Like :meth:`upsert`, but the new version can be inspected before it is published."""
-        touched = self.partitions_of(rows)
-        return self.stage(upserted(self.read(touched), rows, key), touched)
+        return self.stage_merge(rows, partial(upserted, key=key))
 
     def publish(self, version: Version, progress: Mapping[str, int] | None = None) -> None:
         """Make a staged version the current one. This fails if the table has changed since.
@@ -95,6 +120,7 @@ class VersionedTable:
         draft = self._root / f"commits/_{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(version)))
         draft.move_to(self._commit_file(version.number))
+        self._known = version
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any."""
@@ -105,7 +131,7 @@ class VersionedTable:
         self.publish(self.stage(rows, self.current().folders))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert new keys and overwrite known ones. Cache costly ``rows``: they may be read twice."""
+        """Insert new keys and overwrite known ones. Nothing is deleted."""
         self.publish(self.stage_upsert(rows, key))
 
     def unused_folders(self) -> list[str]:

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.schemas import MESSAGE_COLUMNS, ddl
-from meterworks.sources.tables import spread_for_parsing
+from meterworks.sources.tables import spread_if_small
 
 # The most messages that one micro-batch takes.
 INTAKE_LIMIT = 5_000
@@ -59,4 +59,12 @@ class MessageFiles:
         reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("recursiveFileLookup", True)
         if intake_limit is not None:
             reader = reader.option("maxFilesPerTrigger", max(1, intake_limit // self.messages_per_file))
-        return spread_for_parsing(reader.parquet(self.path), self.batch_bytes)
+        return spread_if_small(reader.parquet(self.path), self.batch_bytes, "msg_id")
+
+
+def source_at(address: str) -> MessageSource:
+    """The topic at ``kafka://SERVERS/TOPIC``, or else the message files at a path."""
+    if address.startswith("kafka://"):
+        servers, _, topic = address.removeprefix("kafka://").partition("/")
+        return BrokerTopic(servers, topic)
+    return MessageFiles(address)

@@ -12,7 +12,6 @@ from meterworks.operators.sensor_audits import active_devices, bad_share_windows
 from meterworks.operators.summary import summarize
 from meterworks.plans.summary_loads import summary_table
 from meterworks.schemas import LABEL_COLUMNS, SUMMARY_KEY, TRIP_COLUMNS, ddl
-from meterworks.session import cached
 from meterworks.sources.versioned import Version, VersionedTable
 from meterworks.streaming.dedup import LATENESS, new_readings
 from meterworks.streaming.runner import Run, to_table
@@ -38,21 +37,14 @@ def start_rollup(
     table = rollup_table(events.sparkSession, rollup, root)
 
     def stage(readings: DataFrame) -> Version:
-        with cached(rollup.pieces(readings)) as pieces:
-            touched = table.partitions_of(pieces)
-            return table.stage(rollup.merged(table.read(touched).unionByName(pieces)), touched)
+        return table.stage_merge(rollup.pieces(readings), lambda stored, new: rollup.merged(stored.unionByName(new)))
 
     return to_table(new_readings(events.drop("raw_payload"), lateness), table, stage, run)
 
 
 def _start_upserting(changes: DataFrame, table: VersionedTable, key: Sequence[str], run: Run) -> StreamingQuery:
     """Upsert the groups of a streaming aggregation as they change, so that open windows are visible too."""
-
-    def stage(rows: DataFrame) -> Version:
-        with cached(rows):
-            return table.stage_upsert(rows, key)
-
-    return to_table(changes, table, stage, run)
+    return to_table(changes, table, lambda rows: table.stage_upsert(rows, key), run)
 
 
 def _bounded(events: DataFrame, time: str, lateness: str | None) -> DataFrame:

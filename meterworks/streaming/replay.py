@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.sources.filesystem import Location
+from meterworks.streaming.intake import MessageFiles
 from meterworks.streaming.runner import stopping
 
 
@@ -36,6 +37,10 @@ class Replay:
         rows.orderBy(*order).write.option("maxRecordsPerFile", slice_rows).parquet(replay._waiting.path)
         return replay
 
+    def messages(self) -> MessageFiles:
+        """The inbox as a source of sensor messages that knows how large a waiting delivery is."""
+        return MessageFiles(self.inbox, batch_bytes=self._waiting.size() // max(len(self._waiting.names()), 1))
+
     def deliver(self, value: object) -> None:
         """Hand over the delivery for one value of the column given to :meth:`by`, if it has any rows."""
         if (self._waiting / f"delivery={value}").exists():

@@ -79,9 +79,9 @@ def _start(stream: DataFrame, writer: DataStreamWriter, run: Run) -> StreamingQu
         return writer.option("checkpointLocation", run.checkpoint).start()
 
 
-def to_files(stream: DataFrame, path: str, run: Run, *folders: str) -> StreamingQuery:
-    """Append a stream to Parquet files, in nested folders by the given columns."""
-    return _start(stream, stream.writeStream.format("parquet").option("path", path).partitionBy(*folders), run)
+def to_files(stream: DataFrame, path: str, run: Run) -> StreamingQuery:
+    """Append a stream to Parquet files."""
+    return _start(stream, stream.writeStream.format("parquet").option("path", path), run)
 
 
 def to_handler(stream: DataFrame, handle: Callable[[Batch], None], run: Run) -> StreamingQuery:

@@ -1,24 +1,30 @@
 """The sensor job: messages in; curated readings, a quarantine and a metrics log out.
 
-Each output is a query with its own checkpoint, so one can be rebuilt or fall behind without the others.
+Curation is one query, because it has state and drops late events. The quarantine and the log must
+see every message, and share a second query so that they parse it only once.
 """
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterworks.functions.times import DAY, HOUR, utc_date, utc_text
+from meterworks.functions.times import DAY, HOUR, utc_date
 from meterworks.operators.frames import named
+from meterworks.operators.rules import SENSOR_RULES, passes
 from meterworks.operators.sensors import parse_messages, quality_counts, quarantined, with_event_time_filled
 from meterworks.schemas import EVENT_COLUMNS, ddl
-from meterworks.sources.filesystem import read_if_present, replace_partitions
-from meterworks.sources.sensor_outputs import SensorOutputs, append_readings
+from meterworks.session import cached
+from meterworks.sources.filesystem import read_if_present
+from meterworks.sources.sensor_outputs import SensorOutputs, append_batch, append_readings
 from meterworks.streaming.dedup import LATENESS, new_events, new_readings
 from meterworks.streaming.intake import INTAKE_LIMIT, MessageSource
 from meterworks.streaming.runner import Batch, Run, to_files, to_handler
 
-_BY_LINE_FOLDERS = {"site_folder": "string", "line_folder": "string", "event_date": "date", "batch": "string"}
-_BY_LINE_COLUMNS = EVENT_COLUMNS | {"time_filled": "boolean", "event_hour": "int"} | _BY_LINE_FOLDERS
+_BY_LINE_FOLDERS = {"site_folder": "string", "line_folder": "string", "event_date": "date"}
+_BY_LINE_COLUMNS = EVENT_COLUMNS | {"time_filled": "boolean", "event_hour": "int", "batch": "string"} | _BY_LINE_FOLDERS
 
 
 def start_sensor_job(
@@ -30,12 +36,11 @@ def start_sensor_job(
     lateness: str | None = LATENESS,
     validate_first: bool = False,
 ) -> list[StreamingQuery]:
-    """Start the queries for all three outputs, with their checkpoints under that of ``run``."""
+    """Start both queries, with their checkpoints under that of ``run``."""
     events, outputs = parse_messages(source.stream(spark, intake_limit)), SensorOutputs(spark, output_root)
     return [
         start_curated(events, outputs.curated_path, run.for_output("curated"), lateness, validate_first),
-        start_quarantine(events, outputs.quarantine_path, run.for_output("quarantine")),
-        start_metrics_log(events, outputs.metrics_path, run.for_output("metrics")),
+        start_audit(events, outputs, run.for_output("audit")),
     ]
 
 
@@ -55,22 +60,36 @@ def _start_appending(readings: DataFrame, path: str, run: Run) -> StreamingQuery
     return to_handler(readings, lambda batch: append_readings(batch.rows, path, batch.name), run)
 
 
+def start_audit(events: DataFrame, outputs: SensorOutputs, run: Run) -> StreamingQuery:
+    """Write the quarantine and the metrics log from one pass over the events."""
+
+    def audit(batch: Batch) -> None:
+        with cached(batch.rows):
+            _quarantine(batch, outputs.quarantine_path)
+            _log_metrics(batch, outputs.metrics_path)
+
+    return to_handler(events.withColumn("raw_payload", F.when(~passes(SENSOR_RULES), F.col("raw_payload"))), audit, run)
+
+
 def start_quarantine(events: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append every bad message to one folder for each of its reasons. Late and repeated ones count too."""
-    folders = ("reason", "quarantine_date")
-    return to_files(quarantined(events).hint("rebalance", *folders), path, run, *folders)
+    return to_handler(events.where(~passes(SENSOR_RULES)), partial(_quarantine, path=path), run)
 
 
 def start_metrics_log(events: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Log one JSON record of counts per micro-batch, in the folder of the day on which it is logged."""
+    return to_handler(events.drop("raw_payload"), partial(_log_metrics, path=path), run)
+
 
-    def log_batch(batch: Batch) -> None:
-        now = F.current_timestamp()
-        stamps = named(ts=utc_text(now), date=utc_date(now), batch=F.lit(batch.name))
-        record = quality_counts(batch.rows).select(F.lit(batch.epoch_id).alias("epoch_id"), "*", *stamps)
-        replace_partitions(record, path, "date", "batch", format="json")
+def _quarantine(batch: Batch, path: str) -> None:
+    append_batch(quarantined(batch.rows), path, batch.name, "reason", "quarantine_date")
 
-    return to_handler(events.drop("raw_payload"), log_batch, run)
+
+def _log_metrics(batch: Batch, path: str) -> None:
+    now = datetime.now(UTC)
+    stamps = named(ts=F.lit(now.isoformat(timespec="milliseconds")), date=F.lit(now.date()))
+    record = quality_counts(batch.rows).select(F.lit(batch.epoch_id).alias("epoch_id"), "*", *stamps)
+    append_batch(record, path, batch.name, "date", format="json")
 
 
 def start_curated_by_line(events: DataFrame, path: str, run: Run, lateness: str | None = LATENESS) -> StreamingQuery:
@@ -80,10 +99,6 @@ def start_curated_by_line(events: DataFrame, path: str, run: Run, lateness: str
         # Devices choose these names, so one that no file system accepts must not stop the job.
         return F.substring(F.url_encode(text), 1, 64)
 
-    def append(batch: Batch) -> None:
-        placed = batch.rows.withColumn("batch", F.lit(batch.name))
-        replace_partitions(placed.hint("rebalance", *_BY_LINE_FOLDERS), path, *_BY_LINE_FOLDERS)
-
     site, line = F.expr("nullif(site, '')"), F.expr("nullif(line, '')")
     readings = new_readings(with_event_time_filled(events), lateness).withColumns(
         {
@@ -95,7 +110,7 @@ def start_curated_by_line(events: DataFrame, path: str, run: Run, lateness: str
             "event_hour": F.expr(f"int(pmod(unix_micros(event_ts), {DAY}) div {HOUR})"),
         }
     )
-    return to_handler(readings, append, run)
+    return to_handler(readings, lambda batch: append_batch(batch.rows, path, batch.name, *_BY_LINE_FOLDERS), run)
 
 
 def read_curated_by_line(spark: SparkSession, path: str) -> DataFrame:

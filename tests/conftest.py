@@ -9,14 +9,17 @@ from tests.helpers import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with an odd offset and daylight saving time, on which no result may depend."""
+    """A session that retries failed tasks, in a zone with an odd offset on which no result may depend."""
     settings = {
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "6g",
+        # Tests run too briefly to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("meterworks-tests", "local[*]", settings)
+    session = build_session("meterworks-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
