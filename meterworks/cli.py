@@ -15,7 +15,7 @@ log = logging.getLogger("meterworks")
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="meterworks", description="Quality-gated jobs for trips and sensor readings.")
-    parser.add_argument("--save-to", metavar="PATH", help="store the whole result as Parquet instead of showing its top")
+    parser.add_argument("--save-to", metavar="PATH", help="store the whole result as Parquet instead of showing it")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in commands.COMMANDS:
         description = inspect.getdoc(command)

@@ -9,7 +9,7 @@ _PATH_LABEL = r"year=(\d{4})/month=(\d{2})"
 
 def path_label(path: Column) -> dict[str, Column]:
     """The ``year`` and ``month`` of a path's first label, both null if it has none."""
-    label = F.regexp_substr(path, F.lit(_PATH_LABEL + r"(?!\d)"))
+    label = F.regexp_substr(path, F.lit(_PATH_LABEL))
     return {"year": F.regexp_extract(label, _PATH_LABEL, 1), "month": F.regexp_extract(label, _PATH_LABEL, 2)}
 
 

@@ -1,6 +1,7 @@
 """Instants: parsing, limits, truncation and UTC calendar fields."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -133,18 +134,22 @@ def parse_iso_time(text: Column, zone: str = "UTC") -> Column:
     return F.regexp_substr(F.concat(text, F.lit(f" {zone}")), F.lit(pattern)).try_cast("timestamp")
 
 
-def parse_time_text(text: Column, zone: str = "UTC") -> Column:
-    """Like :func:`parse_iso_time`, but ``MM/dd/yyyy hh:mm:ss AM`` is accepted as well."""
-    twelve_hour = F.try_to_timestamp(F.concat(text, F.lit(f" {zone}")), F.lit("MM/dd/yyyy hh:mm:ss a VV"))
-    return F.when(text.rlike(_TWELVE_HOUR), twelve_hour).otherwise(parse_iso_time(text, zone))
+def parse_time_text(text: Column, zone: str = "UTC", other_patterns: Sequence[str] = ()) -> Column:
+    """Like :func:`parse_iso_time`, but ``MM/dd/yyyy hh:mm:ss AM`` and any ``other_patterns`` are accepted too."""
 
+    def parsed(pattern: str) -> Column:
+        return F.try_to_timestamp(F.concat(text, F.lit(f" {zone}")), F.lit(f"{pattern} VV"))
 
-def as_instant(value: Column, kind: str, zone: str = "UTC") -> Column:
+    twelve_hour = F.when(text.rlike(_TWELVE_HOUR), parsed("MM/dd/yyyy hh:mm:ss a"))
+    return F.coalesce(parse_iso_time(text, zone), twelve_hour, *map(parsed, other_patterns))
+
+
+def as_instant(value: Column, kind: str, zone: str = "UTC", other_patterns: Sequence[str] = ()) -> Column:
     """A time of the SQL type ``kind`` as a timestamp. Whole numbers are microseconds since 1970."""
     if kind == "timestamp":
         return value
     if kind in ("string", "timestamp_ntz"):
-        return parse_time_text(value.cast("string"), zone)
+        return parse_time_text(value.cast("string"), zone, other_patterns)
     if kind in ("bigint", "int"):
         return F.timestamp_micros(value)
     raise TypeError(f"A column of type {kind} does not hold times.")

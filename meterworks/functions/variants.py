@@ -6,6 +6,8 @@ Paths are keys joined by dots, and the empty path is the value itself. A date is
 string ``"7"`` is never a number.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -103,11 +105,16 @@ def point_value(lon: Column, lat: Column) -> Column:
     return F.to_variant_object(F.struct(F.lit("Point").alias("type"), F.array(lon, lat).alias("coordinates")))
 
 
-def with_value(document: Column | str, path: str, value: Column) -> Column:
-    """A document with a variant put at a path. Parents are made objects; all else is unchanged."""
-    key, _, deeper = path.partition(".")
-    if deeper:
-        value = with_value(value_at(document, key), deeper, value)
+def with_values(document: Column | str, values: Mapping[str, Column]) -> Column:
+    """A document with variants put at their paths, or null if all of them are SQL null.
+
+    A null value leaves its path alone. Parents are made objects as needed; all else is unchanged.
+    """
+    changes = []
+    for key in dict.fromkeys(path.partition(".")[0] for path in values):
+        below = {path.removeprefix(f"{key}."): value for path, value in values.items() if path.startswith(f"{key}.")}
+        changes += [F.lit(key), with_values(value_at(document, key), below) if below else values[key]]
     members = F.coalesce(members_at(document), F.expr("cast(map() AS map<string,variant>)"))
-    others = F.map_filter(members, lambda name, _: name != key)
-    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(key), value)))
+    merged = F.map_zip_with(members, F.create_map(*changes), lambda _, old, new: F.coalesce(new, old))
+    rebuilt = F.to_variant_object(F.map_filter(merged, lambda _, value: value.isNotNull()))
+    return F.when(F.coalesce(*values.values()).isNotNull(), rebuilt)

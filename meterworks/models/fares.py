@@ -11,7 +11,7 @@ from meterworks.functions.times import MINUTE
 from meterworks.operators.frames import named
 from meterworks.operators.quality import screened
 from meterworks.schemas import DROPOFF, PICKUP
-from meterworks.session import cached, materialize
+from meterworks.session import materialize
 from meterworks.sources.versioned import VersionedTable
 
 # The row with a null tariff is fitted to all trips and prices those of rare, unknown or null tariffs.
@@ -22,7 +22,7 @@ MODEL_COLUMNS = {"tariff": "int", "base": "double", "per_mile": "double", "per_m
 _LEAST_TRIPS = 30
 _RAREST_TARIFF = 10_000
 # Each fit trusts a trip less the further it was from the last one, on these shrinking scales.
-# They are shares of the median fare.
+# They are shares of the usual fare.
 _ERROR_SCALES = (2.0, 0.4, 0.1)
 # Keeps the fit solvable when distance and duration are constant or proportional.
 _RIDGE = 1e-3
@@ -44,19 +44,21 @@ def _minutes() -> Column:
 
 def fit(trips: DataFrame) -> DataFrame:
     """The charges of each tariff, by least squares that are reweighted so that wrong trips lose their pull."""
-    medians = named(fare="percentile_approx(fare, 0.5, 100)", miles="percentile_approx(miles, 0.5, 100)")
-    first_guess = named(
-        base="fare / 2", per_mile="fare / 2 / greatest(miles, 0.1)", per_minute="0D", usual="greatest(fare, 1)"
-    )
     rides = trips.select("ratecodeid", *named(miles="trip_distance", minutes=_minutes(), fare="fare_amount"))
-    with cached(rides):
-        examples = rides.withColumn("tariff", F.explode(F.expr("array_distinct(array(ratecodeid, NULL))")))
-        tariffs = examples.groupBy("tariff").agg(F.count("*").alias("n"), *medians)
-        is_common = f"n >= {_LEAST_TRIPS} AND n * {_RAREST_TARIFF} >= {rides.count()}"
-        model = tariffs.where(f"tariff IS NULL OR ({is_common})").select("tariff", *first_guess)
-        for scale in _ERROR_SCALES:
-            model = _refitted(examples, model, scale)
-        return materialize(model.select(*MODEL_COLUMNS))
+    examples = rides.withColumn("tariff", F.explode(F.expr("array_distinct(array(ratecodeid, NULL))")))
+    model = _first_guess(examples)
+    for scale in _ERROR_SCALES:
+        model = materialize(_refitted(examples, model, scale))
+    return model.select(*MODEL_COLUMNS)
+
+
+def _first_guess(examples: DataFrame) -> DataFrame:
+    """Half of each tariff's ``usual`` fare as its base and half by distance. Geometric means resist outliers."""
+    typical = named(n="count(*)", usual="exp(avg(ln(1 + fare)))", miles="exp(avg(ln(1 + miles)))")
+    tariffs = materialize(examples.groupBy("tariff").agg(*typical))
+    (n_trips,) = tariffs.selectExpr("nvl(max(n), 0)").first()
+    common = tariffs.where(f"tariff IS NULL OR (n >= {_LEAST_TRIPS} AND n * {_RAREST_TARIFF} >= {n_trips})")
+    return common.select("tariff", "usual", *named(base="usual / 2", per_mile="usual / 2 / miles", per_minute="0D"))
 
 
 def _refitted(examples: DataFrame, model: DataFrame, scale: float) -> DataFrame:

@@ -10,7 +10,7 @@ from meterworks.functions import times, variants
 from meterworks.functions.geo import on_globe
 from meterworks.functions.times import TimeRange
 from meterworks.operators.documents import DOC, ENDS, PICKUP_TIME, fields, identity, trip_id, with_pickup_time
-from meterworks.operators.frames import broadcast_if_small, named, stacked, sum_or_zero
+from meterworks.operators.frames import broadcast_if_small, generated, named, stacked, sum_or_zero
 
 TIME_BUCKET = "meta.time_bucket"
 TRIP_ID = "trip_id"
@@ -29,11 +29,10 @@ class Edit:
 
 def edited(documents: DataFrame, edits: Sequence[Edit]) -> DataFrame:
     """All documents, with the edits applied and every other field unchanged."""
-    for edit in edits:
-        valued = documents.withColumn("new_value", F.when(edit.where, edit.value))
-        value = F.col("new_value")
-        changed = F.when(value.isNull(), F.col(DOC)).otherwise(variants.with_value(DOC, edit.path, value))
-        documents = valued.withColumn(DOC, changed).drop("new_value")
+    names = {edit.path: f"value_{number}" for number, edit in enumerate(edits)}
+    valued = documents.withColumns({names[edit.path]: F.when(edit.where, edit.value) for edit in edits})
+    changed = variants.with_values(DOC, {path: F.col(name) for path, name in names.items()})
+    documents = valued.withColumn(DOC, F.coalesce(changed, DOC)).drop(*names.values())
     return with_pickup_time(documents) if any(PICKUP_TIME.startswith(edit.path) for edit in edits) else documents
 
 
@@ -46,33 +45,34 @@ def fill_time_bucket(during: TimeRange = times.CALENDAR) -> Edit:
 
 def fill_trip_id(during: TimeRange = times.CALENDAR) -> Edit:
     """Give documents picked up in a range their computed id, where that path is missing."""
-    trip = identity()
-    return Edit(TRIP_ID, trip_id(**trip).cast("variant"), variants.is_missing(DOC, TRIP_ID) & during.holds(trip["time"]))
+    lacks_id = variants.is_missing(DOC, TRIP_ID) & during.holds(F.col("pickup_time"))
+    return Edit(TRIP_ID, trip_id(**identity()).cast("variant"), lacks_id)
 
 
 def backfill_report(before: DataFrame, after: DataFrame, during: TimeRange) -> DataFrame:
     """Per month of a range and in ``total``: documents, fields missing before a backfill, and fields filled."""
 
-    def gaps(documents: DataFrame, state: str) -> DataFrame:
-        lacking = {"no_bucket": variants.is_missing(DOC, TIME_BUCKET), "no_id": variants.is_missing(DOC, TRIP_ID)}
-        dated = fields(documents, time="pickup_time", **lacking).where(during.holds(F.col("time")))
-        counts = {f"docs_{state}": "count(*)", f"buckets_{state}": "count_if(no_bucket)", f"ids_{state}": "count_if(no_id)"}
-        return dated.groupBy(times.month_text(F.col("time")).alias("month")).agg(*named(**counts))
+    def gaps(documents: DataFrame, *names: str) -> DataFrame:
+        dated = documents.where(during.holds(F.col("pickup_time")))
+        lacking = (F.count_if(variants.is_missing(DOC, path)) for path in (TIME_BUCKET, TRIP_ID))
+        return dated.groupBy(times.month_text(F.col("pickup_time"))).agg(F.count("*"), *lacking).toDF("month", *names)
 
     first, last = times.utc_month(times.instant(during.start)), times.utc_month(times.instant(during.end - 1))
     starts = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("start")
-    calendar = before.sparkSession.range(1, numPartitions=1).select(starts).selectExpr("left(start, 7) AS month")
-    months = stacked(calendar, gaps(before, "before"), gaps(after, "after")).rollup("month")
-    return months.agg(
-        *named(
-            period="nvl(month, 'total')",
-            n_docs=sum_or_zero("docs_before"),
-            bucket_missing=sum_or_zero("buckets_before"),
-            bucket_modified=sum_or_zero("buckets_before") - sum_or_zero("buckets_after"),
-            id_missing=sum_or_zero("ids_before"),
-            id_modified=sum_or_zero("ids_before") - sum_or_zero("ids_after"),
-        )
-    ).drop("month")
+    months = stacked(
+        generated(before.sparkSession, starts).selectExpr("left(start, 7) AS month"),
+        gaps(before, "docs_before", "buckets_before", "ids_before"),
+        gaps(after, "docs_after", "buckets_after", "ids_after"),
+    )
+    counts = named(
+        period="nvl(month, 'total')",
+        n_docs=sum_or_zero("docs_before"),
+        bucket_missing=sum_or_zero("buckets_before"),
+        bucket_modified=sum_or_zero("buckets_before") - sum_or_zero("buckets_after"),
+        id_missing=sum_or_zero("ids_before"),
+        id_modified=sum_or_zero("ids_before") - sum_or_zero("ids_after"),
+    )
+    return months.rollup("month").agg(*counts).drop("month")
 
 
 def _repaired_time(value: Column, source_zone: str) -> Column:

@@ -38,9 +38,10 @@ def pickup_range(documents: DataFrame) -> DataFrame:
 
     A collection without any pickup date has no such range, and the job fails.
     """
-    start = "coalesce(min(time), raise_error('No document has a date as its pickup time.'))"
     end = F.timestamp_micros(F.unix_micros(F.max("time")) + times.DAY)
-    return fields(documents, time="pickup_time").agg(*named(n_dates="count(time)", range_start=start, range_end=end))
+    dates = fields(documents, time="pickup_time")
+    found = dates.agg(*named(n_dates="count(time)", range_start="min(time)", range_end=end))
+    return found.where("assert_true(n_dates > 0, 'No document has a date as its pickup time.') IS NULL")
 
 
 def pickups_per_day(documents: DataFrame, during: TimeRange = times.CALENDAR) -> DataFrame:

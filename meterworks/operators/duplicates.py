@@ -71,8 +71,8 @@ def near_copy_groups(trips: DataFrame, shift_seconds: int = 60, one_task_edges:
     cells = _cells(_without_loners(points, shift_seconds), shift_seconds + 1)
     cells = materialize(cells.withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(_cell_links(cells, shift_seconds), one_task_edges)
-    grouped = cells.join(components, "node", "left").groupBy(*_SAME_RIDE, F.coalesce("component", "node").alias("group"))
-    groups = grouped.agg(
+    grouped = cells.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    groups = grouped.groupBy(*_SAME_RIDE, "group").agg(
         *named(
             first_pickup="timestamp_seconds(min(first_start))",
             last_pickup="timestamp_seconds(max(last_start))",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A table of a few narrow columns is broadcast up to this many rows.
@@ -43,6 +43,14 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def generated(spark: SparkSession, *columns: Column) -> DataFrame:
+    """The rows of a generator that needs no input, such as a calendar.
+
+    Stacked under data before an aggregation, they make empty groups appear without an outer join.
+    """
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
     """The rows of several frames by column name, with nulls for the columns that a frame lacks."""
     for other in others:

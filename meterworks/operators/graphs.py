@@ -49,7 +49,8 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     led = edges.join(leaders.toDF("source", "one"), "source").join(leaders.toDF("target", "other"), "target")
-    return led.where("one != other").select(*named(source="least(one, other)", target="greatest(one, other)")).distinct()
+    ends = named(source="least(one, other)", target="greatest(one, other)")
+    return led.where("one != other").select(*ends).distinct()
 
 
 def _components_in_one_task(edges: DataFrame) -> DataFrame:

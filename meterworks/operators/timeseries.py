@@ -55,4 +55,6 @@ def with_earlier_maximum(rows: DataFrame, order: Sequence[str], value: str, name
     maxima = ranged.groupBy("range").agg(F.max(value).alias("maximum"))
     starts = maxima.select("range", F.max("maximum").over(Window.orderBy("range").rowsBetween(*before)).alias("start"))
     within = F.max(value).over(Window.partitionBy("range").orderBy(*order).rowsBetween(*before))
-    return ranged.join(F.broadcast(starts), "range").select(*rows.columns, F.greatest(within, "start").alias(name))
+    one_per_task = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "range")
+    started = one_per_task.join(F.broadcast(starts), "range")
+    return started.select(*rows.columns, F.greatest(within, "start").alias(name))

@@ -11,13 +11,18 @@ from meterworks.operators.frames import broadcast_if_small, named
 from meterworks.schemas import DROPOFF, LABEL, PICKUP, TRIP_TIMES
 
 
-def normalize_times(rows: DataFrame, columns: Sequence[str], source_zone: str = "UTC") -> DataFrame:
-    """Turn columns of text, microseconds or zoneless times into instants.
+def normalize_times(
+    rows: DataFrame, columns: Sequence[str], source_zone: str = "UTC", other_patterns: Sequence[str] = ()
+) -> DataFrame:
+    """Turn columns of text, microseconds or zoneless times into instants. Unreadable text becomes null.
 
-    Times that name no zone are read by the clocks of ``source_zone``. Unreadable text becomes null.
+    Times that name no zone are read by the clocks of ``source_zone``. ``other_patterns`` are Spark
+    datetime patterns for text that is in neither of the usual forms.
     """
     kinds = dict(rows.dtypes)
-    return rows.withColumns({name: times.as_instant(F.col(name), kinds[name], source_zone) for name in columns})
+    return rows.withColumns(
+        {name: times.as_instant(F.col(name), kinds[name], source_zone, other_patterns) for name in columns}
+    )
 
 
 def with_typed_times(trips: DataFrame, bounds: tuple[int, int] = times.PLAUSIBLE_SECONDS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import TimeRange, utc_date
-from meterworks.operators.frames import named, stacked, sum_or_zero
+from meterworks.operators.frames import generated, named, stacked, sum_or_zero
 from meterworks.operators.trips import with_typed_times
 from meterworks.schemas import PICKUP
 
@@ -34,8 +34,10 @@ def volume_check(trips: DataFrame, start: date, end: date, factor: float = 2.0)
     """
     lags = (0, *_BASELINE_LAGS)
     counts = daily_pickups(trips, start - timedelta(days=max(lags)), end)
-    shifted = counts.withColumn("lag", F.explode(F.lit(list(lags)))).withColumn("pickup_date", F.expr("pickup_date + lag"))
-    calendar = trips.sparkSession.range(1, numPartitions=1).select(each_day(start, end))
+    # Each count is handed on to the later days whose baseline it is part of.
+    repeated = counts.withColumn("lag", F.explode(F.lit(list(lags))))
+    shifted = repeated.withColumn("pickup_date", F.expr("pickup_date + lag"))
+    calendar = generated(trips.sparkSession, each_day(start, end))
     days = stacked(shifted, calendar).where(F.col("pickup_date").between(start, end - timedelta(days=1)))
     today, *earlier = (sum_or_zero(F.expr(f"if(lag = {lag}, count, NULL)")) for lag in lags)
     ordered = F.sort_array(F.array(*earlier))

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import utc_date
@@ -72,16 +72,15 @@ def _files_per_date(spark: SparkSession, path: str) -> DataFrame:
 def compact(spark: SparkSession, source: str, destination: str, file_bytes: int = 256 << 20) -> DataFrame:
     """Copy a curated output into files of about ``file_bytes``, and report each date as read back.
 
-    The source is only read, so a stop loses nothing. A date gets as many tasks as it needs files.
+    The source is only read, so a stop loses nothing. Each file has a task of its own, so a busy date gets many.
     """
-    before = _files_per_date(spark, source)
-    with cached(before.select("event_date", F.ceil(F.col("n_bytes") / file_bytes).alias("n_wanted"))) as wanted:
-        n_dates, n_files = wanted.agg(F.count("*"), sum_or_zero("n_wanted")).first()
-        readings = read_readings(spark, source).join(broadcast_if_small(wanted, n_dates), "event_date")
-        file_number = F.pmod(F.xxhash64(*READING_KEY), "n_wanted")
-        files = readings.repartition(max(n_files, 1), "event_date", file_number)
-        compacted = files.withColumn("batch", F.lit("compacted")).select(*CURATED_COLUMNS)
-        replace_partitions(compacted, destination, "event_date", "batch")
+    sized = _files_per_date(spark, source).withColumn("n_wanted", F.ceil(F.col("n_bytes") / file_bytes))
+    before = materialize(sized.withColumn("files_so_far", F.sum("n_wanted").over(Window.orderBy("event_date"))))
+    n_dates, n_files = before.agg(F.count("*"), sum_or_zero("n_wanted")).first()
+    readings = read_readings(spark, source).join(broadcast_if_small(before, n_dates), "event_date")
+    file_number = F.col("files_so_far") - 1 - F.pmod(F.xxhash64(*READING_KEY), "n_wanted")
+    files = readings.repartitionById(max(n_files, 1), file_number.cast("int")).withColumn("batch", F.lit("compacted"))
+    replace_partitions(files.select(*CURATED_COLUMNS), destination, "event_date", "batch")
 
     measures = named(
         n_readings="count(*)",

@@ -32,7 +32,8 @@ def apply_edits(
     """Edit the stored months of a range. ``prepare`` adds any columns that the edits need."""
     affected = prepare(collection.read_months(during)).where(reduce(operator.or_, (edit.where for edit in changes)))
     if months := collection.partitions_of(affected):
-        collection.publish(collection.stage(edits.edited(prepare(collection.read(months)), changes), months))
+        rewritten = edits.edited(prepare(collection.read_to_rewrite(months)), changes)
+        collection.publish(collection.stage(rewritten, months))
 
 
 def fill_derived_fields(collection: DocumentCollection, during: TimeRange = CALENDAR) -> None:
@@ -89,12 +90,12 @@ def remove_repeats(collection: DocumentCollection, removed: str) -> DataFrame:
     fill_id = edits.fill_trip_id()
     marked = collection.read().join(surplus, "doc_id", "left")
     months = collection.partitions_of(marked.where(F.col("is_surplus") | fill_id.where))
-    touched = collection.read(months)
-    staged = collection.stage(edits.edited(touched.join(surplus, "doc_id", "left_anti"), [fill_id]), months)
+    remaining = collection.read_to_rewrite(months).join(surplus, "doc_id", "left_anti")
+    staged = collection.stage(edits.edited(remaining, [fill_id]), months)
     if not id_clashes(stored_ids(collection.read(version=staged))).isEmpty():
         raise RuntimeError("Trip ids still clash after the removal; the collection is unchanged.")
     set_aside = VersionedTable(collection.spark, removed, COLLECTION_COLUMNS)
-    set_aside.upsert(touched.join(surplus, "doc_id", "left_semi"), ["doc_id"])
+    set_aside.upsert(collection.read(months).join(surplus, "doc_id", "left_semi"), ["doc_id"])
     collection.publish(staged)
 
     kept = collection.read().select("doc_id", variants.string_at(DOC, "trip_id").alias("trip_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.labels import label_text, labels_of_year
 from meterworks.functions.money import cents, from_cents
-from meterworks.operators.frames import named, stacked, sum_or_zero
+from meterworks.operators.frames import generated, named, stacked, sum_or_zero
 from meterworks.operators.quality import screened, with_broken_rules
 from meterworks.operators.rules import TRIP_RULES, Rule
 from meterworks.operators.trips import labelled, relabelled_by_pickup
@@ -83,7 +83,7 @@ def land_year(spark: SparkSession, source: str, destination: str, year: int) ->
     landed = read_months(spark, destination).groupBy(*LABEL).agg(*totals)
     was_sent, was_stored = label_text().isin(sent), label_text().isin(stored)
     status = F.when(was_sent & was_stored, "replaced").when(was_sent, "added").when(was_stored, "kept")
-    months = stacked(landed, spark.range(1, numPartitions=1).select(labels_of_year(year))).groupBy(*LABEL)
+    months = stacked(landed, generated(spark, labels_of_year(year))).groupBy(*LABEL)
     return months.agg(
         *named(status=status.otherwise("missing"), n_rows=sum_or_zero("n_rows"), total_sum=from_cents(F.sum("total")))
     )

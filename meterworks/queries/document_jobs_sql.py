@@ -26,8 +26,8 @@ QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY dropoff NULLS LAST, pas
 BACKFILL_DOCUMENTS = f"""
 WITH {DOCUMENTS},
 months AS (
-    SELECT strftime(unnest(range(date_trunc('month', min(pickup)), max(pickup) + INTERVAL 1 DAY, INTERVAL 1 MONTH)), '%Y-%m')
-               AS name
+    SELECT strftime(unnest(range(date_trunc('month', min(pickup)), max(pickup) + INTERVAL 1 DAY, INTERVAL 1 MONTH)),
+                    '%Y-%m') AS name
     FROM docs)
 SELECT coalesce(name, 'total') AS period, count(doc_id) AS n_docs,
        count(*) FILTER (lacks_bucket) AS bucket_missing, bucket_missing AS bucket_modified,
@@ -42,7 +42,8 @@ FROM docs"""
 
 REPAIR_DOCUMENT_TIMES = f"""
 WITH found AS (
-    SELECT doc_id, field_path, json_type(doc, '$.' || field_path) AS kind, json_extract_string(doc, '$.' || field_path) AS text
+    SELECT doc_id, field_path, json_type(doc, '$.' || field_path) AS kind,
+           json_extract_string(doc, '$.' || field_path) AS text
     FROM (SELECT *, unnest(['pickup.time', 'dropoff.time']) AS field_path FROM trip_docs)),
 read_times AS (
     SELECT *, if(kind = 'VARCHAR', epoch_us({time_text("text")}),
@@ -54,7 +55,8 @@ FROM read_times"""
 
 BACKFILL_PICKUP_POINTS = f"""
 WITH {DOCUMENTS}, {POINTS}
-SELECT doc_id, CASE WHEN points.lon IS NOT NULL THEN 'kept' WHEN zones.lon IS NOT NULL THEN 'zone' ELSE 'none' END AS origin,
+SELECT doc_id,
+       CASE WHEN points.lon IS NOT NULL THEN 'kept' WHEN zones.lon IS NOT NULL THEN 'zone' ELSE 'none' END AS origin,
        coalesce(points.lon, zones.lon) AS lon, coalesce(points.lat, zones.lat) AS lat
 FROM docs LEFT JOIN points USING (doc_id)
 LEFT JOIN (SELECT * FROM taxi_zones WHERE abs(lon) <= 180 AND abs(lat) <= 90) AS zones

@@ -61,7 +61,8 @@ WITH RECURSIVE walk AS (
     SELECT doc_id, NULL::VARCHAR AS field_path, doc::JSON AS member, 'object' AS field_type FROM trip_docs
     UNION ALL
     SELECT doc_id, deeper_path, child, {_type_name("child", "$")}
-    FROM (SELECT doc_id, concat_ws('.', field_path, name) AS deeper_path, json_extract(member, '$."' || name || '"') AS child
+    FROM (SELECT doc_id, concat_ws('.', field_path, name) AS deeper_path,
+                 json_extract(member, '$."' || name || '"') AS child
           FROM (SELECT *, unnest(json_keys(member)) AS name FROM walk WHERE field_type = 'object')))
 SELECT field_path, replace(field_type, 'missing', 'null') AS field_type, count(DISTINCT doc_id) AS n_docs
 FROM walk WHERE field_path IS NOT NULL GROUP BY ALL"""
@@ -80,7 +81,8 @@ FROM docs GROUP BY ALL"""
 RECONCILE_DOCUMENTS = f"""
 WITH {DOCUMENTS},
 labels AS (
-    SELECT year, month, count(*) AS by_label, count(*) FILTER (year(pickup) = year AND month(pickup) = month) AS in_range,
+    SELECT year, month, count(*) AS by_label,
+           count(*) FILTER (year(pickup) = year AND month(pickup) = month) AS in_range,
            count(pickup) - in_range AS date_out_of_range,
            count(*) FILTER (json_type(doc, '$.pickup.time') IS NULL) AS missing_time,
            count(*) - count(pickup) AS non_date, date_out_of_range + non_date AS excluded
@@ -94,7 +96,8 @@ stores AS (
     SELECT year::INT AS year, month::INT AS month, 1 AS in_raw FROM trips_raw
     UNION ALL BY NAME SELECT year, month, 1 AS in_docs FROM docs WHERE year IS NOT NULL
     UNION ALL BY NAME SELECT year, month, n_trips FROM summary_served)
-SELECT year, month, count(in_raw) AS raw_rows, count(in_docs) AS doc_rows, coalesce(sum(n_trips), 0)::BIGINT AS served_trips,
+SELECT year, month, count(in_raw) AS raw_rows, count(in_docs) AS doc_rows,
+       coalesce(sum(n_trips), 0)::BIGINT AS served_trips,
        doc_rows - raw_rows AS doc_gap, served_trips - raw_rows AS served_gap, doc_gap = 0 AND served_gap = 0 AS agrees
 FROM stores GROUP BY year, month"""
 
@@ -117,7 +120,8 @@ SELECT *, {_metres_to("-73.9855", "40.7580")} AS d FROM points ORDER BY round(d,
 
 NEAREST_PICKUPS_PER_ZONE = f"""
 WITH {POINTS}
-SELECT location_id, (row_number() OVER (PARTITION BY location_id ORDER BY round(d, 3), doc_id))::INT AS nearness, doc_id, d
+SELECT location_id, (row_number() OVER (PARTITION BY location_id ORDER BY round(d, 3), doc_id))::INT AS nearness,
+       doc_id, d
 FROM (SELECT location_id, doc_id, {_metres_to("zones.lon", "zones.lat")} AS d
       FROM points JOIN taxi_zones AS zones ON abs(zones.lon) <= 180 AND abs(zones.lat) <= 90)
 QUALIFY nearness <= 5"""

@@ -19,7 +19,17 @@ from meterworks.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (landing, trip_reports, summary, quality, document_jobs, document_reports, streams, sensor_reports, predictions)
+_AREAS = (
+    landing,
+    trip_reports,
+    summary,
+    quality,
+    document_jobs,
+    document_reports,
+    streams,
+    sensor_reports,
+    predictions,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -9,7 +9,8 @@ JSON_NUMBERS = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 def iso_time(text: str) -> str:
     """The timestamp of an ISO time."""
     zoned = rf"if(regexp_matches({text}, '(Z|[+-]\d\d:\d\d)$'), {text}, {text} || 'Z')"
-    return f"if(regexp_full_match({text}, '{ISO_TIME}'), make_timestamp(epoch_us(try_cast({zoned} AS TIMESTAMPTZ))), NULL)"
+    parsed = f"make_timestamp(epoch_us(try_cast({zoned} AS TIMESTAMPTZ)))"
+    return f"if(regexp_full_match({text}, '{ISO_TIME}'), {parsed}, NULL)"
 
 
 def time_text(text: str) -> str:
@@ -19,7 +20,8 @@ def time_text(text: str) -> str:
 
 def typed_time(micros: str) -> str:
     """The whole-second timestamp of plausible microseconds."""
-    return f"if({micros} // 1000000 BETWEEN 946684800 AND 1893456000, make_timestamp({micros} - {micros} % 1000000), NULL)"
+    is_plausible = f"{micros} // 1000000 BETWEEN 946684800 AND 1893456000"
+    return f"if({is_plausible}, make_timestamp({micros} - {micros} % 1000000), NULL)"
 
 
 def millisecond_time(micros: str) -> str:
@@ -75,7 +77,8 @@ def summary_of(trips: str) -> str:
            CAST(sign(cents) * ((abs(cents) * 200 + n_totals) // (2 * n_totals)) * 0.0001 AS DECIMAL(18, 4))
                AS avg_total_amount,
            n_trips
-    FROM (SELECT year::INT AS year, month::INT AS month, coalesce(passenger_count, -1)::DECIMAL(10, 2) AS passenger_count,
+    FROM (SELECT year::INT AS year, month::INT AS month,
+                 coalesce(passenger_count, -1)::DECIMAL(10, 2) AS passenger_count,
                  CAST(sum({to_the_cent("total_amount")}) * 100 AS BIGINT) AS cents,
                  count(total_amount) AS n_totals, count(*) AS n_trips
           FROM {trips} GROUP BY ALL)"""
@@ -110,7 +113,8 @@ read_docs AS (
            {json_date("doc", "$.dropoff.time")} AS dropoff, {json_whole("doc", "dropoff.location_id")} AS destination,
            {json_number("doc", "fare_amount")} AS fare, {json_string("doc", "trip_id")} AS stored_id,
            {json_date("doc", "$.meta.time_bucket")} AS stored_bucket,
-           json_type(doc, '$.trip_id') IS NULL AS lacks_id, json_type(doc, '$.meta.time_bucket') IS NULL AS lacks_bucket,
+           json_type(doc, '$.trip_id') IS NULL AS lacks_id,
+           json_type(doc, '$.meta.time_bucket') IS NULL AS lacks_bucket,
            json_extract(doc, if(json_type(doc, '$.meta.partition') = 'OBJECT', '$.meta.partition', '$.meta')) AS holder,
            try_cast(regexp_extract(json_extract_string(holder, '$.year'), '^\d+$') AS INT) AS any_year,
            try_cast(regexp_extract(json_extract_string(holder, '$.month'), '^\d+$') AS INT) AS any_month
@@ -129,7 +133,8 @@ trip_rows AS (
     FROM trips_raw)"""
 
 COMPUTED_ID = f"""(strftime(pickup, '%Y-%m-%dT%H:%M:%S.%gZ') || ':' || coalesce(origin::VARCHAR, 'na') || ':'
-    || coalesce(destination::VARCHAR, 'na') || ':' || coalesce(rtrim(rtrim({to_the_cent("fare")}::VARCHAR, '0'), '.'), 'na'))"""
+    || coalesce(destination::VARCHAR, 'na') || ':'
+    || coalesce(rtrim(rtrim({to_the_cent("fare")}::VARCHAR, '0'), '.'), 'na'))"""
 
 POINTS = f"""
 points AS (

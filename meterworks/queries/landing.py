@@ -38,12 +38,12 @@ def register_trip_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that the landing folder has or lacks, with their files, bytes and rows."""
-    return trip_files.file_inventory(read_text_table(spark, data_dir, "trip_files"), YEAR)
+    return trip_files.file_inventory(trip_files.describe_files(read_text_table(spark, data_dir, "trip_files")), YEAR)
 
 
 def audit_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which a landed file differs from the declared trip columns."""
-    return trip_files.schema_drift(read_text_table(spark, data_dir, "trip_files"))
+    return trip_files.schema_drift(trip_files.describe_files(read_text_table(spark, data_dir, "trip_files")))
 
 
 def conform_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from meterworks.queries.inputs_sql import JUDGED_TRIPS, csv_rows, iso_time, time_text, to_the_cent
 from meterworks.schemas import SENSOR_COLUMNS, TYPED_TRIP_COLUMNS
 
-LAND_SENSOR_CSV = f"SELECT * EXCLUDE (line_id, file_path) FROM ({csv_rows('sensor_csv_lines', SENSOR_COLUMNS, iso_time)})"
+LAND_SENSOR_CSV = f"""
+SELECT * EXCLUDE (line_id, file_path) FROM ({csv_rows("sensor_csv_lines", SENSOR_COLUMNS, iso_time)})"""
 
 LAND_TRIP_CSV = rf"""
 SELECT * EXCLUDE (line_id, file_path),
@@ -22,11 +23,13 @@ SELECT year, month, status, count(*) AS n_rows,
 FROM store GROUP BY ALL
 UNION ALL
 SELECT *, 'missing', 0, 0
-FROM (SELECT '2019' AS year, printf('%02d', n) AS month FROM range(1, 13) AS months(n)) ANTI JOIN store USING (year, month)"""
+FROM (SELECT '2019' AS year, printf('%02d', n) AS month FROM range(1, 13) AS months(n))
+ANTI JOIN store USING (year, month)"""
 
 REGISTER_TRIP_WAREHOUSE = f"""
 WITH {JUDGED_TRIPS}
-SELECT year, month, count(*) AS n_rows, count(pickup) AS n_pickups, min(pickup) AS first_pickup, max(pickup) AS last_pickup
+SELECT year, month, count(*) AS n_rows, count(pickup) AS n_pickups,
+       min(pickup) AS first_pickup, max(pickup) AS last_pickup
 FROM judged GROUP BY ALL"""
 
 REFILE_BY_PICKUP_MONTH = f"""

@@ -21,7 +21,8 @@ def _summary_metrics(table: str) -> str:
 def _gated_run(name: str, trips: str, target: str) -> str:
     return f"""(
     WITH fresh AS ({summary_of(trips)}),
-    loaded AS (SELECT * FROM fresh UNION ALL SELECT * FROM {target} ANTI JOIN fresh USING (year, month, passenger_count)),
+    loaded AS (SELECT * FROM fresh
+           UNION ALL SELECT * FROM {target} ANTI JOIN fresh USING (year, month, passenger_count)),
     totals AS (
         SELECT (SELECT coalesce(sum(len(broken)), 0)::BIGINT FROM {trips}) AS at_source,
                (SELECT count(*) FROM fresh) AS n_loaded,
@@ -48,8 +49,8 @@ FROM ({judged_trips("trips_resent")}) GROUP BY year, month"""
 
 VENDOR_QUALITY_SCORECARD = f"""
 WITH {JUDGED_TRIPS}
-SELECT CASE grouping(vendorid, period) WHEN 0 THEN 'vendor_month' WHEN 1 THEN 'vendor' WHEN 2 THEN 'month' ELSE 'all' END
-           AS grain,
+SELECT CASE grouping(vendorid, period) WHEN 0 THEN 'vendor_month' WHEN 1 THEN 'vendor' WHEN 2 THEN 'month'
+            ELSE 'all' END AS grain,
        vendorid, period, count(*) AS n_rows, count(*) FILTER (len(broken) > 0) AS bad_rows,
        sum(len(broken))::BIGINT AS violations, bad_rows / n_rows AS bad_share
 FROM (SELECT *, year || '-' || month AS period FROM judged) GROUP BY CUBE (vendorid, period) HAVING n_rows > 0"""

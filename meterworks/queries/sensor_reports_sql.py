@@ -1,6 +1,15 @@
 """DuckDB SQL for the batch work on sensor data."""
 
-from meterworks.queries.inputs_sql import BY_ARRIVAL, CURATED, EVENTS, IS_VALID, csv_rows, iso_time, json_string, json_whole
+from meterworks.queries.inputs_sql import (
+    BY_ARRIVAL,
+    CURATED,
+    EVENTS,
+    IS_VALID,
+    csv_rows,
+    iso_time,
+    json_string,
+    json_whole,
+)
 from meterworks.schemas import SENSOR_COLUMNS
 
 _FAULTS = ("bad_json", "missing_key", "out_of_range_temp", "bad_vibration", "bad_status")
@@ -62,7 +71,8 @@ FROM records QUALIFY recency <= 20"""
 METRICS_DAILY_RATES = f"""
 WITH {_RECORDS},
 kept AS (
-    SELECT * FROM records QUALIFY row_number() OVER (PARTITION BY run_id, epoch_id ORDER BY ts DESC NULLS LAST, line_id DESC) = 1)
+    SELECT * FROM records
+    QUALIFY row_number() OVER (PARTITION BY run_id, epoch_id ORDER BY ts DESC NULLS LAST, line_id DESC) = 1)
 SELECT *, violations / nullif(n_rows, 0) AS violation_rate
 FROM (SELECT try_cast(regexp_extract(file_path, 'date=([0-9-]+)', 1) AS DATE) AS log_date, count(*) AS n_batches,
              coalesce(sum(n_rows), 0)::BIGINT AS n_rows,
@@ -72,9 +82,11 @@ FROM (SELECT try_cast(regexp_extract(file_path, 'date=([0-9-]+)', 1) AS DATE) AS
 METRICS_EPOCH_AUDIT = f"""
 WITH {_RECORDS},
 epochs AS (
-    SELECT run_id, epoch_id, count(*) AS n, epoch_id - lag(epoch_id, 1, -1) OVER (PARTITION BY run_id ORDER BY epoch_id) - 1 AS gap
+    SELECT run_id, epoch_id, count(*) AS n,
+           epoch_id - lag(epoch_id, 1, -1) OVER (PARTITION BY run_id ORDER BY epoch_id) - 1 AS gap
     FROM records GROUP BY run_id, epoch_id)
-SELECT run_id, (n_lines - coalesce(sum(n), 0))::BIGINT AS bad_lines, count(epoch_id) AS n_epochs, max(epoch_id) AS last_epoch,
+SELECT run_id, (n_lines - coalesce(sum(n), 0))::BIGINT AS bad_lines,
+       count(epoch_id) AS n_epochs, max(epoch_id) AS last_epoch,
        count(*) FILTER (n > 1) AS replayed_epochs, coalesce(sum(gap), 0)::BIGINT AS missing_epochs,
        coalesce(max(gap), 0) AS longest_gap
 FROM (SELECT run_id, count(*) AS n_lines FROM metrics_log_lines GROUP BY run_id) LEFT JOIN epochs USING (run_id)

@@ -54,8 +54,10 @@ FROM events WHERE temperature_c NOT BETWEEN -50 AND 150 QUALIFY recency <= 10"""
 STREAM_BATCH_METRICS = f"""
 WITH {EVENTS}, {_QUARANTINE}
 SELECT (SELECT count(*) FROM events) AS n_rows, count(*) FILTER (reason = 'corrupt_json') AS bad_json,
-       count(*) FILTER (reason = 'missing_key') AS missing_key, count(*) FILTER (reason = 'invalid_temp') AS out_of_range_temp,
-       count(*) FILTER (reason = 'invalid_vibe') AS bad_vibration, count(*) FILTER (reason = 'invalid_status') AS bad_status
+       count(*) FILTER (reason = 'missing_key') AS missing_key,
+       count(*) FILTER (reason = 'invalid_temp') AS out_of_range_temp,
+       count(*) FILTER (reason = 'invalid_vibe') AS bad_vibration,
+       count(*) FILTER (reason = 'invalid_status') AS bad_status
 FROM quarantine"""
 
 STREAM_DEDUP_WATERMARK = f"""
@@ -105,7 +107,8 @@ GROUP BY ALL"""
 
 STREAM_DEVICE_STATE = f"""
 WITH {CURATED}
-SELECT {_READING}, count(*) OVER device AS n_readings, max(event_ts) FILTER (status = 'FAIL') OVER device AS last_fail_ts
+SELECT {_READING}, count(*) OVER device AS n_readings,
+       max(event_ts) FILTER (status = 'FAIL') OVER device AS last_fail_ts
 FROM curated WINDOW device AS (PARTITION BY device_id) QUALIFY event_ts = max(event_ts) OVER device"""
 
 STREAM_QUALITY_ALERTS = f"""

@@ -4,9 +4,11 @@ from meterworks.queries.inputs_sql import summary_of
 
 MONTHLY_SUMMARY = summary_of("trips_raw WHERE year = '2019'")
 
-TRIPS_BY_MONTH = "SELECT year::INT AS year, month::INT AS month, count(*) AS trips FROM trips_raw WHERE year = '2019' GROUP BY ALL"
+TRIPS_BY_MONTH = """
+SELECT year::INT AS year, month::INT AS month, count(*) AS trips FROM trips_raw WHERE year = '2019' GROUP BY ALL"""
 
-SUMMARY_READER_VIEW = "SELECT * REPLACE (if(passenger_count = -1, NULL, passenger_count) AS passenger_count) FROM summary_served"
+SUMMARY_READER_VIEW = """
+SELECT * REPLACE (if(passenger_count = -1, NULL, passenger_count) AS passenger_count) FROM summary_served"""
 
 MONTHLY_TRIP_SERIES = """
 SELECT year, month, printf('%d-%02d', year, month) AS ym, sum(n_trips)::BIGINT AS trips,
@@ -24,7 +26,8 @@ REFRESH_SUMMARY_AFTER_RESEND = f"""
 WITH earlier AS ({MONTHLY_SUMMARY}), resent AS ({summary_of("trips_resent WHERE year = '2019'")})
 SELECT resent.*,
        CASE WHEN earlier.year IS NULL THEN 'inserted'
-            WHEN earlier.n_trips = resent.n_trips AND earlier.avg_total_amount IS NOT DISTINCT FROM resent.avg_total_amount
+            WHEN earlier.n_trips = resent.n_trips
+             AND earlier.avg_total_amount IS NOT DISTINCT FROM resent.avg_total_amount
             THEN 'same' ELSE 'updated' END AS change_kind
 FROM resent LEFT JOIN earlier USING (year, month, passenger_count)
 UNION ALL
@@ -35,4 +38,5 @@ RESUME_SUMMARY_LOADS = """
 SELECT year, month, passenger_count, avg_total_amount, n_trips
 FROM (SELECT * FROM summary_served UNION ALL BY NAME SELECT * FROM summary_loads)
 WHERE year IS NOT NULL AND month IS NOT NULL AND passenger_count IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY year, month, passenger_count ORDER BY sent_at DESC NULLS LAST, load_row_id DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY year, month, passenger_count
+                           ORDER BY sent_at DESC NULLS LAST, load_row_id DESC) = 1"""

@@ -21,7 +21,8 @@ placed AS (
     FROM judged)
 SELECT year, month, count(*) AS total_rows,
        count(*) FILTER (starts_out) AS pickup_outside, count(*) FILTER (ends_out) AS dropoff_outside,
-       count(*) FILTER (starts_out OR ends_out) AS either_outside, count(*) FILTER (starts_out AND ends_out) AS both_outside
+       count(*) FILTER (starts_out OR ends_out) AS either_outside,
+       count(*) FILTER (starts_out AND ends_out) AS both_outside
 FROM placed GROUP BY ALL"""
 
 HOURLY_ZONE_TRAFFIC = f"""
@@ -81,8 +82,8 @@ WITH marked AS (
     UNION ALL SELECT *, 'same' FROM (SELECT * FROM trips_raw INTERSECT ALL SELECT * FROM trips_resent))
 SELECT year, month, count(*) FILTER (side = 'old') AS n_old, count(*) FILTER (side = 'new') AS n_new,
        count(*) FILTER (side = 'same') AS n_same, n_old - n_same AS n_removed, n_new - n_same AS n_added,
-       coalesce(sum({to_the_cent("total_amount")} * CASE side WHEN 'new' THEN 1 WHEN 'old' THEN -1 END), 0)::DECIMAL(28, 2)
-           AS total_change
+       coalesce(sum({to_the_cent("total_amount")} * CASE side WHEN 'new' THEN 1 WHEN 'old' THEN -1 END),
+                0)::DECIMAL(28, 2) AS total_change
 FROM marked GROUP BY year, month HAVING n_new > 0"""
 
 TRIP_COLUMN_PROFILE = " UNION ALL ".join(

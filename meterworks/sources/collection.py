@@ -1,6 +1,6 @@
 """Stored trip documents: freshly loaded months, and the editable collection."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from meterworks.operators.documents import (
 from meterworks.schemas import LABEL, LABEL_COLUMNS, ddl
 from meterworks.session import session_settings
 from meterworks.sources.filesystem import replace_partitions
+from meterworks.sources.tables import spread_if_small
 from meterworks.sources.versioned import Version, VersionedTable
 
 # Documents are mostly rewritten whole, and splitting them into typed columns doubles the cost of that.
@@ -26,6 +27,7 @@ WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
 
 _PLAUSIBLE = TimeRange(*(second * times.SECOND for second in times.PLAUSIBLE_SECONDS))
 _UNDATED = "undated"
+_ONE_TASK_BYTES = 128 << 20
 
 
 def write_nested_trips(nested: DataFrame, destination: str, format: str = "parquet") -> None:
@@ -36,10 +38,20 @@ def write_nested_trips(nested: DataFrame, destination: str, format: str = "parqu
     if format != "json":
         replace_partitions(nested, destination, *LABEL, format=format)
         return
-    bare = [name for name in NESTED_TRIP_COLUMNS if name != "meta"]
-    without, with_meta = (F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (bare, [*bare, "meta"]))
-    lines = with_date_objects(nested).select(F.when(F.isnull("meta"), without).otherwise(with_meta), *LABEL)
-    replace_partitions(lines, destination, *LABEL, format="text")
+    keep_nulls = {"ignoreNullFields": "false"}
+    whole = F.struct(*NESTED_TRIP_COLUMNS)
+    line = F.when(F.isnull("meta"), F.to_json(whole.dropFields("meta"), keep_nulls)).otherwise(
+        F.to_json(whole, keep_nulls)
+    )
+    replace_partitions(with_date_objects(nested).select(line, *LABEL), destination, *LABEL, format="text")
+
+
+def send_nested_trips(nested: DataFrame, connector: str, options: Mapping[str, str]) -> None:
+    """Append nested trips, in no particular order, through an installed connector such as ``mongodb``.
+
+    Sending a month again adds it again, because a connector has no folders to replace.
+    """
+    nested.select(*NESTED_TRIP_COLUMNS).write.save(format=connector, mode="append", **options)
 
 
 def read_nested_trips(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
@@ -71,6 +83,13 @@ class DocumentCollection(VersionedTable):
         plausible = TimeRange(max(during.start, _PLAUSIBLE.start), min(during.end, _PLAUSIBLE.end))
         return self.read({*plausible.months(), *([] if plausible == during else [_UNDATED])})
 
+    def read_to_rewrite(self, months: Collection[str]) -> DataFrame:
+        """Some partitions, dealt out evenly if a single wave of tasks would read them.
+
+        Copies of one document compress to almost nothing, so one small file can hold much of the work.
+        """
+        return spread_if_small(self.read(months), self._root.size(), "doc_id", per_core=_ONE_TASK_BYTES)
+
     def insert(self, documents: DataFrame) -> None:
         """Add the variants in the column ``doc`` under new ids, which are greater than all present ones."""
         (greatest,) = self.read().selectExpr("nvl(max(doc_id), 0)").first()

@@ -4,24 +4,50 @@ The module needs only pyarrow and travels with the tasks, so executors need not
 """
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A file starts with this. It ends with its metadata, the length of that as four little-endian bytes, and this again.
 MAGIC = b"PAR1"
 
 _ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 _MICROS_PER_UNIT = {"s": 1_000_000, "ms": 1_000, "us": 1}
 _ROWS_PER_BATCH = 50_000
+_ROWS_HELD = 1_000_000
 
 
-def describe_footer(footer: bytes | None, file_size: int) -> dict | None:
-    """The row count and the lower-case columns with their types, or None if the file is not whole."""
+def read_footer(uri: str) -> bytes | None:
+    """The footer of a stored file, by three small reads; None if the file does not start as Parquet does."""
+    scheme, _, place = uri.partition(":")
+    system, path = (LocalFileSystem(), place) if scheme == "file" else FileSystem.from_uri(_arrow_uri(scheme, place))
+    with system.open_input_file(path) as file:
+        size = file.size()
+        if size < 3 * len(MAGIC) or file.read_at(len(MAGIC), 0) != MAGIC:
+            return None
+        length = min(int.from_bytes(file.read_at(4, size - 8), "little") + 8, size)
+        return file.read_at(length, size - length)
+
+
+def _arrow_uri(hadoop_scheme: str, place: str) -> str:
+    return f"{'s3' if hadoop_scheme == 's3a' else hadoop_scheme}:{quote(place, safe='/:@')}"
+
+
+def describe_footers(footers: pa.Array, file_sizes: pa.Array) -> pa.Array:
+    """For each file its row count and its lower-case columns with their types, or null if it is not whole."""
+    kind = pa.struct([("n_rows", pa.int64()), ("types", pa.map_(pa.string(), pa.string()))])
+    return pa.array(map(_describe_footer, footers.to_pylist(), file_sizes.to_pylist()), kind)
+
+
+def _describe_footer(footer: bytes | None, file_size: int) -> dict | None:
     try:
         metadata = pq.read_metadata(pa.BufferReader(footer or b""))
         fields = list(metadata.schema.to_arrow_schema())
@@ -44,37 +70,50 @@ def decode_files(
     n_waiting = 0
     for batch in files:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-            table, fault = _read_file(content.as_buffer(), columns)
-            waiting.setdefault(table.schema, []).append((table, path, fault))
-            n_waiting += table.num_rows
-            if n_waiting >= _ROWS_PER_BATCH:
-                yield from _drained(waiting, columns, times)
-                n_waiting = 0
+            pieces, fault = _read_file(content.as_buffer(), columns)
+            for piece in pieces:
+                waiting.setdefault(piece.schema, []).append((piece, path, fault))
+                n_waiting += piece.num_rows
+                if n_waiting >= _ROWS_PER_BATCH:
+                    yield from _drained(waiting, columns, times)
+                    n_waiting = 0
     yield from _drained(waiting, columns, times)
 
 
-def _read_file(content: pa.Buffer, columns: Mapping[str, str]) -> tuple[pa.Table, str | None]:
+def _read_file(content: pa.Buffer, columns: Mapping[str, str]) -> tuple[Iterable[pa.RecordBatch], str | None]:
+    """The rows of a file in pieces, or a fault.
+
+    A damaged file must give no rows at all. So one that is too large to hold is decoded once for trial.
+    """
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        wanted = [name for name in file.schema_arrow.names if name.lower() in columns]
+        for piece in file.iter_batches(_ROWS_PER_BATCH, columns=wanted or None, use_threads=False):
+            yield piece.replace_schema_metadata()
+
     try:
         file = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us")
         if content[: len(MAGIC)].to_pybytes() != MAGIC:
             raise OSError("The start of the file is missing.")
-        wanted = [name for name in file.schema_arrow.names if name.lower() in columns]
-        return file.read(wanted or None, use_threads=False).replace_schema_metadata(), None
-    except (pa.ArrowException, OSError) as error:
-        return pa.table({"unreadable": [None]}), str(error)
+        if file.metadata.num_rows <= _ROWS_HELD:
+            return list(pieces()), None
+        deque(pieces(), maxlen=0)
+        return pieces(), None
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError) as error:
+        return [pa.record_batch({"unreadable": [None]})], str(error)
 
 
 def _drained(waiting: dict, columns: Mapping[str, str], times: Sequence[str]) -> Iterator[pa.RecordBatch]:
     while waiting:
-        tables, paths, faults = zip(*waiting.popitem()[1])
-        table = pa.concat_tables(tables)
+        pieces, paths, faults = zip(*waiting.popitem()[1])
+        table = pa.Table.from_batches(pieces)
         found = {name.lower(): _plain(values) for name, values in reversed(list(zip(table.column_names, table)))}
         absent = pa.nulls(table.num_rows)
         result = {name: _converted(found.get(name, absent), kind) for name, kind in columns.items()}
         for name in times:
             values = found.get(name, absent)
             result[f"{name}_text"] = (values if _type_name(values.type) == "string" else absent).cast(pa.string())
-        file_of_row = pa.concat_arrays([pa.repeat(at, part.num_rows) for at, part in enumerate(tables)])
+        file_of_row = pa.concat_arrays([pa.repeat(at, piece.num_rows) for at, piece in enumerate(pieces)])
         result["file_path"] = pa.array(paths).take(file_of_row)
         result["fault"] = pa.array(faults, pa.string()).take(file_of_row)
         yield from pa.table(result).to_batches(_ROWS_PER_BATCH)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import utc_date
-from meterworks.operators.frames import named, stacked, sum_or_zero, top_rows
+from meterworks.operators.frames import generated, named, stacked, sum_or_zero, top_rows
 from meterworks.operators.sensors import REASONS
 from meterworks.schemas import ARRIVAL, EVENT_COLUMNS, LINE_COLUMNS, ddl
 from meterworks.sources.filesystem import Location, no_rows, read_if_present, read_lines, replace_partitions
@@ -73,7 +73,7 @@ class SensorOutputs:
 
     def row_counts(self) -> DataFrame:
         """The rows of the curated output and of each quarantine, with 0 where nothing was written."""
-        names = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(REASONS))).alias("output_name"))
+        names = generated(self.spark, F.explode(F.lit(list(REASONS))).alias("output_name"))
         curated = self.curated().agg(*named(output_name="'curated'", count="count(*)"))
         quarantined = self.quarantine().groupBy(F.col("reason").alias("output_name")).count()
         return stacked(names, curated, quarantined).groupBy("output_name").agg(sum_or_zero("count").alias("n_rows"))

@@ -19,8 +19,9 @@ TABLES = {
     "metrics_log_lines": schemas.LINE_COLUMNS | {"run_id": "bigint"},
 }
 
-# Spark gives a scan task at least the first amount of a file; parsing keeps a core busy from the second.
-_LEAST_SCAN_BYTES = 4 << 20
+# Spark gives a scan task at least 4 MB, so with less than this per core most cores get none.
+_SCAN_BYTES_PER_CORE = 2 << 20
+# Less than this is not worth a task.
 _LEAST_TASK_BYTES = 128 << 10
 
 
@@ -39,11 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def spread_if_small(rows: DataFrame, stored_bytes: int, *keys: str) -> DataFrame:
-    """Deal rows out by ``keys`` if their files would leave most cores idle. A larger input is not shuffled."""
+def spread_if_small(rows: DataFrame, stored_bytes: int, key: str, per_core: int = _SCAN_BYTES_PER_CORE) -> DataFrame:
+    """Deal rows out by a unique ``key`` if their files would leave cores idle. A larger input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, stored_bytes // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks, *keys) if tasks > 1 and 2 * stored_bytes < cores * _LEAST_SCAN_BYTES else rows
+    return rows.repartition(tasks, key) if tasks > 1 and stored_bytes < cores * per_core else rows
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,26 +8,26 @@ from collections.abc import Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.labels import labels_of_year, path_label
 from meterworks.functions.times import parse_time_text
-from meterworks.operators.frames import named, stacked, sum_or_zero
+from meterworks.operators.frames import generated, named, stacked, sum_or_zero
 from meterworks.schemas import LABEL, TRIP_COLUMNS, TRIP_TIMES, ddl
 from meterworks.sources import parquet_bytes
 from meterworks.sources.filesystem import plain_path
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under a folder, without a catalog. Spark holds a file of up to 2 GB in one row."""
+    """Every file under a folder, with its ``n_bytes``. Spark holds a file of up to 2 GB in one row."""
     scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
     path = plain_path(F.col("_metadata.file_path")).alias("file_path")
-    files = scan.select(path, F.col("modificationTime").alias("modified_at"), "content")
+    files = scan.select(path, *named(modified_at="modificationTime", n_bytes="length"), "content")
     # A scan skips files of zero bytes, but its listing has them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listing.select(plain_path(F.col("uri")).alias("file_path")).join(scan.select(path), "file_path", "left_anti")
-    return stacked(files, empty.withColumn("content", F.lit(b"")))
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    empty = uris.select(plain_path(F.col("uri")).alias("file_path")).join(scan.select(path), "file_path", "left_anti")
+    return stacked(files, empty.withColumns({"n_bytes": F.lit(0), "content": F.lit(b"")}))
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -35,26 +35,33 @@ def describe_files(files: DataFrame) -> DataFrame:
 
     Only the footer of a file is handed to Python.
     """
-
-    @F.arrow_udf("n_rows bigint, types map<string,string>")
-    def describe(footers: pa.Array, sizes: pa.Array) -> pa.Array:
-        kind = pa.struct([("n_rows", pa.int64()), ("types", pa.map_(pa.string(), pa.string()))])
-        return pa.array(map(parquet_bytes.describe_footer, footers.to_pylist(), sizes.to_pylist()), kind)
-
-    # A file ends with its metadata, the length of that as four little-endian bytes, and the magic.
     length = F.conv(F.hex(F.concat(*(F.substring("content", -5 - at, 1) for at in range(4)))), 16, 10)
     footer_bytes = F.least(length.try_cast("bigint") + 8, F.length("content")).cast("int")
     starts_well = F.substring("content", 1, 4) == F.lit(parquet_bytes.MAGIC)
     footer = F.when(starts_well, F.substring("content", -footer_bytes, footer_bytes))
-    sized = files.select("file_path", "modified_at", *named(n_bytes="bigint(length(content))", footer=footer))
-    described = sized.withColumn("found", describe("footer", "n_bytes"))
+    return _described(files.withColumn("n_bytes", F.length("content").cast("bigint")), footer)
+
+
+def describe_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Like :func:`describe_files` for files of any size under a folder, of which tasks fetch only the footers."""
+
+    @F.arrow_udf("binary")
+    def fetch_footers(paths: pa.Array) -> pa.Array:
+        return pa.array(map(parquet_bytes.read_footer, paths.to_pylist()), pa.binary())
+
+    return _described(read_landing_folder(spark, root), fetch_footers("file_path"))
+
+
+def _described(files: DataFrame, footer: Column) -> DataFrame:
+    describe = F.arrow_udf(parquet_bytes.describe_footers, "n_rows bigint, types map<string,string>")
+    described = files.withColumn("found", describe(footer, "n_bytes"))
     return described.select("file_path", "modified_at", "n_bytes", "found.*")
 
 
-def file_inventory(files: DataFrame, year: int) -> DataFrame:
+def file_inventory(described: DataFrame, year: int) -> DataFrame:
     """Files, bytes and rows per label, and whether each is ``present``, ``missing`` or ``unexpected`` in a year."""
-    found = describe_files(files).withColumns(path_label(F.col("file_path")))
-    expected = files.sparkSession.range(1, numPartitions=1).select(labels_of_year(year), F.lit(True).alias("expected"))
+    found = described.withColumns(path_label(F.col("file_path")))
+    expected = generated(described.sparkSession, labels_of_year(year), F.lit(True).alias("expected"))
     status = "CASE WHEN count(expected) = 0 THEN 'unexpected' WHEN count(n_bytes) = 0 THEN 'missing' ELSE 'present' END"
     months = stacked(found, expected).groupBy(*LABEL)
     return months.agg(
@@ -69,14 +76,14 @@ def file_inventory(files: DataFrame, year: int) -> DataFrame:
     )
 
 
-def schema_drift(files: DataFrame, columns: Mapping[str, str] = TRIP_COLUMNS) -> DataFrame:
+def schema_drift(described: DataFrame, columns: Mapping[str, str] = TRIP_COLUMNS) -> DataFrame:
     """One row per file and column that is ``missing``, ``extra`` or has its ``type_changed``.
 
     An ``unreadable`` file gives one row with an empty column name. Case and order do not matter.
     """
     declared = ", ".join(f"'{name}', '{kind}'" for name, kind in columns.items())
     both = f"map_zip_with(map({declared}), types, (name, a, b) -> named_struct('expected_type', a, 'found_type', b))"
-    pairs = describe_files(files).select("file_path", F.explode_outer(F.expr(both))).select("file_path", "key", "value.*")
+    pairs = described.select("file_path", F.explode_outer(F.expr(both))).select("file_path", "key", "value.*")
     issue = """CASE WHEN key IS NULL THEN 'unreadable'
                     WHEN found_type IS NULL THEN 'missing'
                     WHEN expected_type IS NULL THEN 'extra'

@@ -93,8 +93,8 @@ class VersionedTable:
         base, change = self.current(), uuid.uuid4().hex
         written = self._root / f"data/{change}"
         placed = rows.selectExpr(*self.columns).withColumns({"part": self._partition, **self._cluster})
-        grouped = placed.hint("rebalance", "part", *self._cluster).drop(*self._cluster)
-        grouped.write.partitionBy("part").parquet(written.path)
+        together = ("part", *self._cluster) if self._is_partitioned else ()
+        placed.hint("rebalance", *together).drop(*self._cluster).write.partitionBy("part").parquet(written.path)
         folders = {name: list(kept) for name, kept in base.folders.items() if name not in replacing}
         for name in written.names():
             folders.setdefault(name.removeprefix("part="), []).append(f"{change}/{name}")

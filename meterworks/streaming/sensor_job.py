@@ -21,7 +21,7 @@ from meterworks.sources.filesystem import read_if_present
 from meterworks.sources.sensor_outputs import SensorOutputs, append_batch, append_readings
 from meterworks.streaming.dedup import LATENESS, new_events, new_readings
 from meterworks.streaming.intake import INTAKE_LIMIT, MessageSource
-from meterworks.streaming.runner import Batch, Run, to_files, to_handler
+from meterworks.streaming.runner import Batch, Run, to_handler
 
 _BY_LINE_FOLDERS = {"site_folder": "string", "line_folder": "string", "event_date": "date"}
 _BY_LINE_COLUMNS = EVENT_COLUMNS | {"time_filled": "boolean", "event_hour": "int", "batch": "string"} | _BY_LINE_FOLDERS

@@ -196,7 +196,8 @@ def trip_lines():
     def line(vendor="1", time="2019-01-10 10:00:00"):
         return f"{vendor},{time},,1,2.5,1, N,132,7,1,7,0,0.5,0,0,0.3,7.8,"
 
-    times = ["01/10/2019 12:00:00 AM", "01/10/2019 13:00:00 PM", "02/30/2019 01:00:00 AM", "1500-01-01T00:00:00.000001Z"]
+    times = ["01/10/2019 12:00:00 AM", "01/10/2019 13:00:00 PM", "02/30/2019 01:00:00 AM"]
+    times += ["1500-01-01T00:00:00.000001Z"]
     return numbered_lines(
         {
             "taxi/year=2019/month=01/a.csv": ["VendorID,x", line(), line(), *(line(time=time) for time in times)],
@@ -211,7 +212,8 @@ def log_lines():
         return json.dumps({"epoch_id": epoch_id, "ts": ts, "rows": 10, "bad_json": 1, "bad_status": 2} | changes)
 
     runs = {
-        "date=2025-01-08/1.json": [record(0), record(1), record(1, None, rows=99), record(5, rows="7"), record(200_000)],
+        "date=2025-01-08/1.json": [record(0), record(1), record(1, None, rows=99), record(5, rows="7")],
+        "date=2025-01-08/later/1.json": [record(200_000)],
         "date=2025-01-09/1.json": [record(5, "2025-01-09 01:00:00+02:00", rows=0), record(2.0, 17), record(0)[:-3]],
         "elsewhere/2.json": [record(3, rows=0), record(3, rows=None), record(65_535), record(65_537, bad_json=1.5)],
         "date=2025-01-08/3.json": ["", "[]", record(-1), record("1"), record(1.5), record(None), record(1) + " x"],

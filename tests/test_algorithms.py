@@ -43,7 +43,7 @@ def solved_ranks(edges, damping=0.85):
 def test_components_follow_long_chains_and_stars(table, one_task_edges):
     nodes = random.Random(1).sample(range(-(2**61), 2**61), 300)
     chain, star, pair, loop = nodes[:200], nodes[200:297], nodes[297:299], nodes[299:]
-    edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), tuple(pair), tuple(pair[::-1]), (*loop, *loop)]
+    edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), pair, pair[::-1], loop * 2]
     components = connected_components(table(edges, "source", "target"), one_task_edges)
     groups = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_rows(groups, [(sorted(group),) for group in (chain, star, pair, loop)])
@@ -123,11 +123,10 @@ def test_nearest_points_are_found_anywhere_on_the_globe(table):
     places = [(chance.uniform(-180, 180), chance.uniform(-90, 90)) for _ in range(150)]
     places += [(chance.gauss(10, 1e-4), chance.gauss(10, 1e-4)) for _ in range(100)] + [(-180.0, 0.0)] * 100
     centres = [(180.0, 0.0), (0.0, 90.0), (10.0, 10.0), (10.5, 9.0), (-170.0, -10.0), *places[:5]]
-    expected = [
-        (zone, nearness, doc_id)
-        for zone, centre in enumerate(centres)
-        for nearness, doc_id in enumerate(sorted(range(350), key=lambda at: round(metres(centre, places[at]), 3))[:4], 1)
-    ]
+    expected = []
+    for zone, centre in enumerate(centres):
+        by_distance = sorted((round(metres(centre, place), 3), doc_id) for doc_id, place in enumerate(places))
+        expected += [(zone, nearness, doc_id) for nearness, (_, doc_id) in enumerate(by_distance[:4], 1)]
     points = table([(doc_id, *place) for doc_id, place in enumerate(places)], "doc_id", "lon", "lat")
     zones = table([(zone, *centre) for zone, centre in enumerate(centres)], "location_id", "lon", "lat")
     assert_rows(nearest_per_zone(points, zones, k=4).drop("d"), expected)

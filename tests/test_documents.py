@@ -11,7 +11,7 @@ from meterworks.operators.document_reports import field_presence, pickups_by_loc
 from meterworks.operators.document_schema import schema_profile
 from meterworks.operators.documents import COLLECTION_COLUMNS, flattened, nested_trips
 from meterworks.plans import document_loads, document_upkeep
-from meterworks.sources.collection import DocumentCollection, write_nested_trips
+from meterworks.sources.collection import DocumentCollection, send_nested_trips, write_nested_trips
 from meterworks.sources.lookup_store import LookupStore
 from meterworks.sources.monthly import write_months
 from meterworks.sources.versioned import VersionedTable
@@ -144,6 +144,12 @@ def test_json_documents_keep_nulls_omit_unknown_provenance_and_can_be_imported(s
     assert sorted(contents(collection.read()), key=len, reverse=True) == expected
 
 
+def test_a_connector_gets_documents_appended(spark, tmp_path):
+    for _ in range(2):
+        send_nested_trips(nested_trips(frame(spark, "trips_raw", [trip()])), "orc", {"path": str(tmp_path)})
+    assert_rows(spark.read.orc(str(tmp_path)).select("pickup.location_id", "meta.partition.month"), [(132, "01")] * 2)
+
+
 def test_lookups_push_their_range_to_the_scan_and_fetch_whole_documents(spark, tmp_path):
     documents = [document(), document("soon"), document(json_date("2019-05-05"), dropoff=None), {}]
     store = LookupStore(spark, str(tmp_path))

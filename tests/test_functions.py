@@ -42,8 +42,9 @@ def test_times_without_a_zone_can_be_read_as_local(check):
         "2019-07-01 12:00:00": at("2019-07-01 16:00"),
         "01/01/2019 12:00:00 PM": at("2019-01-01 17:00"),
         "2019-07-01T12:00:00Z": at("2019-07-01 12:00"),
+        "1 Jul 2019, 12:00": at("2019-07-01 16:00"),
     }
-    check(lambda value: times.parse_time_text(value, "America/New_York"), cases)
+    check(lambda value: times.parse_time_text(value, "America/New_York", ["d MMM yyyy, HH:mm"]), cases)
 
 
 def test_times_before_1970_are_cut_downwards(check):
@@ -124,7 +125,8 @@ def test_a_value_is_put_without_touching_its_neighbours(check):
         '{"a": 5}': '{"a":{"b":"new"}}',
         "{}": '{"a":{"b":"new"}}',
     }
-    check(lambda value: F.to_json(variants.with_value(F.parse_json(value), "a.b", F.lit("new").cast("variant"))), cases)
+    values = {"a.b": F.lit("new").cast("variant"), "d.e": F.lit(None).cast("variant")}
+    check(lambda value: F.to_json(variants.with_values(F.parse_json(value), values)), cases)
 
 
 def test_distances_cross_the_date_line(check):

@@ -14,6 +14,7 @@ from meterworks.operators.sensors import readings_of
 from meterworks.queries import inputs, predictions
 from meterworks.queries.inputs_sql import CURATED, JUDGED_TRIPS
 from meterworks.schemas import PICKUP
+from meterworks.session import materialize
 from tests.helpers import assert_rows, frame, rows_of, run_sql, trip
 
 
@@ -66,7 +67,7 @@ def test_failure_risks_cover_the_later_readings_and_rank_them(request, spark, da
 def test_neither_features_nor_training_see_the_future(spark, sample_dir):
     readings, cutoff = readings_of(inputs.messages(spark, sample_dir)), epoch_micros("2025-03-01 12:00")
     is_past = F.col("event_ts") < instant(cutoff)
-    knowing, blind = failures.examples(readings), failures.examples(readings.where(is_past))
+    knowing, blind = (materialize(failures.examples(known)) for known in (readings, readings.where(is_past)))
     assert_rows(knowing.where(is_past).drop("fails_soon"), blind.drop("fails_soon"))
     assert failures.fit(knowing, cutoff).weights == pytest.approx(failures.fit(blind, cutoff).weights)
 
@@ -108,6 +109,8 @@ def test_suggested_rules_are_of_every_kind(spark, sample_dir):
     assert_rows(categories, [("accuracy",), ("completeness",), ("validity",)])
 
 
-@pytest.mark.parametrize("name", ["fare_model", "predict_device_failure", "forecast_daily_pickups", "suggest_quality_rules"])
+@pytest.mark.parametrize(
+    "name", ["fare_model", "predict_device_failure", "forecast_daily_pickups", "suggest_quality_rules"]
+)
 def test_nothing_is_predicted_from_empty_tables(spark, empty_dir, name):
     assert getattr(predictions, name)(spark, empty_dir).isEmpty()

@@ -14,7 +14,7 @@ from meterworks.queries import document_jobs, landing
 from meterworks.schemas import DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_TIMES
 from meterworks.sources import trip_files
 from meterworks.sources.versioned import VersionedTable
-from tests.helpers import assert_rows, at, frame, parquet_file, rows_of
+from tests.helpers import assert_rows, at, frame, parquet_file, plan_of, rows_of
 
 TYPE_NAMES = {"int32": "int", "int64": "bigint", "double": "double", "string": "string", "timestamp": "timestamp"}
 
@@ -130,7 +130,8 @@ def test_broken_files_in_a_folder_are_reported_and_skipped(spark, tmp_path):
     whole = parquet_file(pa.table({"VendorID": list(range(500))}))
     # The damage is made up for the test.
     broken = {"zero": b"", "cut": whole[:-5], "headless": whole[4:], "holed": whole[:50] + whole[900:], "tiny": b"PAR1"}
-    readable = {"whole": whole, "foreign": parquet_file(pa.table({"x": [1]})), "rowless": parquet_file(pa.table({"x": []}))}
+    foreign = pa.table({"x": [1]})
+    readable = {"whole": whole, "foreign": parquet_file(foreign), "rowless": parquet_file(foreign[:0])}
     folder = tmp_path / "landing/year=2019/month=04"
     folder.mkdir(parents=True)
     for name, content in (broken | readable).items():
@@ -140,9 +141,21 @@ def test_broken_files_in_a_folder_are_reported_and_skipped(spark, tmp_path):
     assert land_trip_files(files, f"{tmp_path}/store", f"{tmp_path}/rejects").count() == 501
     reported = VersionedTable(spark, f"{tmp_path}/rejects", UNREADABLE_FILE_COLUMNS).read().select("file_path")
     assert {path.split("/")[-1] for (path,) in rows_of(reported)} == {f"{name} file" for name in broken}
-    assert_rows(trip_files.schema_drift(files).where("issue = 'unreadable'").select("file_path"), reported)
-    april = trip_files.file_inventory(files, 2019).where("status = 'present'")
-    assert_rows(april.select("month", "n_files", "n_unreadable", "n_rows"), [("04", 8, 5, 501)])
+    for described in (trip_files.describe_files(files), trip_files.describe_folder(spark, f"{tmp_path}/landing")):
+        assert_rows(trip_files.schema_drift(described).where("issue = 'unreadable'").select("file_path"), reported)
+        april = trip_files.file_inventory(described, 2019).where("status = 'present'")
+        assert_rows(april.select("month", "n_files", "n_unreadable", "n_rows"), [("04", 8, 5, 501)])
+    assert "content" not in plan_of(described)
+
+
+def test_a_large_file_gives_all_its_rows_or_none(spark):
+    whole = parquet_file(pa.table({"vendorid": range(1_200_000)}), row_group_size=400_000)
+    last_page = pq.read_metadata(pa.BufferReader(whole)).row_group(2).column(0).data_page_offset
+    # The damage is made up for the test.
+    contents = {"whole": whole, "garbled": whole[:last_page] + b"\xff" * 20 + whole[last_page + 20 :]}
+    files = frame(spark, "trip_files", [{"file_path": path, "content": content} for path, content in contents.items()])
+    counts = trip_files.conformed_rows(files).groupBy("file_path").agg({"vendorid": "count"})
+    assert_rows(counts, [("garbled", 0), ("whole", 1_200_000)])
 
 
 def test_no_files_give_twelve_missing_months(spark, empty_dir):
