@@ -63,9 +63,10 @@ def _first_guess(examples: DataFrame) -> DataFrame:
 
 def _refitted(examples: DataFrame, model: DataFrame, scale: float) -> DataFrame:
     """One weighted fit per tariff: weighted means in one aggregation, then the two-variable normal equations."""
-    priced = examples.join(F.broadcast(model.withColumnRenamed("tariff", "own")), F.expr("tariff <=> own"))
+    charges = model.withColumnRenamed("tariff", "own").withColumn("tolerance", scale * F.col("usual"))
+    priced = examples.join(F.broadcast(charges), F.expr("tariff <=> own"))
     error = "fare - base - per_mile * miles - per_minute * minutes"
-    weighted = priced.withColumn("weight", F.expr(f"1 / pow(1 + pow(({error}) / ({scale} * usual), 2), 2)"))
+    weighted = priced.withColumn("weight", F.expr(f"1 / pow(1 + pow(({error}) / tolerance, 2), 2)"))
 
     def mean(value: str) -> str:
         return f"(sum(weight * {value}) / sum(weight))"

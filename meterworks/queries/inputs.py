@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meterworks.functions.times import TimeRange
 from meterworks.operators.documents import parse_documents
 from meterworks.operators.sensors import parse_messages
-from meterworks.plans.summary_loads import summary_table
 from meterworks.schemas import LABEL
 from meterworks.session import work_folder
 from meterworks.sources.collection import DocumentCollection
 from meterworks.sources.monthly import write_months
 from meterworks.sources.sensor_outputs import SensorOutputs
+from meterworks.sources.served_summary import summary_table
 from meterworks.sources.tables import read_table, read_text_table, table_bytes, table_path
 from meterworks.streaming.intake import MessageFiles
 from meterworks.streaming.runner import Run

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from meterworks.functions.times import epoch_micros, instant, utc_date
 from meterworks.operators import rollups, sensors
 from meterworks.operators.metrics_log import log_totals, parse_log
-from meterworks.plans.summary_loads import summary_table
 from meterworks.queries.inputs import backlog, event_stream, new_outputs, new_run, trips
 from meterworks.schemas import ARRIVAL, READING_COLUMNS, READING_KEY, TRIP_IDENTITY
 from meterworks.session import work_folder
 from meterworks.sources.filesystem import read_if_present
 from meterworks.sources.sensor_outputs import SensorOutputs
+from meterworks.sources.served_summary import summary_table
 from meterworks.sources.tables import read_table
 from meterworks.streaming import live_tables, sensor_job
 from meterworks.streaming.intake import INTAKE_LIMIT, MessageFiles

@@ -16,10 +16,10 @@ from meterworks.operators.documents import (
     with_date_objects,
     with_pickup_time,
 )
+from meterworks.operators.frames import spread_if_small
 from meterworks.schemas import LABEL, LABEL_COLUMNS, ddl
 from meterworks.session import session_settings
 from meterworks.sources.filesystem import replace_partitions
-from meterworks.sources.tables import spread_if_small
 from meterworks.sources.versioned import Version, VersionedTable
 
 # Documents are mostly rewritten whole, and splitting them into typed columns doubles the cost of that.

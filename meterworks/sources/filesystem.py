@@ -91,11 +91,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def replace_partitions(rows: DataFrame, path: str, *folders: str, format: str = "parquet", **options: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *folders: str, format: str = "parquet") -> None:
     """Write rows into nested ``name=value`` folders, replacing only the folders that receive rows.
 
     Spark stages the files and moves them in when all tasks are done, so writing the same rows again
     after a stop leaves neither partial nor doubled folders.
     """
-    writer = rows.write.format(format).partitionBy(*folders).mode("overwrite")
-    writer.options(partitionOverwriteMode="dynamic", **options).save(path)
+    # With nothing to replace, the files can be moved in as one tree instead of folder by folder.
+    mode = "overwrite" if Location(rows.sparkSession, path).exists() else "append"
+    rows.write.save(path, format, mode, list(folders), partitionOverwriteMode="dynamic")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks import schemas
+from meterworks.operators.frames import spread_if_small
 from meterworks.sources.filesystem import Location
 
 TABLES = {
@@ -19,11 +20,6 @@ TABLES = {
     "metrics_log_lines": schemas.LINE_COLUMNS | {"run_id": "bigint"},
 }
 
-# Spark gives a scan task at least 4 MB, so with less than this per core most cores get none.
-_SCAN_BYTES_PER_CORE = 2 << 20
-# Less than this is not worth a task.
-_LEAST_TASK_BYTES = 128 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -40,13 +36,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def spread_if_small(rows: DataFrame, stored_bytes: int, key: str, per_core: int = _SCAN_BYTES_PER_CORE) -> DataFrame:
-    """Deal rows out by a unique ``key`` if their files would leave cores idle. A larger input is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, stored_bytes // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 and stored_bytes < cores * per_core else rows
-
-
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of raw text or bytes, which costs far more to parse than to scan."""
     row_id = next(iter(TABLES[name]))

@@ -6,8 +6,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterworks.operators.frames import spread_if_small
 from meterworks.schemas import MESSAGE_COLUMNS, ddl
-from meterworks.sources.tables import spread_if_small
 
 # The most messages that one micro-batch takes.
 INTAKE_LIMIT = 5_000

@@ -10,8 +10,8 @@ from meterworks.functions.times import utc_date
 from meterworks.operators.rollups import Rollup
 from meterworks.operators.sensor_audits import active_devices, bad_share_windows
 from meterworks.operators.summary import summarize
-from meterworks.plans.summary_loads import summary_table
 from meterworks.schemas import LABEL_COLUMNS, SUMMARY_KEY, TRIP_COLUMNS, ddl
+from meterworks.sources.served_summary import summary_table
 from meterworks.sources.versioned import Version, VersionedTable
 from meterworks.streaming.dedup import LATENESS, new_readings
 from meterworks.streaming.runner import Run, to_table

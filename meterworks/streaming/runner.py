@@ -33,6 +33,13 @@ _LOCAL_CHECKPOINT_SETTINGS = {
     ),
 }
 
+_HANDLER_SETTINGS = {
+    # A stateful query turns adaptive execution off, but what is done with its batch is ordinary work.
+    "spark.sql.adaptive.enabled": "true",
+    # A small batch spends its time creating files, which several tasks can do at once.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -89,8 +96,7 @@ def to_handler(stream: DataFrame, handle: Callable[[Batch], None], run: Run) ->
 
     def identified(rows: DataFrame, epoch_id: int) -> None:
         query_id = uuid.UUID(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
-        # A stateful query turns adaptive execution off, but what is done with its batch is ordinary work.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(rows.sparkSession, _HANDLER_SETTINGS):
             handle(Batch(rows, query_id.int % 2**63, epoch_id))
 
     return _start(stream, stream.writeStream.outputMode("update").foreachBatch(identified), run)

@@ -9,7 +9,6 @@ from meterworks.queries.index import all_queries
 from meterworks.queries.inputs import landed, trips
 from meterworks.session import session_settings
 from meterworks.sources.monthly import read_months
-from meterworks.sources.tables import spread_if_small
 from tests.helpers import plan_of
 
 
@@ -69,7 +68,7 @@ def test_a_top_list_sorts_nothing_globally(plan, name):
 
 def test_only_small_inputs_are_spread_or_broadcast(spark):
     rows = spark.range(10)
-    assert spread_if_small(rows, 1 << 40, "id") is rows
+    assert frames.spread_if_small(rows, 1 << 40, "id") is rows
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in plan_of(rows.join(frames.broadcast_if_small(rows), "id"))
         assert "Broadcast" not in plan_of(rows.join(frames.broadcast_if_small(rows, frames.BROADCAST_ROWS + 1), "id"))

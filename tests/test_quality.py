@@ -10,8 +10,8 @@ from meterworks.operators.rules import Rule, in_range
 from meterworks.operators.summary import summarize
 from meterworks.operators.trips import label_drift
 from meterworks.plans.gated_load import GateFailure, gated_load
-from meterworks.plans.summary_loads import summary_table
 from meterworks.sources.monthly import write_months
+from meterworks.sources.served_summary import summary_table
 from tests.helpers import assert_rows, frame, rows_of, summary_row, trip
 
 

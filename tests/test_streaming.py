@@ -14,12 +14,12 @@ from meterworks.operators.sensor_audits import active_devices, bad_share_windows
 from meterworks.operators.sensors import curated, parse_messages, readings_of
 from meterworks.operators.summary import summarize
 from meterworks.plans import curated_upkeep
-from meterworks.plans.summary_loads import summary_table
 from meterworks.queries import sensor_reports, streams
 from meterworks.queries.sensor_reports_sql import CURATED_DATES
 from meterworks.queries.streams_sql import STREAM_BATCH_METRICS
 from meterworks.schemas import MESSAGE_COLUMNS
 from meterworks.sources.sensor_outputs import SensorOutputs, append_readings, read_readings
+from meterworks.sources.served_summary import summary_table
 from meterworks.sources.versioned import VersionedTable
 from meterworks.streaming import live_tables, sensor_job
 from meterworks.streaming.intake import MessageFiles, from_broker_records, source_at
@@ -45,7 +45,11 @@ def deliver(tmp_path):
     """Put one more file of messages into the inbox."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    return lambda *rows: pq.write_table(arrow_table(list(rows), MESSAGE_COLUMNS), inbox / f"{rows[0]['msg_id']}.parquet")
+
+    def write(*rows):
+        pq.write_table(arrow_table(list(rows), MESSAGE_COLUMNS), inbox / f"{rows[0]['msg_id']}.parquet")
+
+    return write
 
 
 @pytest.fixture

@@ -6,8 +6,9 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from meterworks.plans.summary_loads import apply_summary_loads, summary_table
+from meterworks.plans.summary_loads import apply_summary_loads
 from meterworks.schemas import SUMMARY_LOAD_COLUMNS
+from meterworks.sources.served_summary import summary_table
 from meterworks.sources.versioned import VersionedTable
 from tests import awkward_tables
 from tests.helpers import assert_rows, frame, rows_of
