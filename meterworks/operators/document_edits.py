@@ -84,8 +84,13 @@ def _repaired_time(value: Column, source_zone: str) -> Column:
 
 def repair_times(source_zone: str = "UTC") -> list[Edit]:
     """Turn times stored as text or numbers into dates. A value that cannot be read stays."""
-    repaired = {path: _repaired_time(variants.value_at(DOC, path), source_zone) for path in TIME_PATHS}
-    return [Edit(path, variants.date_value(time), time.isNotNull()) for path, time in repaired.items()]
+
+    def repair(path: str) -> Edit:
+        time = _repaired_time(variants.value_at(DOC, path), source_zone)
+        # Nearly all times are date objects, and the first test rules those out cheaply.
+        return Edit(path, variants.date_value(time), variants.members_at(DOC, path).isNull() & time.isNotNull())
+
+    return [repair(path) for path in TIME_PATHS]
 
 
 def time_repairs(documents: DataFrame, source_zone: str = "UTC") -> DataFrame:

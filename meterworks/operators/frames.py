@@ -37,7 +37,7 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame, stored_bytes: int, key: str, per_core: int = _SCAN_BYTES_PER_CORE) -> DataFrame:
-    """Deal rows out by a unique ``key`` if their files would leave cores idle. A larger input is not shuffled."""
+    """Deal rows out by a ``key`` if their files would leave cores idle. A larger input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, stored_bytes // _LEAST_TASK_BYTES)
     return rows.repartition(tasks, key) if tasks > 1 and stored_bytes < cores * per_core else rows

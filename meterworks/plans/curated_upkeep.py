@@ -74,6 +74,7 @@ def compact(spark: SparkSession, source: str, destination: str, file_bytes: int
 
     The source is only read, so a stop loses nothing. Each file has a task of its own, so a busy date gets many.
     """
+    # One row per date, on which the files are numbered through.
     sized = _files_per_date(spark, source).withColumn("n_wanted", F.ceil(F.col("n_bytes") / file_bytes))
     before = materialize(sized.withColumn("files_so_far", F.sum("n_wanted").over(Window.orderBy("event_date"))))
     n_dates, n_files = before.agg(F.count("*"), sum_or_zero("n_wanted")).first()

@@ -8,7 +8,7 @@ from meterworks.operators.documents import DOC, SOURCE_COLUMNS, nested_trips, pa
 from meterworks.operators.reconcile import trips_not_loaded
 from meterworks.operators.trips import labelled
 from meterworks.plans.landing import readable_rows
-from meterworks.schemas import LABEL, LABEL_COLUMNS, PICKUP, TRIP_COLUMNS
+from meterworks.schemas import LABEL_COLUMNS, PICKUP, TRIP_COLUMNS
 from meterworks.session import materialize
 from meterworks.sources.collection import DocumentCollection, read_nested_trips, write_nested_trips
 from meterworks.sources.filesystem import read_lines
@@ -25,7 +25,7 @@ def load_documents(spark: SparkSession, source: str, destination: str, year: int
 def load_documents_from_files(files: DataFrame, destination: str, rejects: str, format: str = "parquet") -> DataFrame:
     """Like :func:`load_documents`, straight from landed files of any schema. Unreadable ones go to ``rejects``."""
     with readable_rows(files, rejects, SOURCE_COLUMNS) as trips:
-        write_nested_trips(nested_trips(trips.hint("rebalance", *LABEL)), destination, format)
+        write_nested_trips(nested_trips(trips), destination, format)
     return read_nested_trips(files.sparkSession, destination, format)
 
 

@@ -42,7 +42,7 @@ def fill_derived_fields(collection: DocumentCollection, during: TimeRange = CALE
 
 
 def backfill(collection: DocumentCollection, clashes: str, during: TimeRange | None = None) -> DataFrame:
-    """Fill the derived fields month by month, check the ids, and return the report of the work.
+    """Fill the derived fields, check the ids, and report the work month by month.
 
     The range is discovered unless it is given, and starts on the first of its month either way. Ids
     that several documents hold are listed in a table at ``clashes``; nothing is removed.
@@ -56,7 +56,7 @@ def backfill(collection: DocumentCollection, clashes: str, during: TimeRange | N
 
     clash_table = VersionedTable(collection.spark, clashes, CLASH_COLUMNS)
     clash_table.overwrite(id_clashes(stored_ids(collection.read())))
-    if clash_table.current().folders:
+    if not clash_table.is_empty():
         log.warning("Trip ids are not unique; the clashing ones are listed in %s", clashes)
     return edits.backfill_report(before, collection.read_months(during), during)
 
@@ -82,8 +82,7 @@ def remove_repeats(collection: DocumentCollection, removed: str) -> DataFrame:
     grouped, and documents are joined by their unique ``doc_id``, so a hot trip id overloads no task.
     """
     with cached(ids_after_backfill(collection.read())) as ids:
-        clashes = materialize(id_clashes(ids))
-        clashes = broadcast_if_small(clashes)
+        clashes = broadcast_if_small(materialize(id_clashes(ids)))
         surplus = materialize(ids.join(clashes, "trip_id").where("doc_id != first_doc_id").select("doc_id"))
     surplus = broadcast_if_small(surplus.withColumn("is_surplus", F.lit(True)))
 

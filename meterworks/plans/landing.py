@@ -60,7 +60,7 @@ def land_trip_lines(lines: DataFrame, destination: str, rejects: str) -> DataFra
 def land_trip_files(files: DataFrame, destination: str, rejects: str) -> DataFrame:
     """Land Parquet files of drifting schemas in month folders of the raw schema, and read the store back."""
     with readable_rows(files, rejects) as trips:
-        write_months(trips.hint("rebalance", *LABEL), destination)
+        write_months(trips, destination)
     stored = read_months(files.sparkSession, destination, TRIP_COLUMNS | {"file_path": "string"})
     return stored.select(*TRIP_COLUMNS, *LABEL, "file_path")
 
@@ -107,7 +107,8 @@ def split_off_bad_trips(trips: DataFrame, clean: str, quarantine: str, rules: Se
 
 def refile_trips(trips: DataFrame, destination: str) -> DataFrame:
     """Store trips under their pickup month, and count the stored rows per old and new label."""
-    # Without the regrouping every task would leave a tiny file in each month that it has strays for.
-    write_months(relabelled_by_pickup(trips).hint("rebalance", *LABEL), destination)
+    relabelled, stays = relabelled_by_pickup(trips), F.expr("year <=> old_year AND month <=> old_month")
+    # Only the strays are shuffled. Otherwise each task would leave a tiny file in every month it has one for.
+    write_months(relabelled.where(stays).union(relabelled.where(~stays).hint("rebalance", *LABEL)), destination)
     stored = read_months(trips.sparkSession, destination, {"old_year": "string", "old_month": "string"})
     return stored.groupBy("old_year", "old_month", *LABEL).agg(F.count("*").alias("n_rows"))

@@ -16,7 +16,7 @@ from meterworks.sources.tables import read_text_table
 
 def load_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the year's month folders as nested documents, and return these flattened."""
-    source = landed(labelled(trips(spark, data_dir), YEAR))
+    source = landed(spark, data_dir, lambda rows: labelled(rows, YEAR))
     return flattened(document_loads.load_documents(spark, source, work_folder(spark, "documents"), YEAR))
 
 

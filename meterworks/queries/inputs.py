@@ -1,11 +1,13 @@
 """The inputs and default parameters that the queries share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.functions.times import TimeRange
 from meterworks.operators.documents import parse_documents
+from meterworks.operators.frames import spread_if_small
 from meterworks.operators.sensors import parse_messages
-from meterworks.schemas import LABEL
 from meterworks.session import work_folder
 from meterworks.sources.collection import DocumentCollection
 from meterworks.sources.monthly import write_months
@@ -44,10 +46,10 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "sensor_messages")
 
 
-def landed(rows: DataFrame) -> str:
-    """The root of a new store that holds trips in one folder per month."""
-    root = work_folder(rows.sparkSession, "trips")
-    write_months(rows.hint("rebalance", *LABEL), root)
+def landed(spark: SparkSession, data_dir: str, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str:
+    """The root of a new store that holds the raw trips, or a selection of them, in one folder per month."""
+    root, size = work_folder(spark, "trips"), table_bytes(spark, data_dir, "trips_raw")
+    write_months(spread_if_small(select(trips(spark, data_dir)), size, "month"), root)
     return root
 
 
@@ -81,7 +83,7 @@ def new_run(spark: SparkSession, data_dir: str, keep_running: bool = False) -> R
     size = table_bytes(spark, data_dir, "sensor_messages")
     most, fewest = (size // share + 1 for share in _STATE_BYTES)
     partitions = max(fewest, min(most, spark.sparkContext.defaultParallelism))
-    return Run(work_folder(spark, "checkpoint"), keep_running, partitions)
+    return Run(work_folder(spark, "checkpoint"), keep_running, state_partitions=partitions)
 
 
 def new_outputs(spark: SparkSession) -> SensorOutputs:

@@ -26,13 +26,13 @@ def land_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the resent months over a store of the raw trips, and report what became of each month."""
-    return landing.land_year(spark, table_path(data_dir, "trips_resent"), landed(trips(spark, data_dir)), YEAR)
+    return landing.land_year(spark, table_path(data_dir, "trips_resent"), landed(spark, data_dir), YEAR)
 
 
 def register_trip_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare a table and its typed view over the landed trips, and count each month through the view."""
     view = f"trips_{uuid.uuid4().hex}"
-    catalog.register_warehouse(spark, landed(trips(spark, data_dir)), f"raw_{view}", view)
+    catalog.register_warehouse(spark, landed(spark, data_dir), f"raw_{view}", view)
     return pickup_spans(spark.table(view))
 
 

@@ -55,11 +55,10 @@ def summary_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_summary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages of three gated loads: of raw trips, of screened trips, and of those into the served summary."""
-    raw = trips(spark, data_dir)
     raw_store, screened_store, served = side_by_side(
         spark,
-        partial(landed, raw),
-        partial(landed, quality.screened(raw)),
+        partial(landed, spark, data_dir),
+        partial(landed, spark, data_dir, quality.screened),
         partial(stored_summary, read_table(spark, data_dir, "summary_served")),
     )
 

@@ -4,11 +4,13 @@ from pyspark.sql import SparkSession
 
 from meterworks.functions.times import plausible_time_sql
 from meterworks.schemas import LABEL, LABEL_COLUMNS, TRIP_COLUMNS, TRIP_TIMES, ddl
+from meterworks.sources.filesystem import Location
 
 
 def declare_trip_table(spark: SparkSession, table: str, root: str) -> None:
     """Declare a table over month folders unless it exists. It is external, so dropping it keeps the files."""
-    location = root.replace("\\", "\\\\").replace("'", "\\'")
+    # The catalog would look for a relative path in its own folder.
+    location = Location(spark, root).in_full().replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl(TRIP_COLUMNS | LABEL_COLUMNS)}) "
         f"USING parquet PARTITIONED BY ({', '.join(LABEL)}) LOCATION '{location}'"

@@ -19,6 +19,10 @@ class Location:
         child.path, child._hadoop_path = f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}")
         return child
 
+    def in_full(self) -> str:
+        """This path with its file system, and from its root if it is relative."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._hadoop_path)

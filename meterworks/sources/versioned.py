@@ -70,6 +70,10 @@ class VersionedTable:
             self._known = Version(**json.loads(self._commit_file(self._known.number + newer).read_text()))
         return self._known
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows, which takes no job to tell."""
+        return not self.current().folders
+
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of some partitions or of all. Later changes do not affect the returned frame."""
         paths = [
@@ -102,7 +106,7 @@ class VersionedTable:
 
     def stage_merge(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Version:
         """Stage ``merge(stored, rows)`` in place of the stored partitions that ``rows`` touch."""
-        is_read_twice = self._is_partitioned and self.current().folders
+        is_read_twice = self._is_partitioned and not self.is_empty()
         with cached(rows) if is_read_twice else nullcontext():
             touched = self.partitions_of(rows)
             return self.stage(merge(self.read(touched), rows), touched)

@@ -24,10 +24,9 @@ class Replay:
 
     @classmethod
     def by(cls, rows: DataFrame, delivery: Column, folder: str) -> "Replay":
-        """One delivery for each value of a column, as a folder of as many files as its size needs."""
+        """One delivery, a folder of files, for each value of a column."""
         replay = cls(rows.sparkSession, folder)
-        grouped = rows.withColumn("delivery", delivery).hint("rebalance", "delivery")
-        grouped.write.partitionBy("delivery").parquet(replay._waiting.path)
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(replay._waiting.path)
         return replay
 
     @classmethod

@@ -14,19 +14,22 @@ from meterworks.sources.versioned import Version, VersionedTable
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-_STREAM_SETTINGS = {
-    # State lives on disk rather than on the heap, and only its changes are checkpointed.
+# State lives on disk rather than on the heap, and only its changes are checkpointed.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No query here has two stateful steps. Saying so makes Spark judge lateness by all earlier
-    # batches, not by all but the last, so what is late does not depend on idle batches in between.
+}
+
+# No query here has two stateful steps. Saying so makes Spark judge lateness by all earlier batches,
+# not by all but the last, so what is late does not depend on idle batches in between.
+_LATENESS_SETTINGS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # The local file system keeps checksums of its own, and the default manager starts a process per rename on it.
-_LOCAL_CHECKPOINT_SETTINGS = {
+_LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -45,13 +48,15 @@ _HANDLER_SETTINGS = {
 class Run:
     """How a query runs.
 
-    ``checkpoint`` is where it keeps its position and state. Unless ``keep_running`` is set, it stops
-    when it has processed what was waiting at its start. ``state_partitions`` is fixed by the first
-    run on a checkpoint and defaults to the session's shuffle partitions.
+    ``checkpoint`` is where it keeps its position and state. It stops when it has processed what was
+    waiting at its start, unless it is to ``keep_running`` with a micro-batch every ``interval``.
+    ``state_partitions`` is fixed by the first run on a checkpoint and defaults to the session's
+    shuffle partitions.
     """
 
     checkpoint: str
     keep_running: bool = False
+    interval: str = "0 seconds"
     state_partitions: int | None = None
 
     def for_output(self, name: str) -> "Run":
@@ -74,16 +79,15 @@ class Batch:
 
 
 def _start(stream: DataFrame, writer: DataStreamWriter, run: Run) -> StreamingQuery:
-    settings = dict(_STREAM_SETTINGS)
-    if Location(stream.sparkSession, run.checkpoint).is_local():
-        settings |= _LOCAL_CHECKPOINT_SETTINGS
+    spark = stream.sparkSession
+    defaults = _STATE_DEFAULTS | (_LOCAL_DEFAULTS if Location(spark, run.checkpoint).is_local() else {})
+    settings = {key: spark.conf.get(key, value) for key, value in defaults.items()} | _LATENESS_SETTINGS
     if run.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
-    if not run.keep_running:
-        writer = writer.trigger(availableNow=True)
+    paced = writer.trigger(processingTime=run.interval) if run.keep_running else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts.
-    with session_settings(stream.sparkSession, settings):
-        return writer.option("checkpointLocation", run.checkpoint).start()
+    with session_settings(spark, settings):
+        return paced.option("checkpointLocation", run.checkpoint).start()
 
 
 def to_files(stream: DataFrame, path: str, run: Run) -> StreamingQuery:

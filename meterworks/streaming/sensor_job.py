@@ -38,10 +38,12 @@ def start_sensor_job(
 ) -> list[StreamingQuery]:
     """Start both queries, with their checkpoints under that of ``run``."""
     events, outputs = parse_messages(source.stream(spark, intake_limit)), SensorOutputs(spark, output_root)
-    return [
-        start_curated(events, outputs.curated_path, run.for_output("curated"), lateness, validate_first),
-        start_audit(events, outputs, run.for_output("audit")),
-    ]
+    curating = start_curated(events, outputs.curated_path, run.for_output("curated"), lateness, validate_first)
+    try:
+        return [curating, start_audit(events, outputs, run.for_output("audit"))]
+    except Exception:
+        curating.stop()
+        raise
 
 
 def start_curated(
@@ -68,7 +70,9 @@ def start_audit(events: DataFrame, outputs: SensorOutputs, run: Run) -> Streamin
             _quarantine(batch, outputs.quarantine_path)
             _log_metrics(batch, outputs.metrics_path)
 
-    return to_handler(events.withColumn("raw_payload", F.when(~passes(SENSOR_RULES), F.col("raw_payload"))), audit, run)
+    # Only bad messages need their payload, so the others are cached without it.
+    payload_if_bad = F.when(~passes(SENSOR_RULES), F.col("raw_payload"))
+    return to_handler(events.withColumn("raw_payload", payload_if_bad), audit, run)
 
 
 def start_quarantine(events: DataFrame, path: str, run: Run) -> StreamingQuery:

@@ -1,12 +1,12 @@
 """The commands, chained as an operator would chain them."""
 
-import shutil
-
+import pyarrow as pa
 import pytest
 
 from meterworks import cli
 from meterworks.sources.monthly import write_months
-from tests.helpers import assert_rows, frame, message, payload, trip, write_tables
+from tests import awkward_tables
+from tests.helpers import assert_rows, frame, message, parquet_file, payload, trip
 
 
 @pytest.fixture
@@ -16,6 +16,39 @@ def command(spark, tmp_path, monkeypatch):
     return lambda line: cli.main(line.replace("@", f"{tmp_path}/").split())
 
 
+@pytest.fixture
+def rows_from(spark, tmp_path, command):
+    """Run a command that must succeed, and count the rows of its result."""
+
+    def run(line):
+        result = f"result-{len(list(tmp_path.glob('result-*')))}"
+        assert command(f"--save-to @{result} {line}") == 0
+        return spark.read.parquet(f"{tmp_path}/{result}").count()
+
+    return run
+
+
+def test_files_are_landed_and_summarised(spark, tmp_path, rows_from):
+    for kind, content in {"csv": b"1" + b"," * 17, "parquet": parquet_file(pa.table({"VendorID": [1, 2]}))}.items():
+        folder = tmp_path / kind / "year=2019/month=01"
+        folder.mkdir(parents=True)
+        (folder / "trips").write_bytes(content)
+    frame(spark, "summary_loads", awkward_tables.summary_loads()).write.parquet(f"{tmp_path}/loads")
+
+    assert rows_from("inventory --source @parquet --year 2019") == 12
+    assert rows_from("audit-files --source @parquet") == 18
+    assert rows_from("land-trip-files --source @parquet --destination @raw --rejects @unreadable") == 2
+    assert rows_from("refile-trips --source @raw --destination @refiled") == 1
+    assert rows_from("register-warehouse --source @raw") == 1
+    assert rows_from("load-summary-database --source @raw --year 2019") == 1
+    assert rows_from("load-summary --source @raw --target @summary --year 2019") == 1
+    assert rows_from("live-summary --source @raw --target @live --checkpoint @checkpoint") == 1
+    assert rows_from("apply-summary-loads --source @loads --target @summary --rejects @rejects") == 4
+
+    assert rows_from("land-trip-csv --source @csv --destination @from-csv --rejects @malformed") == 1
+    assert rows_from("gate-delivery --source @from-csv --allowance 3") == 1
+
+
 def test_a_failed_gate_is_an_exit_status(spark, tmp_path, command):
     write_months(frame(spark, "trips_raw", [trip(), trip(passenger_count=None)]), f"{tmp_path}/delivery")
     assert command("gate-delivery --source @delivery") == 1
@@ -42,12 +75,27 @@ def test_trips_become_documents_that_can_be_looked_up(spark, tmp_path, command):
     assert_rows(found, [("2019-01-10T10:00:00.000Z:132:7:7",)])
 
 
-def test_the_sensor_job_drains_a_folder(spark, tmp_path, command):
-    write_tables(tmp_path / "tables", sensor_messages=[message(1, payload()), message(2, None)])
-    (tmp_path / "inbox").mkdir()
-    shutil.copy(tmp_path / "tables/sensor_messages.parquet", tmp_path / "inbox")
-    assert command("--save-to @counts sensor-job --source @inbox --output @out --checkpoint @checkpoint") == 0
-    assert_rows(spark.read.parquet(f"{tmp_path}/counts").where("n_rows > 0"), [("curated", 1), ("corrupt_json", 1)])
+def test_a_collection_is_completed_and_mended(spark, tmp_path, rows_from):
+    write_months(frame(spark, "trips_raw", [trip(), trip()]), f"{tmp_path}/raw")
+    frame(spark, "taxi_zones", awkward_tables.zones()).write.parquet(f"{tmp_path}/zones")
+    assert rows_from("complete-documents --source @raw --collection @collection --year 2019 --rejects @untimed") == 1
+    assert rows_from("backfill-pickup-points --collection @collection --zones @zones") == 1
+    assert rows_from("repair-document-times --collection @collection") == 0
+
+
+def test_sensor_messages_are_drained_and_kept_up(spark, tmp_path, rows_from):
+    messages = [message(1, payload()), message(2, None), message(3, payload(device_id="d2", status="ok"))]
+    frame(spark, "sensor_messages", messages).coalesce(1).write.parquet(f"{tmp_path}/inbox")
+    (tmp_path / "logger.csv").write_text("d3,2025-02-25 12:00:00,2,,,,")
+
+    assert rows_from("sensor-job --source @inbox --output @out --checkpoint @checkpoint") == 7
+    assert rows_from("inspect-outputs --output @out") == 7
+    assert rows_from("replay-quarantine --output @out") == 1
+    assert rows_from("land-sensor-csv --source @logger.csv --destination @logged --rejects @malformed") == 1
+    assert rows_from("merge-sensor-history --source @logger.csv --output @out --rejects @rejects") == 2
+    assert rows_from("compact-curated --output @out --destination @compacted") == 2
+    assert rows_from("sensor-rollup --name sessions --source @inbox --target @sessions --checkpoint @for-sessions") == 1
+    assert rows_from("sensor-alerts --source @inbox --target @alerts --checkpoint @for-alerts") == 0
 
 
 def test_a_query_is_run_by_its_name(command, awkward_dir, capsys):

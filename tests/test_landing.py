@@ -1,5 +1,7 @@
 """Landing jobs on real folders, and the catalog over them."""
 
+import os
+
 import pytest
 
 from meterworks.operators.quality import gate_months
@@ -74,7 +76,7 @@ def test_refiling_twice_doubles_nothing(spark, tmp_path):
 
 
 def test_the_warehouse_finds_new_months_and_leaves_the_files_when_dropped(spark, store, tmp_path):
-    root = store("it's here", trip(), trip(pickup=0))
+    root = os.path.relpath(store("it's here", trip(), trip(pickup=0)))
     assert catalog.register_warehouse(spark, root, "landed_raw", "landed") == ["year=2019/month=01"]
     store("it's here", trip(label="2019-02"))
     assert len(catalog.register_warehouse(spark, root, "landed_raw", "landed")) == 2

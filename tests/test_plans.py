@@ -6,7 +6,7 @@ from meterworks.operators import frames
 from meterworks.operators.quality import trip_report
 from meterworks.operators.trips import labelled
 from meterworks.queries.index import all_queries
-from meterworks.queries.inputs import landed, trips
+from meterworks.queries.inputs import landed
 from meterworks.session import session_settings
 from meterworks.sources.monthly import read_months
 from tests.helpers import plan_of
@@ -24,7 +24,7 @@ def test_the_summary_reads_four_columns_of_one_year_and_shuffles_once(plan):
 
 
 def test_a_label_prunes_folders(spark, awkward_dir):
-    report = trip_report(labelled(read_months(spark, landed(trips(spark, awkward_dir))), 2019, 1))
+    report = trip_report(labelled(read_months(spark, landed(spark, awkward_dir)), 2019, 1))
     filters = plan_of(report).partition("PartitionFilters: [")[2].partition("]")[0]
     assert "= 2019" in filters and "= 01" in filters
 
