@@ -1,5 +1,7 @@
 """Labels: the year and month that a trip was filed under, whatever its times say."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,17 @@ def has_label(year: int | str, month: int | str | None = None) -> Column:
     return in_year if month is None else in_year & (F.col("month") == f"{int(month):02d}")
 
 
+def has_label_before(year: int, month: int) -> Column:
+    """Whether a row was filed under an earlier month."""
+    return (F.col("year") < f"{year:04d}") | (has_label(year) & (F.col("month") < f"{month:02d}"))
+
+
+def has_label_among(labels: Collection[str]) -> Column:
+    """Whether a row was filed under one of some ``YYYY-MM`` labels. The first two tests prune row groups."""
+    years, months = (sorted({label.split("-")[part] for label in labels}) for part in (0, 1))
+    return F.col("year").isin(years) & F.col("month").isin(months) & label_text().isin(sorted(labels))
+
+
 def label_text() -> Column:
     """A row's label as ``YYYY-MM``."""
     return F.concat_ws("-", "year", "month")

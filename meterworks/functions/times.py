@@ -131,7 +131,8 @@ def parse_iso_time(text: Column, zone: str = "UTC") -> Column:
     # The zone is always appended, and the match stops short of it if the text has its own.
     appended = rf" {re.escape(zone)}\z"
     pattern = f"^{ISO_CLOCK}(?:{ISO_OFFSET}(?={appended})|{appended})"
-    return F.regexp_substr(F.concat(text, F.lit(f" {zone}")), F.lit(pattern)).try_cast("timestamp")
+    matches = F.regexp_extract_all(F.concat(text, F.lit(f" {zone}")), F.lit(pattern), 0)
+    return F.get(matches, 0).try_cast("timestamp")
 
 
 def parse_time_text(text: Column, zone: str = "UTC", other_patterns: Sequence[str] = ()) -> Column:

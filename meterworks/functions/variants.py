@@ -80,8 +80,8 @@ def point_at(document: Column | str, path: str) -> Column:
 def type_at(document: Column | str, path: str = "") -> Column:
     """The type at a path: date, string, number, boolean, array, object, null or missing."""
     value = value_at(document, path)
-    sql_type = F.substring(F.schema_of_variant(value), 1, 4)
-    other_types = F.expr("map('STRI', 'string', 'BOOL', 'boolean', 'ARRA', 'array', 'VOID', 'null')")
+    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    other_types = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'VOID', 'null')")
     object_type = F.when(date_at(document, path).isNull(), "object").otherwise("date")
     return (
         F.when(value.isNull(), "missing")

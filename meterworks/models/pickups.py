@@ -1,28 +1,31 @@
 """Each zone's daily pickups in the weeks ahead, as the volume to expect from the next delivery.
 
-Single zones are too noisy to forecast alone. So the city's usual volume on a weekday is split by
-the zones' shares, and a zone's share on that weekday counts only as far as its trips can tell it.
+Single zones are too noisy to forecast alone. So the city's recent volume on a weekday, moved as the
+season moved it a year before, is split by the zones' shares. A zone's share on that weekday counts
+only as far as its trips can tell it.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.operators.frames import named
 from meterworks.operators.volume import daily_pickups, each_day
 from meterworks.session import materialize
 
-# Shares are taken over the first span, and the city's volume is the median over the second.
-_SHARE_WEEKS = 26
-_VOLUME_WEEKS = 5
+# The span over which the city's volume is taken, and a year of whole weeks, which keeps weekdays aligned.
+_RECENT = timedelta(weeks=5)
+_YEAR = timedelta(weeks=52)
+# A larger change than this in last year's volume is taken for missing data rather than a season.
+_LARGEST_SEASONAL_CHANGE = 0.3
 # With this many pickups expected on a weekday, a zone's own pattern and its overall share weigh the same.
 _PRIOR_PICKUPS = 200
 
 
 def forecast(trips: DataFrame, zones: DataFrame, start: date, end: date) -> DataFrame:
     """Forecast and actual pickups per zone and day from ``start`` up to ``end``, learned from the time before."""
-    counts = daily_pickups(trips, start - timedelta(weeks=_SHARE_WEEKS), end, "pulocationid")
+    counts = daily_pickups(trips, start - _YEAR - _RECENT, end, "pulocationid")
     counts = materialize(counts.withColumnRenamed("pulocationid", "location_id"))
     day = F.col("pickup_date")
     history = counts.where(day < start).withColumn("weekday", F.weekday(day))
@@ -32,7 +35,7 @@ def forecast(trips: DataFrame, zones: DataFrame, start: date, end: date) -> Data
     grid = (
         zones.select("location_id", each_day(start, end))
         .withColumn("weekday", F.weekday(day))
-        .join(F.broadcast(_city_week(history, start)), "weekday", "left")
+        .join(F.broadcast(_city_week(history, start, end)), "weekday", "left")
         .join(by_zone, "location_id", "left")
         .join(by_weekday, ["location_id", "weekday"], "left")
         .join(counts, ["location_id", "pickup_date"], "left")
@@ -43,10 +46,24 @@ def forecast(trips: DataFrame, zones: DataFrame, start: date, end: date) -> Data
     return grid.select("location_id", day, *pickups)
 
 
-def _city_week(history: DataFrame, start: date) -> DataFrame:
-    """The city's pickups on each of the seven weekdays. The median passes over lost and doubled days."""
+def _city_week(history: DataFrame, start: date, end: date) -> DataFrame:
+    """The city's past pickups and expected ``volume`` on each of the seven weekdays."""
+
+    def usual(first: date, beyond: date) -> Column:
+        """The median, which passes over holidays and over lost and doubled days."""
+        day = F.col("pickup_date")
+        return F.median(F.when((day >= first) & (day < beyond), F.col("count")))
+
     days = history.groupBy("weekday", "pickup_date").agg(F.sum("count").alias("count"))
-    lately = F.median(F.when(F.col("pickup_date") >= start - timedelta(weeks=_VOLUME_WEEKS), F.col("count")))
-    volume = F.coalesce(lately, F.median("count"))
-    week = days.groupBy("weekday").agg(*named(city_on_weekday="sum(count)", volume=volume))
-    return week.withColumn("city_total", F.sum("city_on_weekday").over(Window.partitionBy()))
+    week = days.groupBy("weekday").agg(
+        *named(
+            city_on_weekday="sum(count)",
+            recent=F.coalesce(usual(start - _RECENT, start), F.median("count")),
+            change=usual(start - _YEAR, end - _YEAR) / usual(start - _YEAR - _RECENT, start - _YEAR) - 1,
+        )
+    )
+    whole_week = Window.partitionBy()
+    change = F.avg("change").over(whole_week)
+    season = 1 + F.when(F.abs(change) <= _LARGEST_SEASONAL_CHANGE, change).otherwise(0)
+    city_total = F.sum("city_on_weekday").over(whole_week)
+    return week.withColumns({"volume": F.col("recent") * season, "city_total": city_total})

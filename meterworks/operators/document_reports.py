@@ -19,8 +19,7 @@ RECONCILED_PATHS = ("meta.year", "meta.month", "year", "month", "meta.time_bucke
 def pickups_at(documents: DataFrame, location_id: int, during: TimeRange) -> DataFrame:
     """The trips that started at one location within a time range."""
     here = documents.where(variants.whole_number_at(DOC, "pickup.location_id") == location_id)
-    found = fields(here, DOC, pickup_time="pickup_time").where(during.holds(F.col("pickup_time")))
-    return found.select(
+    return here.where(during.holds(F.col("pickup_time"))).select(
         "pickup_time",
         *named(
             pickup_location_id=F.lit(location_id).cast("bigint"),
@@ -38,25 +37,24 @@ def pickup_range(documents: DataFrame) -> DataFrame:
 
     A collection without any pickup date has no such range, and the job fails.
     """
-    end = F.timestamp_micros(F.unix_micros(F.max("time")) + times.DAY)
-    dates = fields(documents, time="pickup_time")
-    found = dates.agg(*named(n_dates="count(time)", range_start="min(time)", range_end=end))
+    end = F.timestamp_micros(F.unix_micros(F.max("pickup_time")) + times.DAY)
+    found = documents.agg(*named(n_dates="count(pickup_time)", range_start="min(pickup_time)", range_end=end))
     return found.where("assert_true(n_dates > 0, 'No document has a date as its pickup time.') IS NULL")
 
 
-def pickups_per_day(documents: DataFrame, during: TimeRange = times.CALENDAR) -> DataFrame:
-    """The number of pickup dates on each UTC day of a range, and in the whole range (null day)."""
-    dated = fields(documents, time="pickup_time").where(during.holds(F.col("time")))
-    days = dated.groupBy(times.utc_date(F.col("time")).alias("pickup_date")).count()
+def pickups_per_day(documents: DataFrame, during: TimeRange | None = None) -> DataFrame:
+    """The number of pickup dates on each UTC day and in all (null day), optionally within a range."""
+    if during is not None:
+        documents = documents.where(during.holds(F.col("pickup_time")))
+    days = fields(documents, pickup_date=times.utc_date(F.col("pickup_time"))).dropna().groupBy("pickup_date").count()
     return days.rollup("pickup_date").agg(F.sum("count").alias("n_docs"))
 
 
 def pickups_by_local_month(documents: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
     """Pickups per calendar month in UTC and by local clocks, which differ at the ends of each month."""
-    time = F.col("time")
-    dated = fields(documents, time="pickup_time").dropna()
-    pairs = dated.groupBy(*named(utc=times.utc_month(time), local=times.local_month(time, zone))).count()
-    months = pairs.selectExpr("stack(2, utc, count, 0L, local, 0L, count) AS (start, n_utc, n_local)")
+    time = F.col("pickup_time")
+    pairs = documents.groupBy(*named(utc=times.utc_month(time), local=times.local_month(time, zone))).count()
+    months = pairs.selectExpr("stack(2, utc, count, 0L, local, 0L, count) AS (start, n_utc, n_local)").dropna()
     return months.groupBy(*named(year="year(start)", month="month(start)")).agg(
         *named(n_utc="sum(n_utc)", n_local="sum(n_local)")
     )

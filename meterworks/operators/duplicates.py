@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.labels import label_text
+from meterworks.functions.labels import has_label_among
 from meterworks.functions.money import cents, from_cents
 from meterworks.functions.times import floor_to
 from meterworks.operators.frames import named
 from meterworks.operators.graphs import ONE_TASK_EDGES, connected_components
-from meterworks.operators.trips import with_typed_times
+from meterworks.operators.trips import labels_in, with_typed_times
 from meterworks.schemas import DROPOFF, LABEL, PICKUP, ROUTE, TRIP_COLUMNS, TRIP_IDENTITY
 from meterworks.session import materialize
 
@@ -41,8 +41,7 @@ def delivery_diff(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     Only the delivered months of the store are read. Copies are counted on both sides in one
     aggregation, so repeated rows are never paired with each other.
     """
-    months = [month for (month,) in delivery.select(*LABEL).distinct().select(label_text()).collect()]
-    old = stored.where(label_text().isin(months)).withColumn("is_new", F.lit(False))
+    old = stored.where(has_label_among(labels_in(delivery))).withColumn("is_new", F.lit(False))
     both = old.unionByName(delivery.withColumn("is_new", F.lit(True)))
     copies = both.groupBy(*LABEL, *TRIP_COLUMNS).agg(*named(old="count_if(NOT is_new)", new="count_if(is_new)"))
     return copies.groupBy(*LABEL).agg(

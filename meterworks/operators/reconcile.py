@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from meterworks.functions import variants
 from meterworks.functions.money import to_the_cent
 from meterworks.functions.times import utc_date, utc_month
-from meterworks.operators.documents import DOC, fields, identity, nested_identity, nested_trips, trip_id, with_label
+from meterworks.operators.documents import (
+    DOC,
+    PICKUP_TIME,
+    fields,
+    identity,
+    nested_identity,
+    nested_trips,
+    trip_id,
+    with_label,
+)
 from meterworks.operators.frames import named, stacked, sum_or_zero
 from meterworks.schemas import LABEL
 
@@ -15,10 +24,10 @@ _IDENTITY = ("time", "origin", "destination", "fare")
 
 def _by_label_and_time(documents: DataFrame) -> DataFrame:
     """The ``count`` of documents per label, type of pickup time and month of that time."""
-    labelled = with_label(documents, value=variants.value_at(DOC, "pickup.time"))
-    dated = fields(labelled, *LABEL, "value", pickup_month=utc_month(variants.date_at("value")))
-    time_type = F.when(F.isnotnull("pickup_month"), "date").otherwise(variants.type_at("value"))
-    counts = dated.groupBy(*LABEL, time_type.alias("time_type"), "pickup_month").count()
+    time = F.col("pickup_time")
+    time_type = F.when(time.isNotNull(), "date").otherwise(variants.type_at(DOC, PICKUP_TIME))
+    labelled = with_label(documents, time_type=time_type, pickup_month=utc_month(time))
+    counts = labelled.groupBy(*LABEL, "time_type", "pickup_month").count()
     return counts.withColumn("in_range", F.expr("if(pickup_month = make_date(year, month, 1), count, 0)"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions import times
-from meterworks.functions.labels import has_label
+from meterworks.functions.labels import has_label, label_text
 from meterworks.operators.frames import broadcast_if_small, named
 from meterworks.schemas import DROPOFF, LABEL, PICKUP, TRIP_TIMES
 
@@ -41,6 +41,11 @@ def labelled(trips: DataFrame, year: int | str, month: int | str | None = None)
     return trips.where(has_label(year, month))
 
 
+def labels_in(trips: DataFrame) -> set[str]:
+    """The labels that occur, as ``YYYY-MM``. The calendar bounds their number."""
+    return {label for (label,) in trips.select(*LABEL).distinct().select(label_text()).collect()}
+
+
 def row_counts(trips: DataFrame) -> DataFrame:
     """The number of trips per month, per year (null month) and in all (null year and month)."""
     return trips.groupBy(*LABEL).count().rollup(*LABEL).agg(F.sum("count").alias("n_rows"))

@@ -12,7 +12,7 @@ from meterworks.functions.money import cents, from_cents
 from meterworks.operators.frames import generated, named, stacked, sum_or_zero
 from meterworks.operators.quality import screened, with_broken_rules
 from meterworks.operators.rules import TRIP_RULES, Rule
-from meterworks.operators.trips import labelled, relabelled_by_pickup
+from meterworks.operators.trips import labelled, labels_in, relabelled_by_pickup
 from meterworks.schemas import LABEL, LABEL_COLUMNS, LINE_COLUMNS, SENSOR_COLUMNS, TRIP_COLUMNS, TYPED_TRIP_COLUMNS
 from meterworks.session import cached, side_by_side
 from meterworks.sources.csv_files import parse_sensor_lines, parse_trip_lines
@@ -72,8 +72,7 @@ def land_year(spark: SparkSession, source: str, destination: str, year: int) ->
     side has it. Its rows and the sum of its totals are read back from the store.
     """
     delivery = labelled(read_months(spark, source), year)
-    sent = {month for (month,) in delivery.select(*LABEL).distinct().select(label_text()).collect()}
-    stored = stored_months(spark, destination)
+    sent, stored = labels_in(delivery), stored_months(spark, destination)
     for month in range(1, 13):
         if f"{year:04d}-{month:02d}" not in sent:
             log.info("%s has no trips for %04d-%02d", source, year, month)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.functions.labels import label_text
+from meterworks.functions.labels import has_label_before
 from meterworks.functions.times import epoch_micros, instant
 from meterworks.models import failures, fares, pickups, rule_mining
 from meterworks.operators.sensors import readings_of
@@ -15,13 +15,13 @@ from meterworks.session import materialize, work_folder
 from meterworks.sources.tables import read_table
 
 # The first label and the first day that are scored rather than learned from.
-_FARES_SCORED_FROM = "2019-10"
+_FARES_SCORED_FROM = (2019, 10)
 _RISKS_SCORED_FROM = "2025-03-03"
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the charges of each tariff, and give the later trips their expected fare."""
-    priced, is_past = fares.priced_trips(trips(spark, data_dir)), label_text() < _FARES_SCORED_FROM
+    priced, is_past = fares.priced_trips(trips(spark, data_dir)), has_label_before(*_FARES_SCORED_FROM)
     model = fares.model_table(spark, work_folder(spark, "fare-model"))
     model.overwrite(fares.fit(priced.where(is_past)))
     scored = fares.with_expected_fare(priced.where(~is_past), model.read())

@@ -1,5 +1,6 @@
 """Starting and finishing streaming queries, and applying each micro-batch exactly once."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from meterworks.sources.filesystem import Location
 from meterworks.sources.versioned import Version, VersionedTable
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STARTING = threading.Lock()
 
 # State lives on disk rather than on the heap, and only its changes are checkpointed.
 _STATE_DEFAULTS = {
@@ -85,8 +87,8 @@ def _start(stream: DataFrame, writer: DataStreamWriter, run: Run) -> StreamingQu
     if run.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
     paced = writer.trigger(processingTime=run.interval) if run.keep_running else writer.trigger(availableNow=True)
-    # A query copies the session's settings when it starts.
-    with session_settings(spark, settings):
+    # A query copies the session's settings when it starts, so no other may start meanwhile.
+    with _STARTING, session_settings(spark, settings):
         return paced.option("checkpointLocation", run.checkpoint).start()
 
 

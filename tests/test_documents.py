@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.times import TimeRange
 from meterworks.operators import reconcile
-from meterworks.operators.document_reports import field_presence, pickups_by_local_month
+from meterworks.operators.document_reports import field_presence, pickups_at, pickups_by_local_month
 from meterworks.operators.document_schema import schema_profile
 from meterworks.operators.documents import COLLECTION_COLUMNS, flattened, nested_trips
 from meterworks.plans import document_loads, document_upkeep
@@ -161,6 +161,12 @@ def test_lookups_push_their_range_to_the_scan_and_fetch_whole_documents(spark, t
     assert "GreaterThanOrEqual(micros" in plan_of(found) and "EqualTo(location_id,7)" in plan_of(found)
 
 
+def test_a_time_range_reaches_the_files_of_a_collection(stored):
+    collection = stored([document(), document("soon")])
+    found = pickups_at(collection.read(), 132, TimeRange.between("2019-01-10", "2019-01-11"))
+    assert found.count() == 1 and "GreaterThanOrEqual(pickup_time" in plan_of(found)
+
+
 def test_the_gap_between_label_and_time_is_explained(spark):
     times = [json_date("2019-01-31"), json_date("2019-02-01 03:00"), "2019-01-10 10:00:00", None, ABSENT]
     documents = documents_frame(spark, [document(time) for time in times])
