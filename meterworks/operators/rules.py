@@ -89,3 +89,6 @@ SENSOR_RULES = (
     Rule("invalid_vibe", "vibration_g < 0"),
     INVALID_STATUS,
 )
+
+# An optional rule. Checked before deduplication, it keeps one wrong clock from making all other devices late.
+CLOCK_AHEAD = Rule("clock_ahead", "unix_seconds(event_ts) - unix_seconds(ingest_ts) > 60")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterworks.functions.times import MINUTE, utc_date
 from meterworks.operators.frames import named
 from meterworks.operators.profiling import SKETCH_BITS
-from meterworks.operators.rules import SENSOR_RULES, passes
+from meterworks.operators.rules import CLOCK_AHEAD, SENSOR_RULES, passes
 from meterworks.operators.sensors import TIME_FIRST_KEY, keyed
 from meterworks.operators.timeseries import with_earlier_maximum
 from meterworks.schemas import ARRIVAL
@@ -49,6 +49,20 @@ def behind_by_delay(events: DataFrame, delay_minutes: Sequence[int] = (1, 10, 60
     return per_delay.select("ingest_date", "delay_minutes", "n_messages", "n_behind")
 
 
+def clock_offsets(events: DataFrame, late_minutes: int = 10) -> DataFrame:
+    """Per device, how far its messages lag their arrival, and how many are late or come from the future."""
+    lagging = keyed(events).withColumn("lag", F.unix_seconds("ingest_ts") - F.unix_seconds("event_ts"))
+    return lagging.groupBy("device_id").agg(
+        *named(
+            n_messages="count(*)",
+            n_late=f"count_if(lag > {late_minutes * 60})",
+            n_ahead=F.count_if(CLOCK_AHEAD.broken),
+            least_lag_seconds="min(lag)",
+            greatest_lag_seconds="max(lag)",
+        )
+    )
+
+
 def bad_share_windows(
     events: DataFrame, length: str = "1 hour", slide: str = "15 minutes", least_messages: int = 20, one_in: int = 10
 ) -> DataFrame:

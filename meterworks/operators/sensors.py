@@ -55,11 +55,15 @@ def valid(events: DataFrame, rules: Sequence[Rule] = SENSOR_RULES) -> DataFrame:
     return events.where(passes(rules))
 
 
+def is_bad(rules: Sequence[Rule] = SENSOR_RULES) -> Column:
+    """Whether an event belongs in the quarantine."""
+    return F.col("is_corrupt") | ~passes(rules)
+
+
 def quarantined(events: DataFrame, rules: Sequence[Rule] = SENSOR_RULES) -> DataFrame:
     """Each bad event once for each ``reason``, dated by its arrival. A corrupt one has no other reason."""
-    is_corrupt = F.col("is_corrupt")
-    reasons = F.when(is_corrupt, CORRUPT).otherwise(broken_names(rules))
-    return events.where(is_corrupt | ~passes(rules)).select(
+    reasons = F.when(F.col("is_corrupt"), CORRUPT).otherwise(broken_names(rules))
+    return events.where(is_bad(rules)).select(
         *EVENT_COLUMNS,
         F.explode(F.split(reasons, ",")).alias("reason"),
         utc_date(F.col("ingest_ts")).alias("quarantine_date"),

@@ -36,6 +36,11 @@ def watermark_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_audits.behind_by_delay(sensors.parse_messages(messages(spark, data_dir)))
 
 
+def device_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's late and future-dated messages, to find the clocks that make others late."""
+    return sensor_audits.clock_offsets(sensors.parse_messages(messages(spark, data_dir)))
+
+
 def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest five-minute windows of the curated readings, per site and line."""
     windows = rollups.LineWindows().of(sensors.readings_of(messages(spark, data_dir)))

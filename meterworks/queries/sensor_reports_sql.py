@@ -42,6 +42,13 @@ SELECT ingest_ts::DATE AS ingest_date, delay_minutes, count(*) AS n_messages,
        count(*) FILTER (event_ts <= front - to_minutes(delay_minutes)) AS n_behind
 FROM (SELECT *, unnest([1, 10, 60, 1440]) AS delay_minutes FROM fronted) GROUP BY ALL"""
 
+DEVICE_CLOCK_AUDIT = f"""
+WITH {EVENTS}
+SELECT device_id, count(*) AS n_messages, count(*) FILTER (behind > 600) AS n_late,
+       count(*) FILTER (behind < -60) AS n_ahead, min(behind) AS least_lag_seconds, max(behind) AS greatest_lag_seconds
+FROM (SELECT *, (floor(epoch(ingest_ts)) - floor(epoch(event_ts)))::BIGINT AS behind FROM events WHERE is_keyed)
+GROUP BY device_id"""
+
 LATEST_WINDOWS = f"""
 WITH {CURATED}
 SELECT (row_number() OVER (ORDER BY window_start DESC, site NULLS FIRST, line NULLS FIRST))::INT AS recency, *

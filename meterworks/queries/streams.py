@@ -18,6 +18,7 @@ from meterworks.sources.sensor_outputs import SensorOutputs
 from meterworks.sources.served_summary import summary_table
 from meterworks.sources.tables import read_table
 from meterworks.streaming import live_tables, sensor_job
+from meterworks.streaming.dedup import NOTHING_LATE, Curation
 from meterworks.streaming.intake import INTAKE_LIMIT, MessageFiles
 from meterworks.streaming.replay import Replay
 from meterworks.streaming.runner import Run, finish, to_files
@@ -49,7 +50,7 @@ def _after_quarantine(spark: SparkSession, data_dir: str) -> SensorOutputs:
 
 def _rolled_up(spark: SparkSession, data_dir: str, rollup: rollups.Rollup) -> DataFrame:
     root, run = work_folder(spark, "rollup"), new_run(spark, data_dir)
-    finish(live_tables.start_rollup(event_stream(spark, data_dir), rollup, root, run, lateness=None))
+    finish(live_tables.start_rollup(event_stream(spark, data_dir), rollup, root, run, NOTHING_LATE))
     return live_tables.read_rollup(spark, rollup, root)
 
 
@@ -132,14 +133,14 @@ def stream_dedup_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_curate_valid_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings curated when validation comes first, so that a mended resend is kept."""
     events, outputs, run = event_stream(spark, data_dir), new_outputs(spark), new_run(spark, data_dir)
-    finish(sensor_job.start_curated(events, outputs.curated_path, run, lateness=None, validate_first=True))
+    finish(sensor_job.start_curated(events, outputs.curated_path, run, Curation(lateness=None, validate_first=True)))
     return outputs.curated().select(*READING_KEY, *READING_COLUMNS, "msg_id")
 
 
 def stream_fill_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings curated when arrival stands in for a missing time, stored by site, line and date."""
     path, run = work_folder(spark, "by-line"), new_run(spark, data_dir)
-    finish(sensor_job.start_curated_by_line(event_stream(spark, data_dir), path, run, lateness=None))
+    finish(sensor_job.start_curated_by_line(event_stream(spark, data_dir), path, run, NOTHING_LATE))
     stored = sensor_job.read_curated_by_line(spark, path)
     return stored.select(*READING_KEY, "msg_id", "time_filled", "site", "line", "event_date", "event_hour")
 
@@ -166,7 +167,7 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = F.width_bucket(arrival, F.lit(first), F.lit(last + 1), _SEVERAL)
     replay, root = Replay.by(stored, delivery, work_folder(spark, "replay")), work_folder(spark, "devices")
     events, run = sensors.parse_messages(replay.messages().stream(spark)), new_run(spark, data_dir, keep_running=True)
-    replay.feed(live_tables.start_rollup(events, rollups.DeviceState(), root, run, lateness=None))
+    replay.feed(live_tables.start_rollup(events, rollups.DeviceState(), root, run, NOTHING_LATE))
     return live_tables.read_rollup(spark, rollups.DeviceState(), root)
 
 

@@ -1,10 +1,14 @@
 """Deduplication of the sensor stream."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import MILLISECOND, instant
 from meterworks.operators.frames import named
+from meterworks.operators.rules import SENSOR_RULES, Rule
 from meterworks.operators.sensors import TIME_FIRST_KEY, keyed, valid
 from meterworks.schemas import ARRIVAL
 
@@ -33,10 +37,25 @@ def new_events(events: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
     return seen.where("is_new").select(*TIME_FIRST_KEY, "first.*")
 
 
-def new_readings(events: DataFrame, lateness: str | None = LATENESS, validate_first: bool = False) -> DataFrame:
-    """The curated readings of a stream, each emitted once.
+@dataclass(frozen=True)
+class Curation:
+    """Which events of a stream become curated readings.
 
-    An invalid first copy suppresses the later ones, unless ``validate_first`` sets it aside beforehand.
+    An invalid first copy suppresses the later ones, unless ``validate_first`` sets it aside
+    beforehand. Then it does not count towards lateness either.
     """
-    events = events.drop("is_corrupt")
-    return new_events(valid(events), lateness) if validate_first else valid(new_events(events, lateness))
+
+    lateness: str | None = LATENESS
+    validate_first: bool = False
+    rules: Sequence[Rule] = SENSOR_RULES
+
+    def new_readings(self, events: DataFrame) -> DataFrame:
+        """The curated readings, each emitted once, for a query in update mode."""
+        events = events.drop("is_corrupt")
+        if self.validate_first:
+            return new_events(valid(events, self.rules), self.lateness)
+        return valid(new_events(events, self.lateness), self.rules)
+
+
+LIVE = Curation()
+NOTHING_LATE = Curation(lateness=None)

@@ -13,7 +13,7 @@ from meterworks.operators.summary import summarize
 from meterworks.schemas import LABEL_COLUMNS, SUMMARY_KEY, TRIP_COLUMNS, ddl
 from meterworks.sources.served_summary import summary_table
 from meterworks.sources.versioned import Version, VersionedTable
-from meterworks.streaming.dedup import LATENESS, new_readings
+from meterworks.streaming.dedup import LATENESS, LIVE, Curation
 from meterworks.streaming.runner import Run, to_table
 
 _ALERT_COLUMNS = {"window_start": "timestamp", "n_messages": "bigint", "n_bad": "bigint", "alert": "boolean"}
@@ -30,16 +30,16 @@ def read_rollup(spark: SparkSession, rollup: Rollup, root: str) -> DataFrame:
     return rollup.result(rollup_table(spark, rollup, root).read())
 
 
-def start_rollup(
-    events: DataFrame, rollup: Rollup, root: str, run: Run, lateness: str | None = LATENESS
-) -> StreamingQuery:
+def start_rollup(events: DataFrame, rollup: Rollup, root: str, run: Run, curation: Curation = LIVE) -> StreamingQuery:
     """Curate events and merge each micro-batch's new readings into the days of a rollup that they touch."""
     table = rollup_table(events.sparkSession, rollup, root)
 
     def stage(readings: DataFrame) -> Version:
         return table.stage_merge(rollup.pieces(readings), lambda stored, new: rollup.merged(stored.unionByName(new)))
 
-    return to_table(new_readings(events.drop("raw_payload"), lateness), table, stage, run)
+    # Whatever passes the deduplication is also kept in its state.
+    needed = events.drop("raw_payload")
+    return to_table(curation.new_readings(needed), table, stage, run)
 
 
 def _start_upserting(changes: DataFrame, table: VersionedTable, key: Sequence[str], run: Run) -> StreamingQuery:

@@ -4,6 +4,7 @@ Curation is one query, because it has state and drops late events. The quarantin
 see every message, and share a second query so that they parse it only once.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -13,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.functions.times import DAY, HOUR, utc_date
 from meterworks.operators.frames import named
-from meterworks.operators.rules import SENSOR_RULES, passes
-from meterworks.operators.sensors import parse_messages, quality_counts, quarantined, with_event_time_filled
+from meterworks.operators.rules import SENSOR_RULES, Rule
+from meterworks.operators.sensors import is_bad, parse_messages, quality_counts, quarantined, with_event_time_filled
 from meterworks.schemas import EVENT_COLUMNS, ddl
 from meterworks.session import cached
 from meterworks.sources.filesystem import read_if_present
 from meterworks.sources.sensor_outputs import SensorOutputs, append_batch, append_readings
-from meterworks.streaming.dedup import LATENESS, new_events, new_readings
+from meterworks.streaming.dedup import LATENESS, LIVE, Curation, new_events
 from meterworks.streaming.intake import INTAKE_LIMIT, MessageSource
 from meterworks.streaming.runner import Batch, Run, to_handler
 
@@ -33,24 +34,21 @@ def start_sensor_job(
     output_root: str,
     run: Run,
     intake_limit: int | None = INTAKE_LIMIT,
-    lateness: str | None = LATENESS,
-    validate_first: bool = False,
+    curation: Curation = LIVE,
 ) -> list[StreamingQuery]:
     """Start both queries, with their checkpoints under that of ``run``."""
     events, outputs = parse_messages(source.stream(spark, intake_limit)), SensorOutputs(spark, output_root)
-    curating = start_curated(events, outputs.curated_path, run.for_output("curated"), lateness, validate_first)
+    curating = start_curated(events, outputs.curated_path, run.for_output("curated"), curation)
     try:
-        return [curating, start_audit(events, outputs, run.for_output("audit"))]
+        return [curating, start_audit(events, outputs, run.for_output("audit"), curation.rules)]
     except Exception:
         curating.stop()
         raise
 
 
-def start_curated(
-    events: DataFrame, path: str, run: Run, lateness: str | None = LATENESS, validate_first: bool = False
-) -> StreamingQuery:
+def start_curated(events: DataFrame, path: str, run: Run, curation: Curation = LIVE) -> StreamingQuery:
     """Append the curated readings in one folder per event date."""
-    return _start_appending(new_readings(events, lateness, validate_first), path, run)
+    return _start_appending(curation.new_readings(events), path, run)
 
 
 def start_deduplicated(events: DataFrame, path: str, run: Run, lateness: str | None = LATENESS) -> StreamingQuery:
@@ -62,22 +60,24 @@ def _start_appending(readings: DataFrame, path: str, run: Run) -> StreamingQuery
     return to_handler(readings, lambda batch: append_readings(batch.rows, path, batch.name), run)
 
 
-def start_audit(events: DataFrame, outputs: SensorOutputs, run: Run) -> StreamingQuery:
+def start_audit(
+    events: DataFrame, outputs: SensorOutputs, run: Run, rules: Sequence[Rule] = SENSOR_RULES
+) -> StreamingQuery:
     """Write the quarantine and the metrics log from one pass over the events."""
 
     def audit(batch: Batch) -> None:
         with cached(batch.rows):
-            _quarantine(batch, outputs.quarantine_path)
+            _quarantine(batch, outputs.quarantine_path, rules)
             _log_metrics(batch, outputs.metrics_path)
 
     # Only bad messages need their payload, so the others are cached without it.
-    payload_if_bad = F.when(~passes(SENSOR_RULES), F.col("raw_payload"))
+    payload_if_bad = F.when(is_bad(rules), F.col("raw_payload"))
     return to_handler(events.withColumn("raw_payload", payload_if_bad), audit, run)
 
 
-def start_quarantine(events: DataFrame, path: str, run: Run) -> StreamingQuery:
+def start_quarantine(events: DataFrame, path: str, run: Run, rules: Sequence[Rule] = SENSOR_RULES) -> StreamingQuery:
     """Append every bad message to one folder for each of its reasons. Late and repeated ones count too."""
-    return to_handler(events.where(~passes(SENSOR_RULES)), partial(_quarantine, path=path), run)
+    return to_handler(events.where(is_bad(rules)), partial(_quarantine, path=path, rules=rules), run)
 
 
 def start_metrics_log(events: DataFrame, path: str, run: Run) -> StreamingQuery:
@@ -85,8 +85,8 @@ def start_metrics_log(events: DataFrame, path: str, run: Run) -> StreamingQuery:
     return to_handler(events.drop("raw_payload"), partial(_log_metrics, path=path), run)
 
 
-def _quarantine(batch: Batch, path: str) -> None:
-    append_batch(quarantined(batch.rows), path, batch.name, "reason", "quarantine_date")
+def _quarantine(batch: Batch, path: str, rules: Sequence[Rule]) -> None:
+    append_batch(quarantined(batch.rows, rules), path, batch.name, "reason", "quarantine_date")
 
 
 def _log_metrics(batch: Batch, path: str) -> None:
@@ -96,7 +96,7 @@ def _log_metrics(batch: Batch, path: str) -> None:
     append_batch(record, path, batch.name, "date", format="json")
 
 
-def start_curated_by_line(events: DataFrame, path: str, run: Run, lateness: str | None = LATENESS) -> StreamingQuery:
+def start_curated_by_line(events: DataFrame, path: str, run: Run, curation: Curation = LIVE) -> StreamingQuery:
     """Curate with the arrival in place of a missing event time, in folders by site, line and date."""
 
     def folder_name(text: Column) -> Column:
@@ -104,7 +104,7 @@ def start_curated_by_line(events: DataFrame, path: str, run: Run, lateness: str
         return F.substring(F.url_encode(text), 1, 64)
 
     site, line = F.expr("nullif(site, '')"), F.expr("nullif(line, '')")
-    readings = new_readings(with_event_time_filled(events), lateness).withColumns(
+    readings = curation.new_readings(with_event_time_filled(events)).withColumns(
         {
             "site": site,
             "line": line,

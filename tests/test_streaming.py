@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from meterworks.operators import rollups
 from meterworks.operators.metrics_log import log_totals, parse_log
+from meterworks.operators.rules import CLOCK_AHEAD, SENSOR_RULES
 from meterworks.operators.sensor_audits import active_devices, bad_share_windows
 from meterworks.operators.sensors import curated, parse_messages, readings_of
 from meterworks.operators.summary import summarize
@@ -22,6 +23,7 @@ from meterworks.sources.sensor_outputs import SensorOutputs, append_readings, re
 from meterworks.sources.served_summary import summary_table
 from meterworks.sources.versioned import VersionedTable
 from meterworks.streaming import live_tables, sensor_job
+from meterworks.streaming.dedup import NOTHING_LATE, Curation
 from meterworks.streaming.intake import MessageFiles, from_broker_records, source_at
 from meterworks.streaming.runner import Run, finish, to_files, to_handler
 from tests import awkward_tables
@@ -108,6 +110,18 @@ def test_the_sensor_job_survives_restarts_and_replays(spark, deliver, source, ou
     assert outputs.curated().where("msg_id = 1").first().raw_payload == payload()
 
 
+@pytest.mark.parametrize(
+    ("rules", "kept", "reasons"), [(SENSOR_RULES, 1, []), ((*SENSOR_RULES, CLOCK_AHEAD), 2, [("clock_ahead",)])]
+)
+def test_a_wrong_clock_makes_others_late_unless_a_rule_catches_it(deliver, source, outputs, run, rules, kept, reasons):
+    curation = Curation(validate_first=True, rules=rules)
+    for delivery in (message(1, payload("2035-01-01T00:00:00Z")), message(2, payload(device_id="d2"))):
+        deliver(delivery)
+        finish(*sensor_job.start_sensor_job(outputs.spark, source, outputs.root, run, curation=curation))
+    assert_rows(outputs.curated().select("msg_id"), [(kept,)])
+    assert_rows(outputs.quarantine().select("reason"), reasons)
+
+
 def test_a_batch_logged_again_on_another_day_counts_once(deliver, events, outputs, run, tmp_path):
     deliver(message(1, b"made-up corrupt text"))
     finish(sensor_job.start_metrics_log(events, outputs.metrics_path, run))
@@ -149,7 +163,7 @@ def in_two_runs(spark, deliver, forget_last_batch):
     ids=lambda rollup: type(rollup).__name__,
 )
 def test_a_restarted_rollup_equals_one_pass_over_the_table(spark, in_two_runs, events, outputs, run, rollup):
-    messages = in_two_runs(lambda: live_tables.start_rollup(events, rollup, outputs.root, run, lateness=None))
+    messages = in_two_runs(lambda: live_tables.start_rollup(events, rollup, outputs.root, run, NOTHING_LATE))
     assert_rows(live_tables.read_rollup(spark, rollup, outputs.root), rollup.of(readings_of(messages)))
 
 
