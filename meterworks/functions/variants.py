@@ -44,8 +44,8 @@ def members_at(document: Column | str, path: str = "") -> Column:
 
 def date_at(document: Column | str, path: str = "") -> Column:
     """The date at a path as a timestamp, to the millisecond."""
-    members = _read(document, path, "map<string,string>")
-    time = F.when(F.size(members) == 1, parse_iso_time(members[DATE_KEY]))
+    text = _read(document, f"{path}.{DATE_KEY}".lstrip("."), "string")
+    time = F.when(F.size(members_at(document, path)) == 1, parse_iso_time(text))
     return F.timestamp_millis(F.unix_millis(time))
 
 
@@ -61,7 +61,8 @@ def number_at(document: Column | str, path: str = "", kind: str = "double") -> C
 
 def whole_number_at(document: Column | str, path: str) -> Column:
     """The number at a path if it has no fraction: ``7`` or ``7.0``."""
-    return F.when(number_at(document, path) % 1 == 0, _read(document, path, "bigint"))
+    is_integer = F.schema_of_variant(value_at(document, path)) == "BIGINT"
+    return F.when(is_integer | (number_at(document, path) % 1 == 0), _read(document, path, "bigint"))
 
 
 def digits_at(document: Column | str, path: str) -> Column:

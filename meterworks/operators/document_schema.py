@@ -34,22 +34,26 @@ def schema_profile(documents: DataFrame) -> DataFrame:
         except ValueError:
             return False
 
-    def typed_paths(members: dict, prefix: str = "") -> Iterator[tuple[str, str]]:
-        for key, value in members.items():
-            kind = _TYPE_NAMES[type(value)]
-            if kind == "object" and is_date(value):
-                kind = "date"
-            yield prefix + key, kind
-            if kind == "object":
-                yield from typed_paths(value, f"{prefix}{key}.")
+    def typed_paths(document: dict) -> set[tuple[str, str]]:
+        """A set, because a key with a dot can spell a path that the document also has by nesting."""
+        found, unopened = set(), [("", document)]
+        while unopened:
+            prefix, members = unopened.pop()
+            for key, value in members.items():
+                kind = _TYPE_NAMES[type(value)]
+                if kind == "object" and is_date(value):
+                    kind = "date"
+                elif kind == "object":
+                    unopened.append((f"{prefix}{key}.", value))
+                found.add((prefix + key, kind))
+        return found
 
     def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = json.JSONDecoder(parse_int=float).decode
         for batch in batches:
             counts = Counter()
             for text in batch[DOC].to_pylist():
-                # A key with a dot can spell a path that the document also has by nesting.
-                counts.update(set(typed_paths(decode(text))))
+                counts.update(typed_paths(decode(text)))
             if counts:
                 paths, kinds = map(list, zip(*counts))
                 yield pa.record_batch({"field_path": paths, "field_type": kinds, "n_docs": list(counts.values())})

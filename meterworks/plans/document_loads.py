@@ -43,5 +43,6 @@ def insert_missing_trips(collection: DocumentCollection, trips: DataFrame, rejec
     untimed = trips.where(millisecond_time(F.col(PICKUP)).isNull())
     VersionedTable(collection.spark, rejects, TRIP_COLUMNS | LABEL_COLUMNS).overwrite(untimed)
     missing = materialize(trips_not_loaded(nested_trips(trips), collection.read()))
-    collection.insert(with_date_objects(missing).select(F.to_variant_object(F.struct("*")).alias(DOC)))
+    timed = with_date_objects(missing.withColumn("pickup_time", F.col("pickup.time")))
+    collection.insert(timed.withColumn(DOC, F.to_variant_object(F.struct(*missing.columns))))
     return missing

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from meterworks.functions import times
 from meterworks.functions.times import TimeRange
 from meterworks.functions.variants import DATE_KEY
-from meterworks.operators.documents import (
-    COLLECTION_COLUMNS,
-    DOC,
-    ENDS,
-    NESTED_TRIP_COLUMNS,
-    with_date_objects,
-    with_pickup_time,
-)
+from meterworks.operators.documents import COLLECTION_COLUMNS, ENDS, NESTED_TRIP_COLUMNS, with_date_objects
 from meterworks.operators.frames import spread_if_small
 from meterworks.schemas import LABEL, LABEL_COLUMNS, ddl
 from meterworks.session import session_settings
@@ -91,7 +84,6 @@ class DocumentCollection(VersionedTable):
         return spread_if_small(self.read(months), self._root.size(), "doc_id", per_core=_ONE_TASK_BYTES)
 
     def insert(self, documents: DataFrame) -> None:
-        """Add the variants in the column ``doc`` under new ids, which are greater than all present ones."""
+        """Add documents under new ids, which are greater than all present ones."""
         (greatest,) = self.read().selectExpr("nvl(max(doc_id), 0)").first()
-        numbered = documents.select((F.monotonically_increasing_id() + greatest + 1).alias("doc_id"), DOC)
-        self.append(with_pickup_time(numbered))
+        self.append(documents.withColumn("doc_id", F.monotonically_increasing_id() + greatest + 1))

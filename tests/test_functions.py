@@ -1,4 +1,4 @@
-"""Column expressions, against answers worked out by hand."""
+"""Column expressions, against answers worked out by hand. The broken text is made up for the tests."""
 
 from decimal import Decimal
 

@@ -26,6 +26,7 @@ def store(spark, tmp_path):
 def test_sensor_files_replace_the_earlier_copy(spark, tmp_path):
     file = tmp_path / "logger a+b.csv"
     for device in ("old", "new"):
+        # The cut-off line is made up for the test.
         file.write_text(f'device_id,ts\r\n{device},2025-02-23 01:00:00+01:00,5,,OK,"a, b",L1\r\n\r\ncut,off\r\n')
         landed = landing.land_sensor_lines(read_lines(spark, str(file)), f"{tmp_path}/table", f"{tmp_path}/rejects")
         assert_rows(landed, [(device, at("2025-02-23"), 5.0, None, "OK", "a, b", "L1")])

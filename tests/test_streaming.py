@@ -227,6 +227,7 @@ def test_absent_outputs_are_empty_but_damaged_ones_raise(outputs, tmp_path):
 def test_rescuing_and_merging_twice_adds_once(spark, deliver, source, outputs, run, tmp_path):
     deliver(message(1, payload(status=" warn")), message(2, payload(status="ok")), message(3, payload(device_id="d2")))
     finish(*sensor_job.start_sensor_job(spark, source, outputs.root, run))
+    # The faulty lines are made up for the test.
     logged = ["d2,2025-02-26 12:00:00,1,,,,", "d3,2025-02-25 12:00:00,2,,,,", "d4,2025-02-25 12:00:00,999,,,,", "cut"]
     lines = frame(spark, "sensor_csv_lines", numbered_lines({"logger.csv": logged}))
     for n_rescued in (1, 0):
