@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.functions.labels import label_text, labels_of_year
+from meterworks.functions.labels import has_label_among, label_text, labels_of_year
 from meterworks.functions.money import cents, from_cents
 from meterworks.operators.frames import generated, named, stacked, sum_or_zero
 from meterworks.operators.quality import screened, with_broken_rules
@@ -91,21 +91,24 @@ def land_year(spark: SparkSession, source: str, destination: str, year: int) ->
 def split_off_bad_trips(trips: DataFrame, clean: str, quarantine: str, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
     """Write trips that break no rule to month folders, and the others to a quarantine table.
 
-    Both keep their raw values. The result counts what was stored, per label and set of broken rules.
+    Both keep their raw values, and months that are not among the trips stay as they are. The result
+    counts what is stored, per label and set of broken rules.
     """
     spark = trips.sparkSession
     bad = VersionedTable(spark, quarantine, QUARANTINED_TRIP_COLUMNS)
-    side_by_side(
-        spark,
-        lambda: write_months(screened(trips, rules), clean),
-        lambda: bad.overwrite(with_broken_rules(trips, rules).where("broken_rules != ''")),
-    )
+    faulty = with_broken_rules(trips, rules).where("broken_rules != ''")
+    if not bad.is_empty():
+        faulty = faulty.unionByName(bad.read().where(~has_label_among(labels_in(trips))))
+    side_by_side(spark, lambda: write_months(screened(trips, rules), clean), lambda: bad.overwrite(faulty))
     stored = read_months(spark, clean).withColumn("broken_rules", F.lit("none")).unionByName(bad.read())
     return stored.groupBy(*LABEL, "broken_rules").agg(F.count("*").alias("n_rows"))
 
 
 def refile_trips(trips: DataFrame, destination: str) -> DataFrame:
-    """Store trips under their pickup month, and count the stored rows per old and new label."""
+    """Store trips under their pickup month, and count the stored rows per old and new label.
+
+    ``trips`` must be a whole store, because every month that receives a trip is replaced.
+    """
     relabelled, stays = relabelled_by_pickup(trips), F.expr("year <=> old_year AND month <=> old_month")
     # Only the strays are shuffled. Otherwise each task would leave a tiny file in every month it has one for.
     write_months(relabelled.where(stays).union(relabelled.where(~stays).hint("rebalance", *LABEL)), destination)

@@ -11,52 +11,57 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A file starts with this. It ends with its metadata, the length of that as four little-endian bytes, and this again.
-MAGIC = b"PAR1"
+_MAGIC = b"PAR1"
+# What pyarrow raises for damaged bytes.
+_DAMAGE = (OSError, ValueError, NotImplementedError)
 
+_DESCRIPTION = pa.struct([("n_rows", pa.int64()), ("types", pa.map_(pa.string(), pa.string()))])
 _ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 _MICROS_PER_UNIT = {"s": 1_000_000, "ms": 1_000, "us": 1}
 _ROWS_PER_BATCH = 50_000
 _ROWS_HELD = 1_000_000
 
 
-def read_footer(uri: str) -> bytes | None:
-    """The footer of a stored file, by three small reads; None if the file does not start as Parquet does."""
-    scheme, _, place = uri.partition(":")
-    system, path = (LocalFileSystem(), place) if scheme == "file" else FileSystem.from_uri(_arrow_uri(scheme, place))
-    with system.open_input_file(path) as file:
-        size = file.size()
-        if size < 3 * len(MAGIC) or file.read_at(len(MAGIC), 0) != MAGIC:
-            return None
-        length = min(int.from_bytes(file.read_at(4, size - 8), "little") + 8, size)
-        return file.read_at(length, size - length)
+def describe_contents(contents: pa.Array) -> pa.Array:
+    """For each file its row count and its lower-case columns with their types, or null if it is not whole."""
+    return pa.array((_describe(pa.BufferReader(content.as_buffer())) for content in contents), _DESCRIPTION)
 
 
-def _arrow_uri(hadoop_scheme: str, place: str) -> str:
-    return f"{'s3' if hadoop_scheme == 's3a' else hadoop_scheme}:{quote(place, safe='/:@')}"
+def describe_stored(uris: pa.Array) -> pa.Array:
+    """Like :func:`describe_contents` for stored files, of which only the two ends are fetched."""
 
+    def describe(uri: str) -> dict | None:
+        scheme, _, place = uri.partition(":")
+        system, path = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(place, safe='/:@')}")
+        with system.open_input_file(path) as source:
+            return _describe(source)
 
-def describe_footers(footers: pa.Array, file_sizes: pa.Array) -> pa.Array:
-    """For each file its row count and its lower-case columns with their types, or null if it is not whole."""
-    kind = pa.struct([("n_rows", pa.int64()), ("types", pa.map_(pa.string(), pa.string()))])
-    return pa.array(map(_describe_footer, footers.to_pylist(), file_sizes.to_pylist()), kind)
+    return pa.array(map(describe, uris.to_pylist()), _DESCRIPTION)
 
 
-def _describe_footer(footer: bytes | None, file_size: int) -> dict | None:
+def _describe(source: pa.NativeFile) -> dict | None:
     try:
-        metadata = pq.read_metadata(pa.BufferReader(footer or b""))
-        fields = list(metadata.schema.to_arrow_schema())
-    except (pa.ArrowException, OSError):
+        file = _opened(source)
+        fields = list(file.schema_arrow)
+        if file.num_row_groups and fields:
+            # If any bytes are missing, the last column of the last row group is not where the footer says.
+            file.read_row_group(file.num_row_groups - 1, [fields[-1].name], use_threads=False)
+        types = {field.name.lower(): _type_name(field.type) for field in reversed(fields)}
+        return {"n_rows": file.metadata.num_rows, "types": types}
+    except _DAMAGE:
         return None
-    if _data_end(metadata) > file_size - len(footer):
-        return None
-    types = {field.name.lower(): _type_name(field.type) for field in reversed(fields)}
-    return {"n_rows": metadata.num_rows, "types": types}
+
+
+def _opened(source: pa.NativeFile) -> pq.ParquetFile:
+    file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+    if source.read_at(len(_MAGIC), 0) != _MAGIC:
+        raise ValueError("The start of the file is missing.")
+    return file
 
 
 def decode_files(
@@ -92,14 +97,12 @@ def _read_file(content: pa.Buffer, columns: Mapping[str, str]) -> tuple[Iterable
             yield piece.replace_schema_metadata()
 
     try:
-        file = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us")
-        if content[: len(MAGIC)].to_pybytes() != MAGIC:
-            raise OSError("The start of the file is missing.")
+        file = _opened(pa.BufferReader(content))
         if file.metadata.num_rows <= _ROWS_HELD:
             return list(pieces()), None
         deque(pieces(), maxlen=0)
         return pieces(), None
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError) as error:
+    except _DAMAGE as error:
         return [pa.record_batch({"unreadable": [None]})], str(error)
 
 
@@ -165,10 +168,3 @@ def _type_name(found: pa.DataType) -> str:
     if pa.types.is_large_string(found) or pa.types.is_string_view(found):
         return "string"
     return next((name for name, known in _ARROW_TYPES.items() if found == known), "other")
-
-
-def _data_end(metadata: pq.FileMetaData) -> int:
-    if not metadata.num_rows or not metadata.num_columns:
-        return 0
-    last = metadata.row_group(metadata.num_row_groups - 1).column(metadata.num_columns - 1)
-    return (last.dictionary_page_offset or last.data_page_offset) + last.total_compressed_size

@@ -4,11 +4,11 @@ Spark's Parquet reader needs one schema for all files and stops at the first tha
 the files are rows of ``file_path``, ``modified_at`` and ``content``, and each task decodes its own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.labels import labels_of_year, path_label
@@ -33,29 +33,20 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
 def describe_files(files: DataFrame) -> DataFrame:
     """Each file's ``n_bytes``, ``n_rows`` and column ``types``; the last two are null if it is unreadable.
 
-    Only the footer of a file is handed to Python.
+    A file is judged by its two ends, without decoding what lies between.
     """
-    length = F.conv(F.hex(F.concat(*(F.substring("content", -5 - at, 1) for at in range(4)))), 16, 10)
-    footer_bytes = F.least(length.try_cast("bigint") + 8, F.length("content")).cast("int")
-    starts_well = F.substring("content", 1, 4) == F.lit(parquet_bytes.MAGIC)
-    footer = F.when(starts_well, F.substring("content", -footer_bytes, footer_bytes))
-    return _described(files.withColumn("n_bytes", F.length("content").cast("bigint")), footer)
+    sized = files.withColumn("n_bytes", F.length("content").cast("bigint"))
+    return _described(sized, parquet_bytes.describe_contents, "content")
 
 
 def describe_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Like :func:`describe_files` for files of any size under a folder, of which tasks fetch only the footers."""
+    """Like :func:`describe_files` for files of any size under a folder that pyarrow can reach from the tasks."""
+    return _described(read_landing_folder(spark, root), parquet_bytes.describe_stored, "file_path")
 
-    @F.arrow_udf("binary")
-    def fetch_footers(paths: pa.Array) -> pa.Array:
-        return pa.array(map(parquet_bytes.read_footer, paths.to_pylist()), pa.binary())
 
-    return _described(read_landing_folder(spark, root), fetch_footers("file_path"))
-
-
-def _described(files: DataFrame, footer: Column) -> DataFrame:
-    describe = F.arrow_udf(parquet_bytes.describe_footers, "n_rows bigint, types map<string,string>")
-    described = files.withColumn("found", describe(footer, "n_bytes"))
-    return described.select("file_path", "modified_at", "n_bytes", "found.*")
+def _described(files: DataFrame, describe: Callable[[pa.Array], pa.Array], source: str) -> DataFrame:
+    found = F.arrow_udf(describe, "n_rows bigint, types map<string,string>")(source)
+    return files.withColumn("found", found).select("file_path", "modified_at", "n_bytes", "found.*")
 
 
 def file_inventory(described: DataFrame, year: int) -> DataFrame:

@@ -29,7 +29,8 @@ def rows_from(spark, tmp_path, command):
 
 
 def test_files_are_landed_and_summarised(spark, tmp_path, rows_from):
-    for kind, content in {"csv": b"1" + b"," * 17, "parquet": parquet_file(pa.table({"VendorID": [1, 2]}))}.items():
+    line = b"1,2019-01-10 10:00:00,2019-01-10 10:10:00,1" + b"," * 14
+    for kind, content in {"csv": line, "parquet": parquet_file(pa.table({"VendorID": [1, 2]}))}.items():
         folder = tmp_path / kind / "year=2019/month=01"
         folder.mkdir(parents=True)
         (folder / "trips").write_bytes(content)
@@ -46,7 +47,7 @@ def test_files_are_landed_and_summarised(spark, tmp_path, rows_from):
     assert rows_from("apply-summary-loads --source @loads --target @summary --rejects @rejects") == 4
 
     assert rows_from("land-trip-csv --source @csv --destination @from-csv --rejects @malformed") == 1
-    assert rows_from("gate-delivery --source @from-csv --allowance 3") == 1
+    assert rows_from("gate-delivery --source @from-csv") == 1
 
 
 def test_a_failed_gate_is_an_exit_status(spark, tmp_path, command):

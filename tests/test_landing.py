@@ -69,6 +69,13 @@ def test_screening_keeps_raw_values_and_doubles_nothing(spark, tmp_path):
     assert gate_months(clean).first().passed
 
 
+def test_screening_a_mended_month_clears_only_its_own_quarantine(spark, tmp_path):
+    for delivery in ([trip(pickup=None), trip(pickup=None, label="2019-02")], [trip()]):
+        trips = frame(spark, "trips_raw", delivery)
+        counts = landing.split_off_bad_trips(trips, f"{tmp_path}/clean", f"{tmp_path}/bad")
+    assert_rows(counts, [("2019", "01", "none", 1), ("2019", "02", "missing_pickup_ts", 1)])
+
+
 def test_refiling_twice_doubles_nothing(spark, tmp_path):
     trips = frame(spark, "trips_raw", [trip(label="2019-05"), trip(pickup=None, label="2019-05")])
     for _ in range(2):

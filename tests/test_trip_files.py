@@ -1,5 +1,6 @@
 """Landed Parquet files of drifting schemas, against a plain row-by-row reading of the same bytes."""
 
+import random
 import re
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
@@ -158,6 +159,20 @@ def test_a_large_file_gives_all_its_rows_or_none(spark):
     assert_rows(counts, [("garbled", 0), ("whole", 1_200_000)])
 
 
+def test_no_random_damage_stops_a_job(spark, sample_files):
+    chance, rows = random.Random(1), []
+    for number in range(3_000):
+        # The damage is made up for the test.
+        content = bytearray(chance.choice([file for file in sample_files if file["table"]])["content"])
+        for _ in range(3):
+            content[chance.randrange(len(content))] = chance.randrange(256)
+        rows.append({"file_path": str(number), "content": bytes(content)})
+    files = frame(spark, "trip_files", rows)
+    rejected_unopened = rows_of(trip_files.describe_files(files).where("n_rows IS NULL").select("file_path"))
+    rejected_decoded = rows_of(trip_files.conformed_rows(files).where("fault IS NOT NULL").select("file_path"))
+    assert 0 < len(rejected_unopened) < len(rejected_decoded) < len(rows)
+
+
 def test_no_files_give_twelve_missing_months(spark, empty_dir):
     assert [row[2:] for row in rows_of(landing.partition_inventory(spark, empty_dir))] == [
         ("missing", 0, 0, 0, 0, None)
