@@ -11,10 +11,12 @@ from meterworks.session import materialize
 
 _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
-# Space is cut into cubes of 16 m. Each level above is 32 times as wide, and the top one holds the Earth.
-_FINEST_METRES = 16
+# Space is cut into cubes of half a metre. Each level above is 32 times as wide, and the top one holds the Earth.
+_FINEST_METRES = 0.5
 _BITS_PER_LEVEL = 5
-_TOP_LEVEL = 4
+_TOP_LEVEL = 5
+# Comparing this many points of a cell costs no more than opening its children.
+_FEW_POINTS = 1_000
 # Keeps the points that tie with the k-th nearest once distances are taken to the millimetre.
 _SLACK_METRES = 0.01
 
@@ -43,24 +45,30 @@ def nearest_per_zone(points: DataFrame, zones: DataFrame, k: int = 5) -> DataFra
     """
     same_spot = Window.partitionBy("lon", "lat").orderBy("doc_id")
     distinct_enough = points.withColumn("copy", F.row_number().over(same_spot)).where(F.col("copy") <= k).drop("copy")
-    placed = materialize(_in_cells(distinct_enough, level=0))
-    pyramid = materialize(_pyramid(placed))
+    placed = materialize(_in_space(distinct_enough))
+    pyramid = materialize(_pyramid(_in_cells(placed, level=0)))
+    sparse_levels = pyramid.groupBy("level").agg(F.max("n_points").alias("fullest")).where(f"fullest <= {_FEW_POINTS}")
+    (last_level,) = sparse_levels.selectExpr("nvl(max(level), 0)").first()
 
-    centres = zones.where(geo.on_globe(F.col("lon"), F.col("lat"))).select("location_id", "lon", "lat")
+    centres = _in_space(zones.where(geo.on_globe(F.col("lon"), F.col("lat"))).select("location_id", "lon", "lat"))
     searching = _in_cells(centres, _TOP_LEVEL).withColumnsRenamed({"lon": "zone_lon", "lat": "zone_lat"})
-    for level in reversed(range(_TOP_LEVEL)):
+    for level in reversed(range(last_level, _TOP_LEVEL)):
         searching = _descended(searching, pyramid.where(F.col("level") == level), k)
 
     distance = geo.great_circle_metres(F.col("zone_lon"), F.col("zone_lat"), F.col("lon"), F.col("lat"))
-    candidates = searching.join(placed.drop(*_AXES), _CELL).withColumn("d", distance)
+    candidates = searching.join(_in_cells(placed, last_level).drop(*_AXES), _CELL).withColumn("d", distance)
     nearness = F.row_number().over(Window.partitionBy("location_id").orderBy(*_by_nearness()))
     return candidates.select("location_id", nearness.alias("nearness"), "doc_id", "d").where(F.col("nearness") <= k)
 
 
-def _in_cells(places: DataFrame, level: int) -> DataFrame:
-    side = _FINEST_METRES << (_BITS_PER_LEVEL * level)
+def _in_space(places: DataFrame) -> DataFrame:
+    return places.withColumns(geo.in_space(F.col("lon"), F.col("lat")))
+
+
+def _in_cells(placed: DataFrame, level: int) -> DataFrame:
+    side = _FINEST_METRES * 2 ** (_BITS_PER_LEVEL * level)
     cells = {f"cell_{axis}": F.expr(f"int(({axis} + {geo.EARTH_RADIUS_METRES}) / {side})") for axis in _AXES}
-    return places.withColumns(geo.in_space(F.col("lon"), F.col("lat"))).withColumns(cells)
+    return placed.withColumns(cells)
 
 
 def _pyramid(placed: DataFrame) -> DataFrame:
@@ -81,8 +89,11 @@ def _descended(searching: DataFrame, cells: DataFrame, k: int) -> DataFrame:
     past_box = [f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in _AXES]
     near, far = (F.expr(f"sqrt({' + '.join(f'pow({leg}, 2)' for leg in legs)})") for legs in (to_box, past_box))
     zone = Window.partitionBy("location_id")
+    # Few rows are left here, but the next join multiplies them, so they must not be merged into one task.
+    tasks = searching.sparkSession.sparkContext.defaultParallelism
     children = (
         searching.join(cells, _CELL)
+        .repartition(tasks, "location_id")
         .withColumns({"near": near, "far": far})
         .withColumn("supplied", F.sum("n_points").over(zone.orderBy("far")))
         .withColumn("reach", F.min(F.expr(f"if(supplied >= {k}, far, double('inf'))")).over(zone))

@@ -100,8 +100,9 @@ def start_curated_by_line(events: DataFrame, path: str, run: Run, curation: Cura
     """Curate with the arrival in place of a missing event time, in folders by site, line and date."""
 
     def folder_name(text: Column) -> Column:
-        # Devices choose these names, so one that no file system accepts must not stop the job.
-        return F.substring(F.url_encode(text), 1, 64)
+        # Devices choose these names. One that no file system accepts, or the one that Spark gives the
+        # folder of nulls, must not stop the job.
+        return F.substring(F.regexp_replace(F.url_encode(text), "^_", "%5F"), 1, 64)
 
     site, line = F.expr("nullif(site, '')"), F.expr("nullif(line, '')")
     readings = curation.new_readings(with_event_time_filled(events)).withColumns(

@@ -142,6 +142,7 @@ def messages():
         *({"vibration_g": value} for value in (0, -0.1, None)),
         *({"status": value} for value in (None, "", "ok", " Warn ", "fail", "ＯＫ", "faıl", "oK", "OK\t", 1)),
         *({"site": value} for value in (None, "", "a/b=c", "Ulmsåter", "..", "x" * 400, {"z": 1, "a": [True]})),
+        {"site": "__HIVE_DEFAULT_PARTITION__"},
         {"temperature_c": 151, "vibration_g": -1, "status": "ok", "extra": {"status": "FAIL"}},
     ]
     first_day = [

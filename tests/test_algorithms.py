@@ -113,7 +113,8 @@ def test_limits_equal_plain_repeated_clipping(table, one_task_values):
     assert_rows(temperature_limits(readings, one_task_values=one_task_values), expected)
 
 
-def test_nearest_points_are_found_anywhere_on_the_globe(table):
+@pytest.mark.parametrize("crowd", [100, 5_000])
+def test_nearest_points_are_found_anywhere_on_the_globe(table, crowd):
     def metres(one, other):
         ends = [np.radians(place) for place in (one, other)]
         chord = math.dist(*((np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)) for lon, lat in ends))
@@ -121,7 +122,7 @@ def test_nearest_points_are_found_anywhere_on_the_globe(table):
 
     chance = random.Random(5)
     places = [(chance.uniform(-180, 180), chance.uniform(-90, 90)) for _ in range(150)]
-    places += [(chance.gauss(10, 1e-4), chance.gauss(10, 1e-4)) for _ in range(100)] + [(-180.0, 0.0)] * 100
+    places += [(chance.gauss(10, 5e-5), chance.gauss(10, 5e-5)) for _ in range(crowd)] + [(-180.0, 0.0)] * 100
     centres = [(180.0, 0.0), (0.0, 90.0), (10.0, 10.0), (10.5, 9.0), (-170.0, -10.0), *places[:5]]
     expected = []
     for zone, centre in enumerate(centres):
