@@ -45,7 +45,8 @@ def _minutes() -> Column:
 def fit(trips: DataFrame) -> DataFrame:
     """The charges of each tariff, by least squares that are reweighted so that wrong trips lose their pull."""
     rides = trips.select("ratecodeid", *named(miles="trip_distance", minutes=_minutes(), fare="fare_amount"))
-    examples = rides.withColumn("tariff", F.explode(F.expr("array_distinct(array(ratecodeid, NULL))")))
+    own_and_general = F.expr("if(ratecodeid IS NULL, array(NULL), array(ratecodeid, NULL))")
+    examples = rides.withColumn("tariff", F.explode(own_and_general))
     model = _first_guess(examples)
     for scale in _ERROR_SCALES:
         model = materialize(_refitted(examples, model, scale))
