@@ -3,6 +3,9 @@
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from meterworks.operators.quality import gate_months
 from meterworks.plans import landing
@@ -58,6 +61,17 @@ def test_a_delivery_leaves_the_files_of_other_months_alone(spark, store, tmp_pat
     assert_rows(read_months(spark, stored), once)
 
 
+def test_a_write_that_fails_leaves_no_partial_month(spark, tmp_path):
+    trips = frame(spark, "trips_raw", [trip(), trip(), trip(label="2019-02", vendorid=2)]).repartition(3)
+    failing = trips.withColumn("vendorid", F.expr("if(vendorid = 2, raise_error('made up for the test'), vendorid)"))
+    for stored_before in ([], trips):
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            write_months(failing, f"{tmp_path}/store")
+        assert_rows(read_months(spark, f"{tmp_path}/store"), stored_before)
+        write_months(trips, f"{tmp_path}/store")
+        assert_rows(read_months(spark, f"{tmp_path}/store"), trips)
+
+
 def test_screening_keeps_raw_values_and_doubles_nothing(spark, tmp_path):
     trips = frame(spark, "trips_raw", [trip(), trip(), trip(pickup=17, passenger_count=None)])
     for _ in range(2):
