@@ -1,82 +1,49 @@
 """Each device's normal temperature range, found by discarding outliers until none is left."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.operators.frames import broadcast_if_small, named, stacked
 from meterworks.session import materialize
 
-# A device with up to this many different temperatures is finished within one task.
-ONE_TASK_VALUES = 20_000
 # Keeps a value that is exactly on the limit from being discarded by floating-point error.
 _SLACK = 1e-9
 
 
-def temperature_limits(readings: DataFrame, sigmas: float = 3.0, one_task_values: int = ONE_TASK_VALUES) -> DataFrame:
+def temperature_limits(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Per device the mean and limits of the temperatures that survive repeated clipping.
 
-    Each pass discards for good all values further than ``sigmas`` standard deviations from the mean.
-    The passes work on counts per temperature. Devices with too many different temperatures for one
-    task are clipped by joins instead, with the same result.
+    Each pass discards for good all values further than ``sigmas`` standard deviations from the mean,
+    by narrowing the device's interval of kept values. The passes work on counts per temperature, and
+    a device takes no part in them once its interval holds no outlier.
     """
     histogram = materialize(readings.groupBy("device_id", F.col("temperature_c").alias("value")).count())
-    wide = histogram.groupBy("device_id").count().where(F.col("count") > one_task_values).select("device_id")
-    if n_wide := wide.count():
-        wide = broadcast_if_small(wide, n_wide)
-        limits = stacked(
-            _clipped_in_tasks(histogram.join(wide, "device_id", "left_anti"), sigmas),
-            _clipped_by_joins(materialize(histogram.join(wide, "device_id", "left_semi")), n_wide, sigmas),
-        )
-    else:
-        limits = _clipped_in_tasks(histogram, sigmas)
+    start = named(n_readings="sum(count)", low="min(value)", high="max(value)", mean_c="avg(value)")
+    unsettled = materialize(histogram.groupBy("device_id").agg(*start))
+    n_unsettled, settled = unsettled.count(), []
+    has_outliers = F.expr("coldest < low OR hottest > high")
+    while n_unsettled or not settled:
+        clipped = materialize(_clipped(histogram, broadcast_if_small(unsettled, n_unsettled), sigmas))
+        settled.append(clipped.where(~has_outliers))
+        unsettled = clipped.where(has_outliers)
+        n_unsettled = unsettled.count()
     bounds = named(low_c=f"mean_c - {sigmas} * deviation", high_c=f"mean_c + {sigmas} * deviation")
-    return limits.select("device_id", "n_readings", "n_kept", "mean_c", *bounds)
-
-
-def _clipped_in_tasks(histogram: DataFrame, sigmas: float) -> DataFrame:
-    @F.arrow_udf("n_kept bigint, mean_c double, deviation double")
-    def clip(histograms: pa.Array) -> pa.Array:
-        device = np.repeat(np.arange(len(histograms)), histograms.value_lengths().to_numpy())
-        value, count = (part.to_numpy() for part in histograms.flatten().flatten())
-        while True:
-            n_kept = np.bincount(device, count).astype(np.int64)
-            mean = np.bincount(device, count * value) / n_kept
-            offset = np.abs(value - mean[device])
-            deviation = np.sqrt(np.bincount(device, count * offset**2) / n_kept)
-            too_far = offset > sigmas * deviation[device] + _SLACK
-            if not count[too_far].any():
-                return pa.StructArray.from_arrays([n_kept, mean, deviation], ["n_kept", "mean_c", "deviation"])
-            count = np.where(too_far, 0, count)
-
-    contents = named(n_readings="sum(count)", bins="collect_list(struct(value, count))")
-    devices = histogram.groupBy("device_id").agg(*contents)
-    return devices.withColumn("clipped", clip("bins")).select("device_id", "n_readings", "clipped.*")
-
-
-def _clipped_by_joins(histogram: DataFrame, n_devices: int, sigmas: float) -> DataFrame:
-    """Narrow each device's interval of kept values until it holds no outlier.
-
-    Sums are taken around the last mean, which keeps the variance accurate.
-    """
-    state = histogram.groupBy("device_id").agg(
-        *named(n_readings="sum(count)", low="min(value)", high="max(value)", mean_c="sum(count * value) / sum(count)")
+    return stacked(*settled).select("device_id", "n_readings", "n_kept", "mean_c", *bounds)
+
+
+def _clipped(histogram: DataFrame, devices: DataFrame, sigmas: float) -> DataFrame:
+    """One pass. Sums are taken around the last mean, which keeps the variance accurate."""
+    kept = histogram.join(devices, "device_id").where("value BETWEEN low AND high")
+    sums = kept.groupBy("device_id", "n_readings", F.col("mean_c").alias("centre")).agg(
+        *named(
+            n_kept="sum(count)",
+            shift="sum(count * (value - mean_c)) / sum(count)",
+            square="sum(count * pow(value - mean_c, 2)) / sum(count)",
+            coldest="min(value)",
+            hottest="max(value)",
+        )
     )
     moments = named(mean_c="centre + shift", deviation="sqrt(greatest(square - shift * shift, 0))")
     reach = f"({sigmas} * deviation + {_SLACK})"
     narrowed = named(low=f"greatest(coldest, mean_c - {reach})", high=f"least(hottest, mean_c + {reach})")
-    while True:
-        kept = histogram.join(broadcast_if_small(state, n_devices), "device_id").where("value BETWEEN low AND high")
-        sums = kept.groupBy("device_id", "n_readings", F.col("mean_c").alias("centre")).agg(
-            *named(
-                n_kept="sum(count)",
-                shift="sum(count * (value - mean_c)) / sum(count)",
-                square="sum(count * pow(value - mean_c, 2)) / sum(count)",
-                coldest="min(value)",
-                hottest="max(value)",
-            )
-        )
-        state = materialize(sums.select("*", *moments).select("*", *narrowed))
-        if state.where("coldest < low OR hottest > high").isEmpty():
-            return state
+    return sums.select("*", *moments).select("*", *narrowed)

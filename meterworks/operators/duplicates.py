@@ -7,7 +7,7 @@ from meterworks.functions.labels import has_label_among
 from meterworks.functions.money import cents, from_cents
 from meterworks.functions.times import floor_to
 from meterworks.operators.frames import named
-from meterworks.operators.graphs import ONE_TASK_EDGES, connected_components
+from meterworks.operators.graphs import connected_components
 from meterworks.operators.trips import labels_in, with_typed_times
 from meterworks.schemas import DROPOFF, LABEL, PICKUP, ROUTE, TRIP_COLUMNS, TRIP_IDENTITY
 from meterworks.session import materialize
@@ -56,7 +56,7 @@ def delivery_diff(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
-def near_copy_groups(trips: DataFrame, shift_seconds: int = 60, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def near_copy_groups(trips: DataFrame, shift_seconds: int = 60) -> DataFrame:
     """Groups of trips that are one ride sent several times with slightly shifted times.
 
     Two trips are linked if they agree in route, distance and fare, and neither time differs by more
@@ -69,7 +69,7 @@ def near_copy_groups(trips: DataFrame, shift_seconds: int = 60, one_task_edges:
     points = with_typed_times(trips).select(*_SAME_RIDE, *seconds).dropna().groupBy(*_SAME_RIDE, "start", "end").count()
     cells = _cells(_without_loners(points, shift_seconds), shift_seconds + 1)
     cells = materialize(cells.withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(_cell_links(cells, shift_seconds), one_task_edges)
+    components = connected_components(_cell_links(cells, shift_seconds))
     grouped = cells.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
     groups = grouped.groupBy(*_SAME_RIDE, "group").agg(
         *named(

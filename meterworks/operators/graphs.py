@@ -1,50 +1,44 @@
-"""Graph algorithms as repeated joins.
+"""Graph algorithms as repeated joins."""
 
-Each pass over a graph costs several shuffles, however little is left to do. So a graph that a
-count shows to be small is finished by a single task, with the same result.
-"""
-
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.operators.frames import broadcast_if_small, named
+from meterworks.operators.frames import broadcast_if_small, named, stacked
 from meterworks.session import materialize
 
-ONE_TASK_EDGES = 1_000_000
 
-
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` of the undirected edges ``source`` and ``target``.
 
-    Nodes are bigints, and a component is named by one of its nodes. In each pass every node joins
+    Nodes are bigints, and a component is named by its least node. In each pass every node joins
     the neighbour with the least hash, which removes a fixed share of the nodes whatever the shape of
     the graph, so even a long chain needs only a logarithmic number of passes (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    Todor, "In-database connected component analysis", 2020). The first pass goes by the nodes
+    themselves instead, which finishes pairs, cliques and stars around their least node at once.
     """
     edges = materialize(edges.select("source", "target"))
     contractions = []
-    while edges.count() > one_task_edges:
+    while not contractions or not edges.isEmpty():
         leaders = materialize(_least_neighbours(edges, seed=len(contractions)))
-        contractions.append(leaders)
-        edges = materialize(_contracted(edges, leaders))
-    components = _components_in_one_task(edges)
-    for leaders in reversed(contractions):
-        known = materialize(components).withColumnRenamed("node", "leader")
-        components = leaders.join(known, "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return components
+        contractions.append((leaders, leaders.count()))
+        edges = materialize(_contracted(edges, broadcast_if_small(*contractions[-1])))
+    (nodes, n_nodes), *later = contractions
+    if not later:
+        return nodes.toDF("node", "component")
+    for leaders, n_leaders in later:
+        moves = broadcast_if_small(leaders.toDF("leader", "moved_to"), n_leaders)
+        nodes = nodes.join(moves, "leader", "left").select("node", *named(leader="nvl(moved_to, leader)"))
+    nodes = materialize(nodes)
+    names = materialize(nodes.groupBy("leader").agg(F.min("node").alias("component")))
+    return nodes.join(broadcast_if_small(names, n_nodes), "leader").select("node", "component")
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.selectExpr(
         "stack(4, source, source, source, target, target, source, target, target) AS (node, neighbour)"
     )
-    return neighbours.groupBy("node").agg(F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("leader"))
+    order = F.xxhash64(F.lit(seed), "neighbour") if seed else F.col("neighbour")
+    return neighbours.groupBy("node").agg(F.min_by("neighbour", order).alias("leader"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -53,60 +47,33 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return led.where("one != other").select(*ends).distinct()
 
 
-def _components_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(links: pd.DataFrame) -> pd.DataFrame:
-        nodes, places = np.unique(links[["source", "target"]].to_numpy(), return_inverse=True)
-        ends, root = places.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy().applyInPandas(label, "node bigint, component bigint")
-
-
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, one_task_edges: int = ONE_TASK_EDGES
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The long-run share of time, ``score``, that a random walker spends at each ``node``.
 
     With probability ``damping`` the walker follows an edge from ``source`` to ``target``, chosen by
-    its ``weight``. Otherwise, and always at a dead end, it jumps to any node. Dead ends only scale
-    the solution, so their share is not passed around but restored by normalising at the end.
+    its ``weight``. Otherwise, and always at a dead end, it jumps to any node. The walk ends when the
+    errors of all scores together are provably below ``tolerance``.
     ``edges`` is read several times and should be materialized.
     """
-    most_steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    if edges.count() <= one_task_edges:
-        return _page_rank_in_one_task(edges, damping, most_steps)
-
     ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("leaving")).withColumn("visits", F.lit(1.0)))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("leaving")))
     n_nodes = nodes.count()
-    for _ in range(most_steps):
-        shares = nodes.where("leaving > 0").select(*named(source="node", share="visits / leaving"))
-        flows = edges.join(broadcast_if_small(shares, n_nodes), "source")
-        arrivals = flows.groupBy(F.col("target").alias("node")).agg(F.expr("sum(weight * share)").alias("arriving"))
-        visits = 1 + damping * F.coalesce("arriving", F.lit(0.0))
-        stepped = nodes.join(arrivals, "node", "left")
-        nodes = materialize(stepped.select("node", "leaving", *named(earlier="visits", visits=visits)))
-        change, total = nodes.selectExpr("sum(abs(visits - earlier))", "sum(visits)").first()
-        if change <= tolerance * total:
-            break
-    return nodes.select("node", (F.col("visits") / total).alias("score"))
-
-
-def _page_rank_in_one_task(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    def walk(links: pd.DataFrame) -> pd.DataFrame:
-        nodes, places = np.unique(links[["source", "target"]].to_numpy(), return_inverse=True)
-        source, target = places.reshape(-1, 2).T
-        weight = links["weight"].to_numpy(float)
-        chance = damping * weight / np.bincount(source, weight)[source]
-        visits = np.ones(len(nodes))
-        for _ in range(steps):
-            visits = 1 + np.bincount(target, chance * visits[source], len(nodes))
-        return pd.DataFrame({"node": nodes, "score": visits / visits.sum()})
-
-    return edges.groupBy().applyInPandas(walk, "node bigint, score double")
+    even = 1 / max(n_nodes, 1)
+    departures = edges.join(broadcast_if_small(nodes.toDF("source", "leaving"), n_nodes), "source")
+    # A move of no chance from each node to itself keeps the nodes that nothing leads to.
+    moves = materialize(
+        stacked(
+            departures.select(*named(node="source", target="target", chance=f"{damping} * weight / leaving")),
+            nodes.select("node", *named(target="node", chance="0D")),
+        )
+    )
+    scores, error = nodes.select("node", F.lit(even).alias("score")), 2.0
+    while n_nodes and error > tolerance:
+        flows = moves.join(broadcast_if_small(scores, n_nodes), "node")
+        sums = named(arriving="sum(chance * score)", earlier="max(if(node = target, score, 0))")
+        arrivals = materialize(flows.groupBy("target").agg(*sums))
+        followed, spread = arrivals.selectExpr("sum(arriving)", "stddev_pop(arriving - earlier)").first()
+        scores = arrivals.select(*named(node="target", score=F.col("arriving") + (1 - followed) * even))
+        # The changes of the scores have mean zero, so their spread bounds their total size.
+        error = damping * min(error, n_nodes * spread / (1 - damping))
+    return scores

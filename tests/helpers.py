@@ -2,8 +2,10 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -171,6 +173,20 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark):
+    """The plans of the intermediate results that are checkpointed within the block."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with patch.object(frame_class, "checkpoint", recording):
+        yield plans
+
+
 def data_files(folder):
     """The data files under a folder, without Spark's markers and checksums."""
     return {path for path in folder.rglob("part-*") if path.is_file()}

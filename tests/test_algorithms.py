@@ -1,7 +1,8 @@
-"""The graph, series and spatial operators against brute force, on both their small and their large path."""
+"""The graph, series and spatial operators against brute force."""
 
 import math
 import random
+import re
 import statistics
 
 import numpy as np
@@ -10,16 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks.functions.geo import EARTH_RADIUS_METRES
-from meterworks.operators.device_limits import ONE_TASK_VALUES, temperature_limits
-from meterworks.operators.duplicates import near_copy_groups
-from meterworks.operators.graphs import ONE_TASK_EDGES, connected_components, page_rank
+from meterworks.operators.device_limits import temperature_limits
+from meterworks.operators.graphs import connected_components, page_rank
 from meterworks.operators.spatial import nearest_per_zone
 from meterworks.operators.timeseries import with_earlier_maximum, with_trailing
-from meterworks.queries.inputs import trips
+from meterworks.queries.index import all_queries
 from meterworks.queries.trip_reports import zone_flow_rank
-from meterworks.queries.trip_reports_sql import NEAR_DUPLICATE_TRIP_GROUPS
 from meterworks.session import session_settings
-from tests.helpers import assert_rows, rows_of, run_sql
+from tests.helpers import assert_rows, plan_of, recorded_plans, rows_of, run_sql
 
 
 @pytest.fixture
@@ -39,25 +38,27 @@ def solved_ranks(edges, damping=0.85):
     return list(zip(nodes, scores.tolist()))
 
 
-@pytest.mark.parametrize("one_task_edges", [0, 20, ONE_TASK_EDGES])
-def test_components_follow_long_chains_and_stars(table, one_task_edges):
+def test_components_follow_long_chains_and_stars(table):
     nodes = random.Random(1).sample(range(-(2**61), 2**61), 300)
     chain, star, pair, loop = nodes[:200], nodes[200:297], nodes[297:299], nodes[299:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), pair, pair[::-1], loop * 2]
-    components = connected_components(table(edges, "source", "target"), one_task_edges)
-    groups = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
-    assert_rows(groups, [(sorted(group),) for group in (chain, star, pair, loop)])
+    components = connected_components(table(edges, "source", "target"))
+    assert_rows(components, [(node, min(group)) for group in (chain, star, pair, loop) for node in group])
 
 
-def test_near_copies_are_the_same_on_the_large_path(spark, awkward_dir):
-    groups = near_copy_groups(trips(spark, awkward_dir), one_task_edges=5)
-    assert_rows(groups, run_sql(awkward_dir, NEAR_DUPLICATE_TRIP_GROUPS))
+@pytest.mark.parametrize(
+    "name", ["zone_flow_rank", "near_duplicate_trip_groups", "pickup_hotspots", "device_temperature_limits"]
+)
+def test_no_step_of_an_iteration_runs_python_or_in_one_task(spark, awkward_dir, name):
+    with recorded_plans(spark) as plans:
+        plans.append(plan_of(all_queries()[name](spark, awkward_dir)))
+    assert len(plans) > 2
+    assert not re.search("Python|Pandas|Arrow|SinglePartition", "".join(plans))
 
 
-@pytest.mark.parametrize("one_task_edges", [0, ONE_TASK_EDGES])
-def test_ranks_allow_for_loops_and_dead_ends(table, one_task_edges):
+def test_ranks_allow_for_loops_and_dead_ends(table):
     edges = [(1, 1, 1), (1, 2, 9), (2, 3, 7), (2, 1, 1), (4, 2, 2)]
-    ranks = page_rank(table(edges, "source", "target", "weight"), 0.5, one_task_edges=one_task_edges)
+    ranks = page_rank(table(edges, "source", "target", "weight"), 0.5)
     assert_rows(ranks, solved_ranks(edges, 0.5))
 
 
@@ -92,8 +93,7 @@ def test_the_running_maximum_carries_across_ranges(spark, table):
     assert_rows(found, [(at, value, max(values[:at], default=None)) for at, value in enumerate(values)])
 
 
-@pytest.mark.parametrize("one_task_values", [0, 10, ONE_TASK_VALUES])
-def test_limits_equal_plain_repeated_clipping(table, one_task_values):
+def test_limits_equal_plain_repeated_clipping(table):
     chance = random.Random(4)
     devices = {
         "single": [5.0],
@@ -110,7 +110,7 @@ def test_limits_equal_plain_repeated_clipping(table, one_task_values):
             fewer = [value for value in kept if abs(value - mean) <= reach + 1e-9]
         expected.append((device, len(values), len(kept), mean, mean - reach, mean + reach))
     readings = table([(name, value) for name in devices for value in devices[name]], "device_id", "temperature_c")
-    assert_rows(temperature_limits(readings, one_task_values=one_task_values), expected)
+    assert_rows(temperature_limits(readings), expected)
 
 
 @pytest.mark.parametrize("crowd", [100, 5_000])
