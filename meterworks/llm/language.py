@@ -113,7 +113,7 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
 
 
-def _temperature(logits: np.ndarray, labels: list[int]) -> float:
+def fit_temperature(logits: np.ndarray, labels: list[int]) -> float:
     """The divisor of the logits with the least log loss. Smoothed targets keep it finite when none is wrong."""
     n_rows, n_classes = logits.shape
     targets = (np.eye(n_classes)[labels] * n_rows + 1 / n_classes) / (n_rows + 1)
@@ -153,7 +153,7 @@ def fit_languages(
     del examples[every_few]
     weights = learner.fit(examples, seen.sum() + 1, len(languages))
     logits = np.array([values @ weights[features] for features, values, _ in kept_back], float)
-    temperature = _temperature(logits, [label for *_, label in kept_back]) if kept_back else 1.0
+    temperature = fit_temperature(logits, [label for *_, label in kept_back]) if kept_back else 1.0
     return LanguageModel(languages, idf, feature, weights, temperature)
 
 
