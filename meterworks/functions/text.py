@@ -4,6 +4,8 @@ Spark's own parsers are forgiving: they ignore whatever follows the first JSON v
 ``NaN``, ``1d`` or a bare year for numbers and times. A quality check has to see those faults.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# A key that each process draws anew, so that no text can hold it.
+_MARK = f"m{uuid.uuid4().hex[:12]}"
 _CSV_FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
 _WHOLE_NUMBER = r"^[+-]?\d++\z"
 _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -21,19 +25,13 @@ _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 def json_record(text: Column, fields: str) -> Column:
     """Text that is exactly one JSON object as a struct of ``fields``; null if it is not, or is mistyped.
 
-    The text is parsed as the first item of a two-item array, so anything that trails it breaks the array.
+    The text is parsed as the first item of an array whose second item is a mark. Anything that trails
+    the object breaks the array or displaces the mark. Of repeated keys the last counts.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, fault string", _STANDARD_JSON)
-    is_whole = parsed["fault"].isNull() & (F.size(parsed["items"]) == 2) & F.is_valid_utf8(text)
-    return F.when(is_whole, F.get(parsed["items"], 0))
-
-
-def json_value(text: Column) -> Column:
-    """Text that is exactly one JSON value as a variant, and null for any other text."""
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    items = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
-    return F.when(items.isNotNull() & (F.size(items) == 2), F.get(items, 0))
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    parsed = F.from_json(wrapped, f"{_MARK} array<struct<{fields}, {_MARK} boolean>>, fault string", _STANDARD_JSON)
+    is_whole = parsed["fault"].isNull() & F.get(parsed[_MARK], 1)[_MARK] & F.is_valid_utf8(text)
+    return F.when(is_whole, F.get(parsed[_MARK], 0))
 
 
 def csv_fields(line: Column) -> Column:

@@ -59,7 +59,7 @@ def number_at(document: Column | str, path: str = "", kind: str = "double") -> C
     return F.when(_is_number(F.schema_of_variant(value_at(document, path))), _read(document, path, kind))
 
 
-def whole_number_at(document: Column | str, path: str) -> Column:
+def whole_number_at(document: Column | str, path: str = "") -> Column:
     """The number at a path if it has no fraction: ``7`` or ``7.0``."""
     is_integer = F.schema_of_variant(value_at(document, path)) == "BIGINT"
     return F.when(is_integer | (number_at(document, path) % 1 == 0), _read(document, path, "bigint"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions import variants
-from meterworks.functions.text import json_value
+from meterworks.functions.text import json_record
 from meterworks.functions.times import parse_iso_time
 from meterworks.operators.frames import computed_once, named, sum_or_zero, top_rows
 from meterworks.operators.keyed import last_per_key
@@ -16,18 +16,19 @@ _EPOCHS_PER_BLOCK = 1 << 16
 
 def parse_log(lines: DataFrame) -> DataFrame:
     """Log lines with their fields, null where absent or mistyped. A line without ``epoch_id`` is no record."""
-    parsed = computed_once(lines.withColumn("record", json_value(F.col("line_text"))), "record")
-    epoch = variants.whole_number_at("record", "epoch_id")
+    fields = ", ".join(f"`{name}` variant" for name in ("epoch_id", "ts", "rows", *METRIC_REASONS))
+    parsed = computed_once(lines.withColumn("record", json_record(F.col("line_text"), fields)), "record")
+    epoch = variants.whole_number_at("record.epoch_id")
     typed = parsed.select(
         "line_id",
         "file_path",
         "run_id",
         *named(
             epoch_id=F.when(epoch >= 0, epoch),
-            ts=parse_iso_time(variants.string_at("record", "ts")),
-            n_rows=variants.whole_number_at("record", "rows"),
+            ts=parse_iso_time(variants.string_at("record.ts")),
+            n_rows=variants.whole_number_at("record.rows"),
         ),
-        *(variants.whole_number_at("record", name).alias(name) for name in METRIC_REASONS),
+        *(variants.whole_number_at(f"record.{name}").alias(name) for name in METRIC_REASONS),
     )
     return computed_once(typed, "epoch_id")
 

@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from meterworks.operators.metrics_log import parse_log
 from meterworks.operators.sensors import parse_messages
 from meterworks.sources.csv_files import parse_sensor_lines
-from tests.helpers import assert_rows, frame, message, numbered_lines
+from tests.helpers import assert_rows, frame, message, numbered_lines, payload
 
 ISO_TIME = re.compile(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?", re.ASCII)
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
@@ -109,3 +109,13 @@ def test_damaged_log_lines(spark):
             expected.append((line_id, epoch_id, whole(fields.get("rows"))))
     log = parse_log(frame(spark, "metrics_log_lines", numbered_lines({"a.json": lines})))
     assert_rows(log.where("epoch_id IS NOT NULL").select("line_id", "epoch_id", "n_rows"), expected)
+
+
+def test_no_text_can_close_the_wrapper_it_is_parsed_in(spark):
+    endings = ["", ",null]} junk", ',null],"x":[1', ",{}]}", ",1] junk", ',{"end_mark":""}]}', '],"items":[{}']
+    rows = [message(msg_id, payload() + ending.encode()) for msg_id, ending in enumerate(endings)]
+    assert_rows(parse_messages(frame(spark, "sensor_messages", rows)).where("NOT is_corrupt").select("msg_id"), [(0,)])
+
+    lines = ['{"epoch_id":0,"x":1,"x":2,"rows":4,"rows":5}' + ending for ending in endings]
+    log = parse_log(frame(spark, "metrics_log_lines", numbered_lines({"a.json": lines})))
+    assert_rows(log.where("epoch_id IS NOT NULL").select("line_id", "n_rows"), [(0, 5)])

@@ -101,7 +101,7 @@ def test_json_must_be_exactly_one_value(check):
     broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', "", None]
     cases = {' {"a": 1} ': 1.0} | dict.fromkeys(broken)
     check(lambda value: text.json_record(value, "a double")["a"], cases)
-    check(lambda value: variants.number_at(text.json_value(value), "a"), cases)
+    check(lambda value: variants.number_at(text.json_record(value, "a variant")["a"]), cases)
 
 
 def test_missing_and_null_are_told_apart(check):
