@@ -42,6 +42,11 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths under this folder that fit a glob."""
+        found = self._system.globStatus(self._hadoop_path.suffix(f"/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._system.mkdirs(self._hadoop_path)
@@ -83,6 +88,14 @@ def plain_path(uri: Column) -> Column:
     return F.url_decode(F.replace(F.regexp_replace(uri, r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that Spark has listed for a scan. The listing never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(listed, spark).select(plain_path(F.col("value")).alias("file_path"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all text files under a path, as ``line_id``, ``file_path`` and ``line_text``.
 
@@ -95,12 +108,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def replace_partitions(rows: DataFrame, path: str, *folders: str, format: str = "parquet") -> None:
+def replace_partitions(rows: DataFrame, path: str, *folders: str, format: str = "parquet", **options: str) -> None:
     """Write rows into nested ``name=value`` folders, replacing only the folders that receive rows.
 
     Spark stages the files and moves them in when all tasks are done, so writing the same rows again
     after a stop leaves neither partial nor doubled folders.
     """
+    root = Location(rows.sparkSession, path)
     # With nothing to replace, the files can be moved in as one tree instead of folder by folder.
-    mode = "overwrite" if Location(rows.sparkSession, path).exists() else "append"
-    rows.write.save(path, format, mode, list(folders), partitionOverwriteMode="dynamic")
+    mode = "overwrite" if root.exists() else "append"
+    root.make_folder()
+    rows.write.save(path, format, mode, list(folders), partitionOverwriteMode="dynamic", **options)

@@ -1,11 +1,12 @@
-"""Arrow helpers that run inside tasks, on the bytes of single Parquet files.
+"""Arrow helpers that run inside tasks, on single Parquet files that are given by their bytes or their URI.
 
 The module needs only pyarrow and travels with the tasks, so executors need not have this package.
 """
 
+import io
 import sys
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,59 +25,89 @@ _DESCRIPTION = pa.struct([("n_rows", pa.int64()), ("types", pa.map_(pa.string(),
 _ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 _MICROS_PER_UNIT = {"s": 1_000_000, "ms": 1_000, "us": 1}
 _ROWS_PER_BATCH = 50_000
-_ROWS_HELD = 1_000_000
 
 
-def describe_contents(contents: pa.Array) -> pa.Array:
-    """For each file its row count and its lower-case columns with their types, or null if it is not whole."""
-    return pa.array((_describe(pa.BufferReader(content.as_buffer())) for content in contents), _DESCRIPTION)
+class _StoredFile(io.RawIOBase):
+    """A stored file that remembers a failure of its storage, which pyarrow would report like damaged bytes."""
 
+    def __init__(self, source: pa.NativeFile) -> None:
+        self._source, self._size, self._position = source, source.size(), 0
+        self.failure: OSError | None = None
 
-def describe_stored(uris: pa.Array) -> pa.Array:
-    """Like :func:`describe_contents` for stored files, of which only the two ends are fetched."""
+    def readable(self) -> bool:
+        return True
 
-    def describe(uri: str) -> dict | None:
-        scheme, _, place = uri.partition(":")
-        system, path = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(place, safe='/:@')}")
-        with system.open_input_file(path) as source:
-            return _describe(source)
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self._size)[whence]
+        return self._position
 
-    return pa.array(map(describe, uris.to_pylist()), _DESCRIPTION)
+    def read(self, size: int = -1) -> bytes:
+        left = self._size - self._position
+        if not 0 < left <= self._size:
+            return b""
+        try:
+            content = self._source.read_at(left if size < 0 else min(size, left), self._position)
+        except OSError as error:
+            self.failure = error
+            raise
+        self._position += len(content)
+        return content
 
 
-def _describe(source: pa.NativeFile) -> dict | None:
-    try:
-        file = _opened(source)
-        fields = list(file.schema_arrow)
-        if file.num_row_groups and fields:
-            # If any bytes are missing, the last column of the last row group is not where the footer says.
-            file.read_row_group(file.num_row_groups - 1, [fields[-1].name], use_threads=False)
-        types = {field.name.lower(): _type_name(field.type) for field in reversed(fields)}
-        return {"n_rows": file.metadata.num_rows, "types": types}
-    except _DAMAGE:
-        return None
+@contextmanager
+def _source_of(file: pa.Scalar) -> Iterator[pa.NativeFile]:
+    """A file that is given by its bytes or by its URI. If its storage fails, so does the task, to be retried."""
+    if isinstance(file, (pa.StringScalar, pa.LargeStringScalar)):
+        scheme, _, place = file.as_py().partition(":")
+        system, path = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(place, safe='/:@')}")
+        with system.open_input_file(path) as source:
+            stored = _StoredFile(source)
+            yield pa.PythonFile(stored, mode="r")
+            if stored.failure:
+                raise stored.failure
+    else:
+        yield pa.BufferReader(file.as_buffer())
 
 
-def _opened(source: pa.NativeFile) -> pq.ParquetFile:
+def _verified(source: pa.NativeFile) -> pq.ParquetFile:
+    """Open a file and decode all of it for trial, in pieces. This alone decides whether a file is readable."""
     file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
     if source.read_at(len(_MAGIC), 0) != _MAGIC:
         raise ValueError("The start of the file is missing.")
+    n_rows = sum(len(piece) for piece in file.iter_batches(_ROWS_PER_BATCH, use_threads=False))
+    if file.schema_arrow.names and n_rows != file.metadata.num_rows:
+        raise ValueError("The file does not hold the rows that its footer counts.")
     return file
 
 
+def describe_files(files: pa.Array) -> pa.Array:
+    """For each file its row count and its lower-case columns with their types, or null if it is not whole."""
+
+    def describe(given: pa.Scalar) -> dict | None:
+        with _source_of(given) as source:
+            try:
+                file = _verified(source)
+            except _DAMAGE:
+                return None
+            types = {field.name.lower(): _type_name(field.type) for field in reversed(list(file.schema_arrow))}
+            return {"n_rows": file.metadata.num_rows, "types": types}
+
+    return pa.array(map(describe, files), _DESCRIPTION)
+
+
 def decode_files(
     files: Iterator[pa.RecordBatch], columns: Mapping[str, str], times: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """The rows of files in the declared columns, then ``<time>_text`` per time, ``file_path`` and ``fault``.
 
-    An unreadable file gives one row with a fault. Small files of one schema are converted together.
+    The last column of ``files`` gives each file. An unreadable one gives one row with a fault.
+    Small files of one schema are converted together.
     """
     waiting: dict[pa.Schema, list] = {}
     n_waiting = 0
     for batch in files:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-            pieces, fault = _read_file(content.as_buffer(), columns)
-            for piece in pieces:
+        for path, given in zip(batch["file_path"].to_pylist(), batch.columns[-1]):
+            for piece, fault in _read_file(given, columns):
                 waiting.setdefault(piece.schema, []).append((piece, path, fault))
                 n_waiting += piece.num_rows
                 if n_waiting >= _ROWS_PER_BATCH:
@@ -85,25 +116,17 @@ def decode_files(
     yield from _drained(waiting, columns, times)
 
 
-def _read_file(content: pa.Buffer, columns: Mapping[str, str]) -> tuple[Iterable[pa.RecordBatch], str | None]:
-    """The rows of a file in pieces, or a fault.
-
-    A damaged file must give no rows at all. So one that is too large to hold is decoded once for trial.
-    """
-
-    def pieces() -> Iterator[pa.RecordBatch]:
+def _read_file(given: pa.Scalar, columns: Mapping[str, str]) -> Iterator[tuple[pa.RecordBatch, str | None]]:
+    """The rows of a file in pieces, or one row with its fault. A damaged file gives none of its own rows."""
+    with _source_of(given) as source:
+        try:
+            file = _verified(source)
+        except _DAMAGE as error:
+            yield pa.record_batch({"unreadable": [None]}), str(error)
+            return
         wanted = [name for name in file.schema_arrow.names if name.lower() in columns]
         for piece in file.iter_batches(_ROWS_PER_BATCH, columns=wanted or None, use_threads=False):
-            yield piece.replace_schema_metadata()
-
-    try:
-        file = _opened(pa.BufferReader(content))
-        if file.metadata.num_rows <= _ROWS_HELD:
-            return list(pieces()), None
-        deque(pieces(), maxlen=0)
-        return pieces(), None
-    except _DAMAGE as error:
-        return [pa.record_batch({"unreadable": [None]})], str(error)
+            yield piece.replace_schema_metadata(), None
 
 
 def _drained(waiting: dict, columns: Mapping[str, str], times: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -1,14 +1,14 @@
 """Landed Parquet files whose schemas drift and some of which are broken.
 
 Spark's Parquet reader needs one schema for all files and stops at the first that disagrees. Here
-the files are rows of ``file_path``, ``modified_at`` and ``content``, and each task decodes its own.
+the files are rows of ``file_path`` and ``modified_at``, and each task decodes its own: from a column
+``content`` if there is one, and otherwise piece by piece from storage, which pyarrow must be able to reach.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.labels import labels_of_year, path_label
@@ -16,37 +16,29 @@ from meterworks.functions.times import parse_time_text
 from meterworks.operators.frames import generated, named, stacked, sum_or_zero
 from meterworks.schemas import LABEL, TRIP_COLUMNS, TRIP_TIMES, ddl
 from meterworks.sources import parquet_bytes
-from meterworks.sources.filesystem import plain_path
+from meterworks.sources.filesystem import listed_files, plain_path
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under a folder, with its ``n_bytes``. Spark holds a file of up to 2 GB in one row."""
+def list_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under a folder, of any size, with its ``n_bytes`` and without its content."""
     scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
     path = plain_path(F.col("_metadata.file_path")).alias("file_path")
-    files = scan.select(path, *named(modified_at="modificationTime", n_bytes="length"), "content")
+    files = scan.select(path, *named(modified_at="modificationTime", n_bytes="length"))
     # A scan skips files of zero bytes, but its listing has them.
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = uris.select(plain_path(F.col("uri")).alias("file_path")).join(scan.select(path), "file_path", "left_anti")
-    return stacked(files, empty.withColumns({"n_bytes": F.lit(0), "content": F.lit(b"")}))
+    empty = listed_files(scan).join(scan.select(path), "file_path", "left_anti")
+    return stacked(files, empty.withColumn("n_bytes", F.lit(0)))
 
 
 def describe_files(files: DataFrame) -> DataFrame:
-    """Each file's ``n_bytes``, ``n_rows`` and column ``types``; the last two are null if it is unreadable.
-
-    A file is judged by its two ends, without decoding what lies between.
-    """
-    sized = files.withColumn("n_bytes", F.length("content").cast("bigint"))
-    return _described(sized, parquet_bytes.describe_contents, "content")
-
-
-def describe_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Like :func:`describe_files` for files of any size under a folder that pyarrow can reach from the tasks."""
-    return _described(read_landing_folder(spark, root), parquet_bytes.describe_stored, "file_path")
+    """Each file's ``n_bytes``, ``n_rows`` and column ``types``; the last two are null if it is unreadable."""
+    describe = F.arrow_udf(parquet_bytes.describe_files, "n_rows bigint, types map<string,string>")
+    if "content" in files.columns:
+        files = files.withColumn("n_bytes", F.length("content").cast("bigint"))
+    return files.withColumn("found", describe(_given(files))).select("file_path", "modified_at", "n_bytes", "found.*")
 
 
-def _described(files: DataFrame, describe: Callable[[pa.Array], pa.Array], source: str) -> DataFrame:
-    found = F.arrow_udf(describe, "n_rows bigint, types map<string,string>")(source)
-    return files.withColumn("found", found).select("file_path", "modified_at", "n_bytes", "found.*")
+def _given(files: DataFrame) -> Column:
+    return F.col("content" if "content" in files.columns else "file_path")
 
 
 def file_inventory(described: DataFrame, year: int) -> DataFrame:
@@ -91,7 +83,7 @@ def conformed_rows(files: DataFrame, columns: Mapping[str, str] = TRIP_COLUMNS)
     gives a single row whose ``fault`` says why; for all other rows it is null.
     """
     texts = {f"{name}_text": "string" for name in TRIP_TIMES}
-    decoded = files.select("file_path", "content").mapInArrow(
+    decoded = files.select("file_path", _given(files).alias("given")).mapInArrow(
         partial(parquet_bytes.decode_files, columns=dict(columns), times=TRIP_TIMES),
         ddl({**columns, **texts, "file_path": "string", "fault": "string"}),
     )

@@ -3,7 +3,9 @@
 import random
 import re
 from collections import defaultdict
+from contextlib import nullcontext
 from datetime import UTC, datetime, timedelta
+from unittest.mock import MagicMock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from meterworks.functions.times import epoch_micros
 from meterworks.plans.landing import UNREADABLE_FILE_COLUMNS, land_trip_files
 from meterworks.queries import document_jobs, landing
 from meterworks.schemas import DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_TIMES
-from meterworks.sources import trip_files
+from meterworks.sources import parquet_bytes, trip_files
 from meterworks.sources.versioned import VersionedTable
 from tests.helpers import assert_rows, at, frame, parquet_file, plan_of, rows_of
 
@@ -131,6 +133,7 @@ def test_broken_files_in_a_folder_are_reported_and_skipped(spark, tmp_path):
     whole = parquet_file(pa.table({"VendorID": list(range(500))}))
     # The damage is made up for the test.
     broken = {"zero": b"", "cut": whole[:-5], "headless": whole[4:], "holed": whole[:50] + whole[900:], "tiny": b"PAR1"}
+    broken["garbled"] = whole[:4] + b"\xff" * 20 + whole[24:]
     foreign = pa.table({"x": [1]})
     readable = {"whole": whole, "foreign": parquet_file(foreign), "rowless": parquet_file(foreign[:0])}
     folder = tmp_path / "landing/year=2019/month=04"
@@ -138,15 +141,23 @@ def test_broken_files_in_a_folder_are_reported_and_skipped(spark, tmp_path):
     for name, content in (broken | readable).items():
         (folder / f"{name} file").write_bytes(content)
 
-    files = trip_files.read_landing_folder(spark, f"{tmp_path}/landing")
+    files = trip_files.list_landing_folder(spark, f"{tmp_path}/landing")
     assert land_trip_files(files, f"{tmp_path}/store", f"{tmp_path}/rejects").count() == 501
     reported = VersionedTable(spark, f"{tmp_path}/rejects", UNREADABLE_FILE_COLUMNS).read().select("file_path")
     assert {path.split("/")[-1] for (path,) in rows_of(reported)} == {f"{name} file" for name in broken}
-    for described in (trip_files.describe_files(files), trip_files.describe_folder(spark, f"{tmp_path}/landing")):
-        assert_rows(trip_files.schema_drift(described).where("issue = 'unreadable'").select("file_path"), reported)
-        april = trip_files.file_inventory(described, 2019).where("status = 'present'")
-        assert_rows(april.select("month", "n_files", "n_unreadable", "n_rows"), [("04", 8, 5, 501)])
-    assert "content" not in plan_of(described)
+    described = trip_files.describe_files(files)
+    assert_rows(trip_files.schema_drift(described).where("issue = 'unreadable'").select("file_path"), reported)
+    april = trip_files.file_inventory(described, 2019).where("status = 'present'")
+    assert_rows(april.select("month", "n_files", "n_unreadable", "n_rows"), [("04", 9, 6, 501)])
+    assert "content" not in plan_of(described) + plan_of(trip_files.conformed_rows(files))
+
+
+def test_a_failure_of_the_storage_is_not_taken_for_damage(monkeypatch):
+    source = MagicMock(**{"size.return_value": 100, "read_at.side_effect": TimeoutError("made up for the test")})
+    system = MagicMock(**{"open_input_file.return_value": nullcontext(source)})
+    monkeypatch.setattr(parquet_bytes, "FileSystem", MagicMock(**{"from_uri.return_value": (system, "trips")}))
+    with pytest.raises(TimeoutError):
+        parquet_bytes.describe_files(pa.array(["hdfs:/trips"]))
 
 
 def test_a_large_file_gives_all_its_rows_or_none(spark):
@@ -168,9 +179,9 @@ def test_no_random_damage_stops_a_job(spark, sample_files):
             content[chance.randrange(len(content))] = chance.randrange(256)
         rows.append({"file_path": str(number), "content": bytes(content)})
     files = frame(spark, "trip_files", rows)
-    rejected_unopened = rows_of(trip_files.describe_files(files).where("n_rows IS NULL").select("file_path"))
+    rejected_described = rows_of(trip_files.describe_files(files).where("n_rows IS NULL").select("file_path"))
     rejected_decoded = rows_of(trip_files.conformed_rows(files).where("fault IS NOT NULL").select("file_path"))
-    assert 0 < len(rejected_unopened) < len(rejected_decoded) < len(rows)
+    assert rejected_described == rejected_decoded and 0 < len(rejected_decoded) < len(rows)
 
 
 def test_no_files_give_twelve_missing_months(spark, empty_dir):
