@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from meterworks.operators.frames import broadcast_if_small, named, stacked
 from meterworks.session import materialize
 
+_PASSES_PER_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` of the undirected edges ``source`` and ``target``.
@@ -13,24 +15,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are bigints, and a component is named by its least node. In each pass every node joins
     the neighbour with the least hash, which removes a fixed share of the nodes whatever the shape of
     the graph, so even a long chain needs only a logarithmic number of passes (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). The first pass goes by the nodes
-    themselves instead, which finishes pairs, cliques and stars around their least node at once.
+    Todor, "In-database connected component analysis", 2020). Each order serves for several passes,
+    because a star needs two in the same order. The first order is that of the nodes themselves,
+    which is all that shallow graphs such as groups of copies need.
     """
     edges = materialize(edges.select("source", "target"))
-    contractions = []
-    while not contractions or not edges.isEmpty():
-        leaders = materialize(_least_neighbours(edges, seed=len(contractions)))
-        contractions.append((leaders, leaders.count()))
+    n_edges, contractions = edges.count(), []
+    while n_edges or not contractions:
+        leaders = materialize(_least_neighbours(edges, seed=len(contractions) // _PASSES_PER_ORDER))
+        contractions.append((leaders, 2 * n_edges))
         edges = materialize(_contracted(edges, broadcast_if_small(*contractions[-1])))
-    (nodes, n_nodes), *later = contractions
-    if not later:
-        return nodes.toDF("node", "component")
-    for leaders, n_leaders in later:
-        moves = broadcast_if_small(leaders.toDF("leader", "moved_to"), n_leaders)
+        n_edges = edges.count()
+    (nodes, most_nodes), *later = contractions
+    for leaders, most_leaders in later:
+        moves = broadcast_if_small(leaders.toDF("leader", "moved_to"), most_leaders)
         nodes = nodes.join(moves, "leader", "left").select("node", *named(leader="nvl(moved_to, leader)"))
+    if len(contractions) <= _PASSES_PER_ORDER:
+        return nodes.toDF("node", "component")
     nodes = materialize(nodes)
     names = materialize(nodes.groupBy("leader").agg(F.min("node").alias("component")))
-    return nodes.join(broadcast_if_small(names, n_nodes), "leader").select("node", "component")
+    return nodes.join(broadcast_if_small(names, most_nodes), "leader").select("node", "component")
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

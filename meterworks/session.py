@@ -1,6 +1,7 @@
 """Session settings and the shared folder in which jobs keep their working data."""
 
 import atexit
+import gc
 import shutil
 import tempfile
 import uuid
@@ -55,17 +56,18 @@ def shared_folder(spark: SparkSession) -> str:
     that lasts as long as the process.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    folder = named or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         temporary = tempfile.mkdtemp(prefix="meterworks-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
         folder = f"file://{temporary}"
     if in_use is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    # Spark picks a subfolder of what it is given, and later calls must get the same answer as this one.
+    return (named or context.getCheckpointDir() or folder).rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -79,6 +81,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files and broadcasts of steps that are checkpointed and no longer referred to.
+
+    It finds them through garbage collection, which by default may not come for half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a block of several actions. Spark recomputes whatever a lost executor held."""
