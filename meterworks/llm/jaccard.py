@@ -23,7 +23,7 @@ from meterworks.llm.hot_keys import join_groups, join_salted
 from meterworks.llm.texts import Flat, list_array, mix, offsets_of, places_of, text_function, utf8_of
 from meterworks.operators.frames import broadcast_if_small, named, stacked
 from meterworks.operators.graphs import connected_components
-from meterworks.session import materialize
+from meterworks.session import materialize, release_scratch
 
 # The first filter lengthens each prefix by this percentage of its set, and demands as many shared tokens.
 _EXTRA_PERCENT = 10
@@ -89,7 +89,7 @@ def _text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``digest`` of each document, and per digest the least id ``node`` and the number of ``copies``."""
     digest = F.struct(*named(owner="xxhash64(text)", check="xxhash64(1, text)"))
     members = materialize(docs.groupBy("doc_id").agg(F.min(digest).alias("digest")))
-    return members, materialize(members.groupBy("digest").agg(*named(node="min(doc_id)", copies="count(*)")))
+    return members, members.groupBy("digest").agg(*named(node="min(doc_id)", copies="count(*)"))
 
 
 def _loners(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -108,6 +108,7 @@ def _contenders(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     members, classes = _text_classes(docs)
     classes = materialize(classes.select("*", "digest.owner").join(_loners(docs, similarity), "owner", "left"))
+    release_scratch(docs.sparkSession)
     wanted = broadcast_if_small(classes.where("size IS NULL").select(F.col("node").alias("doc_id"), "owner"))
     texts = docs.withColumn("owner", F.xxhash64("text")).join(wanted, ["doc_id", "owner"], "left_semi")
     tokens = text_function(lambda part: list_array(*similarity.shingles(part)), "array<bigint>")("text")
@@ -119,7 +120,7 @@ def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shared tokens of each prefix in rarest-first order, with the number of tokens ``left`` from there on."""
     tokens = sets.select("node", "size", F.explode("tokens").alias("token"))
     frequencies = materialize(tokens.groupBy("token").count().where("count > 1"))
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.xxhash64("token"), "token"))
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "token"))
     ranked = join_groups(tokens, frequencies, ["token"], "count").select("token", "node", "size", left.alias("left"))
     return materialize(ranked.where(f"100L * left >= {similarity.percent} * size"))
 
@@ -152,7 +153,8 @@ def _open_candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     sides = "explode(if(component = major, array(false), array(false, true)))"
     larger = entries.select("token", *named(other=entry, for_minors=sides, tile="pmod(xxhash64(node), n_tiles)"))
-    met = smaller.join(larger, ["token", "for_minors", "tile"]).where("one < other AND one.component != other.component")
+    met = smaller.join(larger, ["token", "for_minors", "tile"])
+    met = met.where("one < other AND one.component != other.component")
     met = met.where(similarity.allows("least(one.left, other.left)", "one.size", "other.size"))
     return met.select(*named(source="least(one.node, other.node)", target="greatest(one.node, other.node)")).distinct()
 
@@ -167,6 +169,7 @@ def _rotated_prefix(tokens: str, size: str, order: int, similarity: Similarity)
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates that pass the filter of every hash order and then prove similar, with their ``overlap``."""
     candidates = materialize(candidates)
+    release_scratch(sets.sparkSession)
     ends = candidates.select(F.explode(F.array("source", "target")).alias("node"))
     sets = sets.join(broadcast_if_small(ends), "node", "left_semi")
     ours = join_salted(candidates, sets.select(*named(source="node", ours="tokens", size="size")), "source", "target")
@@ -182,6 +185,12 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return pairs.where(similarity.allows("overlap", "size", "other_size")).drop("ours", "theirs")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    components = materialize(connected_components(links))
+    release_scratch(links.sparkSession)
+    return components
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(broadcast_if_small(components), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
@@ -210,11 +219,9 @@ def near_copy_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     members, classes, sets = _contenders(docs, similarity)
     prefixes = _rare_prefixes(sets, similarity)
-    components = materialize(connected_components(_verified(_leader_candidates(prefixes, similarity), sets, similarity)))
-    candidates = _open_candidates(_with_component(prefixes, components), similarity)
-    bridges = materialize(_verified(candidates, sets, similarity))
-    if not bridges.isEmpty():
-        components = materialize(connected_components(stacked(components.toDF("source", "target"), bridges)))
+    components = _components(_verified(_leader_candidates(prefixes, similarity), sets, similarity))
+    bridges = _verified(_open_candidates(_with_component(prefixes, components), similarity), sets, similarity)
+    components = _components(stacked(components.toDF("source", "target"), bridges))
 
     sized = classes.join(sets.select("node", F.col("size").alias("counted")), "node", "left")
     groups = _with_component(sized, components).select(
