@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Below this size a double tells all cents apart.
 _EXACT_BELOW = 1e13
+# The cents of nine trillion amounts below this size still fit a bigint.
+_USUAL_BELOW = 1e4
 
 
 def to_the_cent(amount: Column) -> Column:
@@ -25,9 +27,15 @@ def cents(amount: Column) -> Column:
     return F.when(is_whole, nearest.cast("bigint")).otherwise((amount.cast("decimal(19,2)") * 100).cast("bigint"))
 
 
-def from_cents(total: Column) -> Column:
-    """Whole cents as a decimal amount. Null counts as zero."""
-    return (F.coalesce(total, F.lit(0)).cast("decimal(19,0)") / 100).cast("decimal(28,2)")
+def exact_sum(amount: Column, times: Column | int = 1) -> Column:
+    """The aggregate sum of amounts to the cent, each taken ``times``, as a decimal that is 0 without any.
+
+    Usual amounts are added as whole cents. The rare huge ones, which could overflow that, are added as decimals.
+    """
+    is_usual = F.abs(amount) < _USUAL_BELOW
+    usual = F.sum(F.when(is_usual, cents(amount)) * times).cast("decimal(19,0)") / 100
+    huge = F.sum(F.when(~is_usual, amount.cast("decimal(28,2)") * times))
+    return (F.coalesce(usual, F.lit(0)).cast("decimal(28,2)") + F.coalesce(huge, F.lit(0))).cast("decimal(28,2)")
 
 
 def exact_mean(total_cents: Column, count: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.labels import has_label_among
-from meterworks.functions.money import cents, from_cents
+from meterworks.functions.money import exact_sum
 from meterworks.functions.times import floor_to
 from meterworks.operators.frames import named
 from meterworks.operators.graphs import connected_components
@@ -51,7 +51,7 @@ def delivery_diff(stored: DataFrame, delivery: DataFrame) -> DataFrame:
             n_same="sum(least(old, new))",
             n_removed="sum(greatest(old - new, 0))",
             n_added="sum(greatest(new - old, 0))",
-            total_change=from_cents(F.sum(cents(F.col("total_amount")) * F.expr("new - old"))),
+            total_change=exact_sum(F.col("total_amount"), F.expr("new - old")),
         )
     )
 

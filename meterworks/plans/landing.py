@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.labels import has_label_among, label_text, labels_of_year
-from meterworks.functions.money import cents, from_cents
+from meterworks.functions.money import exact_sum
 from meterworks.operators.frames import generated, named, stacked, sum_or_zero
 from meterworks.operators.quality import screened, with_broken_rules
 from meterworks.operators.rules import TRIP_RULES, Rule
@@ -16,7 +16,7 @@ from meterworks.operators.trips import labelled, labels_in, relabelled_by_pickup
 from meterworks.schemas import LABEL, LABEL_COLUMNS, LINE_COLUMNS, SENSOR_COLUMNS, TRIP_COLUMNS, TYPED_TRIP_COLUMNS
 from meterworks.session import cached, side_by_side
 from meterworks.sources.csv_files import parse_sensor_lines, parse_trip_lines
-from meterworks.sources.monthly import read_months, stored_months, write_months
+from meterworks.sources.monthly import empty_months, read_months, stored_months, write_months
 from meterworks.sources.trip_files import conformed_rows
 from meterworks.sources.versioned import VersionedTable
 
@@ -78,14 +78,13 @@ def land_year(spark: SparkSession, source: str, destination: str, year: int) ->
             log.info("%s has no trips for %04d-%02d", source, year, month)
     write_months(delivery, destination)
 
-    totals = named(n_rows="count(*)", total=F.sum(cents(F.col("total_amount"))))
+    totals = named(n_rows="count(*)", total=exact_sum(F.col("total_amount")))
     landed = read_months(spark, destination).groupBy(*LABEL).agg(*totals)
     was_sent, was_stored = label_text().isin(sent), label_text().isin(stored)
     status = F.when(was_sent & was_stored, "replaced").when(was_sent, "added").when(was_stored, "kept")
     months = stacked(landed, generated(spark, labels_of_year(year))).groupBy(*LABEL)
-    return months.agg(
-        *named(status=status.otherwise("missing"), n_rows=sum_or_zero("n_rows"), total_sum=from_cents(F.sum("total")))
-    )
+    total = sum_or_zero("total").cast("decimal(28,2)")
+    return months.agg(*named(status=status.otherwise("missing"), n_rows=sum_or_zero("n_rows"), total_sum=total))
 
 
 def split_off_bad_trips(trips: DataFrame, clean: str, quarantine: str, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
@@ -99,6 +98,8 @@ def split_off_bad_trips(trips: DataFrame, clean: str, quarantine: str, rules: Se
     faulty = with_broken_rules(trips, rules).where("broken_rules != ''")
     if not bad.is_empty():
         faulty = faulty.unionByName(bad.read().where(~has_label_among(labels_in(trips))))
+    if stored_months(spark, clean):
+        empty_months(spark, clean, labels_in(trips) - labels_in(screened(trips, rules)))
     side_by_side(spark, lambda: write_months(screened(trips, rules), clean), lambda: bad.overwrite(faulty))
     stored = read_months(spark, clean).withColumn("broken_rules", F.lit("none")).unionByName(bad.read())
     return stored.groupBy(*LABEL, "broken_rules").agg(F.count("*").alias("n_rows"))
@@ -107,10 +108,15 @@ def split_off_bad_trips(trips: DataFrame, clean: str, quarantine: str, rules: Se
 def refile_trips(trips: DataFrame, destination: str) -> DataFrame:
     """Store trips under their pickup month, and count the stored rows per old and new label.
 
-    ``trips`` must be a whole store, because every month that receives a trip is replaced.
+    ``trips`` must be a whole store, because every month that receives a trip is replaced, and one that
+    only an earlier run filled is emptied.
     """
-    relabelled, stays = relabelled_by_pickup(trips), F.expr("year <=> old_year AND month <=> old_month")
-    # Only the strays are shuffled. Otherwise each task would leave a tiny file in every month it has one for.
-    write_months(relabelled.where(stays).union(relabelled.where(~stays).hint("rebalance", *LABEL)), destination)
-    stored = read_months(trips.sparkSession, destination, {"old_year": "string", "old_month": "string"})
-    return stored.groupBy("old_year", "old_month", *LABEL).agg(F.count("*").alias("n_rows"))
+    spark, relabelled = trips.sparkSession, relabelled_by_pickup(trips)
+
+    def refiled() -> DataFrame:
+        return read_months(spark, destination, {"old_year": "string", "old_month": "string"})
+
+    if stored_months(spark, destination):
+        empty_months(spark, destination, labels_in(refiled().where("old_year IS NOT NULL")) - labels_in(relabelled))
+    write_months(relabelled, destination)
+    return refiled().groupBy("old_year", "old_month", *LABEL).agg(F.count("*").alias("n_rows"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.functions.times import TimeRange
 from meterworks.operators.documents import parse_documents
-from meterworks.operators.frames import spread_if_small
 from meterworks.operators.sensors import parse_messages
 from meterworks.session import work_folder
 from meterworks.sources.collection import DocumentCollection
@@ -20,6 +19,7 @@ from meterworks.streaming.runner import Run
 # The year that yearly jobs work on, and the day and the busy airport location that lookups ask for.
 YEAR = 2019
 FIRST_DAY = TimeRange.between("2019-01-01", "2019-01-02")
+WHOLE_YEAR = TimeRange.between("2019-01-01", "2020-01-01")
 AIRPORT = 132
 
 # A state partition is worth opening for the first amount of stored messages, and takes up to the second.
@@ -48,8 +48,8 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed(spark: SparkSession, data_dir: str, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str:
     """The root of a new store that holds the raw trips, or a selection of them, in one folder per month."""
-    root, size = work_folder(spark, "trips"), table_bytes(spark, data_dir, "trips_raw")
-    write_months(spread_if_small(select(trips(spark, data_dir)), size, "month"), root)
+    root = work_folder(spark, "trips")
+    write_months(select(trips(spark, data_dir)), root)
     return root
 
 

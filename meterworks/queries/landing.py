@@ -4,11 +4,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterworks.operators.trips import pickup_spans
+from meterworks.operators.trips import labels_in, pickup_spans
 from meterworks.plans import landing
 from meterworks.queries.inputs import YEAR, landed, trips
-from meterworks.session import work_folder
+from meterworks.session import shared_folder, work_folder
 from meterworks.sources import catalog, trip_files
+from meterworks.sources.monthly import empty_months, stored_months, write_months
 from meterworks.sources.tables import read_text_table, table_path
 
 
@@ -31,8 +32,13 @@ def land_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_trip_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare a table and its typed view over the landed trips, and count each month through the view."""
-    view = f"trips_{uuid.uuid4().hex}"
-    catalog.register_warehouse(spark, landed(spark, data_dir), f"raw_{view}", view)
+    # The names last for one application and data folder, so a second run declares nothing new.
+    view = f"trips_{uuid.uuid5(uuid.NAMESPACE_URL, spark.sparkContext.applicationId + data_dir).hex}"
+    root, delivered = f"{shared_folder(spark)}/{view}", trips(spark, data_dir)
+    if earlier := stored_months(spark, root):
+        empty_months(spark, root, set(earlier) - labels_in(delivered))
+    write_months(delivered, root)
+    catalog.register_warehouse(spark, root, f"raw_{view}", view)
     return pickup_spans(spark.table(view))
 
 

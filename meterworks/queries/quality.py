@@ -57,8 +57,8 @@ def gated_summary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages of three gated loads: of raw trips, of screened trips, and of those into the served summary."""
     raw_store, screened_store, served = side_by_side(
         spark,
-        partial(landed, spark, data_dir),
-        partial(landed, spark, data_dir, quality.screened),
+        partial(landed, spark, data_dir, lambda rows: labelled(rows, YEAR)),
+        partial(landed, spark, data_dir, lambda rows: quality.screened(labelled(rows, YEAR))),
         partial(stored_summary, read_table(spark, data_dir, "summary_served")),
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from meterworks.functions.times import plausible_time_sql
 from meterworks.schemas import LABEL, LABEL_COLUMNS, TRIP_COLUMNS, TRIP_TIMES, ddl
 from meterworks.sources.filesystem import Location
+from meterworks.sources.monthly import emptied_months
 
 
 def declare_trip_table(spark: SparkSession, table: str, root: str) -> None:
@@ -17,9 +18,11 @@ def declare_trip_table(spark: SparkSession, table: str, root: str) -> None:
     )
 
 
-def discover_months(spark: SparkSession, table: str) -> list[str]:
-    """Register the month folders that lie under a table, and list all that it now has."""
+def discover_months(spark: SparkSession, table: str, root: str) -> list[str]:
+    """Register the month folders of an external table, but not emptied ones, and list all that it now has."""
     spark.catalog.recoverPartitions(table)
+    for label in emptied_months(spark, root):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (year = '{label[:4]}', month = '{label[5:]}')")
     return [folder for (folder,) in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
@@ -32,6 +35,6 @@ def declare_typed_view(spark: SparkSession, view: str, table: str) -> None:
 def register_warehouse(spark: SparkSession, root: str, table: str, view: str) -> list[str]:
     """Make landed trips available to SQL users and list the months. Running it again only adds new ones."""
     declare_trip_table(spark, table, root)
-    months = discover_months(spark, table)
+    months = discover_months(spark, table, root)
     declare_typed_view(spark, view, table)
     return months

@@ -7,11 +7,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from meterworks.operators.duplicates import delivery_diff
 from meterworks.operators.quality import gate_months
 from meterworks.plans import landing
+from meterworks.queries.landing import register_trip_warehouse
 from meterworks.schemas import LINE_COLUMNS
 from meterworks.sources import catalog
-from meterworks.sources.filesystem import read_lines
+from meterworks.sources.filesystem import read_lines, replace_partitions
 from meterworks.sources.monthly import read_months, write_months
 from meterworks.sources.versioned import VersionedTable
 from tests.helpers import assert_rows, at, data_files, frame, rows_of, trip
@@ -61,12 +63,13 @@ def test_a_delivery_leaves_the_files_of_other_months_alone(spark, store, tmp_pat
     assert_rows(read_months(spark, stored), once)
 
 
-def test_a_write_that_fails_leaves_no_partial_month(spark, tmp_path):
+@pytest.mark.parametrize("write", [write_months, lambda rows, root: replace_partitions(rows, root, "year", "month")])
+def test_a_write_that_fails_leaves_no_partial_month(spark, tmp_path, write):
     trips = frame(spark, "trips_raw", [trip(), trip(), trip(label="2019-02", vendorid=2)]).repartition(3)
     failing = trips.withColumn("vendorid", F.expr("if(vendorid = 2, raise_error('made up for the test'), vendorid)"))
     for stored_before in ([], trips):
         with pytest.raises((PySparkException, Py4JJavaError)):
-            write_months(failing, f"{tmp_path}/store")
+            write(failing, f"{tmp_path}/store")
         assert_rows(read_months(spark, f"{tmp_path}/store"), stored_before)
         write_months(trips, f"{tmp_path}/store")
         assert_rows(read_months(spark, f"{tmp_path}/store"), trips)
@@ -97,6 +100,40 @@ def test_refiling_twice_doubles_nothing(spark, tmp_path):
         assert_rows(moves, [("2019", "05", "2019", "01", 1), ("2019", "05", "2019", "05", 1)])
 
 
+def test_a_month_that_turns_all_bad_leaves_the_clean_store_until_it_is_mended(spark, tmp_path):
+    for passengers, outcome, n_months in ((1, "none", 1), (None, "missing_pax", 0), (2, "none", 1)):
+        trips = frame(spark, "trips_raw", [trip(passenger_count=passengers)] * 2)
+        counts = landing.split_off_bad_trips(trips, f"{tmp_path}/clean", f"{tmp_path}/bad")
+        assert_rows(counts, [("2019", "01", outcome, 2)])
+        assert len(catalog.register_warehouse(spark, f"{tmp_path}/clean", "clean_raw", "clean")) == n_months
+        assert spark.table("clean").count() == 2 * n_months and data_files(tmp_path / "clean")
+
+
+def test_a_trip_whose_time_was_corrected_is_refiled_in_one_month_only(spark, tmp_path):
+    for month in ("01", "02"):
+        trips = frame(spark, "trips_raw", [trip(f"2019-{month}-10 10:00", label="2019-05")])
+        assert_rows(landing.refile_trips(trips, str(tmp_path)), [("2019", "05", "2019", month, 1)])
+
+
+def test_huge_amounts_are_summed_exactly(spark, store):
+    stored, delivery = store("store", trip()), store("delivery", trip(total_amount=1e18), trip(total_amount=0.01))
+    change = delivery_diff(read_months(spark, stored), read_months(spark, delivery)).first().total_change
+    assert str(change) == "999999999999999990.01"
+    assert str(rows_of(landing.land_year(spark, delivery, stored, 2019))[0][4]) == "1000000000000000000.01"
+
+
+def test_mixed_months_give_one_file_each(spark, tmp_path):
+    trips = frame(spark, "trips_raw", [trip(label=f"2019-0{1 + number % 3}") for number in range(60)])
+    write_months(trips.repartition(7), str(tmp_path))
+    assert len(data_files(tmp_path)) == 3
+
+
+def test_registering_again_adds_nothing_to_the_catalog(spark, awkward_dir):
+    once, tables = rows_of(register_trip_warehouse(spark, awkward_dir)), rows_of(spark.sql("SHOW TABLES"))
+    assert_rows(register_trip_warehouse(spark, awkward_dir), once)
+    assert_rows(spark.sql("SHOW TABLES"), tables)
+
+
 def test_the_warehouse_finds_new_months_and_leaves_the_files_when_dropped(spark, store, tmp_path):
     root = os.path.relpath(store("it's here", trip(), trip(pickup=0)))
     assert catalog.register_warehouse(spark, root, "landed_raw", "landed") == ["year=2019/month=01"]
