@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterworks.functions import times, variants
 from meterworks.functions.times import TimeRange
 from meterworks.operators.documents import DOC, fields
-from meterworks.operators.frames import named
+from meterworks.operators.frames import generated, named, stacked, sum_or_zero, with_total_row
 
 CITY_ZONE = "America/New_York"
 
@@ -42,12 +42,31 @@ def pickup_range(documents: DataFrame) -> DataFrame:
     return found.where("assert_true(n_dates > 0, 'No document has a date as its pickup time.') IS NULL")
 
 
-def pickups_per_day(documents: DataFrame, during: TimeRange | None = None) -> DataFrame:
-    """The number of pickup dates on each UTC day and in all (null day), optionally within a range."""
-    if during is not None:
-        documents = documents.where(during.holds(F.col("pickup_time")))
-    days = fields(documents, pickup_date=times.utc_date(F.col("pickup_time"))).dropna().groupBy("pickup_date").count()
-    return days.rollup("pickup_date").agg(F.sum("count").alias("n_docs"))
+def pickups_per_day(documents: DataFrame, during: TimeRange) -> DataFrame:
+    """The number of pickups within a range on each UTC day, and in all (null day)."""
+    dated = documents.where(during.holds(F.col("pickup_time")))
+    days = dated.groupBy(times.utc_date(F.col("pickup_time")).alias("pickup_date")).count()
+    return with_total_row(days.rollup("pickup_date").agg(F.sum("count").alias("n_docs")), "n_docs")
+
+
+def ids_per_range(held: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame:
+    """Documents, hour buckets, trip ids and clashing ids in each of some ranges, which may overlap or be empty.
+
+    ``held`` has the ``n_docs`` of each ``trip_id``, pickup ``time`` and ``bucket``.
+    """
+    bounds = (named(range_start=times.instant(one.start), range_end=times.instant(one.end)) for one in set(ranges))
+    each_range, key = F.inline(F.array(*(F.struct(*pair) for pair in bounds))), ("range_start", "range_end")
+    inside = held.select("*", each_range).where("time >= range_start AND time < range_end")
+    ids = inside.groupBy(*key, "trip_id").agg(F.sum("n_docs").alias("n_docs"))
+    buckets = inside.select(*key, "bucket").distinct()
+    counts = named(
+        n_docs=sum_or_zero("n_docs"),
+        n_buckets="count(bucket)",
+        n_ids="count(trip_id)",
+        n_clashing_ids="count_if(n_docs > 1 AND trip_id IS NOT NULL)",
+        last_trip_id="max(trip_id)",
+    )
+    return stacked(generated(held.sparkSession, each_range), ids, buckets).groupBy(*key).agg(*counts)
 
 
 def pickups_by_local_month(documents: DataFrame, zone: str = CITY_ZONE) -> DataFrame:

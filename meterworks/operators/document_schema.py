@@ -1,63 +1,38 @@
 """Discovering which fields a collection has, without being told any."""
 
-import json
-import re
-from collections import Counter
-from collections.abc import Iterator
-from datetime import datetime
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import ISO_CLOCK, ISO_OFFSET
-from meterworks.functions.variants import DATE_KEY
+from meterworks.functions import variants
 from meterworks.operators.documents import DOC
+from meterworks.operators.frames import named, stacked
+from meterworks.session import materialize
+
+_FOUND = ["doc_id", "field_path", "field_type"]
 
-_ISO_TIME = re.compile(f"{ISO_CLOCK}{ISO_OFFSET}?", re.ASCII)
-_TYPE_NAMES = {str: "string", float: "number", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+
+def _opened(objects: DataFrame) -> DataFrame:
+    """The members of objects, of which only those that are objects again keep their ``value``."""
+    members = objects.select("doc_id", "field_path", "is_dotted", F.explode(variants.members_at("value")))
+    place = named(field_path="concat_ws('.', field_path, key)", is_dotted="is_dotted OR contains(key, '.')")
+    typed = members.select("doc_id", "value", *place, variants.type_at("value").alias("field_type"))
+    return typed.withColumn("value", F.expr("if(field_type = 'object', value, NULL)"))
 
 
 def schema_profile(documents: DataFrame) -> DataFrame:
     """Every path at any depth with each type it takes, and in how many documents.
 
-    Dates and arrays are not entered. Documents may be variants or JSON text. No expression can
-    recurse, so each task walks its own documents and passes on only its counts.
+    Objects are opened one level at a time until none is left. Dates and arrays are not entered.
     """
-
-    def is_date(members: dict) -> bool:
-        text = members.get(DATE_KEY)
-        if len(members) != 1 or not isinstance(text, str) or not _ISO_TIME.fullmatch(text):
-            return False
-        try:
-            return bool(datetime.fromisoformat(text))
-        except ValueError:
-            return False
-
-    def typed_paths(document: dict) -> set[tuple[str, str]]:
-        """A set, because a key with a dot can spell a path that the document also has by nesting."""
-        found, unopened = set(), [("", document)]
-        while unopened:
-            prefix, members = unopened.pop()
-            for key, value in members.items():
-                kind = _TYPE_NAMES[type(value)]
-                if kind == "object" and is_date(value):
-                    kind = "date"
-                elif kind == "object":
-                    unopened.append((f"{prefix}{key}.", value))
-                found.add((prefix + key, kind))
-        return found
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_int=float).decode
-        for batch in batches:
-            counts = Counter()
-            for text in batch[DOC].to_pylist():
-                counts.update(typed_paths(decode(text)))
-            if counts:
-                paths, kinds = map(list, zip(*counts))
-                yield pa.record_batch({"field_path": paths, "field_type": kinds, "n_docs": list(counts.values())})
-
-    texts = documents.select(F.col(DOC).cast("string"))
-    partial_counts = texts.mapInArrow(count_paths, "field_path string, field_type string, n_docs bigint")
-    return partial_counts.groupBy("field_path", "field_type").agg(F.sum("n_docs").alias("n_docs"))
+    objects, levels = documents.select("doc_id", *named(field_path="string(NULL)", is_dotted="false", value=DOC)), []
+    n_objects, n_dotted = 1, 0
+    while n_objects:
+        levels.append(materialize(_opened(objects)))
+        objects = levels[-1].where("value IS NOT NULL")
+        n_objects, n_dotted = levels[-1].selectExpr("count(value)", f"count_if(is_dotted) + {n_dotted}").first()
+    found = stacked(*levels).where("NOT is_dotted").select(_FOUND)
+    if n_dotted:
+        # A key with a dot can spell a path that its document also has in another way.
+        dotted = stacked(*levels).where("is_dotted").select(_FOUND).distinct()
+        found = found.union(dotted.join(found, _FOUND, "left_anti"))
+    return found.groupBy("field_path", "field_type").agg(F.count("*").alias("n_docs"))

@@ -67,3 +67,9 @@ def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
+
+
+def with_total_row(rolled_up: DataFrame, count: str) -> DataFrame:
+    """The counts of a rollup, with a grand total of 0 where Spark would give no row for an empty input."""
+    both = stacked(rolled_up, generated(rolled_up.sparkSession, F.lit(0).alias(count)))
+    return both.groupBy(*rolled_up.drop(count).columns).agg(F.sum(count).alias(count))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions import times
 from meterworks.functions.labels import has_label, label_text
-from meterworks.operators.frames import broadcast_if_small, named
+from meterworks.operators.frames import broadcast_if_small, named, with_total_row
 from meterworks.schemas import DROPOFF, LABEL, PICKUP, TRIP_TIMES
 
 
@@ -48,7 +48,8 @@ def labels_in(trips: DataFrame) -> set[str]:
 
 def row_counts(trips: DataFrame) -> DataFrame:
     """The number of trips per month, per year (null month) and in all (null year and month)."""
-    return trips.groupBy(*LABEL).count().rollup(*LABEL).agg(F.sum("count").alias("n_rows"))
+    counts = trips.groupBy(*LABEL).count().rollup(*LABEL).agg(F.sum("count").alias("n_rows"))
+    return with_total_row(counts, "n_rows")
 
 
 def preview(trips: DataFrame, n: int = 10) -> DataFrame:

@@ -6,8 +6,8 @@ from meterworks.operators import document_reports as reports
 from meterworks.operators import reconcile, spatial
 from meterworks.operators.document_schema import schema_profile
 from meterworks.operators.documents import id_clashes, ids_after_backfill
-from meterworks.queries.inputs import AIRPORT, FIRST_DAY, documents, trips, zones
-from meterworks.sources.tables import read_table, read_text_table
+from meterworks.queries.inputs import AIRPORT, FIRST_DAY, WHOLE_YEAR, documents, trips, zones
+from meterworks.sources.tables import read_table
 
 # The longitude and latitude of the city's central square.
 _CITY_CENTRE = (-73.9855, 40.7580)
@@ -24,8 +24,8 @@ def document_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_documents_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents per pickup day and in all, which shows where a load stopped."""
-    return reports.pickups_per_day(documents(spark, data_dir))
+    """The documents picked up during the year, per day and in all, which shows where a load stopped."""
+    return reports.pickups_per_day(documents(spark, data_dir), WHOLE_YEAR)
 
 
 def documents_by_local_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def document_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the collection and the types it takes."""
-    return schema_profile(read_text_table(spark, data_dir, "trip_docs"))
+    return schema_profile(documents(spark, data_dir))
 
 
 def trip_id_clashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ SELECT count(pickup) AS n_dates, min(pickup) AS range_start, max(pickup) + INTER
 COUNT_DOCUMENTS_BY_DAY = f"""
 WITH {DOCUMENTS}
 SELECT pickup::DATE AS pickup_date, count(*) AS n_docs
-FROM docs WHERE pickup IS NOT NULL GROUP BY ROLLUP (pickup_date) HAVING n_docs > 0"""
+FROM docs WHERE year(pickup) = 2019 GROUP BY ROLLUP (pickup_date)"""
 
 DOCUMENTS_BY_LOCAL_MONTH = f"""
 WITH {DOCUMENTS},

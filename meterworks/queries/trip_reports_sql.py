@@ -8,7 +8,7 @@ WITH {JUDGED_TRIPS}
 SELECT * EXCLUDE (pickup, dropoff, broken) REPLACE (pickup AS tpep_pickup_datetime, dropoff AS tpep_dropoff_datetime)
 FROM judged"""
 
-COUNT_TRIPS = "SELECT year, month, count(*) AS n_rows FROM trips_raw GROUP BY ROLLUP (year, month) HAVING n_rows > 0"
+COUNT_TRIPS = "SELECT year, month, count(*) AS n_rows FROM trips_raw GROUP BY ROLLUP (year, month)"
 
 AVG_TOTAL_BY_PASSENGERS = """
 SELECT passenger_count, mean(total_amount) AS avg_total_amount FROM trips_raw WHERE year = '2019' GROUP BY ALL"""
