@@ -49,28 +49,37 @@ def fill_trip_id(during: TimeRange = times.CALENDAR) -> Edit:
     return Edit(TRIP_ID, trip_id(**identity()).cast("variant"), lacks_id)
 
 
-def backfill_report(before: DataFrame, after: DataFrame, during: TimeRange) -> DataFrame:
-    """Per month of a range and in ``total``: documents, fields missing before a backfill, and fields filled."""
+def derived_field_gaps(documents: DataFrame, during: TimeRange, *groups: Column) -> DataFrame:
+    """Per pickup ``month`` within a range: its documents, how many lack each derived field, and its ``last`` pickup."""
+    month = times.month_text(F.col("pickup_time")).alias("month")
+    counts = named(
+        n_docs="count(*)",
+        no_bucket=F.count_if(variants.is_missing(DOC, TIME_BUCKET)),
+        no_id=F.count_if(variants.is_missing(DOC, TRIP_ID)),
+        last="unix_micros(max(pickup_time))",
+    )
+    return documents.where(during.holds(F.col("pickup_time"))).groupBy(month, *groups).agg(*counts)
 
-    def gaps(documents: DataFrame, *names: str) -> DataFrame:
-        dated = documents.where(during.holds(F.col("pickup_time")))
-        lacking = (F.count_if(variants.is_missing(DOC, path)) for path in (TIME_BUCKET, TRIP_ID))
-        return dated.groupBy(times.month_text(F.col("pickup_time"))).agg(F.count("*"), *lacking).toDF("month", *names)
 
+def backfill_report(before: DataFrame, after: DataFrame, during: TimeRange) -> DataFrame:
+    """Per month of a range and in ``total``: documents, fields missing before a backfill, and fields filled.
+
+    Both sides are :func:`derived_field_gaps`. Months that had no gaps may be left out of ``after``.
+    """
     first, last = times.utc_month(times.instant(during.start)), times.utc_month(times.instant(during.end - 1))
     starts = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("start")
     months = stacked(
         generated(before.sparkSession, starts).selectExpr("left(start, 7) AS month"),
-        gaps(before, "docs_before", "buckets_before", "ids_before"),
-        gaps(after, "docs_after", "buckets_after", "ids_after"),
+        before,
+        after.selectExpr("month", "no_bucket AS buckets_left", "no_id AS ids_left"),
     )
     counts = named(
         period="nvl(month, 'total')",
-        n_docs=sum_or_zero("docs_before"),
-        bucket_missing=sum_or_zero("buckets_before"),
-        bucket_modified=sum_or_zero("buckets_before") - sum_or_zero("buckets_after"),
-        id_missing=sum_or_zero("ids_before"),
-        id_modified=sum_or_zero("ids_before") - sum_or_zero("ids_after"),
+        n_docs=sum_or_zero("n_docs"),
+        bucket_missing=sum_or_zero("no_bucket"),
+        bucket_modified=sum_or_zero("no_bucket") - sum_or_zero("buckets_left"),
+        id_missing=sum_or_zero("no_id"),
+        id_modified=sum_or_zero("no_id") - sum_or_zero("ids_left"),
     )
     return months.rollup("month").agg(*counts).drop("month")
 

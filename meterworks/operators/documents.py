@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions import variants
 from meterworks.functions.money import amount_text
-from meterworks.functions.times import millisecond_time, utc_text
+from meterworks.functions.times import HOUR, millisecond_time, truncated, utc_text
 from meterworks.operators.frames import computed_once, named
 from meterworks.schemas import DROPOFF, LABEL, PICKUP, ROUTE, TRIP_COLUMNS
 
@@ -27,6 +27,11 @@ NESTED_TRIP_COLUMNS = {
     "fare_amount": "double",
     "meta": "struct<partition: struct<year: string, month: string>>",
 }
+# The same with the fields that a backfill derives.
+DERIVED_TRIP_COLUMNS = NESTED_TRIP_COLUMNS | {
+    "meta": "struct<partition: struct<year: string, month: string>, time_bucket: timestamp>",
+    "trip_id": "string",
+}
 # The trip columns that a document is made from.
 SOURCE_COLUMNS = {name: TRIP_COLUMNS[name] for name in (PICKUP, DROPOFF, *ROUTE, "passenger_count", "fare_amount")}
 
@@ -120,6 +125,12 @@ def trip_id(time: Column, origin: Column, destination: Column, fare: Column) ->
     return F.concat(utc_text(time), F.lit(":"), F.concat_ws(":", *(F.coalesce(text, F.lit("na")) for text in texts)))
 
 
+def with_derived_fields(nested: DataFrame) -> DataFrame:
+    """Nested trips with their hour bucket and trip id, both null without a pickup time."""
+    meta = F.struct("meta.partition", truncated(F.col(PICKUP_TIME), HOUR).alias("time_bucket"))
+    return nested.withColumns({"meta": meta, "trip_id": trip_id(**nested_identity())})
+
+
 def stored_ids(documents: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``trip_id`` of the documents that hold a string id."""
     return fields(documents, "doc_id", trip_id=variants.string_at(DOC, "trip_id")).dropna()

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import MINUTE, truncated, utc_date
@@ -19,7 +19,7 @@ from meterworks.schemas import READING_COLUMNS, READING_KEY
 
 
 class Rollup(ABC):
-    """A mergeable summary whose pieces have ``columns``. If they include ``day``, days never affect each other."""
+    """A mergeable summary whose pieces have ``columns``."""
 
     columns: ClassVar[Mapping[str, str]]
 
@@ -31,6 +31,10 @@ class Rollup(ABC):
     def merged(self, pieces: DataFrame) -> DataFrame:
         """Pieces combined into pieces again, as few as possible."""
 
+    def partition(self) -> Column:
+        """The part of the stored summary that a piece belongs to. Parts never affect each other."""
+        return F.col("day")
+
     def result(self, merged: DataFrame) -> DataFrame:
         """Merged pieces as readers see them."""
         return merged
@@ -82,9 +86,11 @@ def newest_windows(windows: DataFrame, n: int = 10) -> DataFrame:
     return top_rows(windows, [F.desc("window_start"), F.asc("site"), F.asc("line")], n, "recency")
 
 
+@dataclass(frozen=True)
 class DeviceState(Rollup):
     """Each device's newest reading, its number of readings and the time of its last failure."""
 
+    buckets: int = 16
     columns = {
         "device_id": "string",
         "event_ts": "timestamp",
@@ -93,6 +99,9 @@ class DeviceState(Rollup):
         "last_fail_ts": "timestamp",
     }
 
+    def partition(self) -> Column:
+        return F.pmod(F.xxhash64("device_id"), self.buckets)
+
     def pieces(self, readings: DataFrame) -> DataFrame:
         counts = named(n_readings="1L", last_fail_ts="if(status = 'FAIL', event_ts, NULL)")
         return readings.select(*READING_KEY, *READING_COLUMNS, *counts)

@@ -9,7 +9,7 @@ from meterworks.functions.times import utc_date
 from meterworks.operators.frames import broadcast_if_small, named, stacked, sum_or_zero
 from meterworks.operators.keyed import first_per_key
 from meterworks.operators.rules import INVALID_STATUS, SENSOR_RULES, broken_names
-from meterworks.operators.sensors import TIME_FIRST_KEY, first_arrivals, mended_statuses
+from meterworks.operators.sensors import TIME_FIRST_KEY, curated, first_arrivals, mended_statuses, parse_messages
 from meterworks.schemas import LINE_COLUMNS, READING_COLUMNS, READING_KEY
 from meterworks.session import cached, materialize
 from meterworks.sources.csv_files import parse_sensor_lines
@@ -35,6 +35,15 @@ def rescue_misspelt(outputs: SensorOutputs) -> DataFrame:
     return _add_unknown(outputs, first_arrivals(mended_statuses(outputs.quarantine(INVALID_STATUS.name))), "replay")
 
 
+def recover_late(outputs: SensorOutputs, messages: DataFrame) -> DataFrame:
+    """Add the readings of raw messages that the stream dropped as late, and return them.
+
+    A reading is due if the first message for its key is valid. What is lacking is judged from the
+    stored output alone, so the job can be repeated, also after a stop.
+    """
+    return _add_unknown(outputs, curated(parse_messages(messages)), "late")
+
+
 def merge_history(outputs: SensorOutputs, lines: DataFrame, rejects: str) -> DataFrame:
     """Add the valid readings of logger CSV files that the curated output lacks, and report each event date.
 

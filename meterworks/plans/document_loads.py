@@ -1,32 +1,72 @@
 """Jobs that turn trips into stored documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import millisecond_time
-from meterworks.operators.documents import DOC, SOURCE_COLUMNS, nested_trips, parse_documents, with_date_objects
+from meterworks.functions.times import TimeRange, millisecond_time
+from meterworks.operators.document_reports import ids_per_range
+from meterworks.operators.documents import (
+    DERIVED_TRIP_COLUMNS,
+    DOC,
+    PICKUP_TIME,
+    SOURCE_COLUMNS,
+    nested_trips,
+    parse_documents,
+    with_date_objects,
+    with_derived_fields,
+)
+from meterworks.operators.frames import named
 from meterworks.operators.reconcile import trips_not_loaded
 from meterworks.operators.trips import labelled
 from meterworks.plans.landing import readable_rows
 from meterworks.schemas import LABEL_COLUMNS, PICKUP, TRIP_COLUMNS
 from meterworks.session import materialize
-from meterworks.sources.collection import DocumentCollection, read_nested_trips, write_nested_trips
+from meterworks.sources.collection import DocumentCollection, DocumentStore
 from meterworks.sources.filesystem import read_lines
 from meterworks.sources.monthly import read_months
 from meterworks.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
+ID_COUNT_COLUMNS = {"trip_id": "string", "n_docs": "bigint"}
 
-def load_documents(spark: SparkSession, source: str, destination: str, year: int, format: str = "parquet") -> DataFrame:
-    """Store a year of trips as nested documents, replacing earlier loads of its months, and read them back."""
-    write_nested_trips(nested_trips(labelled(read_months(spark, source), year)), destination, format)
-    return read_nested_trips(spark, destination, format)
 
+def load_documents(source: str, store: DocumentStore, year: int) -> DataFrame:
+    """Store a year of trips as nested documents, and read the store back."""
+    store.write(nested_trips(labelled(read_months(store.spark, source), year)))
+    return store.read()
 
-def load_documents_from_files(files: DataFrame, destination: str, rejects: str, format: str = "parquet") -> DataFrame:
+
+def load_documents_from_files(files: DataFrame, store: DocumentStore, rejects: str) -> DataFrame:
     """Like :func:`load_documents`, straight from landed files of any schema. Unreadable ones go to ``rejects``."""
     with readable_rows(files, rejects, SOURCE_COLUMNS) as trips:
-        write_nested_trips(nested_trips(trips), destination, format)
-    return read_nested_trips(files.sparkSession, destination, format)
+        store.write(nested_trips(trips))
+    return store.read()
+
+
+def run_document_flow(
+    source: str, store: DocumentStore, year: int, ranges: Sequence[TimeRange], clashes: str
+) -> DataFrame:
+    """Store a year of trips with hour buckets and trip ids, check the ids, and count the stored pickups per range.
+
+    The fields are derived on the way in, so the store is written once. Ids that several documents of
+    the whole store hold are listed in a table at ``clashes``; nothing is removed.
+    """
+    store = replace(store, columns=DERIVED_TRIP_COLUMNS)
+    store.write(with_derived_fields(nested_trips(labelled(read_months(store.spark, source), year))))
+    held = store.read().groupBy("trip_id", *named(time=PICKUP_TIME, bucket="meta.time_bucket"))
+    held = materialize(held.agg(F.count("*").alias("n_docs")))
+
+    clash_table = VersionedTable(store.spark, clashes, ID_COUNT_COLUMNS)
+    holders = held.where("trip_id IS NOT NULL").groupBy("trip_id").agg(F.sum("n_docs").alias("n_docs"))
+    clash_table.overwrite(holders.where("n_docs > 1"))
+    if not clash_table.is_empty():
+        log.warning("Trip ids are not unique; the clashing ones are listed in %s", clashes)
+    return ids_per_range(held, ranges)
 
 
 def import_json_documents(collection: DocumentCollection, source: str) -> None:

@@ -5,13 +5,13 @@ import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark.errors import PySparkValueError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions import variants
-from meterworks.functions.times import CALENDAR, TimeRange, epoch_micros
+from meterworks.functions.times import CALENDAR, DAY, TimeRange, epoch_micros
 from meterworks.operators import document_edits as edits
-from meterworks.operators.document_reports import pickup_range
 from meterworks.operators.documents import COLLECTION_COLUMNS, DOC, id_clashes, ids_after_backfill, stored_ids
 from meterworks.operators.frames import broadcast_if_small, named
 from meterworks.session import cached, materialize
@@ -47,18 +47,30 @@ def backfill(collection: DocumentCollection, clashes: str, during: TimeRange | N
     The range is discovered unless it is given, and starts on the first of its month either way. Ids
     that several documents hold are listed in a table at ``clashes``; nothing is removed.
     """
+    if during is not None:
+        during = _from_month_start(during)
+    # One row per month tells the range, the partitions to rewrite and the counts for the report.
+    surveyed = collection.read() if during is None else collection.read_months(during)
+    before = edits.derived_field_gaps(surveyed, during or CALENDAR, collection.partition.alias("part")).toArrow()
     if during is None:
-        found = pickup_range(collection.read()).selectExpr("unix_micros(range_start)", "unix_micros(range_end)")
-        during = TimeRange(*found.first())
-    during = TimeRange(epoch_micros(f"{during.months()[0]}-01"), during.end)
-    before = collection.read_months(during)
-    fill_derived_fields(collection, during)
+        if not (lasts := before["last"].to_pylist()):
+            raise PySparkValueError("No document has a date as its pickup time.")
+        during = _from_month_start(TimeRange(min(lasts), max(lasts) + DAY))
+    parts = {month["part"] for month in before.to_pylist() if month["no_bucket"] or month["no_id"]}
+    if parts:
+        changes = [edits.fill_time_bucket(during), edits.fill_trip_id(during)]
+        collection.publish(collection.stage(edits.edited(collection.read_to_rewrite(parts), changes), parts))
 
     clash_table = VersionedTable(collection.spark, clashes, CLASH_COLUMNS)
     clash_table.overwrite(id_clashes(stored_ids(collection.read())))
     if not clash_table.is_empty():
         log.warning("Trip ids are not unique; the clashing ones are listed in %s", clashes)
-    return edits.backfill_report(before, collection.read_months(during), during)
+    after = edits.derived_field_gaps(collection.read(parts), during)
+    return edits.backfill_report(collection.spark.createDataFrame(before), after, during)
+
+
+def _from_month_start(during: TimeRange) -> TimeRange:
+    return TimeRange(epoch_micros(f"{during.months()[0]}-01"), during.end)
 
 
 def repair_times(collection: DocumentCollection, source_zone: str = "UTC") -> DataFrame:

@@ -3,27 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.functions import variants
+from meterworks.functions.times import TimeRange
 from meterworks.operators.document_edits import TIME_BUCKET, TRIP_ID
-from meterworks.operators.documents import DOC, flattened
+from meterworks.operators.documents import DOC, SOURCE_COLUMNS, flattened
 from meterworks.operators.frames import named, stacked
 from meterworks.operators.trips import labelled
 from meterworks.plans import document_loads, document_upkeep
-from meterworks.queries.inputs import AIRPORT, FIRST_DAY, YEAR, documents, landed, stored_collection, trips, zones
+from meterworks.queries.inputs import (
+    AIRPORT,
+    FIRST_DAY,
+    WHOLE_YEAR,
+    YEAR,
+    documents,
+    landed,
+    stored_collection,
+    trips,
+    zones,
+)
+from meterworks.schemas import LABEL
 from meterworks.session import work_folder
+from meterworks.sources.collection import DocumentStore
 from meterworks.sources.lookup_store import ACCESS_PATHS, LookupStore
-from meterworks.sources.tables import read_text_table
+from meterworks.sources.tables import read_text_table, table_path
 
 
 def load_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the year's month folders as nested documents, and return these flattened."""
-    source = landed(spark, data_dir, lambda rows: labelled(rows, YEAR))
-    return flattened(document_loads.load_documents(spark, source, work_folder(spark, "documents"), YEAR))
+    source = landed(spark, data_dir, lambda rows: labelled(rows, YEAR).select(*SOURCE_COLUMNS, *LABEL))
+    return flattened(document_loads.load_documents(source, DocumentStore(spark, work_folder(spark, "documents")), YEAR))
+
+
+def document_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the year's trips with hour buckets and ids, and count them over its first day, first month and whole."""
+    store, source = DocumentStore(spark, work_folder(spark, "documents")), table_path(data_dir, "trips_raw")
+    ranges = [FIRST_DAY, TimeRange.between("2019-01-01", "2019-02-01"), WHOLE_YEAR]
+    return document_loads.run_document_flow(source, store, YEAR, ranges, work_folder(spark, "clashes"))
 
 
 def documents_from_mixed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed files of any schema as nested documents, and return these flattened."""
-    files, folder = read_text_table(spark, data_dir, "trip_files"), work_folder(spark, "documents")
-    return flattened(document_loads.load_documents_from_files(files, f"{folder}/loaded", f"{folder}/unreadable"))
+    files, store = read_text_table(spark, data_dir, "trip_files"), DocumentStore(spark, work_folder(spark, "documents"))
+    return flattened(document_loads.load_documents_from_files(files, store, work_folder(spark, "unreadable")))
 
 
 def merge_documents_by_trip_id(spark: SparkSession, data_dir: str) -> DataFrame:

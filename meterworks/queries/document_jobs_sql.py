@@ -16,6 +16,15 @@ SELECT pickup AS pickup_time, origin AS pickup_location_id, dropoff AS dropoff_t
        passenger_count, fare AS fare_amount, year AS label_year, month AS label_month
 FROM trip_rows WHERE year = '2019'"""
 
+DOCUMENT_STORE_JOB = f"""
+WITH {TRIPS_AS_DOCUMENTS},
+ids AS (SELECT {COMPUTED_ID} AS trip_id, pickup, count(*) AS copies FROM trip_rows WHERE year = '2019' GROUP BY ALL)
+SELECT TIMESTAMP '2019-01-01' AS range_start, range_end, coalesce(sum(copies), 0)::BIGINT AS n_docs,
+       count(DISTINCT date_trunc('hour', pickup)) AS n_buckets, count(trip_id) AS n_ids,
+       count(*) FILTER (copies > 1) AS n_clashing_ids, max(trip_id) AS last_trip_id
+FROM (SELECT unnest(['2019-01-02', '2019-02-01', '2020-01-01'])::TIMESTAMP AS range_end)
+LEFT JOIN ids ON pickup >= '2019-01-01' AND pickup < range_end GROUP BY range_end"""
+
 MERGE_DOCUMENTS_BY_TRIP_ID = f"""
 WITH {DOCUMENTS}, {TRIPS_AS_DOCUMENTS}
 SELECT {COMPUTED_ID} AS trip_id, pickup AS pickup_time, dropoff AS dropoff_time, passenger_count

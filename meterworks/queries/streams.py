@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from meterworks.functions.times import epoch_micros, instant, utc_date
 from meterworks.operators import rollups, sensors
 from meterworks.operators.metrics_log import log_totals, parse_log
-from meterworks.queries.inputs import backlog, event_stream, new_outputs, new_run, trips
-from meterworks.schemas import ARRIVAL, READING_COLUMNS, READING_KEY, TRIP_IDENTITY
+from meterworks.plans.curated_upkeep import recover_late
+from meterworks.queries.inputs import backlog, event_stream, messages, new_outputs, new_run, trips
+from meterworks.schemas import READING_COLUMNS, READING_KEY, TRIP_IDENTITY
 from meterworks.session import work_folder
 from meterworks.sources.filesystem import read_if_present
 from meterworks.sources.sensor_outputs import SensorOutputs
@@ -19,7 +20,6 @@ from meterworks.sources.served_summary import summary_table
 from meterworks.sources.tables import read_table
 from meterworks.streaming import live_tables, sensor_job
 from meterworks.streaming.dedup import NOTHING_LATE, Curation
-from meterworks.streaming.intake import INTAKE_LIMIT, MessageFiles
 from meterworks.streaming.replay import Replay
 from meterworks.streaming.runner import Run, finish, to_files
 
@@ -38,7 +38,17 @@ def _through_files(stream: DataFrame, data_dir: str) -> DataFrame:
 
 def _after_sensor_job(spark: SparkSession, data_dir: str) -> SensorOutputs:
     outputs, run = new_outputs(spark), new_run(spark, data_dir)
-    finish(*sensor_job.start_sensor_job(spark, backlog(spark, data_dir), outputs.root, run, intake_limit=None))
+    finish(sensor_job.start_sensor_job(spark, backlog(spark, data_dir), outputs.root, run, intake_limit=None))
+    return outputs
+
+
+def _after_restart(spark: SparkSession, data_dir: str) -> SensorOutputs:
+    delivery = F.when(F.col("ingest_ts") < instant(epoch_micros(_STOPPED_AT)), "first").otherwise("second")
+    replay = Replay.by(read_table(spark, data_dir, "sensor_messages"), delivery, work_folder(spark, "replay"))
+    source, outputs, run = replay.messages(), new_outputs(spark), new_run(spark, data_dir)
+    for name in ("first", "second"):
+        replay.deliver(name)
+        finish(sensor_job.start_sensor_job(spark, source, outputs.root, run, intake_limit=None))
     return outputs
 
 
@@ -79,27 +89,13 @@ def inspect_stream_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sensor job, stop it, restart it on later messages, and return the curated readings."""
-    delivery = F.when(F.col("ingest_ts") < instant(epoch_micros(_STOPPED_AT)), "first").otherwise("second")
-    replay = Replay.by(read_table(spark, data_dir, "sensor_messages"), delivery, work_folder(spark, "replay"))
-    source, outputs, run = replay.messages(), new_outputs(spark), new_run(spark, data_dir)
-    for name in ("first", "second"):
-        replay.deliver(name)
-        finish(*sensor_job.start_sensor_job(spark, source, outputs.root, run, intake_limit=None))
-    return outputs.curated().select(*READING_KEY, "msg_id", "ingest_ts", "temperature_c")
-
-
-def broker_sensor_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the sensor job at a broker's pace, and return its metrics record for each micro-batch.
-
-    The stored messages stand in for the live topic: they appear after the job has started, in order
-    of arrival and within the intake limit. In production the source is a ``BrokerTopic``.
-    """
-    stored = read_table(spark, data_dir, "sensor_messages")
-    replay = Replay.in_slices(stored, ARRIVAL, INTAKE_LIMIT, work_folder(spark, "replay"))
-    # The intake limit and the lateness limit keep both a micro-batch and the state small.
-    outputs, run = new_outputs(spark), Run(work_folder(spark, "checkpoint"), keep_running=True, state_partitions=1)
-    replay.feed(*sensor_job.start_sensor_job(spark, MessageFiles(replay.inbox), outputs.root, run))
-    return parse_log(outputs.metrics_lines()).select("epoch_id", "n_rows", *sensors.METRIC_REASONS)
+    return _after_restart(spark, data_dir).curated().select(*READING_KEY, "msg_id", "ingest_ts", "temperature_c")
+
+
+def recover_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the valid readings that the restarted job dropped as late to its curated output, and return them."""
+    recovered = recover_late(_after_restart(spark, data_dir), messages(spark, data_dir))
+    return recovered.select(*READING_KEY, *READING_COLUMNS, "msg_id", "ingest_ts", "event_date")
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

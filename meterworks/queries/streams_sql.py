@@ -38,8 +38,10 @@ SENSOR_STREAM_RESTART = f"""
 WITH {CURATED}
 SELECT device_id, event_ts, msg_id, ingest_ts, temperature_c FROM curated
 WHERE ingest_ts < '2025-03-01'
-   OR event_ts > ALL (SELECT event_ts - INTERVAL 10 MINUTE FROM events WHERE is_keyed AND ingest_ts < '2025-03-01'
-                      ORDER BY event_ts DESC LIMIT 1)"""
+   OR event_ts > ALL (SELECT date_trunc('millisecond', event_ts) - INTERVAL 10 MINUTE
+                      FROM events WHERE is_keyed AND ingest_ts < '2025-03-01' ORDER BY event_ts DESC LIMIT 1)"""
+
+RECOVER_LATE_READINGS = f"SELECT * FROM ({SENSOR_STREAM_JOB}) ANTI JOIN ({SENSOR_STREAM_RESTART}) USING (msg_id)"
 
 STREAM_QUARANTINE = f"""
 WITH {EVENTS}, {_QUARANTINE}
@@ -65,7 +67,8 @@ WITH {EVENTS}
 SELECT device_id, event_ts, ingest_ts::DATE AS ingest_date, msg_id FROM events WHERE is_keyed
 QUALIFY row_number() OVER {BY_ARRIVAL} = 1 AND coalesce(
     event_ts + INTERVAL 10 MINUTE
-        > max(event_ts) OVER (ORDER BY ingest_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+        > max(date_trunc('millisecond', event_ts))
+          OVER (ORDER BY ingest_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
     true)"""
 
 STREAM_CURATE_VALID_FIRST = f"""

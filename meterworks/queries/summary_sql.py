@@ -22,6 +22,20 @@ SELECT * FROM fresh UNION ALL SELECT * FROM summary_served ANTI JOIN fresh USING
 LOAD_SUMMARY_DATABASE = f"""
 SELECT * REPLACE (if(passenger_count = -1, NULL, passenger_count) AS passenger_count) FROM ({LOAD_MONTHLY_SUMMARY})"""
 
+GATED_DATABASE_LOAD = f"""
+WITH fresh AS ({MONTHLY_SUMMARY}),
+judged AS (
+    SELECT *, len(list_filter([month NOT BETWEEN 1 AND 12, n_trips < 0, avg_total_amount NOT BETWEEN 0 AND 1000,
+                               passenger_count != floor(passenger_count), passenger_count < -1], lambda b: b)) AS broken
+    FROM (SELECT *, n_trips AS loaded FROM fresh
+          UNION ALL SELECT *, 0 FROM summary_served ANTI JOIN fresh USING (year, month, passenger_count)))
+SELECT run_name, year, month, count(broken) AS n_rows, sum(n_trips)::BIGINT AS trips,
+       coalesce(sum(loaded), 0)::BIGINT AS source_trips, coalesce(sum(broken), 0)::BIGINT AS violations,
+       violations = 0 AS passed
+FROM (VALUES ('served'), ('sound')) AS runs(run_name)
+LEFT JOIN judged ON run_name = 'served' OR loaded > 0 OR broken = 0
+GROUP BY GROUPING SETS ((run_name, year, month), (run_name)) HAVING grouping(year) = 1 OR n_rows > 0"""
+
 REFRESH_SUMMARY_AFTER_RESEND = f"""
 WITH earlier AS ({MONTHLY_SUMMARY}), resent AS ({summary_of("trips_resent WHERE year = '2019'")})
 SELECT resent.*,

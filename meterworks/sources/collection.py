@@ -1,20 +1,24 @@
 """Stored trip documents: freshly loaded months, and the editable collection."""
 
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions import times
 from meterworks.functions.times import TimeRange
-from meterworks.functions.variants import DATE_KEY
-from meterworks.operators.documents import COLLECTION_COLUMNS, ENDS, NESTED_TRIP_COLUMNS, with_date_objects
+from meterworks.functions.variants import DATE_KEY, date_object
+from meterworks.operators.documents import COLLECTION_COLUMNS, NESTED_TRIP_COLUMNS
 from meterworks.operators.frames import spread_if_small
 from meterworks.schemas import LABEL, LABEL_COLUMNS, ddl
-from meterworks.session import session_settings
+from meterworks.session import materialize, session_settings
 from meterworks.sources.filesystem import replace_partitions
 from meterworks.sources.versioned import Version, VersionedTable
 
+FILE_FORMATS = ("parquet", "orc", "json")
+
 # Documents are mostly rewritten whole, and splitting them into typed columns doubles the cost of that.
 WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
 
@@ -23,37 +27,54 @@ _UNDATED = "undated"
 _ONE_TASK_BYTES = 128 << 20
 
 
-def write_nested_trips(nested: DataFrame, destination: str, format: str = "parquet") -> None:
-    """Store nested trips as ``parquet``, ``orc`` or ``json``, replacing earlier loads of their months.
+@dataclass(frozen=True)
+class DocumentStore:
+    """Where nested trips with ``columns`` are kept: in month folders under ``path``, or behind a connector.
 
-    JSON keeps null fields and writes dates as objects, which document databases import as dates.
+    The file formats are ``parquet``, ``orc`` and ``json``. Any other ``format`` names an installed
+    connector, such as ``mongodb``, which ``options`` point at a collection.
     """
-    if format != "json":
-        replace_partitions(nested, destination, *LABEL, format=format)
-        return
-    keep_nulls = {"ignoreNullFields": "false"}
-    whole = F.struct(*NESTED_TRIP_COLUMNS)
-    line = F.when(F.isnull("meta"), F.to_json(whole.dropFields("meta"), keep_nulls)).otherwise(
-        F.to_json(whole, keep_nulls)
-    )
-    replace_partitions(with_date_objects(nested).select(line, *LABEL), destination, *LABEL, format="text")
-
 
-def send_nested_trips(nested: DataFrame, connector: str, options: Mapping[str, str]) -> None:
-    """Append nested trips, in no particular order, through an installed connector such as ``mongodb``.
+    spark: SparkSession
+    path: str | None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=NESTED_TRIP_COLUMNS.copy)
 
-    Sending a month again adds it again, because a connector has no folders to replace.
-    """
-    nested.select(*NESTED_TRIP_COLUMNS).write.save(format=connector, mode="append", **options)
+    def write(self, nested: DataFrame) -> None:
+        """Store nested trips so that doing it again doubles nothing.
 
-
-def read_nested_trips(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """What :func:`write_nested_trips` stored."""
-    schema = ddl(NESTED_TRIP_COLUMNS | LABEL_COLUMNS)
-    if format != "json":
-        return spark.read.load(path, format, schema)
-    stored = spark.read.json(path, schema.replace("timestamp", f"struct<`{DATE_KEY}`: timestamp>"))
-    return stored.withColumns({end: F.col(end).withField("time", F.col(end)["time"][DATE_KEY]) for end in ENDS})
+        Files replace earlier loads of their months. A connector is sent only the documents, and the
+        copies of them, that it lacks. JSON keeps null fields and writes dates as objects, which
+        document databases import as dates.
+        """
+        if self.format not in FILE_FORMATS:
+            lacking = materialize(nested.select(*self.columns).exceptAll(self.read()))
+            lacking.write.options(**self.options).save(self.path, self.format, "append")
+        elif self.format == "json":
+            whole, keep_nulls = F.struct(*self.columns), {"ignoreNullFields": "false"}
+            line = F.when(F.isnull("meta"), F.to_json(whole.dropFields("meta"), keep_nulls))
+            dated = self._with_times(nested, date_object)
+            lines = dated.select(line.otherwise(F.to_json(whole, keep_nulls)), *LABEL)
+            replace_partitions(lines, self.path, *LABEL, format="text", **self.options)
+        else:
+            replace_partitions(nested, self.path, *LABEL, format=self.format, **self.options)
+
+    def read(self) -> DataFrame:
+        """The stored documents."""
+        if self.format not in FILE_FORMATS:
+            return self.spark.read.options(**self.options).load(self.path, self.format, ddl(self.columns))
+        schema = ddl({**self.columns, **LABEL_COLUMNS})
+        if self.format != "json":
+            return self.spark.read.load(self.path, self.format, schema)
+        stored = self.spark.read.json(self.path, schema.replace("timestamp", f"struct<`{DATE_KEY}`: timestamp>"))
+        return self._with_times(stored, lambda date: date[DATE_KEY])
+
+    def _with_times(self, rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
+        for name, kind in self.columns.items():
+            for member in re.findall(r"(\w+): timestamp", kind):
+                rows = rows.withColumn(name, F.col(name).withField(member, convert(F.col(name)[member])))
+        return rows
 
 
 class DocumentCollection(VersionedTable):

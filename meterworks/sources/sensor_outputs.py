@@ -1,17 +1,18 @@
 """The three outputs of the sensor job, as batch jobs read and extend them."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import utc_date
 from meterworks.operators.frames import generated, named, stacked, sum_or_zero, top_rows
-from meterworks.operators.sensors import REASONS
+from meterworks.operators.sensors import REASONS, TIME_FIRST_KEY
 from meterworks.schemas import ARRIVAL, EVENT_COLUMNS, LINE_COLUMNS, ddl
 from meterworks.sources.filesystem import Location, no_rows, read_if_present, read_lines, replace_partitions
 
-# ``origin`` tells which job added a reading: "stream", "replay" or "csv".
+# ``origin`` tells which job added a reading: "stream", "late", "replay" or "csv".
 CURATED_COLUMNS = EVENT_COLUMNS | {"origin": "string", "event_date": "date", "batch": "string"}
 QUARANTINE_COLUMNS = EVENT_COLUMNS | {"reason": "string", "quarantine_date": "date", "batch": "string"}
 
@@ -33,8 +34,21 @@ def append_readings(readings: DataFrame, path: str, batch: Column | str, origin:
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """A curated output, or no rows if it does not exist yet."""
-    return read_if_present(spark, path, ddl(CURATED_COLUMNS))
+    """A curated output with one row per key, or no rows if it does not exist yet.
+
+    The stream does not know the keys that batch jobs add, and may curate one of them later. Its row
+    then wins. Only the dates that hold a batch of such a job are compared.
+    """
+    rows = read_if_present(spark, path, ddl(CURATED_COLUMNS))
+    # The batches of a stream are named by numbers, and those of batch jobs by words.
+    added = Location(spark, path).matches("event_date=*/batch=[a-z]*")
+    if not added:
+        return rows
+    dates = sorted({unquote(folder.split("/")[-2]).removeprefix("event_date=") for folder in added})
+    contested, streamed = F.col("event_date").isin([F.lit(date).cast("date") for date in dates]), "origin = 'stream'"
+    standing = rows.where(contested).where(f"NOT {streamed}")
+    standing = standing.join(rows.where(contested).where(streamed), list(TIME_FIRST_KEY), "left_anti")
+    return rows.where(~contested | F.expr(streamed)).unionByName(standing)
 
 
 @dataclass(frozen=True)

@@ -52,7 +52,7 @@ class VersionedTable:
         self.spark = spark
         self.columns = columns
         self._is_partitioned = partition is not None
-        self._partition = F.lit(_ONLY_PARTITION) if partition is None else partition.cast("string")
+        self.partition = F.lit(_ONLY_PARTITION) if partition is None else partition.cast("string")
         self._cluster = {f"cluster_{number}": column for number, column in enumerate(cluster)}
         self._root = Location(spark, root)
         self._known = Version()
@@ -90,13 +90,13 @@ class VersionedTable:
         stored = set(self.current().folders)
         if not stored or not self._is_partitioned:
             return stored
-        return stored & {name for (name,) in rows.select(self._partition).distinct().collect()}
+        return stored & {name for (name,) in rows.select(self.partition).distinct().collect()}
 
     def stage(self, rows: DataFrame, replacing: Collection[str] = ()) -> Version:
         """Write the version that has ``rows`` in place of the partitions ``replacing``, unpublished."""
         base, change = self.current(), uuid.uuid4().hex
         written = self._root / f"data/{change}"
-        placed = rows.selectExpr(*self.columns).withColumns({"part": self._partition, **self._cluster})
+        placed = rows.selectExpr(*self.columns).withColumns({"part": self.partition, **self._cluster})
         together = ("part", *self._cluster) if self._is_partitioned else ()
         placed.hint("rebalance", *together).drop(*self._cluster).write.partitionBy("part").parquet(written.path)
         folders = {name: list(kept) for name, kept in base.folders.items() if name not in replacing}

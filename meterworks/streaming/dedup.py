@@ -1,4 +1,8 @@
-"""Deduplication of the sensor stream."""
+"""Deduplication of the sensor stream, with nothing but keys in its state.
+
+The stream decides which keys are new, and each micro-batch then picks the first arrival of those.
+``dropDuplicates`` alone would keep an arbitrary copy, and would shuffle every copy of a hot key to one task.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import MILLISECOND, instant
-from meterworks.operators.frames import named
-from meterworks.operators.rules import SENSOR_RULES, Rule
+from meterworks.operators.frames import named, stacked
+from meterworks.operators.rules import SENSOR_RULES, Rule, passes
 from meterworks.operators.sensors import TIME_FIRST_KEY, keyed, valid
 from meterworks.schemas import ARRIVAL
 
@@ -16,25 +20,25 @@ from meterworks.schemas import ARRIVAL
 LATENESS = "10 minutes"
 
 
-def new_events(events: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
-    """The first arrival of each device and time, emitted once, for a query in update mode.
-
-    ``dropDuplicates`` would keep an arbitrary copy among those of one micro-batch, and would shuffle
-    every copy of a hot key to one task. An aggregation keeps the first and combines copies early. It
-    reports a key again whenever a copy turns up, so a key is new if all its copies share one batch.
+def _new_keys(events: DataFrame, lateness: str | None) -> DataFrame:
+    """Each device and time once, in the micro-batch that first has it, for a query in update mode.
 
-    With a ``lateness`` of None nothing is dropped and no key is forgotten, which suits a finite replay.
+    An aggregation reports a key again whenever a copy turns up, so a key is new if all its copies share one batch.
     """
-    values = [*ARRIVAL, *(name for name in events.columns if name not in (*TIME_FIRST_KEY, *ARRIVAL))]
     # In a stream this is the time of the micro-batch, which a replay of the batch keeps.
-    stamped = keyed(events).withColumn("batch_ts", F.current_timestamp())
+    stamped = keyed(events).select(*TIME_FIRST_KEY, F.current_timestamp().alias("batch_ts"))
     key = list(TIME_FIRST_KEY)
     if lateness is not None:
         # The watermark starts at 1970, where it would take a reset clock for late in the very first batch.
         marked = stamped.withColumn("mark_ts", F.greatest("event_ts", instant(MILLISECOND)))
         stamped, key = marked.withWatermark("mark_ts", lateness), [*key, "mark_ts"]
-    seen = stamped.groupBy(*key).agg(*named(first=F.min(F.struct(*values)), is_new="min(batch_ts) = max(batch_ts)"))
-    return seen.where("is_new").select(*TIME_FIRST_KEY, "first.*")
+    seen = stamped.groupBy(*key).agg(*named(is_new_key="min(batch_ts) = max(batch_ts)"))
+    return seen.where("is_new_key").drop("mark_ts")
+
+
+def events_of(batch: DataFrame) -> DataFrame:
+    """All events of a micro-batch of :meth:`Curation.tracked`, late and repeated ones too."""
+    return batch.where("NOT is_new_key").drop("is_new_key")
 
 
 @dataclass(frozen=True)
@@ -42,19 +46,27 @@ class Curation:
     """Which events of a stream become curated readings.
 
     An invalid first copy suppresses the later ones, unless ``validate_first`` sets it aside
-    beforehand. Then it does not count towards lateness either.
+    beforehand. Then it does not count towards lateness either. With a ``lateness`` of None nothing is
+    dropped and no key is forgotten, which suits a finite replay.
     """
 
     lateness: str | None = LATENESS
     validate_first: bool = False
     rules: Sequence[Rule] = SENSOR_RULES
 
-    def new_readings(self, events: DataFrame) -> DataFrame:
-        """The curated readings, each emitted once, for a query in update mode."""
-        events = events.drop("is_corrupt")
+    def tracked(self, events: DataFrame) -> DataFrame:
+        """A stream of all events and, under them, one row for each key that is new and not late."""
+        eligible = valid(events, self.rules) if self.validate_first else events
+        return stacked(events.withColumn("is_new_key", F.lit(False)), _new_keys(eligible, self.lateness))
+
+    def new_readings(self, batch: DataFrame) -> DataFrame:
+        """The readings to curate from one micro-batch of :meth:`tracked`."""
         if self.validate_first:
-            return new_events(valid(events, self.rules), self.lateness)
-        return valid(new_events(events, self.lateness), self.rules)
+            batch = batch.where(F.col("is_new_key") | passes(self.rules))
+        values = F.struct(*ARRIVAL, *batch.drop(*TIME_FIRST_KEY, *ARRIVAL, "is_corrupt", "is_new_key").columns)
+        per_key = named(first=F.min(F.when(~F.col("is_new_key"), values)), is_new="any(is_new_key)")
+        firsts = keyed(batch).groupBy(*TIME_FIRST_KEY).agg(*per_key).where("is_new")
+        return valid(firsts.select(*TIME_FIRST_KEY, "first.*"), self.rules)
 
 
 LIVE = Curation()

@@ -13,6 +13,13 @@ from meterworks.schemas import MESSAGE_COLUMNS, ddl
 INTAKE_LIMIT = 5_000
 
 
+class IntakeLimitExceeded(Exception):
+    """More messages came at once than a micro-batch may take."""
+
+    def __init__(self, what: str, n_messages: int, intake_limit: int):
+        super().__init__(f"{what} has {n_messages} messages, but the intake limit is {intake_limit}. Raise or lift it.")
+
+
 class MessageSource(Protocol):
     """Anything that can be read as a stream of messages."""
 
@@ -47,20 +54,27 @@ def from_broker_records(records: DataFrame) -> DataFrame:
 class MessageFiles:
     """Parquet files of messages that appear under a folder or glob.
 
-    A micro-batch takes whole files, so the intake limit holds if no file has more than
-    ``messages_per_file``. ``batch_bytes``, if known, lets a small batch be parsed on all cores.
+    A micro-batch takes whole files: as many as fit the intake limit if each is as long as the longest
+    that is there at the start, or one if there is none yet. A longer file than the limit is refused.
+    ``batch_bytes``, if known, lets a small batch be parsed on all cores.
     """
 
     path: str
-    messages_per_file: int = INTAKE_LIMIT
     batch_bytes: int = 0
 
     def stream(self, spark: SparkSession, intake_limit: int | None = None) -> DataFrame:
         reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("recursiveFileLookup", True)
         if intake_limit is not None:
-            reader = reader.option("maxFilesPerTrigger", max(1, intake_limit // self.messages_per_file))
+            reader = reader.option("maxFilesPerTrigger", self._files_within(spark, intake_limit))
         return spread_if_small(reader.parquet(self.path), self.batch_bytes, "msg_id")
 
+    def _files_within(self, spark: SparkSession, intake_limit: int) -> int:
+        waiting = spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path, recursiveFileLookup=True)
+        longest = waiting.groupBy("_metadata.file_path").count().orderBy("count", ascending=False).first()
+        if longest and longest["count"] > intake_limit:
+            raise IntakeLimitExceeded(*longest, intake_limit)
+        return intake_limit // longest["count"] if longest else 1
+
 
 def source_at(address: str) -> MessageSource:
     """The topic at ``kafka://SERVERS/TOPIC``, or else the message files at a path."""

@@ -22,7 +22,7 @@ _ACTIVITY_COLUMNS = {"hour_start": "timestamp", "site": "string", "n_messages":
 
 def rollup_table(spark: SparkSession, rollup: Rollup, root: str) -> VersionedTable:
     """The table that holds the merged pieces of a rollup."""
-    return VersionedTable(spark, root, rollup.columns, F.col("day") if "day" in rollup.columns else None)
+    return VersionedTable(spark, root, rollup.columns, rollup.partition())
 
 
 def read_rollup(spark: SparkSession, rollup: Rollup, root: str) -> DataFrame:
@@ -31,15 +31,14 @@ def read_rollup(spark: SparkSession, rollup: Rollup, root: str) -> DataFrame:
 
 
 def start_rollup(events: DataFrame, rollup: Rollup, root: str, run: Run, curation: Curation = LIVE) -> StreamingQuery:
-    """Curate events and merge each micro-batch's new readings into the days of a rollup that they touch."""
+    """Curate events and merge each micro-batch's new readings into the parts of a rollup that they touch."""
     table = rollup_table(events.sparkSession, rollup, root)
 
-    def stage(readings: DataFrame) -> Version:
-        return table.stage_merge(rollup.pieces(readings), lambda stored, new: rollup.merged(stored.unionByName(new)))
+    def stage(batch: DataFrame) -> Version:
+        pieces = rollup.pieces(curation.new_readings(batch))
+        return table.stage_merge(pieces, lambda stored, new: rollup.merged(stored.unionByName(new)))
 
-    # Whatever passes the deduplication is also kept in its state.
-    needed = events.drop("raw_payload")
-    return to_table(curation.new_readings(needed), table, stage, run)
+    return to_table(curation.tracked(events.drop("raw_payload")), table, stage, run)
 
 
 def _start_upserting(changes: DataFrame, table: VersionedTable, key: Sequence[str], run: Run) -> StreamingQuery:

@@ -1,7 +1,5 @@
 """Feeding stored rows to a stream job, to rebuild its outputs or to try it on past data."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,13 +27,6 @@ class Replay:
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(replay._waiting.path)
         return replay
 
-    @classmethod
-    def in_slices(cls, rows: DataFrame, order: Sequence[str], slice_rows: int, folder: str) -> "Replay":
-        """Deliveries of at most ``slice_rows`` rows each, which follow each other in ``order``."""
-        replay = cls(rows.sparkSession, folder)
-        rows.orderBy(*order).write.option("maxRecordsPerFile", slice_rows).parquet(replay._waiting.path)
-        return replay
-
     def messages(self) -> MessageFiles:
         """The inbox as a source of sensor messages that knows how large a waiting delivery is."""
         return MessageFiles(self.inbox, batch_bytes=self._waiting.size() // max(len(self._waiting.names()), 1))

@@ -1,10 +1,11 @@
 """The sensor job: messages in; curated readings, a quarantine and a metrics log out.
 
-Curation is one query, because it has state and drops late events. The quarantine and the log must
-see every message, and share a second query so that they parse it only once.
+The job is one query, so its three outputs always stand at the same micro-batch. Each of them can
+also be kept by a query of its own.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -17,13 +18,14 @@ from meterworks.operators.frames import named
 from meterworks.operators.rules import SENSOR_RULES, Rule
 from meterworks.operators.sensors import is_bad, parse_messages, quality_counts, quarantined, with_event_time_filled
 from meterworks.schemas import EVENT_COLUMNS, ddl
-from meterworks.session import cached
+from meterworks.session import cached, side_by_side
 from meterworks.sources.filesystem import read_if_present
 from meterworks.sources.sensor_outputs import SensorOutputs, append_batch, append_readings
-from meterworks.streaming.dedup import LATENESS, LIVE, Curation, new_events
-from meterworks.streaming.intake import INTAKE_LIMIT, MessageSource
+from meterworks.streaming.dedup import LATENESS, LIVE, Curation, events_of
+from meterworks.streaming.intake import INTAKE_LIMIT, IntakeLimitExceeded, MessageSource
 from meterworks.streaming.runner import Batch, Run, to_handler
 
+_FOLDER_CHARACTERS = 64
 _BY_LINE_FOLDERS = {"site_folder": "string", "line_folder": "string", "event_date": "date"}
 _BY_LINE_COLUMNS = EVENT_COLUMNS | {"time_filled": "boolean", "event_hour": "int", "batch": "string"} | _BY_LINE_FOLDERS
 
@@ -35,44 +37,38 @@ def start_sensor_job(
     run: Run,
     intake_limit: int | None = INTAKE_LIMIT,
     curation: Curation = LIVE,
-) -> list[StreamingQuery]:
-    """Start both queries, with their checkpoints under that of ``run``."""
-    events, outputs = parse_messages(source.stream(spark, intake_limit)), SensorOutputs(spark, output_root)
-    curating = start_curated(events, outputs.curated_path, run.for_output("curated"), curation)
-    try:
-        return [curating, start_audit(events, outputs, run.for_output("audit"), curation.rules)]
-    except Exception:
-        curating.stop()
-        raise
-
-
-def start_curated(events: DataFrame, path: str, run: Run, curation: Curation = LIVE) -> StreamingQuery:
-    """Append the curated readings in one folder per event date."""
-    return _start_appending(curation.new_readings(events), path, run)
+) -> StreamingQuery:
+    """Start the job. A micro-batch above the intake limit stops it before anything of that batch is written."""
+    outputs = SensorOutputs(spark, output_root)
 
+    def write_outputs(batch: Batch) -> None:
+        with cached(batch.rows):
+            audited = replace(batch, rows=events_of(batch.rows))
+            n_messages = audited.rows.count()
+            if intake_limit is not None and n_messages > intake_limit:
+                raise IntakeLimitExceeded(f"Micro-batch {batch.epoch_id}", n_messages, intake_limit)
+            side_by_side(
+                batch.rows.sparkSession,
+                lambda: append_readings(curation.new_readings(batch.rows), outputs.curated_path, batch.name),
+                lambda: _quarantine(audited, outputs.quarantine_path, curation.rules),
+                lambda: _log_metrics(audited, outputs.metrics_path),
+            )
 
-def start_deduplicated(events: DataFrame, path: str, run: Run, lateness: str | None = LATENESS) -> StreamingQuery:
-    """Like :func:`start_curated`, but keep invalid events too, for readers with rules of their own."""
-    return _start_appending(new_events(events, lateness), path, run)
+    return to_handler(curation.tracked(parse_messages(source.stream(spark, intake_limit))), write_outputs, run)
 
 
-def _start_appending(readings: DataFrame, path: str, run: Run) -> StreamingQuery:
-    return to_handler(readings, lambda batch: append_readings(batch.rows, path, batch.name), run)
+def start_curated(events: DataFrame, path: str, run: Run, curation: Curation = LIVE) -> StreamingQuery:
+    """Append the curated readings in one folder per event date."""
 
+    def append(batch: Batch) -> None:
+        append_readings(curation.new_readings(batch.rows), path, batch.name)
 
-def start_audit(
-    events: DataFrame, outputs: SensorOutputs, run: Run, rules: Sequence[Rule] = SENSOR_RULES
-) -> StreamingQuery:
-    """Write the quarantine and the metrics log from one pass over the events."""
+    return to_handler(curation.tracked(events), append, run)
 
-    def audit(batch: Batch) -> None:
-        with cached(batch.rows):
-            _quarantine(batch, outputs.quarantine_path, rules)
-            _log_metrics(batch, outputs.metrics_path)
 
-    # Only bad messages need their payload, so the others are cached without it.
-    payload_if_bad = F.when(is_bad(rules), F.col("raw_payload"))
-    return to_handler(events.withColumn("raw_payload", payload_if_bad), audit, run)
+def start_deduplicated(events: DataFrame, path: str, run: Run, lateness: str | None = LATENESS) -> StreamingQuery:
+    """Like :func:`start_curated`, but keep invalid events too, for readers with rules of their own."""
+    return start_curated(events, path, run, Curation(lateness, rules=()))
 
 
 def start_quarantine(events: DataFrame, path: str, run: Run, rules: Sequence[Rule] = SENSOR_RULES) -> StreamingQuery:
@@ -101,21 +97,25 @@ def start_curated_by_line(events: DataFrame, path: str, run: Run, curation: Cura
 
     def folder_name(text: Column) -> Column:
         # Devices choose these names. One that no file system accepts, or the one that Spark gives the
-        # folder of nulls, must not stop the job.
-        return F.substring(F.regexp_replace(F.url_encode(text), "^_", "%5F"), 1, 64)
+        # folder of nulls, must not stop the job. A digest keeps long names with one beginning apart.
+        escaped = F.regexp_replace(F.url_encode(text), "^_", "%5F")
+        shortened = F.concat(F.substring(escaped, 1, _FOLDER_CHARACTERS), F.lit("~"), F.sha2(text, 256))
+        return F.when(F.length(escaped) <= _FOLDER_CHARACTERS, escaped).otherwise(shortened)
 
     site, line = F.expr("nullif(site, '')"), F.expr("nullif(line, '')")
-    readings = curation.new_readings(with_event_time_filled(events)).withColumns(
-        {
-            "site": site,
-            "line": line,
-            "site_folder": folder_name(site),
-            "line_folder": folder_name(line),
-            "event_date": utc_date(F.col("event_ts")),
-            "event_hour": F.expr(f"int(pmod(unix_micros(event_ts), {DAY}) div {HOUR})"),
-        }
-    )
-    return to_handler(readings, lambda batch: append_batch(batch.rows, path, batch.name, *_BY_LINE_FOLDERS), run)
+    placing = {
+        "site": site,
+        "line": line,
+        "site_folder": folder_name(site),
+        "line_folder": folder_name(line),
+        "event_date": utc_date(F.col("event_ts")),
+        "event_hour": F.expr(f"int(pmod(unix_micros(event_ts), {DAY}) div {HOUR})"),
+    }
+
+    def append(batch: Batch) -> None:
+        append_batch(curation.new_readings(batch.rows).withColumns(placing), path, batch.name, *_BY_LINE_FOLDERS)
+
+    return to_handler(curation.tracked(with_event_time_filled(events)), append, run)
 
 
 def read_curated_by_line(spark: SparkSession, path: str) -> DataFrame:

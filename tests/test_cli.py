@@ -42,6 +42,9 @@ def test_files_are_landed_and_summarised(spark, tmp_path, rows_from):
     assert rows_from("refile-trips --source @raw --destination @refiled") == 1
     assert rows_from("register-warehouse --source @raw") == 1
     assert rows_from("load-summary-database --source @raw --year 2019") == 1
+    assert rows_from("load-database-gated --source @raw --year 2019") == 2
+    ranges = "--ranges 2019-01-01/2019-01-02,2019-01-01/2020-01-01"
+    assert rows_from(f"document-job --source @raw --year 2019 --destination @documents --clashes @ids {ranges}") == 2
     assert rows_from("load-summary --source @raw --target @summary --year 2019") == 1
     assert rows_from("live-summary --source @raw --target @live --checkpoint @checkpoint") == 1
     assert rows_from("apply-summary-loads --source @loads --target @summary --rejects @rejects") == 4
@@ -56,6 +59,7 @@ def test_a_failed_gate_is_an_exit_status(spark, tmp_path, command):
     assert command("gate-delivery --source @delivery --allowance 1") == 0
     assert command("land-year --source @delivery --destination @raw --year 2019") == 0
     assert command("load-summary-gated --source @raw --target @summary --year 2019") == 1
+    assert command("check-database --url jdbc:none:unreachable") == 1
     assert command("screen-trips --source @raw --clean @clean --quarantine @bad") == 0
     assert command("--save-to @result load-summary-gated --source @clean --target @summary --year 2019") == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), [(2019, 1, 1, 10, 1)])
@@ -91,6 +95,7 @@ def test_sensor_messages_are_drained_and_kept_up(spark, tmp_path, rows_from):
 
     assert rows_from("sensor-job --source @inbox --output @out --checkpoint @checkpoint") == 7
     assert rows_from("inspect-outputs --output @out") == 7
+    assert rows_from("recover-late-readings --source @inbox --output @out") == 0
     assert rows_from("replay-quarantine --output @out") == 1
     assert rows_from("land-sensor-csv --source @logger.csv --destination @logged --rejects @malformed") == 1
     assert rows_from("merge-sensor-history --source @logger.csv --output @out --rejects @rejects") == 2

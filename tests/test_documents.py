@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.times import TimeRange
 from meterworks.operators import reconcile
-from meterworks.operators.document_reports import field_presence, pickups_at, pickups_by_local_month
+from meterworks.operators.document_reports import field_presence, pickups_at, pickups_by_local_month, pickups_per_day
 from meterworks.operators.document_schema import schema_profile
-from meterworks.operators.documents import COLLECTION_COLUMNS, flattened, nested_trips
+from meterworks.operators.documents import COLLECTION_COLUMNS, DERIVED_TRIP_COLUMNS, flattened, nested_trips
 from meterworks.plans import document_loads, document_upkeep
-from meterworks.sources.collection import DocumentCollection, send_nested_trips, write_nested_trips
+from meterworks.sources.collection import DocumentCollection, DocumentStore
 from meterworks.sources.lookup_store import LookupStore
 from meterworks.sources.monthly import write_months
 from meterworks.sources.versioned import VersionedTable
@@ -23,11 +23,11 @@ from tests.helpers import (
     data_files,
     document,
     documents_frame,
-    exported,
     frame,
     json_date,
     plan_of,
     point,
+    recorded_plans,
     rows_of,
     trip,
 )
@@ -127,15 +127,16 @@ def test_completing_a_load_twice_inserts_once(spark, stored, tmp_path):
 def test_loaded_documents_read_back_in_every_format(spark, tmp_path, format):
     trips = [trip("2019-01-10 10:05:06.7809", None, fare_amount=None), trip(label="2018-12")]
     write_months(frame(spark, "trips_raw", trips), f"{tmp_path}/trips")
+    store = DocumentStore(spark, f"{tmp_path}/documents", format)
     for _ in range(2):
-        loaded = document_loads.load_documents(spark, f"{tmp_path}/trips", f"{tmp_path}/documents", 2019, format)
+        loaded = document_loads.load_documents(f"{tmp_path}/trips", store, 2019)
         assert_rows(flattened(loaded), [(at("2019-01-10 10:05:06.780"), 132, None, 7, 1, None, "2019", "01")])
 
 
 def test_json_documents_keep_nulls_omit_unknown_provenance_and_can_be_imported(spark, tmp_path):
     times = ("2019-01-10 10:05:06.780", "2019-01-10 10:15")
     trips = frame(spark, "trips_raw", [trip(*times, fare_amount=None), trip(*times, year=None, month=None)])
-    write_nested_trips(nested_trips(trips), f"{tmp_path}/json", "json")
+    DocumentStore(spark, f"{tmp_path}/json", "json").write(nested_trips(trips))
     expected = [document(fare_amount=None), document(meta=ABSENT)]
     assert [json.loads(path.read_text()) for path in sorted(data_files(tmp_path))] == expected
 
@@ -144,10 +145,28 @@ def test_json_documents_keep_nulls_omit_unknown_provenance_and_can_be_imported(s
     assert sorted(contents(collection.read()), key=len, reverse=True) == expected
 
 
-def test_a_connector_gets_documents_appended(spark, tmp_path):
+def test_a_connector_gets_only_the_documents_it_lacks(spark, tmp_path):
+    # Under its full name a built-in source stands in for the connector of a database.
+    store = DocumentStore(spark, None, "org.apache.spark.sql.parquet", {"path": str(tmp_path)})
+    for n_copies in (1, 2, 2):
+        store.write(nested_trips(frame(spark, "trips_raw", [trip()] * n_copies)))
+        assert_rows(store.read().select("pickup.location_id", "meta.partition.month"), [(132, "01")] * n_copies)
+
+
+@pytest.mark.parametrize("format", ["parquet", "json"])
+def test_the_document_flow_stores_derived_fields_and_reports_all_clashes(spark, tmp_path, format):
+    trips = [trip(), trip("2019-01-11"), trip(pickup=None), *[trip("2088-01-01 05:30")] * 2]
+    write_months(frame(spark, "trips_raw", trips), f"{tmp_path}/trips")
+    store = DocumentStore(spark, f"{tmp_path}/documents", format, columns=DERIVED_TRIP_COLUMNS)
+    ranges = [TimeRange.between("2019-01-10 10:00", "2019-01-11"), TimeRange.between("2001-01-01", "2002-01-01")]
     for _ in range(2):
-        send_nested_trips(nested_trips(frame(spark, "trips_raw", [trip()])), "orc", {"path": str(tmp_path)})
-    assert_rows(spark.read.orc(str(tmp_path)).select("pickup.location_id", "meta.partition.month"), [(132, "01")] * 2)
+        counts = document_loads.run_document_flow(f"{tmp_path}/trips", store, 2019, ranges, f"{tmp_path}/clashes")
+        expected = [(0, 0, 0, 0, None), (1, 1, 1, 0, "2019-01-10T10:00:00.000Z:132:7:7")]
+        assert_rows(counts.drop("range_start", "range_end"), expected)
+    buckets = [(at(hour),) for hour in ("2019-01-10 10:00", "2019-01-11", "2088-01-01 05:00", "2088-01-01 05:00")]
+    assert_rows(store.read().select("meta.time_bucket"), [*buckets, (None,)])
+    clashes = VersionedTable(spark, f"{tmp_path}/clashes", document_loads.ID_COUNT_COLUMNS)
+    assert_rows(clashes.read(), [("2088-01-01T05:30:00.000Z:132:7:7", 2)])
 
 
 def test_lookups_push_their_range_to_the_scan_and_fetch_whole_documents(spark, tmp_path):
@@ -175,7 +194,21 @@ def test_the_gap_between_label_and_time_is_explained(spark):
     assert_rows(pickups_by_local_month(documents), [(2019, 1, 1, 2), (2019, 2, 1, 0)])
 
 
-def test_the_schema_profile_is_the_same_for_text_and_for_variants(spark):
-    documents = awkward_tables.documents()
-    as_text = frame(spark, "trip_docs", exported(documents))
-    assert_rows(schema_profile(documents_frame(spark, documents)), schema_profile(as_text))
+def test_the_schema_profile_reaches_any_depth_without_python(spark):
+    deep = 1
+    for _ in range(12):
+        deep = {"d": deep}
+    documents = documents_frame(spark, [deep, {"a": {"b": 1}, "a.b": 2.5}, {"a.b": json_date("2019-01-01")}])
+    with recorded_plans(spark) as plans:
+        profile = schema_profile(documents)
+    nested = [(".".join("d" * depth), "object" if depth < 12 else "number", 1) for depth in range(1, 13)]
+    assert_rows(profile, [*nested, ("a", "object", 1), ("a.b", "number", 1), ("a.b", "date", 1)])
+    assert "Arrow" not in "".join([*plans, plan_of(profile)])
+
+
+def test_a_count_includes_the_start_of_its_range_and_not_the_end(spark):
+    times = ["2019-01-09 23:59:59.999", "2019-01-10", "2019-01-11 23:59:59.999", "2019-01-12"]
+    documents = documents_frame(spark, [document(json_date(time)) for time in times])
+    days = [(at("2019-01-10").date(), 1), (at("2019-01-11").date(), 1), (None, 2)]
+    assert_rows(pickups_per_day(documents, TimeRange.between("2019-01-10", "2019-01-12")), days)
+    assert_rows(pickups_per_day(documents, TimeRange.between("2020-01-01", "2021-01-01")), [(None, 0)])

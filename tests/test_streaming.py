@@ -15,17 +15,16 @@ from meterworks.operators.sensor_audits import active_devices, bad_share_windows
 from meterworks.operators.sensors import curated, parse_messages, readings_of
 from meterworks.operators.summary import summarize
 from meterworks.plans import curated_upkeep
-from meterworks.queries import sensor_reports, streams
+from meterworks.queries import sensor_reports
 from meterworks.queries.sensor_reports_sql import CURATED_DATES
-from meterworks.queries.streams_sql import STREAM_BATCH_METRICS
 from meterworks.schemas import MESSAGE_COLUMNS
 from meterworks.sources.sensor_outputs import SensorOutputs, append_readings, read_readings
 from meterworks.sources.served_summary import summary_table
 from meterworks.sources.versioned import VersionedTable
 from meterworks.streaming import live_tables, sensor_job
 from meterworks.streaming.dedup import NOTHING_LATE, Curation
-from meterworks.streaming.intake import MessageFiles, from_broker_records, source_at
-from meterworks.streaming.runner import Run, finish, to_files, to_handler
+from meterworks.streaming.intake import IntakeLimitExceeded, MessageFiles, from_broker_records, source_at
+from meterworks.streaming.runner import Run, finish, stopping, to_files, to_handler
 from tests import awkward_tables
 from tests.helpers import (
     arrow_table,
@@ -49,7 +48,8 @@ def deliver(tmp_path):
     inbox.mkdir()
 
     def write(*rows):
-        pq.write_table(arrow_table(list(rows), MESSAGE_COLUMNS), inbox / f"{rows[0]['msg_id']}.parquet")
+        pq.write_table(arrow_table(list(rows), MESSAGE_COLUMNS), inbox / "_unfinished")
+        (inbox / "_unfinished").rename(inbox / f"{rows[0]['msg_id']}.parquet")
 
     return write
 
@@ -89,7 +89,7 @@ def forget_last_batch(tmp_path):
 
 def test_the_sensor_job_survives_restarts_and_replays(spark, deliver, source, outputs, run, forget_last_batch):
     def run_job():
-        finish(*sensor_job.start_sensor_job(spark, source, outputs.root, run))
+        finish(sensor_job.start_sensor_job(spark, source, outputs.root, run))
 
     deliver(message(2, payload()), message(1, payload()), message(3, payload(device_id="d2", status="bad")))
     run_job()
@@ -117,7 +117,7 @@ def test_a_wrong_clock_makes_others_late_unless_a_rule_catches_it(deliver, sourc
     curation = Curation(validate_first=True, rules=rules)
     for delivery in (message(1, payload("2035-01-01T00:00:00Z")), message(2, payload(device_id="d2"))):
         deliver(delivery)
-        finish(*sensor_job.start_sensor_job(outputs.spark, source, outputs.root, run, curation=curation))
+        finish(sensor_job.start_sensor_job(outputs.spark, source, outputs.root, run, curation=curation))
     assert_rows(outputs.curated().select("msg_id"), [(kept,)])
     assert_rows(outputs.quarantine().select("reason"), reasons)
 
@@ -207,10 +207,59 @@ def test_a_topic_is_read_from_its_end_within_the_intake_limit(spark):
     assert_rows(from_broker_records(records), [(2 * 2**48 + 7, b"{}", at("1970-01-01"))])
 
 
-def test_paced_intake_covers_every_message_within_the_limit(spark, sample_dir):
-    epochs, *counts = zip(*rows_of(streams.broker_sensor_intake(spark, sample_dir)))
-    assert sorted(epochs) == list(range(len(epochs))) and max(counts[0]) <= 5_000
-    assert [tuple(map(sum, counts))] == rows_of(run_sql(sample_dir, STREAM_BATCH_METRICS))
+def test_no_micro_batch_exceeds_the_intake_limit(spark, deliver, source, outputs, run):
+    for first in range(0, 6, 2):
+        deliver(message(first, payload()), message(first + 1, payload()))
+    finish(sensor_job.start_sensor_job(spark, source, outputs.root, run, intake_limit=5))
+    assert_rows(parse_log(outputs.metrics_lines()).select("n_rows"), [(2,), (4,)])
+
+    running = sensor_job.start_sensor_job(spark, source, outputs.root, replace(run, keep_running=True), intake_limit=5)
+    deliver(*(message(msg_id, payload(device_id="d2")) for msg_id in range(10, 16)))
+    with stopping(running), pytest.raises(StreamingQueryException, match="6 messages, but the intake limit is 5"):
+        running.awaitTermination(120)
+    with pytest.raises(IntakeLimitExceeded, match="10.parquet has 6 messages"):
+        sensor_job.start_sensor_job(spark, source, outputs.root, run, intake_limit=5)
+    assert outputs.curated().count() == 1
+
+    finish(sensor_job.start_sensor_job(spark, source, outputs.root, run, intake_limit=6))
+    assert_rows(outputs.curated().select("msg_id"), [(0,), (10,)])
+
+
+def test_the_mark_is_a_whole_millisecond_and_the_state_holds_only_keys(spark, deliver, events, outputs, run):
+    deliver(message(1, payload("2025-02-26T12:00:00.001500Z")))
+    finish(sensor_job.start_curated(events, outputs.curated_path, run))
+    deliver(message(2, payload("2025-02-26T11:50:00.001000Z")), message(3, payload("2025-02-26T11:50:00.001001Z")))
+    finish(sensor_job.start_curated(events, outputs.curated_path, run))
+    assert_rows(outputs.curated().select("msg_id"), [(1,), (3,)])
+    state = spark.read.load(run.checkpoint, "statestore")
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
+
+
+def test_two_long_site_names_get_two_folders(deliver, events, run, tmp_path):
+    deliver(*(message(number, payload(device_id=f"d{number}", site="x" * 300 + str(number))) for number in (1, 2)))
+    finish(sensor_job.start_curated_by_line(events, f"{tmp_path}/by-line", run))
+    assert len(list((tmp_path / "by-line").glob("site_folder=*"))) == 2
+
+
+def test_a_merged_key_that_the_stream_brings_later_is_curated_once(spark, deliver, events, outputs, run, tmp_path):
+    logged = numbered_lines({"logger.csv": ["d1,2025-02-26 12:00:00,1,,,,", "d2,2025-02-26 12:00:00,2,,,,"]})
+    curated_upkeep.merge_history(outputs, frame(spark, "sensor_csv_lines", logged), f"{tmp_path}/rejects")
+    deliver(message(1, payload()))
+    finish(sensor_job.start_curated(events, outputs.curated_path, run))
+    curated_upkeep.compact(spark, outputs.curated_path, f"{tmp_path}/compacted")
+    for readings in (outputs.curated(), spark.read.parquet(f"{tmp_path}/compacted")):
+        assert_rows(readings.select("device_id", "origin"), [("d1", "stream"), ("d2", "csv")])
+
+
+def test_late_readings_are_recovered_once(spark, deliver, source, events, outputs, run):
+    late = "2025-02-25T08:00:00Z"
+    invalid_first = [message(3, payload(late, "d2", status="bad")), message(4, payload(late, "d2"))]
+    for delivery in ([message(1, payload())], [message(2, payload(late)), *invalid_first]):
+        deliver(*delivery)
+        finish(sensor_job.start_curated(events, outputs.curated_path, run))
+    for recovered in ([(2,)], []):
+        assert_rows(curated_upkeep.recover_late(outputs, spark.read.parquet(source.path)).select("msg_id"), recovered)
+        assert_rows(outputs.curated().select("msg_id"), [(1,), (2,)])
 
 
 def test_absent_outputs_are_empty_but_damaged_ones_raise(outputs, tmp_path):
@@ -226,7 +275,7 @@ def test_absent_outputs_are_empty_but_damaged_ones_raise(outputs, tmp_path):
 
 def test_rescuing_and_merging_twice_adds_once(spark, deliver, source, outputs, run, tmp_path):
     deliver(message(1, payload(status=" warn")), message(2, payload(status="ok")), message(3, payload(device_id="d2")))
-    finish(*sensor_job.start_sensor_job(spark, source, outputs.root, run))
+    finish(sensor_job.start_sensor_job(spark, source, outputs.root, run))
     # The faulty lines are made up for the test.
     logged = ["d2,2025-02-26 12:00:00,1,,,,", "d3,2025-02-25 12:00:00,2,,,,", "d4,2025-02-25 12:00:00,999,,,,", "cut"]
     lines = frame(spark, "sensor_csv_lines", numbered_lines({"logger.csv": logged}))
