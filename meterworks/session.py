@@ -77,14 +77,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    kept = rows.checkpoint()
+    plan = kept._jdf.queryExecution()
+    if plan.analyzed().stats().sizeInBytes() < 2**63:
+        return kept
+    # A checkpoint inherits its size estimate, and joins multiply estimates. In a loop the number gets so
+    # long that planning stalls on it, so one that has become meaningless is dropped.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), kept._jdf.schema(), False), spark)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files and broadcasts of steps that are checkpointed and no longer referred to.
 
-    It finds them through garbage collection, which by default may not come for half an hour.
+    It finds them through garbage collection, which by default may not come for half an hour. Python lets
+    go of its frames up to a second late, so call this one step after the one that is to be dropped.
     """
     gc.collect()
     spark._jvm.System.gc()

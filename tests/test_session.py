@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from meterworks.session import session_settings, shared_folder
+from meterworks.session import materialize, session_settings, shared_folder
 
 
 def session_on(master, checkpoint_dir=None):
@@ -31,3 +31,10 @@ def test_settings_are_restored_after_an_error(spark):
     with pytest.raises(KeyError), session_settings(spark, changes):
         raise KeyError
     assert {key: spark.conf.get(key) for key in changes} == before
+
+
+def test_size_estimates_do_not_grow_through_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**63 and rows.count() == 3
