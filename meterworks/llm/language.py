@@ -13,6 +13,7 @@ from meterworks.llm.training import balanced_sample, summed
 from meterworks.session import side_by_side
 
 UNDETERMINED = "und"
+_HAS_LETTER = r"text RLIKE '\\p{L}'"
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
 # Odd multipliers that hash the three places of an n-gram.
@@ -131,7 +132,7 @@ def fit_languages(
     parts of a sample of whole texts, balanced by language and bounded by ``max_rows`` and
     ``max_bytes``, in which copies count once. A model that had nothing to learn from answers ``und``.
     """
-    labelled = docs.select("text", F.col("lang").alias("label")).where(r"label IS NOT NULL AND text RLIKE '\\p{L}'")
+    labelled = docs.select("text", F.col("lang").alias("label")).where(f"label IS NOT NULL AND {_HAS_LETTER}")
     idf, sample = side_by_side(
         docs.sparkSession,
         lambda: _inverse_document_frequencies(labelled.select("text")),
@@ -167,5 +168,10 @@ def predict_language(model: LanguageModel, text: Column | str = "text") -> Colum
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language is identified with a probability of ``min_score`` (above 0) or more."""
+    """The rows, unchanged, whose language is identified with a probability of ``min_score`` (above 0) or more.
+
+    A model that had nothing to learn from rejects only the texts without a letter.
+    """
+    if model.languages == [UNDETERMINED]:
+        return docs.where(_HAS_LETTER)
     return docs.where(predict_language(model)["score"] >= min_score)

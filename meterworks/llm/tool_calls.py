@@ -61,16 +61,16 @@ def _parsed(text: str | None) -> Any:
     return value
 
 
-def _reference(value: Any) -> str | None:
-    is_reference = isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$ref"), str)
-    return value["$ref"] if is_reference else None
+def _needed_call(value: Any) -> str | None:
+    is_pointer = isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$ref"), str)
+    return value["$ref"] if is_pointer else None
 
 
-def _references(arguments: Any) -> set[str]:
+def _needed_calls(arguments: Any) -> set[str]:
     found, pending = set(), [arguments]
     while pending:
         value = pending.pop()
-        if (call_id := _reference(value)) is not None:
+        if (call_id := _needed_call(value)) is not None:
             found.add(call_id)
         elif isinstance(value, (dict, list)):
             pending.extend(value.values() if isinstance(value, dict) else value)
@@ -85,14 +85,15 @@ def schema_violations(value: Any, schema: Mapping[str, Any] | bool, path: str =
     """
     if schema is False:
         yield f"{path} is not allowed"
-    if isinstance(schema, bool) or _reference(value) is not None:
+    if isinstance(schema, bool) or _needed_call(value) is not None:
         return
     kinds = [schema["type"]] if isinstance(schema.get("type"), str) else schema.get("type", _JSON_TYPES)
+    least, most = schema.get("minimum", -math.inf), schema.get("maximum", math.inf)
     if not any(type(value) in _JSON_TYPES[kind] for kind in kinds):
         yield f"{path} is not of type {' or '.join(kinds)}"
     elif "enum" in schema and canonical_json(value) not in map(canonical_json, schema["enum"]):
         yield f"{path} is not among the allowed values"
-    elif type(value) in (int, float) and not schema.get("minimum", -math.inf) <= value <= schema.get("maximum", math.inf):
+    elif type(value) in (int, float) and not least <= value <= most:
         yield f"{path} is out of range"
     elif isinstance(value, dict):
         yield from (f"{path}.{name} is missing" for name in schema.get("required", ()) if name not in value)
@@ -116,7 +117,7 @@ def _call_message(call: dict, tools: Tools) -> dict:
     return {
         "message": canonical_json({"role": CALL, "id": call["id"], "name": call["name"], "arguments": arguments}),
         "call_id": call["id"],
-        "needs": sorted(_references(arguments)),
+        "needs": sorted(_needed_calls(arguments)),
         "problems": [f"bad_arguments: {what}" for what in violations] if call["name"] in tools else ["unknown_tool"],
     }
 
@@ -186,7 +187,7 @@ def _linked(messages: DataFrame) -> DataFrame:
     needs = identified.select("conv_id", "place", "call_id", F.explode("needs").alias("need"))
     needs = needs.withColumn("link", F.struct("conv_id", F.col("need").alias("call_id"))).join(ledger, "link", "left")
     unmet = needs.where("called IS NULL OR called >= place").select(
-        "conv_id", "place", "call_id", *named(problems="array('unmet_reference: ' || need)")
+        "conv_id", "place", "call_id", *named(problems="array('unmet_dependency: ' || need)")
     )
     return stacked(linked, unmet, messages.where("call_id IS NULL").drop("link", "needs"))
 

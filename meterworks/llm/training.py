@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Labels beyond the most frequent this many are not learned.
@@ -50,7 +50,7 @@ def summed(rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, p
 def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Distinct whole ``text`` values with their ``label``, in a random order that no partitioning changes.
 
-    There are at most ``max_rows`` of them and about ``max_bytes`` at most. Every label gets an equal
+    There are at most ``max_rows`` of them, with at most ``max_bytes`` in all. Every label gets an equal
     part of both bounds, so a rare one is taken whole while a frequent one is thinned out.
     """
     labelled = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "label").where("label IS NOT NULL")
@@ -59,5 +59,7 @@ def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataF
     rate = F.when(F.lit(False), 0.0)
     for label, n_rows, n_bytes in classes:
         rate = rate.when(F.col("label") == label, min(max_rows / n_rows, max_bytes / n_bytes) / len(classes))
-    drawn = labelled.where(F.xxhash64("text") / 2.0**64 + 0.5 < rate).distinct()
-    return drawn.orderBy(F.xxhash64("label", "text")).limit(max_rows)
+    size, order = F.octet_length("text"), F.xxhash64("label", "text")
+    drawn = labelled.where((F.xxhash64("text") / 2.0**64 + 0.5 < rate) & (size <= max_bytes // 2)).distinct()
+    so_far = F.sum(size).over(Window.orderBy(order))
+    return drawn.orderBy(order).limit(max_rows).withColumn("fits", so_far <= max_bytes).where("fits").drop("fits")

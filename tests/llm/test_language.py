@@ -56,6 +56,7 @@ def test_document_frequencies_cover_all_rows_whatever_the_sample(spark):
 def test_nothing_to_learn_from_identifies_nothing(spark):
     model = language.fit_languages(documents(spark, []))
     assert predictions(spark, model, [(1, "word")]) == [("und", 0.0)] and predictions(spark, model, []) == []
+    assert rows_of(language.keep_identified(documents(spark, [(1, "word"), (2, "3")]), model)[["doc_id"]]) == [(1,)]
 
 
 def test_the_penalty_zeroes_features_that_tell_nothing():

@@ -48,8 +48,8 @@ FAULTS = [
     ([calls(call("a", 1)), result("a"), calls(call("a", 2))], ["repeated_call_id"]),
     ([calls(call("a", name="sub")), result("a")], ["unknown_tool"]),
     ([calls(call("a", 10)), result("a")], ["bad_arguments: $.terms[0] is out of range"]),
-    ([calls(call("a", "b")), calls(call("b")), result("a"), result("b")], ["unmet_reference: b"]),
-    ([calls(call("a", "a")), result("a")], ["dependency_cycle", "unmet_reference: a"]),
+    ([calls(call("a", "b")), calls(call("b")), result("a"), result("b")], ["unmet_dependency: b"]),
+    ([calls(call("a", "a")), result("a")], ["dependency_cycle", "unmet_dependency: a"]),
     ([(CALL, '{"id":"a"'), (CALL, None), (CALL, "[" * 100_000)], ["malformed_tool_call"] * 3),
     ([(RESULT, '{"id":"a","content":NaN}'), (RESULT, '{"id":"\\ud800"}'), (RESULT, "")], ["malformed_tool_result"] * 3),
 ]
