@@ -20,7 +20,7 @@ TOKEN_BUDGET = 0.6
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no language that the documents' ``lang`` teaches.
 
-    If no document names a language, nothing can be identified and nothing is kept.
+    If no document names a language, every text with a letter is kept.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
 
