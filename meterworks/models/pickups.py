@@ -23,9 +23,14 @@ _LARGEST_SEASONAL_CHANGE = 0.3
 _PRIOR_PICKUPS = 200
 
 
-def forecast(trips: DataFrame, zones: DataFrame, start: date, end: date) -> DataFrame:
-    """Forecast and actual pickups per zone and day from ``start`` up to ``end``, learned from the time before."""
-    counts = daily_pickups(trips, start - _YEAR - _RECENT, end, "pulocationid")
+def forecast(
+    trips: DataFrame, zones: DataFrame, start: date, end: date, memory: timedelta = _YEAR + _RECENT
+) -> DataFrame:
+    """Forecast and actual pickups per zone and day from ``start`` up to ``end``.
+
+    It learns from the span ``memory`` before the start. The default is the shortest that shows last year's season.
+    """
+    counts = daily_pickups(trips, start - memory, end, "pulocationid")
     counts = materialize(counts.withColumnRenamed("pulocationid", "location_id"))
     day = F.col("pickup_date")
     history = counts.where(day < start).withColumn("weekday", F.weekday(day))

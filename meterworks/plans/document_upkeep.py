@@ -50,8 +50,8 @@ def backfill(collection: DocumentCollection, clashes: str, during: TimeRange | N
     if during is not None:
         during = _from_month_start(during)
     # One row per month tells the range, the partitions to rewrite and the counts for the report.
-    surveyed = collection.read() if during is None else collection.read_months(during)
-    before = edits.derived_field_gaps(surveyed, during or CALENDAR, collection.partition.alias("part")).toArrow()
+    stored = collection.read() if during is None else collection.read_months(during)
+    before = edits.derived_field_gaps(stored, during or CALENDAR, collection.partition.alias("part")).toArrow()
     if during is None:
         if not (lasts := before["last"].to_pylist()):
             raise PySparkValueError("No document has a date as its pickup time.")
