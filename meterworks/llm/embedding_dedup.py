@@ -94,7 +94,8 @@ def _settled_tallies(whole: DataFrame, cells: DataFrame, points: DataFrame) -> D
     )
     links = named(links="gain - if(with_itself, copies, 0)")
     bridges = facing.select("anchor", *named(node="first", links="0L"))
-    return stacked(points.join(broadcast_if_small(gains, cells.count()), "cell").select("node", "anchor", *links), bridges)
+    gaining = points.join(broadcast_if_small(gains, cells.count()), "cell")
+    return stacked(gaining.select("node", "anchor", *links), bridges)
 
 
 def _descend(points: DataFrame, min_cosine: float, cell_rows: int, settle: bool) -> tuple[DataFrame, list[DataFrame]]:

@@ -208,7 +208,7 @@ def sample_pieces(
 
 
 def decode_pieces(vocabulary: Vocabulary, piece_ids: Column | str = "piece_ids") -> Column:
-    """The text of a list of pieces. Control pieces are skipped, a null list or id gives null, and an unknown id fails."""
+    """The text of a list of pieces, without control pieces. A null list or id gives null, and an unknown id fails."""
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:

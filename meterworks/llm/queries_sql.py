@@ -7,7 +7,8 @@ placed AS (
     SELECT *, ((2 * sum(size) OVER (ORDER BY doc_id) - size) * 24 // (2 * sum(size) OVER ()))::INT AS shard FROM sized)
 SELECT *, row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot FROM placed"""
 
-_REACHED = "reached(one, other) AS (FROM links UNION SELECT r.one, l.other FROM reached r JOIN links l ON r.other = l.one)"
+_REACHED = """
+reached(one, other) AS (FROM links UNION SELECT r.one, l.other FROM reached r JOIN links l ON r.other = l.one)"""
 
 EMBEDDING_NEAR_DUPLICATES = f"""
 WITH RECURSIVE usable AS (

@@ -72,5 +72,6 @@ def test_odd_rows_get_a_rate_and_are_repeated_as_planned(spark):
 
 
 def test_copies_average_the_rate(spark):
-    drawn = Counter(rows_of(mixing.with_copies(spark.range(20_000).selectExpr("id AS doc_id", "1.25D AS rate"))[["copies"]]))
+    rated = spark.range(20_000).selectExpr("id AS doc_id", "1.25D AS rate")
+    drawn = Counter(rows_of(mixing.with_copies(rated).select("copies")))
     assert drawn.keys() == {(1,), (2,)} and drawn[(2,)] == pytest.approx(5_000, rel=0.05)

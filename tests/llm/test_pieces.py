@@ -21,7 +21,8 @@ def vocabulary():
 
 
 def test_every_text_decodes_to_itself(spark, vocabulary):
-    chance, splinters = random.Random(1), [*" \t\n\x00▁é😀梦𒀀", "  ", "<s>", "<0x41>", "<unk>", "the", "ing", "\r\n"]
+    chance = random.Random(1)
+    splinters = [*" \t\n\x00▁é😀梦𒀀", "  ", "<s>", "<0x41>", "<unk>", "the", "ing", "\r\n"]
     texts = [*ODD_TEXTS, " " * 100, prose(1, 200_000), *(prose(2, 50, lang) for lang in SYLLABLES)]
     texts += ["".join(chance.choices(splinters, k=chance.randint(1, 12))) for _ in range(300)]
     encoded = pieces.encode_documents(documents(spark, list(enumerate(texts))), vocabulary)
@@ -46,7 +47,8 @@ def test_segmentations_are_drawn_by_their_probability(spark, vocabulary):
         heads = (text[:length] for length in range(1, len(text) + 1) if text[:length] in known)
         return [(known[head], *rest) for head in heads for rest in segmentations(text[len(head) :])] if text else [()]
 
-    weights = {ids: np.exp(0.1 * vocabulary.log_chances[list(ids)].sum()) for ids in segmentations(" an été".encode())}
+    possible = segmentations(" an été".encode())
+    weights = {ids: np.exp(0.1 * vocabulary.log_chances[list(ids)].sum()) for ids in possible}
     docs = spark.createDataFrame(pa.table({"doc_id": range(20_000), "text": ["an été"] * 20_000}))
     drawn = Counter(tuple(ids) for _, _, ids, _ in rows_of(pieces.encode_documents(docs, vocabulary, 0.1), True))
     assert drawn.keys() == weights.keys()

@@ -48,7 +48,8 @@ def test_without_labels_every_text_scores_a_half(spark):
 
 
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
-    rows = [("aa", 0.1, 0), ("aa", 0.3, 1), ("bb", 0.6, 0), ("bb", 0.9, 1), ("bb", 0.95, 0), ("bb", 1.0, 1), ("cc", 0.5, 0)]
+    rows = [("aa", 0.1, 0), ("aa", 0.3, 1), ("cc", 0.5, 0)]
+    rows += [("bb", 0.6, 0), ("bb", 0.9, 1), ("bb", 0.95, 0), ("bb", 1.0, 1)]
     scored = spark.createDataFrame(pa.table(list(map(list, zip(*rows))), ["lang", "score", "label"]))
     assert dict(rows_of(toxicity.best_thresholds(scored))) == pytest.approx({"aa": 0.2, "bb": 0.75}, abs=1e-3)
 
