@@ -16,9 +16,6 @@ from meterworks.session import materialize
 BITS = 64
 # Longer terms weigh no more than this length does, or one link or checksum would decide every bit.
 _HEAVIEST_LENGTH = 10
-_LANE_BITS, _LANE_ONES = 16, 0x0001_0001_0001_0001
-# The weights of 256 terms add up to less than half a lane.
-_RUN_BITS = 8
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -29,23 +26,23 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     this keeps fingerprints comparable between corpora. Votes are added up before any shuffle.
 
     A tied bit is 0, and so is the fingerprint of a null, empty or blank text. Rows with equal keys
-    and text give one row, null keys are kept, and no other column is read.
+    and text give one row, null keys are kept, and no other column is read. The counts are exact
+    for texts of up to 200 MB.
     """
     own = named(**{f"key{number}": F.col(key) for number, key in enumerate(keys)}, version="xxhash64(text)")
     texts = docs.select(*own, "text")
     owner = texts.columns[:-1]
-    terms = texts.select(*owner, F.posexplode_outer(F.split(F.lower("text"), r"\s")).alias("place", "term"))
+    terms = texts.select(*owner, F.explode_outer(F.split(F.lower("text"), r"\s")).alias("term"))
     weights = F.lit([length**2 for length in range(_HEAVIEST_LENGTH + 1)])
     weight = F.get(weights, F.expr(f"least(nvl(length(term), 0), {_HEAVIEST_LENGTH})"))
-    votes = terms.select(*owner, *named(run=f"shiftright(place, {_RUN_BITS})", hash="xxhash64(term)", weight=weight))
-
-    # Each sum counts the votes for four bits at once, in lanes that one run of terms cannot overflow.
-    packed = {f"lanes{low}": f"sum((shiftright(hash, {low}) & {_LANE_ONES}L) * weight)" for low in range(_LANE_BITS)}
-    runs = votes.groupBy(*owner, "run").agg(*named(**packed, weight="sum(weight)"))
-    shifts = range(0, BITS, _LANE_BITS)
-    in_favour = ", ".join(f"sum(shiftright({name}, {by}) & {2**_LANE_BITS - 1})" for by in shifts for name in packed)
-    tallies = runs.groupBy(*owner).agg(*named(in_favour=f"array({in_favour})", total="sum(weight)"))
-    fingerprint = "aggregate(reverse(in_favour), 0L, (bits, votes) -> shiftleft(bits, 1) | bigint(2 * votes > total))"
+    votes = terms.select(*owner, *named(hash="xxhash64(term)", weight=weight))
+
+    # Each sum counts the votes for two bits at once, one in each of its halves.
+    half = BITS // 2
+    sums = ", ".join(f"sum((shiftright(hash, {bit}) & {1 << half | 1}L) * weight)" for bit in reversed(range(half)))
+    tallies = votes.groupBy(*owner).agg(*named(in_favour=f"array({sums})", total="sum(weight)"))
+    high, low = (f"bigint(2 * {count} > total)" for count in (f"shiftright(pair, {half})", f"(pair & {2**half - 1}L)"))
+    fingerprint = f"aggregate(in_favour, 0L, (bits, pair) -> shiftleft(bits, 1) | shiftleft({high}, {half}) | {low})"
     return tallies.select(*owner[:-1], F.expr(fingerprint)).toDF(*keys, "fingerprint")
 
 
