@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.texts import KINDS, MARK, UPPER, Flat, owners_of, spans, text_function
-from meterworks.llm.training import balanced_sample, summed
+from meterworks.llm.training import MAX_CLASSES, balanced_sample, summed
 from meterworks.session import side_by_side
 
 UNDETERMINED = "und"
@@ -124,19 +124,23 @@ def fit_temperature(logits: np.ndarray, labels: list[int]) -> float:
 
 
 def fit_languages(
-    docs: DataFrame, max_rows: int = 4_000, max_bytes: int = 8 << 20, learner: Ftrl = Ftrl()
+    docs: DataFrame,
+    max_rows: int = 4_000,
+    max_bytes: int = 8 << 20,
+    max_languages: int = MAX_CLASSES,
+    learner: Ftrl = Ftrl(),
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the documents that have both a language and a letter.
 
     Document frequencies are counted over all of them. Weights and temperature are fitted on separate
-    parts of a sample of whole texts, balanced by language and bounded by ``max_rows`` and
-    ``max_bytes``, in which copies count once. A model that had nothing to learn from answers ``und``.
+    parts of a sample of whole texts, balanced by language and bounded by ``max_rows``, ``max_bytes`` and
+    ``max_languages``, in which copies count once. A model that had nothing to learn from answers ``und``.
     """
     labelled = docs.select("text", F.col("lang").alias("label")).where(f"label IS NOT NULL AND {_HAS_LETTER}")
     idf, sample = side_by_side(
         docs.sparkSession,
         lambda: _inverse_document_frequencies(labelled.select("text")),
-        lambda: balanced_sample(labelled, max_rows, max_bytes).toArrow(),
+        lambda: balanced_sample(labelled, max_rows, max_bytes, max_languages).toArrow(),
     )
     texts, names = sample["text"].combine_chunks(), sample["label"].to_pylist()
     languages = sorted(set(names)) or [UNDETERMINED]
@@ -162,7 +166,8 @@ def predict_language(model: LanguageModel, text: Column | str = "text") -> Colum
     """A struct of ``lang_pred`` and its probability ``score``, from the whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0. Equal texts get equal answers, and of
-    equally likely languages the first in alphabetical order wins.
+    equally likely languages the first in alphabetical order wins. As a column it leaves other columns
+    alone, answers once for each repeated row, and gives no rows for none.
     """
     return text_function(model.predict, "lang_pred string, score double")(text)
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.llm.training import balanced_sample
+from meterworks.llm.training import MAX_CLASSES, balanced_sample
 from meterworks.operators.frames import broadcast_if_small, named
 from meterworks.session import materialize
 
@@ -46,13 +46,15 @@ def _doubles(values: list[float]) -> str:
     return f"array({', '.join(f'{value!r}D' for value in values)})"
 
 
-def fit_domains(labelled: DataFrame, max_rows: int = 4_000, max_bytes: int = 8 << 20) -> DomainModel:
+def fit_domains(
+    labelled: DataFrame, max_rows: int = 4_000, max_bytes: int = 8 << 20, max_domains: int = MAX_CLASSES
+) -> DomainModel:
     """Learn domains from a table of ``text`` and ``domain``.
 
-    It is fitted on a sample of whole texts, balanced by domain and bounded by ``max_rows`` and
-    ``max_bytes``. Rows without a domain are skipped. With nothing to learn there is one domain, ``unknown``.
+    It is fitted on a sample of whole texts, balanced by domain and bounded by ``max_rows``, ``max_bytes`` and
+    ``max_domains``. Rows without a domain are skipped. With nothing to learn there is one domain, ``unknown``.
     """
-    sample = balanced_sample(labelled.select("text", F.col("domain").alias("label")), max_rows, max_bytes)
+    sample = balanced_sample(labelled.select("text", F.col("domain").alias("label")), max_rows, max_bytes, max_domains)
     counts = materialize(_word_buckets(sample, "label").dropna().groupBy("label", "bucket").count())
     totals = dict(sorted(counts.groupBy("label").sum("count").collect())) or {_UNKNOWN_DOMAIN: 1}
     # The same floor under every domain's word shares keeps a small domain from attracting all rare words.

@@ -150,7 +150,11 @@ def fit_quality(
 
 
 def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
-    """The probability that a whole text is good. A null text scores as an empty one, whose statistics are zero."""
+    """The probability that a text is good, from all of it however long it is.
+
+    A null text scores as an empty one, which has no words. Equal texts score the same. As a column it
+    leaves other columns alone, answers once for each repeated row, and gives no rows for none.
+    """
     return text_function(model.predict, "double")(text)
 
 

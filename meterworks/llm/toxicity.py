@@ -236,7 +236,8 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
 def flag_toxic(docs: DataFrame, model: ToxicityModel, default_threshold: float = 0.7) -> DataFrame:
     """Per row ``doc_id``, ``score``, the ``threshold`` of its ``lang``, and whether it reaches that: ``flagged``.
 
-    A null language, or one without a threshold, gets the default. No other column is read.
+    A null language, or one without a threshold, gets the default. Repeated rows are each judged, no rows
+    give no rows, and no other column is read.
     """
     scored = docs.select("doc_id", "lang", toxicity_score(model).alias("score"))
     judged = scored.join(broadcast_if_small(model.thresholds), "lang", "left").fillna({"threshold": default_threshold})

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Labels beyond the most frequent this many are not learned.
 MAX_CLASSES = 256
 _BLOCKS = 256
 _BLOCK_COLUMNS = "block int, cells binary"
@@ -47,15 +46,15 @@ def summed(rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, p
     return total
 
 
-def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int, max_classes: int = MAX_CLASSES) -> DataFrame:
     """Distinct whole ``text`` values with their ``label``, in a random order that no partitioning changes.
 
-    There are at most ``max_rows`` of them, with at most ``max_bytes`` in all. Every label gets an equal
-    part of both bounds, so a rare one is taken whole while a frequent one is thinned out.
+    There are at most ``max_rows`` of them, with at most ``max_bytes`` in all. Each of the ``max_classes``
+    commonest labels gets an equal part of both, so a rare one is taken whole and a frequent one thinned out.
     """
     labelled = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "label").where("label IS NOT NULL")
     sizes = labelled.groupBy("label").agg(F.count("*").alias("n_rows"), F.sum(F.octet_length("text") + 1))
-    classes = sizes.orderBy(F.desc("n_rows"), "label").limit(MAX_CLASSES).collect()
+    classes = sizes.orderBy(F.desc("n_rows"), "label").limit(max_classes).collect()
     rate = F.when(F.lit(False), 0.0)
     for label, n_rows, n_bytes in classes:
         rate = rate.when(F.col("label") == label, min(max_rows / n_rows, max_bytes / n_bytes) / len(classes))

@@ -49,3 +49,12 @@ def test_no_link_between_different_texts_is_lost(spark, texts):
     found = jaccard.similar_pairs(documents(spark, list(enumerate(texts))))
     assert_rows(found, [(*pair, similarity) for pair, similarity in links.items()])
     assert 0.75 in links.values()
+
+
+def test_an_id_with_two_texts_is_one_document(spark):
+    found = jaccard.near_copy_classes(documents(spark, [(1, numbered(0, 9)), (1, numbered(50, 59)), (2, None)]))
+    assert_rows(found, [(1, 5, 1), (2, 0, 2)])
+
+
+def test_no_rows_give_no_rows(spark):
+    assert rows_of(jaccard.near_copy_classes(documents(spark, []))) == []

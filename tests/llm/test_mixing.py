@@ -75,3 +75,10 @@ def test_copies_average_the_rate(spark):
     rated = spark.range(20_000).selectExpr("id AS doc_id", "1.25D AS rate")
     drawn = Counter(rows_of(mixing.with_copies(rated).select("copies")))
     assert drawn.keys() == {(1,), (2,)} and drawn[(2,)] == pytest.approx(5_000, rel=0.05)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "no domain"), (2, None)]])
+def test_without_labels_there_is_one_domain(spark, rows):
+    docs = documents(spark, rows)
+    plan = mixing.plan_tempered_mix(docs, docs.withColumn("domain", F.col("lang")))
+    assert_rows(plan.select("doc_id", "domain", "rate"), [(doc_id, "unknown", 1.0) for doc_id, _ in rows])
