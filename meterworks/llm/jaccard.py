@@ -11,6 +11,7 @@ Each order therefore gives a filter that loses nothing, and only pairs that pass
 Shingles are compared by 64-bit hashes.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -122,45 +123,58 @@ def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     frequencies = materialize(tokens.groupBy("token").count().where("count > 1"))
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "token"))
     ranked = join_groups(tokens, frequencies, ["token"], "count").select("token", "node", "size", left.alias("left"))
-    return materialize(ranked.where(f"100L * left >= {similarity.percent} * size"))
+    prefixes = materialize(ranked.where(f"100L * left >= {similarity.percent} * size"))
+    return prefixes.withColumn("component", F.col("node"))
 
 
 def _leader_candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """One likely partner for each text: the one with the least before a token that they share."""
-    leader = named(leader="max(struct(left / size, node, size, left))", count="count(*)")
+    """One likely partner for each text, from another ``component``: the one with the least before a shared token."""
+    prefixes = prefixes.select("token", "node", "size", "left", "component")
+    leader = named(leader="max(struct(left / size, node, size, left, component))", count="count(*)")
     leaders = materialize(prefixes.groupBy("token").agg(*leader).where("count > 1"))
-    offers = join_groups(prefixes, leaders, ["token"], "count").where("node != leader.node")
+    offers = join_groups(prefixes, leaders, ["token"], "count").where("component != leader.component")
     offers = offers.where(similarity.allows("least(left, leader.left)", "size", "leader.size"))
     chosen = offers.groupBy("node").agg(F.max("leader")["node"].alias("leader"))
     return chosen.select(*named(source="least(node, leader)", target="greatest(node, leader)")).distinct()
 
 
-def _open_candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The prefix tokens that several components hold. A text is ``minor`` unless its component is the commonest."""
+    shares = prefixes.groupBy("token", "component").count()
+    contents = named(count="sum(count)", n_major="max(count)", major="max_by(component, count)")
+    tokens = materialize(shares.groupBy("token").agg(*contents).where("n_major < count"))
+    entries = join_groups(prefixes, tokens, ["token"], "count")
+    return materialize(entries.withColumn("minor", F.expr("component != major")).drop("major"))
+
+
+def _open_candidates(contested: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs that could link and whose ``component`` still differs.
 
-    Texts of the component that is commonest under a token meet only the others there, so a large
-    group of near copies is not paired with itself. The smaller set of a pair must have enough tokens
-    left to match a set of its own size, which keeps shared templates out.
+    Every pair has a minor text, so a large group of near copies is neither paired with itself nor
+    copied: it is dealt out in tiles, which the minor texts visit. The smaller set of a pair must have
+    enough tokens left to match a set of its own size, which keeps shared templates out.
     """
-    shares = prefixes.groupBy("token", "component").count()
-    contents = named(major="max_by(component, struct(count, component))", count="sum(count)", parties="count(*)")
-    contested = materialize(shares.groupBy("token").agg(*contents).where("parties > 1"))
-    entries = join_groups(prefixes, contested, ["token"], "count")
-    entries = materialize(entries.withColumn("n_tiles", F.ceil(F.col("count") / _TILE_ROWS)))
+    entries = contested.withColumn("may_be_smaller", similarity.allows("left", "size", "size"))
     entry = "struct(size, node, left, component)"
-    smaller = entries.where(similarity.allows("left", "size", "size")).select(
-        "token", *named(one=entry, for_minors="component = major", tile="explode(sequence(0, n_tiles - 1))")
+    smaller = f"struct(true AS visitor_is_smaller, ceil(count / {_TILE_ROWS}) AS n_tiles)"
+    larger = f"struct(false AS visitor_is_smaller, ceil(n_major / {_TILE_ROWS}) AS n_tiles)"
+    either = f"array({smaller}, {larger})"
+    visitors = entries.where("minor").selectExpr(
+        "token", f"{entry} AS one", f"inline(if(may_be_smaller, {either}, array({larger})))"
+    )
+    hosts = entries.selectExpr(
+        "token", f"{entry} AS other", f"inline(if(may_be_smaller AND NOT minor, {either}, array({smaller})))"
     )
-    sides = "explode(if(component = major, array(false), array(false, true)))"
-    larger = entries.select("token", *named(other=entry, for_minors=sides, tile="pmod(xxhash64(node), n_tiles)"))
-    met = smaller.join(larger, ["token", "for_minors", "tile"])
-    met = met.where("one < other AND one.component != other.component")
+    met = visitors.withColumn("tile", F.expr("explode(sequence(0, n_tiles - 1))")).join(
+        hosts.withColumn("tile", F.expr("pmod(xxhash64(other.node), n_tiles)")), ["token", "visitor_is_smaller", "tile"]
+    )
+    met = met.where("(one < other) = visitor_is_smaller AND one.component != other.component")
     met = met.where(similarity.allows("least(one.left, other.left)", "one.size", "other.size"))
     return met.select(*named(source="least(one.node, other.node)", target="greatest(one.node, other.node)")).distinct()
 
 
 def _rotated_prefix(tokens: str, size: str, order: int, similarity: Similarity) -> str:
-    """The prefix of ascending tokens in the order that starts part of the way round the circle of hashes."""
+    """The prefix of ascending tokens in the order that starts part of the way around the circle of hashes."""
     start = (2 * order + 1) * 2**63 // similarity.orders - 2**63
     length = f"int({size} - ({similarity.percent} * {size} + 99) div 100 + 1)"
     return f"slice(concat({tokens}, {tokens}), size(filter({tokens}, token -> token < {start}L)) + 1, {length})"
@@ -185,46 +199,57 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return pairs.where(similarity.allows("overlap", "size", "other_size")).drop("ours", "theirs")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    components = materialize(connected_components(links))
-    release_scratch(links.sparkSession)
-    return components
-
-
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(broadcast_if_small(components), "node", "left")
+    joined = rows.drop("component").join(broadcast_if_small(components), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component`` of every linked ``node``.
+
+    Each text is verified against one likely partner, which joins up most groups. That is repeated
+    while it halves a large number of open meetings. Then all that are left are verified.
+    """
+
+    def joined_up(candidates: DataFrame, *known: DataFrame) -> DataFrame:
+        links = stacked(_verified(candidates, sets, similarity), *(stars.toDF("source", "target") for stars in known))
+        found = materialize(connected_components(links))
+        release_scratch(sets.sparkSession)
+        return found
+
+    prefixes = _rare_prefixes(sets, similarity)
+    components, before = joined_up(_leader_candidates(prefixes, similarity)), math.inf
+    while True:
+        contested = _contested(_with_component(prefixes, components))
+        n_entries, n_meetings = contested.selectExpr("count(*)", "nvl(sum(if(minor, count, 0D)), 0)").first()
+        if not _TILE_ROWS * n_entries < n_meetings <= before / 2:
+            return joined_up(_open_candidates(contested, similarity), components)
+        components, before = joined_up(_leader_candidates(contested, similarity), components), n_meetings
+
+
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between two different texts: their least ids ``source`` and ``target``, and their ``jaccard``.
 
     The result grows with the square of a group of near copies; :func:`near_copy_classes` does not.
     """
     sets = _contenders(docs, similarity)[2]
-    prefixes = _rare_prefixes(sets, similarity).withColumn("component", F.col("node"))
-    links = _verified(_open_candidates(prefixes, similarity), sets, similarity)
+    prefixes = _rare_prefixes(sets, similarity)
+    links = _verified(_open_candidates(_contested(prefixes), similarity), sets, similarity)
     return links.select("source", "target", *named(jaccard="overlap / (size + other_size - overlap)"))
 
 
 def near_copy_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per ``doc_id`` its ``n_shingles`` and the least id that links lead to, ``component_id``.
 
-    Equal texts are reduced to one first. Each text is then verified against one likely partner, which
-    joins up most groups. After that every remaining candidate between different components is verified,
-    so the components are exact. A similarity exactly on the threshold links.
+    The components are exact, and a similarity exactly on the threshold links. Equal texts are reduced
+    to one first, and pairs that are already connected are never formed.
 
     Rows without an id are left out. Rows that repeat an id count as one, with the text whose hash is
     least. No rows give no rows, and no column but ``doc_id`` and ``text`` is read.
     """
     members, classes, sets = _contenders(docs, similarity)
-    prefixes = _rare_prefixes(sets, similarity)
-    components = _components(_verified(_leader_candidates(prefixes, similarity), sets, similarity))
-    bridges = _verified(_open_candidates(_with_component(prefixes, components), similarity), sets, similarity)
-    components = _components(stacked(components.toDF("source", "target"), bridges))
-
     sized = classes.join(sets.select("node", F.col("size").alias("counted")), "node", "left")
-    groups = _with_component(sized, components).select(
+    groups = _with_component(sized, _components(sets, similarity)).select(
         "digest", "copies", "component", *named(n_shingles="nvl(size, counted)")
     )
     return join_groups(members, materialize(groups), ["digest"], "copies").select(
