@@ -88,11 +88,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), kept._jdf.schema(), False), spark)
 
 
+def materialize_large(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, and have Spark drop the step's shuffle files as soon as it is done.
+
+    This changes a setting of the session meanwhile, so it is not for steps that run side by side.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        # A frame reads the setting when it is made.
+        return materialize(rows.select("*"))
+
+
 def release_scratch(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files and broadcasts of steps that are checkpointed and no longer referred to.
+    """Let Spark drop the broadcasts, plans and checkpoints of earlier steps that nothing refers to any more.
 
-    It finds them through garbage collection, which by default may not come for half an hour. Python lets
-    go of its frames up to a second late, so call this one step after the one that is to be dropped.
+    It finds them through garbage collection, which by default may not come for half an hour.
     """
     gc.collect()
     spark._jvm.System.gc()
