@@ -24,7 +24,7 @@ from meterworks.llm.hot_keys import join_groups, join_salted
 from meterworks.llm.texts import Flat, list_array, mix, offsets_of, places_of, text_function, utf8_of
 from meterworks.operators.frames import broadcast_if_small, named, stacked
 from meterworks.operators.graphs import connected_components
-from meterworks.session import materialize, release_scratch
+from meterworks.session import materialize, materialize_large, release_scratch
 
 # The first filter lengthens each prefix by this percentage of its set, and demands as many shared tokens.
 _EXTRA_PERCENT = 10
@@ -108,22 +108,22 @@ def _contenders(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     """Documents, their classes of equal texts, and the ``tokens`` of the classes that pass the first filter."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     members, classes = _text_classes(docs)
-    classes = materialize(classes.select("*", "digest.owner").join(_loners(docs, similarity), "owner", "left"))
+    classes = materialize_large(classes.select("*", "digest.owner").join(_loners(docs, similarity), "owner", "left"))
     release_scratch(docs.sparkSession)
     wanted = broadcast_if_small(classes.where("size IS NULL").select(F.col("node").alias("doc_id"), "owner"))
     texts = docs.withColumn("owner", F.xxhash64("text")).join(wanted, ["doc_id", "owner"], "left_semi")
     tokens = text_function(lambda part: list_array(*similarity.shingles(part)), "array<bigint>")("text")
     sets = texts.distinct().select(*named(node="doc_id", tokens=tokens))
-    return members, classes, materialize(sets.withColumn("size", F.size("tokens").cast("bigint")))
+    return members, classes, materialize_large(sets.withColumn("size", F.size("tokens").cast("bigint")))
 
 
 def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shared tokens of each prefix in rarest-first order, with the number of tokens ``left`` from there on."""
     tokens = sets.select("node", "size", F.explode("tokens").alias("token"))
-    frequencies = materialize(tokens.groupBy("token").count().where("count > 1"))
+    frequencies = materialize_large(tokens.groupBy("token").count().where("count > 1"))
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "token"))
     ranked = join_groups(tokens, frequencies, ["token"], "count").select("token", "node", "size", left.alias("left"))
-    prefixes = materialize(ranked.where(f"100L * left >= {similarity.percent} * size"))
+    prefixes = materialize_large(ranked.where(f"100L * left >= {similarity.percent} * size"))
     return prefixes.withColumn("component", F.col("node"))
 
 
