@@ -14,7 +14,7 @@ from meterworks.functions.times import CALENDAR, DAY, TimeRange, epoch_micros
 from meterworks.operators import document_edits as edits
 from meterworks.operators.documents import COLLECTION_COLUMNS, DOC, id_clashes, ids_after_backfill, stored_ids
 from meterworks.operators.frames import broadcast_if_small, named
-from meterworks.session import cached, materialize
+from meterworks.session import cached, materialize, side_by_side
 from meterworks.sources.collection import DocumentCollection
 from meterworks.sources.versioned import VersionedTable
 
@@ -62,11 +62,15 @@ def backfill(collection: DocumentCollection, clashes: str, during: TimeRange | N
         collection.publish(collection.stage(edits.edited(collection.read_to_rewrite(parts), changes), parts))
 
     clash_table = VersionedTable(collection.spark, clashes, CLASH_COLUMNS)
-    clash_table.overwrite(id_clashes(stored_ids(collection.read())))
+    ids, rewritten = stored_ids(collection.read()), collection.read(parts)
+    after, _ = side_by_side(
+        collection.spark,
+        edits.derived_field_gaps(rewritten, during).toArrow,
+        lambda: clash_table.overwrite(id_clashes(ids)),
+    )
     if not clash_table.is_empty():
         log.warning("Trip ids are not unique; the clashing ones are listed in %s", clashes)
-    after = edits.derived_field_gaps(collection.read(parts), during)
-    return edits.backfill_report(collection.spark.createDataFrame(before), after, during)
+    return edits.backfill_report(*map(collection.spark.createDataFrame, (before, after)), during)
 
 
 def _from_month_start(during: TimeRange) -> TimeRange:

@@ -16,7 +16,7 @@ from meterworks.operators.trips import labelled, labels_in, relabelled_by_pickup
 from meterworks.schemas import LABEL, LABEL_COLUMNS, LINE_COLUMNS, SENSOR_COLUMNS, TRIP_COLUMNS, TYPED_TRIP_COLUMNS
 from meterworks.session import cached, side_by_side
 from meterworks.sources.csv_files import parse_sensor_lines, parse_trip_lines
-from meterworks.sources.monthly import empty_months, read_months, stored_months, write_months
+from meterworks.sources.monthly import empty_months, has_month_folders, read_months, stored_months, write_months
 from meterworks.sources.trip_files import conformed_rows
 from meterworks.sources.versioned import VersionedTable
 
@@ -72,11 +72,13 @@ def land_year(spark: SparkSession, source: str, destination: str, year: int) ->
     side has it. Its rows and the sum of its totals are read back from the store.
     """
     delivery = labelled(read_months(spark, source), year)
-    sent, stored = labels_in(delivery), stored_months(spark, destination)
+    stored, come_by_month = stored_months(spark, destination), has_month_folders(spark, source)
+    sent, _ = side_by_side(
+        spark, lambda: labels_in(delivery), lambda: write_months(delivery, destination, come_by_month)
+    )
     for month in range(1, 13):
         if f"{year:04d}-{month:02d}" not in sent:
             log.info("%s has no trips for %04d-%02d", source, year, month)
-    write_months(delivery, destination)
 
     totals = named(n_rows="count(*)", total=exact_sum(F.col("total_amount")))
     landed = read_months(spark, destination).groupBy(*LABEL).agg(*totals)

@@ -43,6 +43,8 @@ _HANDLER_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A small batch spends its time creating files, which several tasks can do at once.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A batch is cached only for a moment, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
