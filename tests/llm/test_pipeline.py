@@ -24,7 +24,7 @@ def stages(spark, tmp_path_factory):
     return [spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES]
 
 
-@pytest.mark.parametrize(("stage", "kept"), enumerate([CLEAN + JUNK + COPIES, CLEAN + COPIES, CLEAN]))
+@pytest.mark.parametrize(("stage", "kept"), [(0, CLEAN + JUNK + COPIES), (1, CLEAN + COPIES), (2, CLEAN)])
 def test_each_filter_drops_its_own_fault_and_changes_nothing_else(stages, stage, kept):
     assert rows_of(stages[stage]) == rows_of(documents_table(kept))
 
