@@ -7,6 +7,9 @@ from meterworks.operators.frames import broadcast_if_small, named, stacked
 from meterworks.session import materialize
 
 _PASSES_PER_ORDER = 3
+_STEPS_PER_CHECKPOINT = 5
+# A step that changes the scores by less than this in all may be nothing but rounding, and ends the walk.
+_ROUNDING_NOISE = 1e-13
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     With probability ``damping`` the walker follows an edge from ``source`` to ``target``, chosen by
     its ``weight``. Otherwise, and always at a dead end, it jumps to any node. The walk ends when the
-    errors of all scores together are provably below ``tolerance``.
+    errors of all scores together are provably below ``tolerance``. The share that jumps is measured only
+    at checkpoints and held between them. That is still a positive linear map with the same fixed point.
     ``edges`` is read several times and should be materialized.
     """
     ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
@@ -71,13 +75,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             nodes.select("node", *named(target="node", chance="0D")),
         )
     )
-    scores, error = nodes.select("node", F.lit(even).alias("score")), 2.0
-    while n_nodes and error > tolerance:
-        flows = moves.join(broadcast_if_small(scores, n_nodes), "node")
+
+    def step(scores: DataFrame) -> DataFrame:
         sums = named(arriving="sum(chance * score)", earlier="max(if(node = target, score, 0))")
-        arrivals = materialize(flows.groupBy("target").agg(*sums))
-        followed, spread = arrivals.selectExpr("sum(arriving)", "stddev_pop(arriving - earlier)").first()
-        scores = arrivals.select(*named(node="target", score=F.col("arriving") + (1 - followed) * even))
+        return moves.join(broadcast_if_small(scores, n_nodes), "node").groupBy("target").agg(*sums)
+
+    scores, jump, error = nodes.select("node", F.lit(even).alias("score")), (1 - damping) * even, 2.0
+    while n_nodes and error > max(tolerance, _ROUNDING_NOISE / (1 - damping)):
+        for _ in range(_STEPS_PER_CHECKPOINT - 1):
+            scores = step(scores).select(*named(node="target", score=F.col("arriving") + jump))
+        arrivals = materialize(step(scores))
+        measures = ("sum(earlier)", "sum(arriving)", "stddev_pop(arriving - earlier)")
+        total, followed, spread = arrivals.selectExpr(*measures).first()
+        jump = (1 - followed / total) * even
+        scores = arrivals.select(*named(node="target", score=F.col("arriving") / total + jump))
         # The changes of the scores have mean zero, so their spread bounds their total size.
-        error = damping * min(error, n_nodes * spread / (1 - damping))
+        error = damping / (1 - damping) * n_nodes * spread / total
     return scores

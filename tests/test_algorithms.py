@@ -62,6 +62,14 @@ def test_ranks_allow_for_loops_and_dead_ends(table):
     assert_rows(ranks, solved_ranks(edges, 0.5))
 
 
+def test_ranks_keep_their_error_bound_where_the_walk_mixes_slowly(table):
+    ring = [(node, (node + 1) % 5, 1) for node in range(5)]
+    edges = [*ring, (5, 0, 1), (5, 6, 3), (7, 7, 50), (7, 5, 1)]
+    ranks = dict(rows_of(page_rank(table(edges, "source", "target", "weight"), tolerance=0.01)))
+    assert sum(abs(ranks[node] - score) for node, score in solved_ranks(edges)) <= 0.01
+    assert sum(ranks.values()) == pytest.approx(1, abs=1e-12)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_zone_ranks_solve_the_walk(request, spark, data):
     data_dir = request.getfixturevalue(data)
