@@ -7,15 +7,21 @@ _HOT_KEYS = 1_000
 _SALTS = 1_024
 
 
-def join_groups(members: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+def largest_groups(groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """The thousand groups of the greatest ``size``, marked for broadcasting."""
+    return F.broadcast(groups.where(F.col(size) > 1).orderBy(F.desc(size), *keys).limit(_HOT_KEYS))
+
+
+def join_groups(members: DataFrame, groups: DataFrame, keys: list[str], size: str, by_hash: bool = False) -> DataFrame:
     """The inner join of rows with the one narrow row of their group, whose column ``size`` counts them.
 
     The thousand largest groups are broadcast, so their members are not shuffled. Any other group
-    holds less than a thousandth of the rows. Both sides are read more than once.
+    holds less than a thousandth of the rows, and ``by_hash`` joins those without sorting them. Both
+    sides are read more than once.
     """
-    largest = F.broadcast(groups.where(F.col(size) > 1).orderBy(F.desc(size), *keys).limit(_HOT_KEYS))
+    largest = largest_groups(groups, keys, size)
     others = members.join(largest, keys, "left_anti")
-    return members.join(largest, keys).unionByName(others.join(groups, keys))
+    return members.join(largest, keys).unionByName(others.join(groups.hint("shuffle_hash") if by_hash else groups, keys))
 
 
 def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

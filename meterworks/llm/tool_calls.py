@@ -17,16 +17,19 @@ from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from meterworks.llm.hot_keys import join_groups, largest_groups
 from meterworks.operators.frames import named, stacked
 from meterworks.session import materialize
 
 CALL, RESULT = "tool_call", "tool_result"
 _MESSAGES = "array<struct<message string, call_id string, needs array<string>, problems array<string>>>"
+# The messages that share a turn number and a role are dealt out by this many leading bits of their hash.
+_SLICE_BITS = 10
 _JSON_TYPES = {
     "object": (dict,),
     "array": (list,),
@@ -168,9 +171,12 @@ def _linked(messages: DataFrame) -> DataFrame:
     """Tool messages with the problems of their links, and each first result moved behind its call."""
     messages = materialize(messages.distinct().withColumn("link", F.struct("conv_id", "call_id")))
     identified = messages.where("call_id IS NOT NULL")
+    needs = identified.select("conv_id", "place", "call_id", F.explode("needs").alias("need"))
+    needs = needs.withColumn("link", F.struct("conv_id", F.col("need").alias("call_id")))
     firsts = named(called=f"min(if(role = '{CALL}', place, NULL))", answered=f"min(if(role = '{RESULT}', place, NULL))")
     # One row per identifier, so an identifier that is used very often multiplies nothing.
-    ledger = materialize(identified.groupBy("link").agg(*firsts)).hint("shuffle_hash")
+    ledger = materialize(stacked(identified, needs).groupBy("link").agg(*firsts, *named(mentions="count(*)")))
+    identified, needs = (join_groups(rows, ledger, ["link"], "mentions", by_hash=True) for rows in (identified, needs))
     problem = f"""
         CASE WHEN role = '{CALL}'
              THEN CASE WHEN place != called THEN 'repeated_call_id' WHEN answered IS NULL THEN 'unanswered_call' END
@@ -182,22 +188,54 @@ def _linked(messages: DataFrame) -> DataFrame:
         is_answer=is_answer,
         problems=f"concat(problems, array_compact(array({problem})))",
     )
-    linked = identified.join(ledger, "link").select("conv_id", "role", "call_id", "message", *moved)
-
-    needs = identified.select("conv_id", "place", "call_id", F.explode("needs").alias("need"))
-    needs = needs.withColumn("link", F.struct("conv_id", F.col("need").alias("call_id"))).join(ledger, "link", "left")
+    linked = identified.select("conv_id", "role", "call_id", "message", *moved)
     unmet = needs.where("called IS NULL OR called >= place").select(
         "conv_id", "place", "call_id", *named(problems="array('unmet_dependency: ' || need)")
     )
     return stacked(linked, unmet, messages.where("call_id IS NULL").drop("link", "needs"))
 
 
+def _ranked_in_slices(messages: DataFrame) -> DataFrame:
+    """Add the ``rank`` of each message's place in its ``span``, without bringing a span together in one task.
+
+    A span is cut into slices that follow the order of places. Each is ranked on top of the count of
+    all earlier ones, and copies are merged before they could fill one.
+    """
+    leading = f"struct(place.turn, place.role, shiftright(place.tie, {64 - _SLICE_BITS}) AS tie)"
+    sliced = messages.distinct().withColumn("slice", F.expr(leading))
+    sizes = sliced.groupBy("span", "slice").agg(*named(n_places="count(DISTINCT place)"))
+    earlier = F.sum("n_places").over(Window.partitionBy("span").orderBy("slice")) - F.col("n_places")
+    started = sliced.join(sizes.select("span", "slice", *named(earlier=earlier)), ["span", "slice"])
+    in_slice = F.dense_rank().over(Window.partitionBy("span", "slice").orderBy("place"))
+    return started.withColumn("rank", F.col("earlier") + in_slice)
+
+
+def _records(ranked: DataFrame, max_turns: int) -> DataFrame:
+    """One record for every ``max_turns`` ranks of a span."""
+    located = "transform(problems, problem -> struct(place.turn AS turn, call_id, problem))"
+    contents = named(
+        first_turn="min(place.turn)",
+        entries="sort_array(collect_set(if(message IS NULL, NULL, struct(place, is_answer, message, role, call_id))))",
+        problems=f"sort_array(array_distinct(flatten(collect_set({located}))))",
+    )
+    records = ranked.withColumn("part", F.expr(f"(rank - 1) div {max_turns}")).groupBy("span", "part")
+    summary = named(
+        n_messages="size(entries)",
+        n_calls=f"size(filter(entries, entry -> entry.role = '{CALL}' AND entry.call_id IS NOT NULL))",
+        valid="size(problems) = 0",
+        problems="problems",
+        chat=F.concat(F.lit('{"messages":['), F.array_join("entries.message", ","), F.lit("]}")),
+    )
+    return records.agg(*contents).select("span.conv_id", "first_turn", "part", *summary)
+
+
 def format_chats(turns: DataFrame, tools: Tools, max_turns: int = 512) -> DataFrame:
     """Conversations as canonical JSON, ``chat``, with each call after those it needs and before its result.
 
     A record covers one span of ``max_turns`` turn numbers, from ``first_turn`` on, so an endless
     conversation is spread over many records and tasks. A span with more messages than that, results
-    aside, continues in the next ``part``. Nothing is dropped: ``problems`` lists what is wrong by turn
+    aside, continues in the next ``part``. The most crowded spans and the most used identifiers are spread
+    over tasks too, which changes no result. Nothing is dropped: ``problems`` lists what is wrong by turn
     and call, and a record without any is ``valid``.
 
     Identifiers count within a conversation, and the first call and the first result own one. Repeated
@@ -205,23 +243,18 @@ def format_chats(turns: DataFrame, tools: Tools, max_turns: int = 512) -> DataFr
     ``conv_id`` is a conversation of its own, null turns form a span of their own, and a null role or
     text is written as null. No rows give no rows, and no other column is read.
     """
+
+    def span_of(turn: str) -> Column:
+        return F.expr(f"struct(conv_id, {turn} div {max_turns} AS number)").alias("span")
+
     uses_tools = F.coalesce(F.col("role").isin(CALL, RESULT), F.lit(False))
     messages = stacked(
         _linked(_messages(turns.where(uses_tools), tools)), _messages(turns.where(~uses_tools), tools).drop("needs")
-    ).withColumn("span", F.expr(f"place.turn div {max_turns}"))
-    rank = F.dense_rank().over(Window.partitionBy("conv_id", "span").orderBy("place"))
-    located = "transform(problems, problem -> struct(place.turn AS turn, call_id, problem))"
-    contents = named(
-        first_turn="min(place.turn)",
-        entries="sort_array(collect_set(if(message IS NULL, NULL, struct(place, is_answer, message, role, call_id))))",
-        problems=f"sort_array(array_distinct(flatten(collect_set({located}))))",
-    )
-    records = messages.withColumn("part", F.floor((rank - 1) / max_turns)).groupBy("conv_id", "span", "part")
-    summary = named(
-        n_messages="size(entries)",
-        n_calls=f"size(filter(entries, entry -> entry.role = '{CALL}' AND entry.call_id IS NOT NULL))",
-        valid="size(problems) = 0",
-        problems="problems",
-        chat=F.concat(F.lit('{"messages":['), F.array_join("entries.message", ","), F.lit("]}")),
+    ).select("*", span_of("place.turn"))
+    sizes = materialize(turns.groupBy(span_of("turn")).count().where(f"count > {max_turns}"))
+    crowded = largest_groups(sizes, ["span"], "count")
+    rank = F.dense_rank().over(Window.partitionBy("span").orderBy("place"))
+    return stacked(
+        _records(messages.join(crowded, "span", "left_anti").withColumn("rank", rank), max_turns),
+        _records(_ranked_in_slices(messages.join(crowded, "span", "left_semi")), max_turns),
     )
-    return records.agg(*contents).select("conv_id", "first_turn", "part", *summary)

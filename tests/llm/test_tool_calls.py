@@ -1,10 +1,12 @@
 """Linking and formatting of hand-written chats. All turns and tools are made up for the tests."""
 
 import json
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
+from meterworks.llm import hot_keys
 from meterworks.llm.tool_calls import CALL, RESULT, canonical_json, format_chats, schema_violations
 from tests.helpers import rows_of
 
@@ -98,6 +100,20 @@ def test_an_endless_conversation_is_cut_into_records_and_still_linked(spark):
     assert rows_of(found) == [(0, 0, 5, True), (4, 0, 4, True), (5, 1, 3, True), (8, 0, 1, True)]
 
 
+def test_spreading_a_crowded_span_and_a_much_used_identifier_changes_nothing(spark, monkeypatch):
+    rows = [(None, None, ["user", None][number % 2], str(number)) for number in range(3_000)]
+    rows += [(1, 0, *calls(call("a"))), (1, 1, *result("a")), *[(1, 2, "user", "again")] * 500]
+    rows += [(1, 3 + number % 5, *calls(call(f"c{number}", "a", "absent"))) for number in range(298)]
+    spread = formatted(spark, rows, max_turns=100).toArrow().to_pylist()
+    monkeypatch.setattr(hot_keys, "_HOT_KEYS", 0)
+    together = formatted(spark, rows, max_turns=100).toArrow().to_pylist()
+
+    assert sorted(spread, key=repr) == sorted(together, key=repr)
+    assert sorted(record["n_messages"] for record in spread) == [100] * 32 + [101]
+    problems = Counter(found["problem"] for record in spread for found in record["problems"])
+    assert problems == {"unanswered_call": 298, "unmet_dependency: absent": 298}
+
+
 def test_no_rows_give_no_records(spark):
     assert rows_of(formatted(spark, [])) == []
 
