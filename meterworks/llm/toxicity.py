@@ -23,8 +23,9 @@ from meterworks.session import materialize, side_by_side
 
 _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
-_STEM_LENGTH = 5
-# The static channel and the trained ones. A word has one such embedding for itself and one for its stem.
+# Beginnings of these lengths stand for a word's stem, so that an unseen inflection resembles the known ones.
+_STEM_LENGTHS = (4, 7)
+# The static channel and the trained ones. A word has one such embedding for each form: itself and its stems.
 _CHANNELS = 4
 # A word is taken to have been seen this many more times at the usual rate.
 _PRIOR_TEXTS = 3.0
@@ -33,13 +34,13 @@ _SCORE_STEPS = 1_000
 
 
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two buckets for each word and two for its stem, and where each text's words start.
+    """Two buckets for each word and two for each of its stems, and where each text's words start.
 
     An embedding is the sum of two buckets, so a harmless word does not become an insult by one collision.
     """
     flat = Flat.of_characters(texts, lower=True)
     words = flat.words(KINDS.take(flat.codes) >= DIGIT)
-    halves = np.column_stack([words.hashes(), words.hashes(_STEM_LENGTH)]).view(np.uint32)
+    halves = np.column_stack([words.hashes(length) for length in (None, *_STEM_LENGTHS)]).view(np.uint32)
     return (halves >> (32 - _BUCKET_BITS)).astype(np.int32), words.offsets
 
 
@@ -94,15 +95,16 @@ class Network:
 
         Blank places after each text keep a window from reaching into the next one.
         """
-        width = self.filters.shape[1] // (2 * _CHANNELS)
+        n_forms, n_taps = buckets.shape[1] // 2, self.filters.shape[1]
+        width = n_taps // (n_forms * _CHANNELS)
         vectors = self.embeddings.take(buckets, axis=0)
         if evidence is not None:
             vectors[:, :, 0] = evidence
         positions = np.arange(len(buckets)) + width * owners_of(offsets)
         bounds = offsets + width * np.arange(len(offsets))
-        line = np.zeros((bounds[-1] + width - 1, 2, _CHANNELS), np.float32)
+        line = np.zeros((bounds[-1] + width - 1, n_forms, _CHANNELS), np.float32)
         line[positions] = vectors[:, 0::2] + vectors[:, 1::2]
-        windows = np.ascontiguousarray(sliding_window_view(line.ravel(), self.filters.shape[1])[:: 2 * _CHANNELS])
+        windows = np.ascontiguousarray(sliding_window_view(line.ravel(), n_taps)[:: n_forms * _CHANNELS])
         return self.filters @ windows.T, windows, positions, bounds
 
     def decide(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,15 +120,15 @@ class Network:
     def gradients(
         self, buckets: np.ndarray, offsets: np.ndarray, evidence: np.ndarray, labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray]:
-        """The gradient of the mean log loss for the four dense parameters, and for each word's two embeddings."""
+        """The gradient of the mean log loss for the four dense parameters, and for each word's embeddings."""
         responses, windows, positions, bounds = self.convolve(buckets, offsets, evidence)
         best = np.array([first + responses[:, first:stop].argmax(axis=1) for first, stop in pairwise(bounds)])
         hidden, chances = self.decide(responses[np.arange(len(responses)), best])
         errors = (chances - labels) / len(labels)
         blame = np.outer(errors, self.output) * (hidden > 0)
         dense = [np.einsum("tf,tfw->fw", blame, windows[best]), blame.sum(axis=0), errors @ hidden, errors.sum()]
-        taps = self.filters.reshape(len(self.filters), -1, 2, _CHANNELS)
-        line = np.zeros((len(windows) + taps.shape[1], 2, _CHANNELS))
+        taps = self.filters.reshape(len(self.filters), -1, buckets.shape[1] // 2, _CHANNELS)
+        line = np.zeros((len(windows) + taps.shape[1], *taps.shape[2:]))
         np.add.at(line, best[:, :, None] + np.arange(taps.shape[1]), blame[:, :, None, None, None] * taps)
         return dense, line[positions]
 
@@ -134,7 +136,8 @@ class Network:
 def _train(sample: pa.Table, counts: WordCounts, widths: np.ndarray, steps: int, seed: int) -> Network:
     """Adam for the dense parameters and plain gradient steps for the embeddings, with both labels drawn equally."""
     chance = np.random.default_rng(seed)
-    in_use = np.arange(widths.max() * 2 * _CHANNELS) < widths[:, None] * 2 * _CHANNELS
+    per_word = (1 + len(_STEM_LENGTHS)) * _CHANNELS
+    in_use = np.arange(widths.max() * per_word) < widths[:, None] * per_word
     embeddings = np.zeros((_BUCKETS, _CHANNELS), np.float32)
     embeddings[:, 0] = counts.evidence(counts.texts, counts.toxic)
     filters = (chance.normal(0, 0.3, in_use.shape) * in_use).astype(np.float32)
