@@ -3,13 +3,16 @@
 import pytest
 from pyspark import TaskContext
 
-from meterworks.llm import pieces, sharding, simhash
+from meterworks.llm import jaccard, language, mixing, pieces, sharding, simhash
 from tests.helpers import assert_rows
 from tests.llm.made_up import documents, prose
 
 OPERATORS = {
     "shards": lambda docs: sharding.assign_shards(docs, 3),
     "fingerprints": simhash.fingerprints,
+    "languages": lambda docs: docs.select(language.predict_language(language.fit_languages(docs))["score"]),
+    "copies": jaccard.near_copy_classes,
+    "mixture": lambda docs: mixing.plan_tempered_mix(docs, docs.withColumnRenamed("lang", "domain")).drop("posterior"),
     "pieces": lambda docs: pieces.encode_documents(docs, pieces.load_vocabulary()),
 }
 
@@ -22,5 +25,7 @@ def test_retried_tasks_change_nothing(spark, name):
             if TaskContext.get().attemptNumber() == 0:
                 raise OSError("made up for the test")
 
-    docs = documents(spark, [(doc_id, prose(doc_id)) for doc_id in range(40)]).select("doc_id", "text")
+    kinds = [("aa", "web"), ("aa", "web"), ("bb", "web"), ("aa", "books")] * 10
+    rows = [(doc_id, prose(doc_id % 32, 60 + doc_id // 36, kind[0]), *kind) for doc_id, kind in enumerate(kinds)]
+    docs = documents(spark, rows).select("doc_id", "text", "lang", "source")
     assert_rows(OPERATORS[name](docs.mapInArrow(lost_at_first_and_reversed_after, docs.schema)), OPERATORS[name](docs))
