@@ -1,17 +1,23 @@
-"""Cover trees over the unit vectors of one task, and their dual traversal.
+"""Cover trees over the unit vectors of one cell, and their dual traversal.
 
 See Beygelzimer, Kakade and Langford, "Cover trees for nearest neighbor", 2006.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 
+from meterworks.llm.texts import offsets_of, places_of
+
 # Added to every bound, so that rounding can never prune a pair.
 SLACK = 1e-6
 # Below this radius a node holds its points directly.
 _FINEST_RADIUS = 1 / 64
 _BLOCK_NODES = 256
+# Small nodes descend together until they have about this many children.
+_PARTY_CHILDREN = 64
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -19,17 +25,25 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+@dataclass(frozen=True, eq=False)
 class CoverTree:
-    """Nested balls whose radius halves from level to level. The points themselves are the first nodes.
+    """Nested balls whose radius halves from level to level. The points are the first nodes, the root is the last.
 
     A node's centre is one of its points and is also the centre of its first child. The centres of
-    siblings are further apart than the radius of their level.
+    siblings are further apart than the radius of their level. The ``children`` of node ``i`` start at
+    ``offsets[i]``, and a point is its own only child.
     """
 
-    def __init__(self, points: np.ndarray) -> None:
-        self.points = points
-        self.children: dict[int, np.ndarray] = {}
-        centres, radii = list(range(len(points))), [0.0] * len(points)
+    points: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    children: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray) -> "CoverTree":
+        """The tree over one or more unit vectors."""
+        nodes = [(point, 0.0, [point]) for point in range(len(points))]
 
         def grow(members: np.ndarray) -> int:
             if len(members) == 1:
@@ -37,29 +51,68 @@ class CoverTree:
             own = points[members]
             radius = chord(own @ own[0]).max()
             parts = members if radius <= _FINEST_RADIUS else [grow(members[ball]) for ball in _cover(own, radius)]
-            self.children[len(centres)] = np.array(parts)
-            centres.append(members[0])
-            radii.append(radius)
-            return len(centres) - 1
-
-        self.root = grow(np.arange(len(points)))
-        self.centres, self.radii = np.array(centres), np.array(radii)
+            nodes.append((members[0], radius, [parts[0], *sorted(parts[1:])]))
+            return len(nodes) - 1
+
+        grow(np.arange(len(points)))
+        centres, radii, children = zip(*nodes)
+        offsets = offsets_of([len(own) for own in children])
+        return cls(points, np.array(centres), np.array(radii), np.concatenate(children), offsets)
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "CoverTree":
+        """The tree that :meth:`to_bytes` stored."""
+        return cls(**np.load(BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        """The tree as one value of a binary column."""
+        stored = BytesIO()
+        np.savez(stored, **vars(self))
+        return stored.getvalue()
+
+    @property
+    def root(self) -> int:
+        """The node that covers all points."""
+        return len(self.centres) - 1
+
+    def n_children(self, nodes: np.ndarray) -> np.ndarray:
+        """How many children each of these nodes has."""
+        return self.offsets[nodes + 1] - self.offsets[nodes]
 
     def below(self, nodes: np.ndarray) -> np.ndarray:
-        """The next level under these nodes, on which a point stands for itself."""
-        inner = nodes >= len(self.points)
-        return np.concatenate([nodes[~inner], *(self.children[node] for node in nodes[inner])])
+        """The next level under the distinct ones of these nodes."""
+        nodes = np.unique(nodes)
+        counts = self.n_children(nodes)
+        return self.children[np.repeat(self.offsets[nodes], counts) + places_of(offsets_of(counts))]
 
 
-def _cover(points: np.ndarray, radius: float) -> Iterator[np.ndarray]:
-    """Split points greedily into balls whose radius is the greatest power of two below ``radius``."""
+def _cover(points: np.ndarray, radius: float) -> list[np.ndarray]:
+    """Split points greedily into balls whose radius is the greatest power of two below ``radius``.
+
+    Centres are picked within a block of the free points, and then claim all others in one product.
+    """
     least_cosine = 1 - (2 ** (np.ceil(np.log2(radius - SLACK)) - 1)) ** 2 / 2
-    free = np.ones(len(points), bool)
-    for centre in range(len(points)):
-        if free[centre]:
-            ball = centre + np.flatnonzero(free[centre:] & (points[centre:] @ points[centre] >= least_cosine))
-            free[ball] = False
-            yield ball
+    owners, free = np.zeros(len(points), int), np.arange(len(points))
+    while len(free):
+        block = free[:_BLOCK_NODES]
+        covers, picked = np.triu(points[block] @ points[block].T >= least_cosine, 1), np.ones(len(block), bool)
+        for place in np.flatnonzero(covers.any(axis=1)):
+            if picked[place]:
+                picked &= ~covers[place]
+        reached = points[free] @ points[block[picked]].T >= least_cosine
+        claimed = reached.any(axis=1)
+        owners[free[claimed]] = block[picked][reached[claimed].argmax(axis=1)]
+        free = free[~claimed]
+    by_owner = np.argsort(owners, kind="stable")
+    return np.split(by_owner, np.flatnonzero(np.diff(owners[by_owner])) + 1)
+
+
+def _parties(tree: CoverTree, nodes: np.ndarray, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Open pairs of ``nodes`` of a tree and their ``partners``, in groups of one large node or a few small ones."""
+    distinct, which = np.unique(nodes, return_inverse=True)
+    party = (np.cumsum(tree.n_children(distinct)) // _PARTY_CHILDREN)[which]
+    for number in np.unique(party):
+        yield nodes[party == number], partners[party == number]
 
 
 def close_pairs(one: CoverTree, other: CoverTree, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
@@ -71,19 +124,21 @@ def close_pairs(one: CoverTree, other: CoverTree, min_cosine: float) -> Iterator
     reach = chord(min_cosine) + SLACK
     pending = [(np.array([one.root]), np.array([other.root]))]
     while pending:
-        ours, theirs = pending.pop()
-        if len(ours) > _BLOCK_NODES:
-            pending.append((ours[_BLOCK_NODES:], theirs))
-            ours = ours[:_BLOCK_NODES]
-        cosines = one.points[one.centres[ours]] @ other.points[other.centres[theirs]].T
-        allowed = one.radii[ours, None] + (other.radii[theirs] + reach)
-        rows, columns = np.nonzero(2 - 2 * cosines <= allowed**2)
-        ours, theirs, cosines = ours[rows], theirs[columns], cosines[rows, columns]
-        our_point, their_point = ours < len(one.points), theirs < len(other.points)
-        linked = our_point & their_point & (cosines >= min_cosine) & ((ours < theirs) | (one is not other))
-        if linked.any():
-            yield ours[linked], theirs[linked], cosines[linked]
-        for node in np.unique(ours[~our_point]):
-            pending.append((one.children[node], other.below(theirs[ours == node])))
-        for node in np.unique(theirs[our_point & ~their_point]):
-            pending.append((ours[our_point & (theirs == node)], other.children[node]))
+        our_nodes, their_nodes = pending.pop()
+        their_centres, their_reach = other.points[other.centres[their_nodes]], other.radii[their_nodes] + reach
+        for first in range(0, len(our_nodes), _BLOCK_NODES):
+            block = our_nodes[first : first + _BLOCK_NODES]
+            cosines = one.points[one.centres[block]] @ their_centres.T
+            # Most blocks hold only points, which all share one row of bounds.
+            allowed = one.radii[block, None] + their_reach if one.radii[block].any() else their_reach
+            rows, columns = np.divmod(np.flatnonzero(cosines >= 1 - allowed**2 / 2), len(their_nodes))
+            ours, theirs, cosines = block[rows], their_nodes[columns], cosines[rows, columns]
+            our_point, their_point = ours < len(one.points), theirs < len(other.points)
+            linked = our_point & their_point & (cosines >= min_cosine) & ((ours < theirs) | (one is not other))
+            if linked.any():
+                yield ours[linked], theirs[linked], cosines[linked]
+            for nodes, partners in _parties(one, ours[~our_point], theirs[~our_point]):
+                pending.append((one.below(nodes), other.below(partners)))
+            only_theirs = our_point & ~their_point
+            for nodes, partners in _parties(other, theirs[only_theirs], ours[only_theirs]):
+                pending.append((np.unique(partners), other.below(nodes)))

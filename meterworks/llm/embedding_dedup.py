@@ -2,8 +2,8 @@
 
 The top of each tree lives in tables. Its nodes, the cells, are split around sampled centres until
 each fits a task, and pairs of cells descend with them: a pair is dropped if its covering radii rule
-out every link, and settled if they guarantee every link. Each pair that is left goes to a task, which
-continues the traversal in the cover trees of its two cells.
+out every link, and settled if they guarantee every link. The tree under each cell is then built once.
+Sibling cells travel in bundles, and a task continues the traversal for the open pairs between two bundles.
 
 Pruning needs structure. Vectors that are spread evenly over many dimensions leave every pair of
 cells of a label open, and the work then grows with the square of the label's size.
@@ -14,22 +14,30 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.llm.cover_tree import SLACK, CoverTree, chord, close_pairs
 from meterworks.llm.hot_keys import join_groups
+from meterworks.llm.texts import offsets_of
 from meterworks.operators.frames import broadcast_if_small, computed_once, named, stacked
 from meterworks.operators.graphs import connected_components
 from meterworks.session import materialize
 
 _FAN_OUT = 16
+# A bundle is closed once it has as many vectors as this many full cells.
+_BUNDLE_CELLS = 2
+_TREE_COLUMNS = "cell bigint, nodes array<bigint>, copies array<bigint>, tree binary"
 
 
 def _distance(one: str, other: str) -> str:
     return f"sqrt(aggregate(zip_with({one}, {other}, (a, b) -> (a - b) * (a - b)), 0D, (total, x) -> total + x))"
 
 
+def _flattened(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
 def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each ``vec_id`` with a ``digest``, null if it cannot link; and one unit vector per digest, in its root cell."""
     rows = vectors.where("vec_id IS NOT NULL").groupBy("vec_id").agg(*named(row="max(struct(label, embedding))"))
@@ -49,10 +57,13 @@ def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _cells(points: DataFrame) -> DataFrame:
-    """Each cell with its ``parent``, its covering ``radius`` and its ``centre``, which a root lacks."""
+    """Each cell with its covering ``radius`` and its ``centre``, which a root lacks.
+
+    Its ``parent`` is its cell one level up, which may be itself, and its ``family`` the cell it was split from.
+    """
     sums = named(size="count(*)", weight="sum(copies)", first="min(node)", radius="max(gap)", width="max(size(unit))")
     centres = points.where("node = cell").select("cell", F.col("unit").alias("centre"))
-    return materialize(points.groupBy("parent", "cell").agg(*sums).join(centres, "cell", "left"))
+    return materialize(points.groupBy("family", "parent", "cell").agg(*sums).join(centres, "cell", "left"))
 
 
 def _split(points: DataFrame, crowded: DataFrame, n_values: int, level: int, cell_rows: int) -> DataFrame:
@@ -69,8 +80,9 @@ def _split(points: DataFrame, crowded: DataFrame, n_values: int, level: int, cel
     choice = f"struct({_distance('unit', 'c.unit')} AS gap, c.node != node, xxhash64(node, c.node), c.node AS cell)"
     offered = points.join(broadcast_if_small(materialize(centres), n_values * _FAN_OUT), "cell", "left")
     moved = offered.withColumn("nearest", F.expr(f"array_min(transform(centres, c -> {choice}))"))
-    places = named(parent="cell", cell="nvl(nearest.cell, cell)", gap="nvl(nearest.gap, gap)")
-    return materialize(moved.select("node", "copies", "unit", *places))
+    origins = named(family="if(nearest IS NULL, family, cell)", parent="cell")
+    places = named(cell="nvl(nearest.cell, cell)", gap="nvl(nearest.gap, gap)")
+    return materialize(moved.select("node", "copies", "unit", *origins, *places))
 
 
 def _child_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
@@ -98,9 +110,32 @@ def _settled_tallies(whole: DataFrame, cells: DataFrame, points: DataFrame) -> D
     return stacked(gaining.select("node", "anchor", *links), bridges)
 
 
+def _tree_row(cell: pa.Table) -> pa.Table:
+    """The points of a cell as one row: their ``nodes`` and ``copies`` in the order in which the ``tree`` has them."""
+    cell = cell.sort_by("node")
+    tree = CoverTree.of(_flattened(cell["unit"]).reshape(len(cell), -1))
+    lists = {"nodes": [cell["node"].to_numpy()], "copies": [cell["copies"].to_numpy()]}
+    return pa.table({"cell": cell["cell"][:1], **lists, "tree": [tree.to_bytes()]})
+
+
+def _visits(pairs: DataFrame, cells: DataFrame, points: DataFrame, cell_rows: int) -> DataFrame:
+    """Per pair of bundles ``low`` and ``high`` the trees that it needs, each with the ``partners`` it is to meet."""
+    earlier = F.sum("size").over(Window.partitionBy("family").orderBy("cell")) - F.col("size")
+    bundles = cells.select("cell", F.xxhash64("family", F.floor(earlier / (_BUNDLE_CELLS * cell_rows))), "size")
+    met = pairs.join(bundles.toDF("one", "ours", "size"), "one").where("one != other OR size > 1")
+    met = met.join(bundles.drop("size").toDF("other", "theirs"), "other")
+    ends = met.select(
+        *named(low="least(ours, theirs)", high="greatest(ours, theirs)"),
+        F.expr("stack(2, one, other, other, NULL) AS (cell, partner)"),
+    )
+    stops = materialize(ends.groupBy("low", "high", "cell").agg(F.collect_list("partner").alias("partners")))
+    wanted = points.select("cell", "node", "copies", "unit").join(stops, "cell", "left_semi")
+    return wanted.groupBy("cell").applyInArrow(_tree_row, _TREE_COLUMNS).join(stops.hint("shuffle_hash"), "cell")
+
+
 def _descend(points: DataFrame, min_cosine: float, cell_rows: int, settle: bool) -> tuple[DataFrame, list[DataFrame]]:
-    """The points of each open pair of cells ``one`` and ``other``, and the tallies of the pairs that were settled."""
-    points = points.withColumn("parent", F.col("cell"))
+    """The :func:`_visits` of the pairs of cells that stay open, and the tallies of those that were settled."""
+    points = points.withColumns({"family": F.col("cell"), "parent": F.col("cell")})
     cells, settled = _cells(points), []
     pairs = cells.select(*named(one="cell", other="cell"))
     for level in count():
@@ -113,25 +148,26 @@ def _descend(points: DataFrame, min_cosine: float, cell_rows: int, settle: bool)
         if settle:
             settled.append(_settled_tallies(pairs.where("whole").drop("whole"), cells, points))
             pairs = pairs.where("NOT whole")
-    visits = pairs.select("one", "other", *named(cell="explode(array_distinct(array(one, other)))"))
-    return visits.join(points.select("cell", "node", "copies", "unit"), "cell"), settled
+    return _visits(pairs, cells, points, cell_rows), settled
 
 
 def _links(visit: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of linked row numbers and their cosine: within the one cell of a visit, or between its two."""
-    units = visit["unit"].combine_chunks().flatten().to_numpy().reshape(len(visit), -1)
-    by_node, cells = np.argsort(visit["node"].to_numpy()), visit["cell"].to_numpy()
-    sides = [by_node[cells[by_node] == cell] for cell in np.unique(cells)]
-    trees = [CoverTree(units[side]) for side in sides]
-    for ours, theirs, cosines in close_pairs(trees[0], trees[-1], min_cosine):
-        yield sides[0][ours], sides[-1][theirs], cosines
+    """Batches of linked points and their cosine. The points of a visit are numbered in the order of their nodes."""
+    cells = visit["cell"].to_pylist()
+    trees = {cell: CoverTree.from_bytes(stored.as_py()) for cell, stored in zip(cells, visit["tree"])}
+    offsets = offsets_of([len(tree.points) for tree in trees.values()])
+    numbers = dict(zip(cells, np.split(_flattened(visit["nodes"]).argsort().argsort(), offsets[1:-1])))
+    for cell, partners in zip(cells, visit["partners"].to_pylist()):
+        for partner in partners:
+            for ours, theirs, cosines in close_pairs(trees[cell], trees[partner], min_cosine):
+                yield numbers[cell][ours], numbers[partner][theirs], cosines
 
 
 def _tally(visit: pa.Table, min_cosine: float) -> pa.Table:
     """For each linked point of a visit its number of ``links``, and the least point they lead to, ``anchor``."""
-    visit = visit.sort_by("node")
-    nodes, copies = visit["node"].to_numpy(), visit["copies"].to_numpy()
-    links, root = np.zeros(len(visit), np.int64), np.arange(len(visit))
+    nodes = _flattened(visit["nodes"])
+    nodes, copies = np.sort(nodes), _flattened(visit["copies"])[nodes.argsort()]
+    links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for ours, theirs, _ in _links(visit, min_cosine):
         np.add.at(links, ours, copies[theirs])
         np.add.at(links, theirs, copies[ours])
@@ -152,19 +188,19 @@ def similar_vector_pairs(vectors: DataFrame, min_cosine: float = 0.98, cell_rows
     def listed(visit: pa.Table) -> pa.Table:
         nothing = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         *ends, cosines = map(np.concatenate, zip(nothing, *_links(visit, min_cosine)))
-        source, target = np.sort(visit["node"].to_numpy()[np.array(ends)], axis=0)
+        source, target = np.sort(_flattened(visit["nodes"]))[np.sort(ends, axis=0)]
         return pa.table({"source": source, "target": target, "cosine": cosines})
 
     visits, _ = _descend(_distinct_points(vectors)[1], min_cosine, cell_rows, settle=False)
-    return visits.groupBy("one", "other").applyInArrow(listed, "source bigint, target bigint, cosine double")
+    return visits.groupBy("low", "high").applyInArrow(listed, "source bigint, target bigint, cosine double")
 
 
 def near_vector_classes(vectors: DataFrame, min_cosine: float = 0.98, cell_rows: int = 4_096) -> DataFrame:
     """Per ``vec_id`` its ``n_links``, the least id that links lead to, ``component_id``, and whether it is ``kept``.
 
     Two rows link if their ``label`` is equal and the cosine of their ``embedding``, in double precision,
-    is at least ``min_cosine``. Copies are counted rather than paired. A task holds two cells of at
-    most ``cell_rows`` vectors, and returns one row per linked vector however many links it finds.
+    is at least ``min_cosine``. Copies are counted rather than paired. A cell has at most ``cell_rows``
+    vectors. A task holds at most six times that, and returns one row per linked vector however many links it finds.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero, or has a null or
     non-finite component. Vectors of different lengths do not link. Rows without an id are left out, and
@@ -172,7 +208,7 @@ def near_vector_classes(vectors: DataFrame, min_cosine: float = 0.98, cell_rows:
     """
     members, points = _distinct_points(vectors)
     visits, settled = _descend(points, min_cosine, cell_rows, settle=True)
-    searched = visits.groupBy("one", "other").applyInArrow(
+    searched = visits.groupBy("low", "high").applyInArrow(
         lambda visit: _tally(visit, min_cosine), "node bigint, anchor bigint, links bigint"
     )
     tallies = materialize(stacked(searched, *settled))

@@ -30,19 +30,30 @@ def vectors_frame(spark, rows):
 @pytest.mark.parametrize(("width", "min_cosine"), [(2, 0.9999), (6, 0.98), (6, 0.2), (64, 0.98)])
 def test_the_dual_traversal_finds_exactly_the_close_pairs(width, min_cosine):
     points = units(clustered(width, 900, width))
-    one, other = CoverTree(points[:600]), CoverTree(points[600:])
+    one, other = CoverTree.of(points[:600]), CoverTree.of(points[600:])
     for tree, wanted in ((other, lambda close: close), (one, lambda close: np.triu(close, 1))):
         found = sorted(pair for ours, theirs, _ in close_pairs(one, tree, min_cosine) for pair in zip(ours, theirs))
         assert found == list(zip(*np.nonzero(wanted(one.points @ tree.points.T >= min_cosine))))
 
 
 def test_radii_halve_from_level_to_level():
-    tree = CoverTree(units(clustered(0, 500)))
-    for node, children in tree.children.items():
+    tree = CoverTree.of(units(clustered(0, 500)))
+    for node in range(len(tree.points), tree.root + 1):
+        children = tree.below([node])
         assert tree.radii[children].max() <= 2 ** (np.ceil(np.log2(tree.radii[node])) - 1)
         assert tree.centres[children[0]] == tree.centres[node]
 
 
+def test_stored_trees_find_the_few_close_pairs_among_evenly_spread_vectors():
+    chance = np.random.default_rng(0)
+    spread = chance.normal(size=(1_500, 32))
+    points = units(np.concatenate([spread, spread[:400] + chance.normal(0, 0.2, (400, 32))]))
+    tree = CoverTree.from_bytes(CoverTree.of(points).to_bytes())
+    found = sorted(pair for ours, theirs, _ in close_pairs(tree, tree, 0.98) for pair in zip(ours, theirs))
+    assert 100 < len(found) < 400
+    assert found == list(zip(*np.nonzero(np.triu(points @ points.T >= 0.98, 1))))
+
+
 @pytest.mark.parametrize("cell_rows", [30, 4_096])
 def test_classes_equal_those_of_all_pairs(spark, cell_rows):
     vectors = clustered(1, 260)
