@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.operators.frames import broadcast_if_small, named, stacked
+from meterworks.operators.frames import BROADCAST_ROWS, broadcast_if_small, named, stacked
 from meterworks.session import materialize
 
+_HUBS = 1_000
 _PASSES_PER_ORDER = 3
 _STEPS_PER_CHECKPOINT = 5
 # A step that changes the scores by less than this in all may be nothing but rounding, and ends the walk.
@@ -20,24 +21,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph, so even a long chain needs only a logarithmic number of passes (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020). Each order serves for several passes,
     because a star needs two in the same order. The first order is that of the nodes themselves,
-    which is all that shallow graphs such as groups of copies need.
+    which is all that shallow graphs such as groups of copies need. Neither the edges of a hub nor the
+    nodes of a giant component ever meet in one task.
     """
     edges = materialize(edges.select("source", "target"))
     n_edges, contractions = edges.count(), []
     while n_edges or not contractions:
         leaders = materialize(_least_neighbours(edges, seed=len(contractions) // _PASSES_PER_ORDER))
         contractions.append((leaders, 2 * n_edges))
-        edges = materialize(_contracted(edges, broadcast_if_small(*contractions[-1])))
+        edges = materialize(_contracted(edges, *contractions[-1]))
         n_edges = edges.count()
     (nodes, most_nodes), *later = contractions
     for leaders, most_leaders in later:
-        moves = broadcast_if_small(leaders.toDF("leader", "moved_to"), most_leaders)
-        nodes = nodes.join(moves, "leader", "left").select("node", *named(leader="nvl(moved_to, leader)"))
+        moved = _looked_up(nodes, leaders.toDF("leader", "moved_to"), "leader", most_leaders)
+        nodes = moved.select("node", *named(leader="nvl(moved_to, leader)"))
     if len(contractions) <= _PASSES_PER_ORDER:
         return nodes.toDF("node", "component")
     nodes = materialize(nodes)
     names = materialize(nodes.groupBy("leader").agg(F.min("node").alias("component")))
-    return nodes.join(broadcast_if_small(names, most_nodes), "leader").select("node", "component")
+    return _looked_up(nodes, names, "leader", most_nodes).select("node", "component")
+
+
+def _looked_up(rows: DataFrame, table: DataFrame, key: str, most_keys: int) -> DataFrame:
+    """The left join of stored rows with a stored, narrow table of at most ``most_keys`` unique keys.
+
+    Of a table too large to broadcast, the thousand keys that most rows ask for are broadcast anyway.
+    Only the other rows are shuffled, and none of their keys has more than a thousandth of all rows.
+    """
+    if most_keys <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    hubs = F.broadcast(materialize(rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(_HUBS).select(key)))
+    served = rows.join(hubs, key, "left_semi").join(F.broadcast(table.join(hubs, key, "left_semi")), key, "left")
+    return materialize(stacked(served, rows.join(hubs, key, "left_anti").join(table, key, "left")))
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -48,8 +63,9 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return neighbours.groupBy("node").agg(F.min_by("neighbour", order).alias("leader"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    led = edges.join(leaders.toDF("source", "one"), "source").join(leaders.toDF("target", "other"), "target")
+def _contracted(edges: DataFrame, leaders: DataFrame, most_leaders: int) -> DataFrame:
+    led = _looked_up(edges, leaders.toDF("source", "one"), "source", most_leaders)
+    led = _looked_up(led, leaders.toDF("target", "other"), "target", most_leaders)
     ends = named(source="least(one, other)", target="greatest(one, other)")
     return led.where("one != other").select(*ends).distinct()
 

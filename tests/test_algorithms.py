@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks.functions.geo import EARTH_RADIUS_METRES
+from meterworks.operators import graphs
 from meterworks.operators.device_limits import temperature_limits
 from meterworks.operators.graphs import connected_components, page_rank
 from meterworks.operators.spatial import nearest_per_zone
@@ -46,6 +47,24 @@ def test_components_follow_long_chains_and_stars(table):
     assert_rows(components, [(node, min(group)) for group in (chain, star, pair, loop) for node in group])
 
 
+def test_a_hub_is_spread_over_tasks_when_the_graph_is_too_large_to_broadcast(spark, monkeypatch):
+    fullest, materialize = [], graphs.materialize
+
+    def measured(rows):
+        kept = materialize(rows)
+        fullest.extend(n_rows for _, n_rows in kept.groupBy(F.spark_partition_id()).count().collect())
+        return kept
+
+    for name, value in {"BROADCAST_ROWS": 10, "_HUBS": 2, "materialize": measured}.items():
+        monkeypatch.setattr(graphs, name, value)
+    edges = spark.range(400, numPartitions=4).selectExpr("id AS source", "if(id < 390, 1000, id + 1000) AS target")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        components = connected_components(edges)
+    pairs = [(node + offset, node) for node in range(390, 400) for offset in (0, 1000)]
+    assert_rows(components, [(node, 0) for node in [*range(390), 1000]] + pairs)
+    assert max(fullest) < 200
+
+
 @pytest.mark.parametrize(
     "name", ["zone_flow_rank", "near_duplicate_trip_groups", "pickup_hotspots", "device_temperature_limits"]
 )
