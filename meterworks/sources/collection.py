@@ -24,6 +24,7 @@ WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
 
 _PLAUSIBLE = TimeRange(*(second * times.SECOND for second in times.PLAUSIBLE_SECONDS))
 _UNDATED = "undated"
+_UNDATED_PARTITIONS = 8
 _ONE_TASK_BYTES = 128 << 20
 
 
@@ -80,12 +81,14 @@ class DocumentStore:
 class DocumentCollection(VersionedTable):
     """Documents as parsed variants, in one partition per pickup month and in files by week.
 
-    Documents without a plausible pickup date share one partition, so stray dates add no folders.
+    Documents without a plausible pickup date are dealt over a few partitions by their id, so stray dates add
+    no folders and an edit to one such document does not rewrite them all.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         time = F.col("pickup_time")
-        month = F.when(_PLAUSIBLE.holds(time), times.month_text(time)).otherwise(_UNDATED)
+        undated = F.expr(f"concat('{_UNDATED}-', pmod(xxhash64(doc_id), {_UNDATED_PARTITIONS}))")
+        month = F.when(_PLAUSIBLE.holds(time), times.month_text(time)).otherwise(undated)
         super().__init__(spark, root, COLLECTION_COLUMNS, month, cluster=[times.truncated(time, 7 * times.DAY)])
 
     def stage(self, rows: DataFrame, replacing: Collection[str] = ()) -> Version:
@@ -95,7 +98,8 @@ class DocumentCollection(VersionedTable):
     def read_months(self, during: TimeRange) -> DataFrame:
         """The partitions that can hold pickups of a range."""
         plausible = TimeRange(max(during.start, _PLAUSIBLE.start), min(during.end, _PLAUSIBLE.end))
-        return self.read({*plausible.months(), *([] if plausible == during else [_UNDATED])})
+        undated = [] if plausible == during else [name for name in self.current().folders if _UNDATED in name]
+        return self.read({*plausible.months(), *undated})
 
     def read_to_rewrite(self, months: Collection[str]) -> DataFrame:
         """Some partitions, dealt out evenly if a single wave of tasks would read them.

@@ -68,6 +68,14 @@ def test_a_backfill_adds_two_fields_and_changes_nothing_else(spark, stored, tmp_
     assert rows_of(again)[0][2:] == (0, 0, 0, 0) and collection.current() == version
 
 
+def test_mending_one_undated_document_spares_most_others(stored):
+    collection = stored([document("2019-01-10 10:05:06"), *(document(None) for _ in range(40))])
+    before = set(collection.read().inputFiles())
+    document_upkeep.repair_times(collection)
+    assert len(before) > 4 and len(before - set(collection.read().inputFiles())) == 1
+    assert collection.read(["2019-01"]).count() == 1 and collection.read().count() == 41
+
+
 def test_a_given_range_starts_with_its_month_and_spares_other_months(stored, tmp_path):
     collection = stored([document(json_date(day)) for day in ("2019-01-02", "2019-01-20", "2019-02-02")])
     february = collection.read(["2019-02"]).inputFiles()
