@@ -9,11 +9,13 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.llm.hot_keys import join_groups
 from meterworks.llm.training import MAX_CLASSES, balanced_sample
-from meterworks.operators.frames import broadcast_if_small, named
+from meterworks.operators.frames import BROADCAST_ROWS, broadcast_if_small, named, stacked, sum_or_zero
 from meterworks.session import materialize
 
 log = logging.getLogger(__name__)
@@ -22,7 +24,9 @@ _BUCKETS = 1 << 16
 _UNKNOWN_DOMAIN = "unknown"
 # The curvature along a direction lies between 0 and 2, and is 1 for one target alone.
 _STEP = 2 / 3
-_STEPS_PER_CHECKPOINT = 10
+# Every step since the last checkpoint adds a join to the plan.
+_STEPS_PER_CHECKPOINT = 5
+_GROUPS_PER_TASK = 1_000
 
 # Shares by domain or source. Among sources, None stands for null and for all that are not named.
 Weights = Mapping[str | None, float]
@@ -90,38 +94,57 @@ def _normalised(weights: Weights) -> dict[str | None, float]:
     return {name: weight / total if total else 0.0 for name, weight in weights.items()}
 
 
-def tempered_weights(
-    members: DataFrame, domains: list[str], exponent: float = 0.7, named_sources: int = 256
-) -> tuple[Weights, Weights]:
+def _domain_tokens(members: DataFrame, n_domains: int) -> list[float]:
+    sums = (f"nvl(sum(n_tokens * posterior[{place}]), 0)" for place in range(n_domains))
+    return list(members.selectExpr(*sums).first())
+
+
+def tempered_weights(members: DataFrame, domains: list[str], exponent: float = 0.7) -> tuple[Weights, DataFrame]:
     """Weights for domains and for sources that follow their tokens to a power, which lifts the small ones.
 
-    Sources beyond the largest ``named_sources`` share one weight.
+    Those of the sources are a table of every ``source``, null included, and its relative ``weight``.
     """
-    sums = (f"nvl(sum(n_tokens * posterior[{place}]), 0)" for place in range(len(domains)))
-    total, *by_domain = members.selectExpr("nvl(sum(n_tokens), 0)", *sums).first()
-    sizes = members.where("source IS NOT NULL").groupBy("source").agg(F.sum("n_tokens").alias("n_tokens"))
-    by_source = dict(sizes.orderBy(F.desc("n_tokens"), "source").limit(named_sources).collect())
-    by_source[None] = total - sum(by_source.values())
-    families = (zip(domains, by_domain), by_source.items())
-    return tuple(_normalised({name: tokens**exponent for name, tokens in family}) for family in families)
-
-
-def _expected_tokens(rated: DataFrame, n_domains: int, n_groups: int) -> list[float]:
-    """The expected tokens of each domain, followed by those of each group of sources."""
-    sums = (F.expr(f"sum(rate * n_tokens * posterior[{place}])") for place in range(n_domains))
-    totals = [0.0] * (n_domains + n_groups)
-    for group, *by_domain in sorted(rated.groupBy("group").agg(*sums).collect()):
-        totals[n_domains + group] = sum(by_domain)
-        for place, tokens in enumerate(by_domain):
-            totals[place] += tokens
-    return totals
+    by_domain = {name: tokens**exponent for name, tokens in zip(domains, _domain_tokens(members, len(domains)))}
+    return _normalised(by_domain), members.groupBy("source").agg(F.pow(F.sum("n_tokens"), exponent).alias("weight"))
+
+
+def _group(source: Column) -> Column:
+    """A join key that is never null, and that tells the null source from every name."""
+    return F.coalesce(F.concat(F.lit(":"), source), F.lit("")).alias("group")
+
+
+def _source_targets(members: DataFrame, weights: Weights | DataFrame, wanted: float) -> tuple[DataFrame, DataFrame]:
+    """The members with their ``group``, and per group its ``n_docs``, its ``supply`` of tokens and its ``target``."""
+    source = F.col("source")
+    if isinstance(weights, Mapping):
+        source = F.when(source.isin([name for name in weights if name is not None]), source)
+        columns = [pa.array(list(weights), pa.string()), pa.array(list(_normalised(weights).values()), pa.float64())]
+        weights = members.sparkSession.createDataFrame(pa.table(columns, ["source", "weight"]))
+    grouped = members.withColumn("group", _group(source))
+    both = stacked(grouped.select("group", "n_tokens"), weights.select(_group(F.col("source")), "weight"))
+    sums = named(n_docs="count(n_tokens)", supply=sum_or_zero("n_tokens"), weight=sum_or_zero("weight").cast("double"))
+    groups = materialize(both.groupBy("group").agg(*sums))
+    least, total = groups.selectExpr("nvl(min(weight), 0)", "nvl(sum(weight), 0)").first()
+    if least < 0 or not math.isfinite(total):
+        raise ValueError("Weights must be finite and not negative.")
+    share = F.col("weight") / (total or 1.0)
+    return grouped, groups.select("group", "n_docs", "supply", *named(target=share * wanted))
+
+
+def _measured(rated: DataFrame, groups: DataFrame, n_domains: int) -> DataFrame:
+    """The groups with their expected tokens ``by_domain``, their new ``miss`` and the ``earlier`` one."""
+    sums = ", ".join(f"nvl(sum(rate * n_tokens * posterior[{place}]), 0)" for place in range(n_domains))
+    kept = named(n_docs="max(n_docs)", supply="max(supply)", target="max(target)", earlier="max(miss)")
+    miss = "(nvl(sum(rate * n_tokens), 0) - max(target)) / greatest(max(supply), 1)"
+    both = stacked(rated.select("group", "rate", "n_tokens", "posterior"), groups)
+    return both.groupBy("group").agg(*kept, *named(by_domain=f"array({sums})", miss=miss))
 
 
 def fit_rates(
     members: DataFrame,
     domains: list[str],
     domain_weights: Weights,
-    source_weights: Weights,
+    source_weights: Weights | DataFrame,
     budget: float = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
@@ -134,31 +157,46 @@ def fit_rates(
     is one aggregation over the documents, after which each moves its own rate and clips it to between
     0 and ``max_rate``. It ends when no miss changes by more than ``tolerance`` of its tokens, so
     targets that cannot be met are approached as closely as the bounds allow, with a warning.
+
+    ``source_weights`` may be a table of ``source`` and ``weight``, of any length. Then every source has
+    a target of its own, which is 0 if the table lacks it.
     """
-    sources = [None, *(name for name in source_weights if name is not None)]
-    group = F.coalesce(F.array_position(F.lit(sources[1:]).cast("array<string>"), F.col("source")), F.lit(0))
-    rated = members.withColumns({"group": group.cast("int"), "rate": F.lit(1.0)})
-    supply = _expected_tokens(rated, len(domains), len(sources))
-    wanted = budget * sum(supply[: len(domains)])
-    families = ((domains, _normalised(domain_weights)), (sources, _normalised(source_weights)))
-    targets = [wanted * weights.get(name, 0.0) for names, weights in families for name in names]
+    places = range(len(domains))
+    supply = _domain_tokens(members, len(domains))
+    wanted, shares = budget * sum(supply), _normalised(domain_weights)
+    targets = [wanted * shares.get(name, 0.0) for name in domains]
+    grouped, groups = _source_targets(members, source_weights, wanted)
+    n_groups = groups.count()
+    few_groups, n_tasks = n_groups <= BROADCAST_ROWS, n_groups // _GROUPS_PER_TASK + 1
 
     def relative_misses(totals: list[float]) -> list[float]:
         return [(total - target) / max(tokens, 1.0) for total, target, tokens in zip(totals, targets, supply)]
 
     start = float(min(budget, max_rate))
-    rated, misses = rated.withColumn("rate", F.lit(start)), relative_misses([start * tokens for tokens in supply])
+    rated, misses = grouped.withColumn("rate", F.lit(start)), relative_misses([start * tokens for tokens in supply])
+    first_miss = F.expr(f"({start!r}D * supply - target) / greatest(supply, 1)")
+    groups = groups.withColumn("miss", first_miss).coalesce(n_tasks)
+    summary = ["nvl(max(abs(miss - earlier)), 0)", *(f"nvl(sum(by_domain[{place}]), 0)" for place in places)]
     for step in range(1, max_steps + 1):
-        by_domain = " + ".join(f"posterior[{place}] * {misses[place]!r}D" for place in range(len(domains)))
-        gradient = F.expr(f"{by_domain} + {_doubles(misses[len(domains) :])}[group]")
-        moved = F.col("rate") - _STEP * gradient
-        rated = rated.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))))
-        if step % _STEPS_PER_CHECKPOINT == 0:
+        by_source = groups.select("group", "n_docs", "miss")
+        if few_groups:
+            joined = rated.join(F.broadcast(by_source), "group")
+        else:
+            # This join is a union of two, which would add partitions with every step.
+            joined = join_groups(rated, by_source, ["group"], "n_docs").repartition("doc_id")
+        by_domain = " + ".join(f"posterior[{place}] * {misses[place]!r}D" for place in places)
+        moved = F.col("rate") - _STEP * F.expr(f"{by_domain} + miss")
+        clipped = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+        rated = joined.withColumn("rate", clipped).drop("n_docs", "miss")
+        if not few_groups or step % _STEPS_PER_CHECKPOINT == 0:
             rated = materialize(rated)
-        earlier, misses = misses, relative_misses(_expected_tokens(rated, len(domains), len(sources)))
-        if max(abs(now - before) for now, before in zip(misses, earlier)) <= tolerance:
+        groups = materialize(_measured(rated, groups, len(domains)).coalesce(n_tasks))
+        source_change, *totals = groups.selectExpr(*summary).first()
+        earlier, misses = misses, relative_misses(totals)
+        if max(source_change, *(abs(now - before) for now, before in zip(misses, earlier))) <= tolerance:
             break
-    if (worst := max(map(abs, misses))) > 10 * tolerance:
+    (source_miss,) = groups.selectExpr("nvl(max(abs(miss)), 0)").first()
+    if (worst := max(source_miss, *map(abs, misses))) > 10 * tolerance:
         log.warning("A mixing target is missed by %.3g times the tokens that its domain or source has.", worst)
     return rated.drop("group")
 

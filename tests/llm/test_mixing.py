@@ -56,6 +56,26 @@ def test_impossible_targets_leave_rates_within_their_bounds(members, model, capl
     assert rates.min() == 0 and rates.max() == 2 and "is missed by" in caplog.text
 
 
+def test_a_thousand_equal_sources_keep_equal_rates(spark):
+    docs = documents(spark, [(doc_id, prose(doc_id, 5), "aa", f"site {doc_id}") for doc_id in range(1_000)])
+    rates = mixing.plan_tempered_mix(docs, docs.withColumn("domain", F.col("lang"))).toPandas().rate
+    assert (len(rates), rates.min(), rates.max()) == pytest.approx((1_000, 1, 1))
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_every_source_meets_its_own_tempered_target(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(mixing, "BROADCAST_ROWS", 0)
+    sources = [None, "", *(f"site {number}" for number in range(1_200)), *["web"] * 300]
+    rows = [(doc_id, source, 1 + doc_id % 40, [1.0]) for doc_id, source in enumerate(sources)]
+    members = spark.createDataFrame(rows, "doc_id bigint, source string, n_tokens bigint, posterior array<double>")
+    tokens = Counter(source for _, source, n_tokens, _ in rows for _ in range(n_tokens))
+    scale = tokens.total() / sum(n_tokens**0.7 for n_tokens in tokens.values())
+    rated = mixing.fit_rates(members, ["aa"], *mixing.tempered_weights(members, ["aa"]))
+    rates = rated.orderBy("doc_id").toPandas().rate
+    assert list(rates) == pytest.approx([scale * tokens[source] ** -0.3 for source in sources], abs=1e-3)
+
+
 def test_odd_rows_get_a_rate_and_are_repeated_as_planned(spark):
     rows = [(doc_id, text, "aa") for doc_id, text in enumerate([*ODD_TEXTS, prose(1, 30_000)])]
     rows += [(None, prose(2), "bb", "web"), *[(20, prose(3, 50, "bb"), "bb", "web")] * 2]
