@@ -51,14 +51,19 @@ def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int, max_clas
 
     There are at most ``max_rows`` of them, with at most ``max_bytes`` in all. Each of the ``max_classes``
     commonest labels gets an equal part of both, so a rare one is taken whole and a frequent one thinned out.
+    Copies of a text count once, also towards the size of their label.
     """
     labelled = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "label").where("label IS NOT NULL")
-    sizes = labelled.groupBy("label").agg(F.count("*").alias("n_rows"), F.sum(F.octet_length("text") + 1))
+    size, order = F.octet_length("text"), F.xxhash64("label", "text")
+    different = labelled.select("label", F.xxhash64("text"), size.alias("size")).distinct()
+    sizes = different.groupBy("label").agg(F.count("*").alias("n_rows"), F.sum(F.col("size") + 1))
     classes = sizes.orderBy(F.desc("n_rows"), "label").limit(max_classes).collect()
     rate = F.when(F.lit(False), 0.0)
     for label, n_rows, n_bytes in classes:
         rate = rate.when(F.col("label") == label, min(max_rows / n_rows, max_bytes / n_bytes) / len(classes))
-    size, order = F.octet_length("text"), F.xxhash64("label", "text")
     drawn = labelled.where((F.xxhash64("text") / 2.0**64 + 0.5 < rate) & (size <= max_bytes // 2)).distinct()
+    # A draw meets its part only on average, and a surplus would push out the texts of other labels.
+    place, part = F.row_number().over(Window.partitionBy("label").orderBy(order)), max_rows // max(len(classes), 1)
+    drawn = drawn.withColumn("place", place).where(F.col("place") <= max(part, 1)).drop("place")
     so_far = F.sum(size).over(Window.orderBy(order))
     return drawn.orderBy(order).limit(max_rows).withColumn("fits", so_far <= max_bytes).where("fits").drop("fits")

@@ -26,6 +26,12 @@ def test_a_sample_is_bounded_balanced_and_the_same_for_any_partitioning(spark):
     assert sum(len(text) for text, _ in rows_of(balanced_sample(rows, 10_000, max_bytes=4_000))) < 4_000
 
 
+@pytest.mark.parametrize(("max_rows", "max_bytes"), [(1_000, 1 << 30), (1_000_000, 10_000)])
+def test_copies_do_not_shrink_the_sample_of_their_label(spark, max_rows, max_bytes):
+    rows = spark.range(100_400).selectExpr("string(least(id, 399)) AS text", "int(id >= 200) AS label")
+    assert Counter(label for _, label in rows_of(balanced_sample(rows, max_rows, max_bytes))) == {0: 200, 1: 200}
+
+
 @pytest.mark.parametrize("n_hot", [1, 1_000])
 def test_joins_for_hot_keys_equal_a_plain_join(spark, monkeypatch, n_hot):
     monkeypatch.setattr(hot_keys, "_HOT_KEYS", n_hot)
