@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterworks.llm.hot_keys import join_groups
 from meterworks.operators.frames import named, stacked
-from meterworks.session import materialize
+from meterworks.session import materialize, materialize_large
 
 BITS = 64
 # Longer terms weigh no more than this length does, or one link or checksum would decide every bit.
@@ -82,7 +82,8 @@ def _matches(distinct: DataFrame, radius: int, blocks: int, tile_rows: int) -> D
         "mask", "prefix", "entry", *named(n_tiles=f"ceil(count / {tile_rows})")
     )
     tile = named(tile="pmod(xxhash64(entry.fingerprint), n_tiles)")
-    tiles = materialize(tiled.groupBy("mask", "prefix", "n_tiles", *tile).agg(F.collect_list("entry").alias("entries")))
+    by_tile = tiled.groupBy("mask", "prefix", "n_tiles", *tile)
+    tiles = materialize_large(by_tile.agg(F.collect_list("entry").alias("entries")))
     every_tile = "explode(sequence(0, n_tiles - 1))"
     ours = tiles.select("mask", "prefix", *named(our_tile="tile", their_tile=every_tile, ours="entries"))
     theirs = tiles.select("mask", "prefix", *named(our_tile=every_tile, their_tile="tile", theirs="entries"))
