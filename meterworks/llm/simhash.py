@@ -16,6 +16,8 @@ from meterworks.session import materialize, materialize_large
 BITS = 64
 # Longer terms weigh no more than this length does, or one link or checksum would decide every bit.
 _HEAVIEST_LENGTH = 10
+# A join compares so much faster than a lambda that it can take this many tiles at a time.
+_TILES_PER_PART = 64
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -56,43 +58,76 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), BITS // 4, "0")
 
 
-def _table_masks(radius: int, blocks: int) -> str:
-    """An array with, for each table, the bits that its permutation would move to the front.
+def _tables(radius: int, blocks: int) -> str:
+    """An array with, for each table, the ``mask`` of the bits that its permutation would move to the front.
 
     Differences in at most ``radius`` bits leave all other blocks equal, and one table leads with those.
+    ``skipped`` has a bit for each block that does not lead although a later one does.
     """
     if not 0 <= radius < blocks <= BITS:
         raise ValueError(f"There must be more blocks than the radius, and at most {BITS}.")
-    block_masks = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
-    masks = (sum(leading) for leading in combinations(block_masks, blocks - radius))
-    return f"array({', '.join(f'{mask - (mask >> 63 << 64)}L' for mask in masks)})"
+    tables = []
+    for leading in combinations(range(blocks), blocks - radius):
+        mask = sum(1 << bit for bit in range(BITS) if bit % blocks in leading)
+        skipped = sum(1 << block for block in range(leading[-1]) if block not in leading)
+        tables.append(f"struct({mask - (mask >> 63 << 64)}L AS mask, {skipped}L AS skipped)")
+    return f"array({', '.join(tables)})"
+
+
+def _is_match(radius: int, blocks: int) -> str:
+    """Whether the entries ``one`` and ``other`` of a bucket are near, and their table is the first that finds them.
+
+    That is the table whose skipped blocks all differ.
+    """
+    differing, skipped = "(one.fingerprint ^ other.fingerprint)", f"{_tables(radius, blocks)}.skipped[one.table]"
+    differing_blocks = " | ".join(f"shiftrightunsigned({differing}, {shift})" for shift in range(0, BITS, blocks))
+    return f"bit_count({differing}) <= {radius} AND {differing} != 0 AND ({skipped} & ~({differing_blocks})) = 0"
+
+
+def _matched_entries(distinct: DataFrame, radius: int, blocks: int, part_rows: int) -> DataFrame:
+    """The ``table``, ``prefix`` and ``fingerprint`` of every entry that has a match in its bucket.
+
+    Most entries share a bucket by chance, and such pairs grow with the square of the corpus. A semi join
+    rules them out in compiled code, makes no row for a pair and leaves an entry at its first match. A
+    crowded bucket is cut into parts, which meet in pairs. Only the sizes of those buckets are broadcast.
+    """
+    entries = distinct.selectExpr("fingerprint", f"posexplode({_tables(radius, blocks)}.mask) AS (table, mask)")
+    entries = entries.withColumn("prefix", F.expr("fingerprint & mask"))
+    crowded = materialize_large(entries.groupBy("table", "prefix").count().where(f"count > {part_rows}"))
+    n_parts = f"ceil(nvl(count, 1) / {part_rows})"
+    parts = named(part=f"pmod(xxhash64(fingerprint), {n_parts})", partner=f"explode(sequence(0, {n_parts} - 1))")
+    parted = entries.join(F.broadcast(crowded), ["table", "prefix"], "left").select("*", *parts)
+    # Both parts give their meeting the same number, so that one shuffle serves both sides of the join.
+    meeting = f"least(part, partner) * {n_parts} + greatest(part, partner)"
+    dealt = parted.select("table", "prefix", "fingerprint", *named(meeting=meeting))
+    together = " AND ".join(f"one.{key} = other.{key}" for key in ("prefix", "table", "meeting"))
+    near = F.expr(f"{together} AND {_is_match(radius, blocks)}")
+    return dealt.alias("one").join(dealt.hint("merge").alias("other"), near, "left_semi").drop("meeting").distinct()
 
 
 def _matches(distinct: DataFrame, radius: int, blocks: int, tile_rows: int) -> DataFrame:
     """Rows of a ``fingerprint`` and a list of ``near`` ones, which together name each neighbour once.
 
-    A crowded bucket is cut into tiles, and each pair of tiles is compared on its own. A match counts
-    only in the first table that finds it.
+    Only entries that have a match are collected. A bucket that is still crowded is cut into tiles, and
+    each pair of tiles is compared on its own.
     """
-    masks = _table_masks(radius, blocks)
-    entries = distinct.select(*named(entry="struct(*)", mask=f"explode({masks})"))
-    entries = entries.withColumn("prefix", F.expr("entry.fingerprint & mask"))
-    buckets = materialize(entries.groupBy("mask", "prefix").count().where("count > 1"))
-    tiled = join_groups(entries, buckets, ["mask", "prefix"], "count").select(
-        "mask", "prefix", "entry", *named(n_tiles=f"ceil(count / {tile_rows})")
+    matched = _matched_entries(distinct, radius, blocks, tile_rows * _TILES_PER_PART)
+    whole = matched.join(distinct.select("fingerprint", *named(entry="struct(*)")), "fingerprint")
+    entries = materialize_large(whole.drop("fingerprint"))
+    buckets = materialize(entries.groupBy("table", "prefix").count())
+    tiled = join_groups(entries, buckets, ["table", "prefix"], "count").select(
+        "table", "prefix", "entry", *named(n_tiles=f"ceil(count / {tile_rows})")
     )
     tile = named(tile="pmod(xxhash64(entry.fingerprint), n_tiles)")
-    by_tile = tiled.groupBy("mask", "prefix", "n_tiles", *tile)
+    by_tile = tiled.groupBy("table", "prefix", "n_tiles", *tile)
     tiles = materialize_large(by_tile.agg(F.collect_list("entry").alias("entries")))
     every_tile = "explode(sequence(0, n_tiles - 1))"
-    ours = tiles.select("mask", "prefix", *named(our_tile="tile", their_tile=every_tile, ours="entries"))
-    theirs = tiles.select("mask", "prefix", *named(our_tile=every_tile, their_tile="tile", theirs="entries"))
-    met = ours.join(theirs, ["mask", "prefix", "our_tile", "their_tile"])
-    probes = met.select("mask", "theirs", F.explode("ours.fingerprint").alias("fingerprint"))
-    differing = "(other.fingerprint ^ fingerprint)"
-    first_table = f"get(filter({masks}, leading -> ({differing} & leading) = 0), 0)"
-    near = f"filter(theirs, other -> bit_count({differing}) BETWEEN 1 AND {radius} AND {first_table} = mask)"
-    return probes.select("fingerprint", *named(near=near))
+    ours = tiles.select("table", "prefix", *named(our_tile="tile", their_tile=every_tile, ours="entries"))
+    theirs = tiles.select("table", "prefix", *named(our_tile=every_tile, their_tile="tile", theirs="entries"))
+    met = ours.join(theirs, ["table", "prefix", "our_tile", "their_tile"])
+    probes = met.select("table", "theirs", F.explode("ours.fingerprint").alias("fingerprint"))
+    near = f"filter(theirs, other -> {_is_match(radius, blocks)})"
+    return probes.alias("one").select("fingerprint", *named(near=near))
 
 
 def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6, tile_rows: int = 256) -> DataFrame:

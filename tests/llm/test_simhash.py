@@ -57,5 +57,27 @@ def test_each_near_pair_is_listed_once(spark, clustered):
     assert_rows(simhash.near_pairs(spark.createDataFrame(pa.table({"fingerprint": clustered})), tile_rows=4), pairs)
 
 
+def test_fingerprints_that_share_a_bucket_by_chance_are_not_collected(spark):
+    chance = random.Random(2)
+    strangers = [chance.getrandbits(63) for _ in range(2_000)]
+    pair = [strangers[0], strangers[0] ^ 0b101]
+    distinct = spark.createDataFrame(pa.table({"fingerprint": [*strangers, pair[1]]}))
+    probed = simhash._matches(distinct, radius=8, blocks=10, tile_rows=256)
+    assert probed.count() == 2
+    assert_rows(probed.selectExpr("fingerprint", "explode(near.fingerprint)"), [tuple(pair), tuple(reversed(pair))])
+
+
+@pytest.mark.parametrize(("radius", "blocks"), [(0, 1), (1, 64), (2, 3), (8, 10)])
+def test_crowded_buckets_and_odd_ids_neither_lose_nor_double_a_neighbour(spark, radius, blocks):
+    chance = random.Random(3)
+    crowd = [signed(sum(1 << bit for bit in chance.sample(range(3, 64, 6), chance.randrange(6)))) for _ in range(150)]
+    assert len(set(crowd)) > 64
+    rows = [(place % 50 or None, bits) for place, bits in enumerate(crowd)]
+    near = [[doc_id for doc_id, bits in rows if distance(own, bits) <= radius] for own in crowd]
+    prints = spark.createDataFrame(pa.table({"doc_id": [doc_id for doc_id, _ in rows], "fingerprint": crowd}))
+    expected = [(*row, len(ids) - 1, min(filter(None, ids), default=None)) for row, ids in zip(rows, near)]
+    assert_rows(simhash.neighbourhoods(prints, radius, blocks, tile_rows=1), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(simhash.neighbourhoods(simhash.fingerprints(documents(spark, [])))) == []
